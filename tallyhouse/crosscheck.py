@@ -22,6 +22,6 @@ def statement(name: str, known: Mapping[str, str]) -> str:
 
 
 def _in_order(name: str, known: Mapping[str, str]) -> list[str]:
-    uses = re.search(r"^-- uses: (.+)$", known[name], re.MULTILINE)
-    earlier = [step for used in (uses[1].split(", ") if uses else []) for step in _in_order(used, known)]
+    uses = [used for line in re.findall(r"^-- uses: (.+)$", known[name], re.MULTILINE) for used in line.split(", ")]
+    earlier = [step for used in uses for step in _in_order(used, known)]
     return [*dict.fromkeys(earlier), name]

@@ -35,6 +35,7 @@ EDGE_KEY = ["from_type", "from_id", "to_type", "to_id", "category", "type_id"]
 IS_ASSOCIATION = "contains(resource_name, '__')"
 HAS_ENDPOINTS = "from_id IS NOT NULL AND to_id IS NOT NULL"
 
+_EDGE_ARRIVAL = [*ARRIVAL, "link_position", "kind_position"]
 _ID_MEMBERS = ("id", "objectTypeId", "name", "label")
 _OBJECT = json.shape(*_ID_MEMBERS, "createdAt", "updatedAt", "archived", "archivedAt", "properties")
 _LINK = json.shape("toObjectId", associationTypes=json.array_of(json.shape("category", "typeId", "label")))
@@ -136,7 +137,7 @@ def merge_edges(wh: Warehouse, extracted: DataFrame) -> DataFrame:
     changes = extracted.where(HAS_ENDPOINTS).selectExpr(
         "*", "run_started_at AS first_seen_at", "run_started_at AS last_seen_at"
     )
-    return wh.store.replace(EDGES, merge_increment(edges(wh), changes, EDGE_KEY, ARRIVAL, ["first_seen_at"]))
+    return wh.store.replace(EDGES, merge_increment(edges(wh), changes, EDGE_KEY, _EDGE_ARRIVAL, ["first_seen_at"]))
 
 
 def archive_tombstone() -> Column:
@@ -176,10 +177,10 @@ def flatten_edges(fetched: DataFrame) -> DataFrame:
     return (
         fetched.where(IS_ASSOCIATION)
         .withColumns(association_types() | {"from_id": non_empty(json.text(json.member("record", "$.from.id")))})
-        .withColumn("link", F.explode(json.member("record", "$.to", json.array_of(_LINK))))
-        .withColumn("kind", F.explode_outer("link.associationTypes"))
+        .select("*", F.posexplode(json.member("record", "$.to", json.array_of(_LINK))).alias("link_position", "link"))
+        .selectExpr("*", "posexplode_outer(link.associationTypes) AS (kind_position, kind)")
         .select(
-            *ARRIVAL,
+            *_EDGE_ARRIVAL,
             "from_type",
             "from_id",
             "to_type",
