@@ -40,9 +40,9 @@ def revenue_split(wh: Warehouse) -> DataFrame:
             F.sum(F.when(is_hardware, 1)).alias("units_sold"),
         )
     )
-    manual = sheet_entries(wh, MANUAL_NRR).groupBy("year", "quarter").agg(F.sum("nrr_usd").alias("manual_nrr"))
+    manual = sheet_entries(wh, MANUAL_NRR).withColumn("item_type", F.lit("License"))
     return (
-        lookup(totals, manual, ["year", "quarter"])
+        lookup(totals, manual.groupBy(*_GROUP).agg(F.sum("nrr_usd").alias("manual_nrr")), _GROUP)
         .select(
             *_GROUP,
             settled(F.zeroifnull("nrr") + F.zeroifnull("manual_nrr"), 2).alias("nrr_usd"),
