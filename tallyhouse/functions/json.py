@@ -1,99 +1,147 @@
-"""Strict, lossless reading of JSON through Spark's variant type.
+"""Strict, lossless reading of JSON.
 
-Spark's JSON readers reformat numbers (``24.50`` comes back as ``24.5``) and blur the line between
-a number and a string of digits. Keys and money need both kept. ``parse`` therefore turns each
-number into a marked string before Spark sees it, and the readers below take the mark off again.
-A value of the wrong kind always reads as null.
+Members are read as text and typed afterwards, so one of the wrong kind is null and spoils nothing else.
+Left alone, Spark would reformat a number on the way (``24.50`` comes back as ``24.5``), and a string could
+not be told from the number or object that it spells. Keys and money need both kept. ``parse`` therefore
+turns each number into a marked string and marks each string that starts with a bracket. Its members are
+called *values* here, and the functions that read a value take the marks off again.
+
+Documents and values are passed as SQL, which is usually just a column name such as ``leg.amount``.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A Unicode noncharacter: reserved for use inside programs, so no payload starts a string with it.
+# How to declare an array. Its elements are values, so an odd one doesn't affect the others.
+LIST = "array<string>"
+
+# A Unicode noncharacter: reserved for use inside programs, so no payload holds it.
 _MARK = "\ufdd0"
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 _STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 # Each match resumes where the last ended and steps over whole strings, so it never looks inside one.
 _NEXT_NUMBER = rf'\G([^"\d-]*+(?:{_STRING}[^"\d-]*+)*+)({_NUMBER})(?=\s*+[,\]}}])'
 
-_ISO_TIME = r"^((?!0000)\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|[+-]\d\d(?::?\d\d)?)?)?)\z"
+_ISO_TIME = r"^(?!0000)\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|[+-]\d\d(?::?\d\d)?)?)?\z"
 # The years 1 to 9999, in milliseconds since 1970.
-_EPOCH_MILLIS = (-62_135_596_800_000, 253_402_300_799_999)
+_FIRST_MILLI, _LAST_MILLI = -62_135_596_800_000, 253_402_300_799_999
 
 
-def shape(*scalars: str, **nested: str) -> str:
-    """Declare an object's members: ``shape("id", card=shape("name"), legs=array_of(...))``."""
-    members = dict.fromkeys(scalars, "variant") | nested
+def shape(*values: str, **typed: str) -> str:
+    """Declare an object's members: ``shape("id", public="boolean", card=shape("name"), legs=LIST)``."""
+    members = dict.fromkeys(values, "string") | typed
     return "struct<" + ", ".join(f"`{name}`: {kind}" for name, kind in members.items()) + ">"
 
 
-def array_of(element: str = "variant") -> str:
-    return f"array<{element}>"
+def parse(document: str, declared: str) -> Column:
+    """Parse JSON text into the declared shape; null unless it is complete and of that kind."""
+    return F.expr(_whole(_marked(document), declared))
 
 
-def parse(text: Column | str, declared: str = "variant") -> Column:
-    """Parse JSON text into the declared shape; null unless it is one complete JSON value."""
-    return outline(F.regexp_replace(text, _NEXT_NUMBER, r'$1"\\ufdd0$2"'), declared)
+def outline(document: str, declared: str) -> Column:
+    """A faster ``parse`` for looking at structure only: its members aren't marked."""
+    return F.expr(_whole(document, declared))
 
 
-def outline(text: Column | str, declared: str = "variant") -> Column:
-    """A faster ``parse`` for looking at structure only: its numbers can't be read."""
-    # Spark ignores whatever follows the first value; inside brackets that is a syntax error.
-    enclosed = F.concat(F.lit('[{"value":'), text, F.lit("}]"))
-    return F.try_variant_get(F.try_parse_json(enclosed), "$[0].value", declared)
+def text_at(document: str, key: str) -> Column:
+    """One top-level scalar of unparsed JSON text. To read several, parse the text once instead."""
+    return text(f"{_whole(_marked(document), shape(key))}.`{key}`")
 
 
-def member(value: Column | str, path: str = "$", declared: str = "variant") -> Column:
-    """The part of a parsed value at ``path``, in the declared shape."""
-    return F.try_variant_get(value, path, declared)
+def text_entries(document: str) -> Column:
+    """All top-level members of unparsed JSON text as an array of ``(key, value)``, read like ``text``."""
+    entries = f"map_entries({_whole(_marked(document), 'map<string, string>')})"
+    return F.expr(f"transform({entries}, it -> struct({_unmarked('it.key')} AS key, {_text('it.value')} AS value))")
 
 
-def serialize(value: Column | str) -> Column:
-    """Compact JSON text with sorted keys and with numbers as they were written."""
-    return F.regexp_replace(F.to_json(value), f'"{_MARK}({_NUMBER})"', "$1")
+def unpack(value: str, declared: str) -> Column:
+    """An object or array in the declared shape."""
+    return F.expr(_unpacked(value, declared))
 
 
-def text(value: Column | str) -> Column:
-    """A scalar as it was written, without quotes. Objects and arrays are null."""
-    is_scalar = F.schema_of_variant(value).isin("STRING", "BOOLEAN")
-    return F.when(is_scalar, F.ltrim(_string(value), F.lit(_MARK)))
+def member(value: str, key: str) -> str:
+    """The value of one member of an object. To read several, ``unpack`` it once instead."""
+    return f"{_unpacked(value, shape(key))}.`{key}`"
 
 
-def text_at(document: Column | str, key: str) -> Column:
-    """One top-level scalar of unparsed JSON text. To read several, parse the text once instead."""
-    return text(parse(document, shape(key))[key])
+def with_sorted_keys(value: str) -> Column:
+    """The same value with the keys of all its objects in order."""
+    return F.expr(f"coalesce(to_json(try_parse_json(if({_is_nested(value)}, {value}, NULL))), {value})")
 
 
-def number_text(value: Column | str) -> Column:
-    """A JSON number as it was written."""
-    marked = _string(value)
-    return F.when(marked.startswith(_MARK), F.ltrim(marked, F.lit(_MARK)))
+def serialize(value: str) -> Column:
+    """Compact JSON text, with numbers as they were written."""
+    rewritten = f"""CASE WHEN {_is_nested(value)} THEN regexp_replace({value}, r'"{_MARK}({_NUMBER})"', '$1')
+                         WHEN {_is_number(value)} OR {value} IN ('true', 'false') THEN {value}
+                         ELSE btrim(to_json(array({value})), '[]') END"""
+    return F.expr(_unmarked(rewritten))
 
 
-def money(value: Column | str) -> Column:
-    """A JSON number as an exact decimal."""
-    return number_text(value).try_cast("decimal(38,9)")
+def text(value: str) -> Column:
+    """A scalar as it was written, without quotes. Objects and arrays are null."""
+    return F.expr(_text(value))
+
+
+def number_text(value: str) -> Column:
+    """A JSON number as it was written."""
+    return F.expr(_number(value, "string"))
 
 
-def flag(value: Column | str) -> Column:
-    """JSON ``true`` or ``false``."""
-    return F.when(F.schema_of_variant(value) == "BOOLEAN", member(value, declared="boolean"))
+def money(value: str) -> Column:
+    """A JSON number as an exact decimal."""
+    return F.expr(_number(value, "decimal(38,9)"))
 
 
-def iso_time(value: Column | str) -> Column:
+def iso_time(value: str) -> Column:
     """An ISO 8601 string, in UTC unless it has an offset."""
-    valid = F.nullif(F.regexp_extract(_string(value), _ISO_TIME, 1), F.lit(""))
     # Spark accepts an offset only after seconds.
-    return F.regexp_replace(valid, "^(.{16})(?=[Z+-])", "$1:00").try_cast("timestamp")
+    with_seconds = f"regexp_replace({value}, '^(.{{16}})(?=[Z+-])', '$1:00')"
+    parsed = f"coalesce(try_cast({value} AS timestamp), try_cast({with_seconds} AS timestamp))"
+    return F.expr(f"if({value} RLIKE r'{_ISO_TIME}', {parsed}, NULL)")
 
 
-def instant(value: Column | str) -> Column:
+def instant(value: str) -> Column:
     """An ISO 8601 string, or a number of milliseconds since 1970."""
-    millis = number_text(value).try_cast("decimal(18,3)")
-    from_epoch = F.when(millis.between(*_EPOCH_MILLIS), F.timestamp_micros((millis * 1000).cast("long")))
-    return F.coalesce(iso_time(value), from_epoch)
+    millis = _number(value, "decimal(18,3)")
+    micros = f"if({millis} BETWEEN {_FIRST_MILLI} AND {_LAST_MILLI}, bigint({millis} * 1000), NULL)"
+    return F.coalesce(iso_time(value), F.expr(f"timestamp_micros({micros})"))
+
+
+def _marked(document: str) -> str:
+    marked = rf"""regexp_replace({document}, r'{_NEXT_NUMBER}', r'$1"\\u{ord(_MARK):x}$2"')"""
+    for bracket in "{[":
+        marked = f"""replace({marked}, '"{bracket}', '"{_MARK}{bracket}')"""
+    return marked
+
+
+def _unmarked(value: str) -> str:
+    return f"replace({value}, '{_MARK}')"
+
+
+def _whole(document: str, declared: str) -> str:
+    """Spark ignores whatever follows the first value, so this asks it to get as far as a second one."""
+    enclosed = f"""concat('[{{"value":', {document}, '}},{{}}]')"""
+    return f"try_element_at(from_json({enclosed}, 'array<{shape(value=declared)}>', {_STRICT}), -2).value"
+
+
+def _unpacked(value: str, declared: str) -> str:
+    return f"from_json(if({_is_nested(value)}, {value}, NULL), '{declared}', {_STRICT})"
+
+
+def _text(value: str) -> str:
+    return f"if({_is_nested(value)}, NULL, {_unmarked(value)})"
+
+
+def _number(value: str, kind: str) -> str:
+    return f"if({_is_number(value)}, try_cast({_unmarked(value)} AS {kind}), NULL)"
+
+
+def _is_nested(value: str) -> str:
+    return f"(startswith({value}, '{{') OR startswith({value}, '['))"
 
 
-def _string(value: Column | str) -> Column:
-    return member(value, declared="string")
+def _is_number(value: str) -> str:
+    """In code point order, the digits lie between the minus sign and the colon."""
+    return f"({value} >= '{_MARK}-' AND {value} < '{_MARK}:')"

@@ -14,6 +14,7 @@ from tallyhouse.functions import json
 from tallyhouse.functions.text import non_empty
 from tallyhouse.ingest.control import LoadBook
 from tallyhouse.ingest.raw_archive import archive_root
+from tallyhouse.operators.reshape import with_column_once
 from tallyhouse.session import run_together, stage
 from tallyhouse.sources.archive import write_raw_archive
 from tallyhouse.sources.pages import ARRIVAL, first_arrivals, records, successful_pages
@@ -33,6 +34,7 @@ _LEG = json.shape(
     counterparty=_COUNTERPARTY,
 )
 _TRANSACTION = json.shape(
+    "id",
     "type",
     "state",
     "created_at",
@@ -45,9 +47,11 @@ _TRANSACTION = json.shape(
     counterparty=_COUNTERPARTY,
     merchant=json.shape("name", "category_code"),
     card=json.shape("first_name", "last_name"),
+    legs=json.LIST,
 )
-_ACCOUNT = json.shape("name", "currency", "state", "balance", "public", "created_at", "updated_at")
+_ACCOUNT = json.shape("id", "name", "currency", "state", "balance", "created_at", "updated_at", public="boolean")
 _EXPENSE = json.shape(
+    "id",
     "transaction_id",
     "transaction_type",
     "state",
@@ -57,88 +61,83 @@ _EXPENSE = json.shape(
     "payer",
     "merchant",
     spent_amount=json.shape("amount", "currency"),
-    splits=json.array_of(json.shape("category")),
-    receipt_ids=json.array_of(),
+    splits=json.LIST,
+    receipt_ids=json.LIST,
 )
 _PROVENANCE = [*ARRIVAL, "raw_json", "source_file"]
 
 
-def flatten_legs(fetched: DataFrame) -> DataFrame:
+def _flatten_legs(transactions: DataFrame) -> DataFrame:
     """One row per transaction leg; a transaction without legs gets one empty leg.
 
     The bill and the counterparty fall back to the transaction's.
     """
     leg_bill = F.nullifzero(json.money("leg.bill_amount"))
     return (
-        fetched.withColumn("payment", json.member("record", declared=_TRANSACTION))
-        .select("*", F.posexplode_outer(json.member("record", "$.legs", json.array_of(_LEG))).alias("leg_index", "leg"))
-        .withColumns(
-            {
-                "leg_index": F.zeroifnull("leg_index"),
-                "counterparty": F.coalesce("leg.counterparty", "payment.counterparty"),
-            }
-        )
+        transactions.selectExpr("*", "posexplode_outer(parsed.legs) AS (leg_index, leg)")
+        .withColumns({"leg_index": F.zeroifnull("leg_index"), "leg": json.unpack("leg", _LEG)})
+        .withColumn("counterparty", F.coalesce("leg.counterparty", "parsed.counterparty"))
         .select(
             *_PROVENANCE,
             "leg_index",
             _leg_key().alias("leg_key"),
             F.col("record_id").alias("transaction_id"),
-            json.text("payment.type").alias("transaction_type"),
-            json.text("payment.state").alias("state"),
-            json.iso_time("payment.created_at").alias("created_at"),
-            json.iso_time("payment.updated_at").alias("updated_at"),
-            json.iso_time("payment.completed_at").alias("completed_at"),
+            json.text("parsed.type").alias("transaction_type"),
+            json.text("parsed.state").alias("state"),
+            json.iso_time("parsed.created_at").alias("created_at"),
+            json.iso_time("parsed.updated_at").alias("updated_at"),
+            json.iso_time("parsed.completed_at").alias("completed_at"),
             json.text("leg.account_id").alias("account_id"),
             json.text("leg.currency").alias("currency"),
             json.money("leg.amount").alias("amount"),
             json.money("leg.fee").alias("fee"),
             json.money("leg.balance").alias("balance"),
-            F.coalesce(leg_bill, json.money("payment.amount")).alias("bill_amount"),
-            F.coalesce(json.text("leg.bill_currency"), json.text("payment.currency")).alias("bill_currency"),
+            F.coalesce(leg_bill, json.money("parsed.amount")).alias("bill_amount"),
+            F.coalesce(json.text("leg.bill_currency"), json.text("parsed.currency")).alias("bill_currency"),
             non_empty(json.text("counterparty.id")).alias("counterparty_id"),
             json.text("counterparty.description").alias("counterparty_description"),
             json.text("leg.description").alias("leg_description"),
-            json.text("payment.description").alias("transaction_description"),
-            json.text("payment.reference").alias("payment_reference"),
-            json.text("payment.merchant.name").alias("merchant_name"),
-            json.text("payment.merchant.category_code").alias("merchant_category_code"),
-            json.text("payment.card.first_name").alias("card_first_name"),
-            json.text("payment.card.last_name").alias("card_last_name"),
+            json.text("parsed.description").alias("transaction_description"),
+            json.text("parsed.reference").alias("payment_reference"),
+            json.text("parsed.merchant.name").alias("merchant_name"),
+            json.text("parsed.merchant.category_code").alias("merchant_category_code"),
+            json.text("parsed.card.first_name").alias("card_first_name"),
+            json.text("parsed.card.last_name").alias("card_last_name"),
         )
     )
 
 
-def flatten_accounts(fetched: DataFrame) -> DataFrame:
-    return fetched.withColumn("account", json.member("record", declared=_ACCOUNT)).select(
+def _flatten_accounts(accounts: DataFrame) -> DataFrame:
+    return accounts.select(
         *_PROVENANCE,
         F.col("record_id").alias("account_id"),
-        json.text("account.name").alias("account_name"),
-        json.text("account.currency").alias("currency"),
-        json.text("account.state").alias("state"),
-        json.money("account.balance").alias("balance"),
-        json.flag("account.public").alias("is_public"),
-        json.iso_time("account.created_at").alias("created_at"),
-        json.iso_time("account.updated_at").alias("updated_at"),
+        json.text("parsed.name").alias("account_name"),
+        json.text("parsed.currency").alias("currency"),
+        json.text("parsed.state").alias("state"),
+        json.money("parsed.balance").alias("balance"),
+        F.col("parsed.public").alias("is_public"),
+        json.iso_time("parsed.created_at").alias("created_at"),
+        json.iso_time("parsed.updated_at").alias("updated_at"),
     )
 
 
-def flatten_expenses(fetched: DataFrame) -> DataFrame:
-    return fetched.withColumn("expense", json.member("record", declared=_EXPENSE)).select(
+def _flatten_expenses(expenses: DataFrame) -> DataFrame:
+    return expenses.select(
         *_PROVENANCE,
         F.col("record_id").alias("expense_id"),
-        json.text("expense.transaction_id").alias("transaction_id"),
-        json.text("expense.transaction_type").alias("transaction_type"),
-        json.text("expense.state").alias("state"),
-        json.iso_time("expense.expense_date").alias("expense_date"),
-        json.iso_time("expense.submitted_at").alias("submitted_at"),
-        json.iso_time("expense.completed_at").alias("completed_at"),
-        json.text("expense.payer").alias("payer"),
-        json.text("expense.merchant").alias("merchant"),
-        json.text("expense.spent_amount.currency").alias("currency"),
-        json.money("expense.spent_amount.amount").alias("amount"),
-        F.zeroifnull(F.array_size("expense.splits")).alias("split_count"),
-        F.zeroifnull(F.array_size("expense.receipt_ids")).alias("receipt_count"),
-        json.text(F.get("expense.splits", 0).category).alias("category"),
+        json.text("parsed.transaction_id").alias("transaction_id"),
+        json.text("parsed.transaction_type").alias("transaction_type"),
+        json.text("parsed.state").alias("state"),
+        json.iso_time("parsed.expense_date").alias("expense_date"),
+        json.iso_time("parsed.submitted_at").alias("submitted_at"),
+        json.iso_time("parsed.completed_at").alias("completed_at"),
+        json.text("parsed.payer").alias("payer"),
+        json.text("parsed.merchant").alias("merchant"),
+        json.text("parsed.spent_amount.currency").alias("currency"),
+        json.money("parsed.spent_amount.amount").alias("amount"),
+        F.zeroifnull(F.array_size("parsed.splits")).alias("split_count"),
+        F.zeroifnull(F.array_size("parsed.receipt_ids")).alias("receipt_count"),
+        json.text(json.member("get(parsed.splits, 0)", "category")).alias("category"),
     )
 
 
@@ -148,26 +147,40 @@ class Resource:
 
     name: str
     log: str
+    shape: str
     flatten: Callable[[DataFrame], DataFrame]
     cursor: str | None = None
 
-    def pages(self, landed: DataFrame) -> DataFrame:
-        return landed.where((F.col("source_system") == "bank") & (F.col("resource_name") == self.name))
+    def own(self, rows: DataFrame) -> DataFrame:
+        """Its pages or records among ``rows``."""
+        return rows.where((F.col("source_system") == "bank") & (F.col("resource_name") == self.name))
 
-    def records(self, landed: DataFrame) -> DataFrame:
-        """The records of its successful fetches, without the repeats from overlapping pages."""
-        fetched = records(successful_pages(self.pages(landed)))
-        return first_arrivals(fetched) if self.cursor else fetched
+    def records(self, pages: DataFrame) -> DataFrame:
+        """The records on its pages, without the repeats that overlaps cause."""
+        return first_arrivals(self.own(pages)) if self.cursor else records(self.own(pages))
 
-    def is_complete(self) -> Column:
-        """Whether a record has the fields that the log requires: its id and its cursor."""
-        has_id = F.isnotnull("record_id")
-        return has_id & json.iso_time(json.member("record", f"$.{self.cursor}")).isNotNull() if self.cursor else has_id
+    def log_rows(self, fetched: DataFrame) -> DataFrame:
+        """Flatten the records that have what the log requires: an id and a readable cursor."""
+        return self.flatten(self._parsed(fetched).where("is_complete"))
 
+    def rejected(self, fetched: DataFrame) -> DataFrame:
+        return self._parsed(fetched).where("NOT is_complete").selectExpr(*_PROVENANCE)
 
-TRANSACTIONS = Resource("transactions", "bank_leg_log", flatten_legs, cursor="created_at")
-ACCOUNTS = Resource("accounts", "bank_account_log", flatten_accounts)
-EXPENSES = Resource("expenses", "bank_expense_log", flatten_expenses, cursor="expense_date")
+    def _parsed(self, fetched: DataFrame) -> DataFrame:
+        record_id = non_empty(json.text("parsed.id"))
+        has_cursor = json.iso_time(f"parsed.{self.cursor}").isNotNull() if self.cursor else F.lit(True)
+        return with_column_once(self.own(fetched), "parsed", json.unpack("record", self.shape)).withColumns(
+            {
+                "record_id": record_id,
+                "is_complete": record_id.isNotNull() & has_cursor,
+                "raw_json": json.serialize("record"),
+            }
+        )
+
+
+TRANSACTIONS = Resource("transactions", "bank_leg_log", _TRANSACTION, _flatten_legs, cursor="created_at")
+ACCOUNTS = Resource("accounts", "bank_account_log", _ACCOUNT, _flatten_accounts)
+EXPENSES = Resource("expenses", "bank_expense_log", _EXPENSE, _flatten_expenses, cursor="expense_date")
 RESOURCES: Sequence[Resource] = (TRANSACTIONS, ACCOUNTS, EXPENSES)
 
 
@@ -176,7 +189,13 @@ def read_log(wh: Warehouse, resource: Resource) -> DataFrame:
     stored = wh.stored(resource.log)
     if stored is not None:
         return stored
-    return resource.flatten(resource.records(wh.source("api_pages")).where(resource.is_complete()))
+    return resource.log_rows(resource.records(successful_pages(resource.own(wh.source("api_pages")))))
+
+
+def reusable_log(wh: Warehouse, resource: Resource) -> DataFrame:
+    """``read_log`` without the raw JSON, for a caller that reads it more than once: pages are parsed only once."""
+    log = read_log(wh, resource).drop("raw_json")
+    return log if wh.has_stored(resource.log) else stage(log)
 
 
 def load(wh: Warehouse) -> None:
@@ -185,28 +204,25 @@ def load(wh: Warehouse) -> None:
     Every step can be repeated safely, and the books are closed last, so a stopped load is just run again.
     """
     book = LoadBook(wh, "bank")
-    pages = book.pending(wh.source("api_pages").where("source_system = 'bank'"))
-    if pages is None:
+    pending = book.pending(wh.source("api_pages").where("source_system = 'bank'"))
+    if pending is None:
         return
-    deduplicated, accounts, audit = run_together(
-        wh.spark,
-        lambda: stage(first_arrivals(records(successful_pages(pages)))),
-        lambda: stage(ACCOUNTS.records(pages)),
-        lambda: book.audit(pages),
-    )
-    run_together(
-        wh.spark,
-        lambda: write_raw_archive(deduplicated, archive_root(wh)),
-        *(partial(_log, wh, resource, deduplicated if resource.cursor else accounts) for resource in RESOURCES),
+    audit = book.audit(pending)
+    pages = successful_pages(pending, audit)
+    deduplicated, accounts = run_together(
+        wh.spark, lambda: stage(first_arrivals(pages)), lambda: stage(ACCOUNTS.records(pages))
     )
+    writes = [partial(write_raw_archive, deduplicated, archive_root(wh))]
+    for resource in RESOURCES:
+        fetched = deduplicated if resource.cursor else accounts
+        writes.append(partial(_append, wh, resource.log, resource.log_rows, fetched))
+        writes.append(partial(_append, wh, f"bank_rejected_{resource.name}", resource.rejected, fetched))
+    run_together(wh.spark, *writes)
     book.close(audit)
 
 
-def _log(wh: Warehouse, resource: Resource, fetched: DataFrame) -> None:
-    own = resource.pages(fetched)
-    wh.store.append_log(resource.log, resource.flatten(own.where(resource.is_complete())), ["request_id"])
-    rejected = own.where(~resource.is_complete()).selectExpr(*_PROVENANCE)
-    wh.store.append_log(f"bank_rejected_{resource.name}", rejected, ["request_id"])
+def _append(wh: Warehouse, log: str, rows_of: Callable[[DataFrame], DataFrame], fetched: DataFrame) -> None:
+    wh.store.append_log(log, rows_of(fetched), ["request_id"])
 
 
 def _leg_key() -> Column:

@@ -16,6 +16,7 @@ from tallyhouse.ingest.control import LoadBook
 from tallyhouse.ingest.raw_archive import archive_root
 from tallyhouse.operators.merge import merge_increment
 from tallyhouse.operators.ranking import latest_by_key
+from tallyhouse.operators.reshape import with_column_once
 from tallyhouse.session import run_together, stage
 from tallyhouse.sources.archive import write_raw_archive
 from tallyhouse.sources.pages import ARRIVAL, ARRIVAL_IN_FETCH, records, successful_pages
@@ -37,8 +38,10 @@ HAS_ENDPOINTS = "from_id IS NOT NULL AND to_id IS NOT NULL"
 
 _EDGE_ARRIVAL = [*ARRIVAL, "link_position", "kind_position"]
 _ID_MEMBERS = ("id", "objectTypeId", "name", "label")
-_OBJECT = json.shape(*_ID_MEMBERS, "createdAt", "updatedAt", "archived", "archivedAt", "properties")
-_LINK = json.shape("toObjectId", associationTypes=json.array_of(json.shape("category", "typeId", "label")))
+_OBJECT = json.shape(*_ID_MEMBERS, "createdAt", "updatedAt", "archivedAt", "properties", archived="boolean")
+_ASSOCIATION = json.shape(**{"from": json.shape("id"), "to": json.LIST})
+_LINK = json.shape("toObjectId", associationTypes=json.LIST)
+_LINK_KIND = json.shape("category", "typeId", "label")
 
 
 def objects(wh: Warehouse) -> DataFrame:
@@ -78,7 +81,8 @@ def load(wh: Warehouse, resources: Sequence[str] = ()) -> None:
     pages = book.pending(incremental_pages(wh.source("api_pages"), resources))
     if pages is None:
         return
-    fetched, audit = run_together(wh.spark, lambda: stage(records(successful_pages(pages))), lambda: book.audit(pages))
+    audit = book.audit(pages)
+    fetched = stage(records(successful_pages(pages, audit)))
     run_together(
         wh.spark,
         lambda: write_raw_archive(fetched, archive_root(wh)),
@@ -146,27 +150,29 @@ def archive_tombstone() -> Column:
 
 
 def flatten_objects(fetched: DataFrame) -> DataFrame:
-    """Type the object and metadata records. ``object_id`` is null for a record that nothing identifies."""
-    properties = F.col("object.properties")
-    created = F.when(
-        non_empty(json.text("object.createdAt")).isNull(), json.member(properties, "$.createdate")
-    ).otherwise(F.col("object.createdAt"))
-    modified = json.member(properties, "$.lastmodifieddate")
+    """Type the object and metadata records. ``object_id`` is null for a record that nothing identifies.
+
+    Times that a record lacks are taken from its properties.
+    """
+    lacks_created = non_empty(json.text("object.createdAt")).isNull()
+    created = F.when(lacks_created, _property("createdate")).otherwise(F.col("object.createdAt"))
+    modified = F.when(F.isnull("updated_at"), _property("lastmodifieddate"))
     return (
-        fetched.where(f"NOT {IS_ASSOCIATION}")
-        .withColumn("object", json.member("record", declared=_OBJECT))
-        .withColumn("property_names", F.map_keys(json.member(properties, declared="map<string, variant>")))
+        with_column_once(fetched.where(f"NOT {IS_ASSOCIATION}"), "object", json.unpack("record", _OBJECT))
+        .withColumn("properties", F.expr("if(startswith(object.properties, '{'), object.properties, NULL)"))
+        .withColumn("updated_at", json.instant("object.updatedAt"))
+        .withColumns({"created": created, "modified": modified})
         .select(
             *ARRIVAL,
             F.col("resource_name").alias("object_type"),
             F.coalesce(*(non_empty(json.text(f"object.{name}")) for name in _ID_MEMBERS)).alias("object_id"),
-            json.instant(created).alias("created_at"),
-            F.coalesce(json.instant("object.updatedAt"), json.instant(modified)).alias("updated_at"),
-            is_true(json.flag("object.archived")).alias("archived"),
+            json.instant("created").alias("created_at"),
+            F.coalesce("updated_at", json.instant("modified")).alias("updated_at"),
+            is_true(F.col("object.archived")).alias("archived"),
             json.instant("object.archivedAt").alias("archived_at"),
-            F.when(F.isnull("property_names"), "{}").otherwise(json.serialize(properties)).alias("properties_json"),
-            F.zeroifnull(F.array_size("property_names")).alias("property_count"),
-            "raw_json",
+            F.when(F.isnull("properties"), "{}").otherwise(json.serialize("properties")).alias("properties_json"),
+            F.expr("coalesce(array_size(array_distinct(json_object_keys(properties))), 0) AS property_count"),
+            json.serialize("record").alias("raw_json"),
             "source_file",
         )
     )
@@ -174,15 +180,16 @@ def flatten_objects(fetched: DataFrame) -> DataFrame:
 
 def flatten_edges(fetched: DataFrame) -> DataFrame:
     """One row per target and association type. A target without types gives one edge of type 'unknown'."""
+    rows = with_column_once(fetched.where(IS_ASSOCIATION), "listing", json.unpack("record", _ASSOCIATION))
+    rows = rows.withColumns(association_types()).selectExpr("*", "posexplode(listing.to) AS (link_position, link)")
+    rows = with_column_once(rows, "link", json.unpack("link", _LINK))
     return (
-        fetched.where(IS_ASSOCIATION)
-        .withColumns(association_types() | {"from_id": non_empty(json.text(json.member("record", "$.from.id")))})
-        .select("*", F.posexplode(json.member("record", "$.to", json.array_of(_LINK))).alias("link_position", "link"))
-        .selectExpr("*", "posexplode_outer(link.associationTypes) AS (kind_position, kind)")
+        rows.selectExpr("*", "posexplode_outer(link.associationTypes) AS (kind_position, kind)")
+        .withColumn("kind", json.unpack("kind", _LINK_KIND))
         .select(
             *_EDGE_ARRIVAL,
             "from_type",
-            "from_id",
+            non_empty(json.text("listing.from.id")).alias("from_id"),
             "to_type",
             non_empty(json.text("link.toObjectId")).alias("to_id"),
             json.text("kind.category").alias("category"),
@@ -202,3 +209,7 @@ def association_types() -> dict[str, Column]:
 def _landed_edges(wh: Warehouse) -> DataFrame:
     listed = wh.source("crm_mirror").selectExpr("object_type", "object_id", "posexplode(edges) AS (position, edge)")
     return listed.selectExpr("object_type AS from_type", "object_id AS from_id", "edge.*", "position")
+
+
+def _property(name: str) -> Column:
+    return F.expr(json.member("properties", name))

@@ -9,6 +9,7 @@ from tallyhouse.functions import json
 from tallyhouse.ingest import crm
 from tallyhouse.operators.joins import keep_matching
 from tallyhouse.operators.merge import reconcile_inventory
+from tallyhouse.operators.reshape import with_column_once
 from tallyhouse.session import stage
 from tallyhouse.sources.pages import page_outcomes, records
 from tallyhouse.warehouse import Warehouse
@@ -19,9 +20,10 @@ log = logging.getLogger(__name__)
 def reconcile_objects(wh: Warehouse) -> DataFrame:
     """Tombstone the stored objects that their type's inventory lacks; return the mirror with each outcome."""
     inventories, listed = _complete_inventories(wh, f"NOT {crm.IS_ASSOCIATION}")
+    listed_id = json.text(json.member("record", "id"))
     reconciled = reconcile_inventory(
         crm.objects(wh),
-        listed.withColumns({"object_type": F.col("resource_name"), "object_id": json.text(json.member("record", "$.id"))}),
+        with_column_once(listed.withColumnRenamed("resource_name", "object_type"), "object_id", listed_id),
         inventories.withColumnRenamed("resource_name", "object_type"),
         crm.OBJECT_KEY,
         scope=["object_type"],

@@ -38,7 +38,7 @@ def erp_dump_rows(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Decode the dumps' data lines, without skipped tables and dropped columns; set malformed lines aside."""
     wh = Warehouse(spark, data_dir, **options)
     dumps = _landed_dumps(wh)
-    erp_dumps.set_malformed_lines_aside(wh, dumps)
+    erp_dumps.set_aside(wh, dumps.rejected_lines())
     return dumps.rows().select("dumped_at", "file_no", "line_no", "table_name", show_cells("cells").alias("fields"))
 
 

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import json
+from tallyhouse.functions.text import non_empty
 from tallyhouse.session import run_together
 from tallyhouse.sources.archive import FOLDERS, read_raw_archive, write_raw_archive
-from tallyhouse.sources.pages import first_arrivals, record_id, records, successful_pages
+from tallyhouse.sources.pages import first_arrivals, records, successful_pages
 from tallyhouse.warehouse import Warehouse
 
 
@@ -19,7 +20,7 @@ def archive_fetches(wh: Warehouse) -> None:
     landed = wh.source("api_pages")
     bank, others = run_together(
         wh.spark,
-        lambda: first_arrivals(records(successful_pages(landed.where("source_system = 'bank'")))),
+        lambda: first_arrivals(successful_pages(landed.where("source_system = 'bank'"))),
         lambda: records(successful_pages(landed.where("source_system != 'bank'"))),
     )
     write_raw_archive(bank.unionByName(others), archive_root(wh))
@@ -29,7 +30,7 @@ def archive_inventory(wh: Warehouse) -> DataFrame:
     """Read the archive back and count the records and ids in each folder."""
     return (
         read_raw_archive(wh.spark, archive_root(wh))
-        .withColumn("record_id", record_id(json.parse("raw_json")))
+        .withColumn("record_id", non_empty(json.text_at("raw_json", "id")))
         .groupBy(*FOLDERS)
         .agg(
             F.count("*").alias("record_count"),

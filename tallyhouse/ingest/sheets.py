@@ -1,5 +1,6 @@
 """Loading the sheets into typed tables, and telling their owners what didn't parse."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -35,65 +36,48 @@ def load_sheets(wh: Warehouse, rows: DataFrame) -> DataFrame:
     """Replace one typed table per sheet and the list of bad cells; return a count of lines per sheet."""
 
     def publish(sheet: Sheet) -> DataFrame:
-        return wh.store.replace(_table_name(sheet), entries(rows, sheet)).select(F.lit(sheet.name).alias("sheet"))
+        published = wh.store.replace(_table_name(sheet), entries(rows, sheet))
+        return published.selectExpr(f"'{sheet.name}' AS sheet", "true AS is_entry")
 
-    inspected = _inspected_lines(rows)
-    bad_cells = inspected.selectExpr("sheet", *LINE_ORDER, "inline(bad_cells)")
-    *published, _ = run_together(
-        wh.spark, *(partial(publish, sheet) for sheet in SHEETS), partial(wh.store.replace, BAD_CELLS, bad_cells)
+    lines = rows.where(is_data_line(_per_sheet(lambda sheet: sheet.header_lines)))
+    bad_cells, *published = run_together(
+        wh.spark, lambda: wh.store.replace(BAD_CELLS, _bad_cells(lines)), *(partial(publish, sheet) for sheet in SHEETS)
     )
-    line_counts = inspected.groupBy("sheet").agg(
-        F.count("*").alias("data_lines"),
-        F.count_if("is_keyless").alias("keyless_lines"),
-        F.sum(F.size("bad_cells")).alias("bad_cells"),
+    counted = union_all(
+        lines.select("sheet", F.lit(True).alias("is_line"), _per_sheet(_lacks_key).alias("is_keyless")),
+        bad_cells.selectExpr("sheet", "true AS is_bad_cell"),
+        union_all(*published),
     )
-    entry_counts = union_all(*published).groupBy("sheet").agg(F.count("*").alias("entries"))
-    return (
-        line_counts.join(entry_counts, "sheet", "left")
-        .fillna(0, ["entries"])
-        .selectExpr(
-            "sheet",
-            "data_lines",
-            "entries",
-            "keyless_lines",
-            "data_lines - entries - keyless_lines AS replaced_lines",
-            "bad_cells",
-        )
+    return counted.groupBy("sheet").agg(
+        F.expr("count(is_line) AS data_lines"),
+        F.expr("count(is_entry) AS entries"),
+        F.expr("count_if(is_keyless) AS keyless_lines"),
+        F.expr("count(is_line) - count(is_entry) - count_if(is_keyless) AS replaced_lines"),
+        F.expr("count(is_bad_cell) AS bad_cells"),
     )
 
 
-def _inspected_lines(rows: DataFrame) -> DataFrame:
-    """The data lines of all sheets in one pass, each with ``is_keyless`` and its ``bad_cells``."""
+def _bad_cells(lines: DataFrame) -> DataFrame:
+    """The cells of all sheets that should hold a number or a date, aren't blank, and hold none."""
+    typed_columns = [
+        (sheet.name, position, name, kind)
+        for sheet in SHEETS
+        for position, (name, kind) in enumerate(sheet.columns.items())
+        if kind != TEXT
+    ]
+    layout = "sheet string, position int, column_name string, expected string"
+    cells = lines.selectExpr("sheet", *LINE_ORDER, "posexplode(cells) AS (position, found)").where("found != ''")
+    typed_cells = lookup(cells, literal_rows(lines.sparkSession, typed_columns, layout), ["sheet", "position"], "inner")
+    is_unreadable = first_match((F.col("expected") == kind, read("found").isNull()) for kind, read in READERS.items())
+    return typed_cells.where(is_unreadable & non_blank("found").isNotNull()).drop("position")
 
-    def cell(column: Column) -> Column:
-        return F.get("cells", column.position)
 
-    def is_unreadable(column: Column) -> Column:
-        return first_match((column.kind == kind, read(cell(column)).isNull()) for kind, read in READERS.items())
+def _lacks_key(sheet: Sheet) -> Column:
+    return first_match(((sheet.cell(name).isNull(), True) for name in sheet.key), default=False)
 
-    def is_bad(column: Column) -> Column:
-        return (column.kind != TEXT) & non_blank(cell(column)).isNotNull() & is_unreadable(column)
 
-    layouts = literal_rows(
-        rows.sparkSession,
-        [(sheet.name, sheet.header_lines, _layout(sheet)) for sheet in SHEETS],
-        """sheet string, header_lines int,
-           layout array<struct<column_name: string, position: int, kind: string, is_key: boolean>>""",
-    )
-    lines = lookup(rows, layouts, "sheet", "inner").where(is_data_line(F.col("header_lines")))
-    return lines.withColumns(
-        {
-            "is_keyless": F.exists("layout", lambda column: column.is_key & is_unreadable(column)),
-            "bad_cells": F.transform(
-                F.filter("layout", is_bad),
-                lambda column: F.struct(column.column_name, column.kind.alias("expected"), cell(column).alias("found")),
-            ),
-        }
-    )
-
-
-def _layout(sheet: Sheet) -> list[tuple]:
-    return [(name, position, kind, name in sheet.key) for position, (name, kind) in enumerate(sheet.columns.items())]
+def _per_sheet(value_of: Callable[[Sheet], object]) -> Column:
+    return first_match((f"sheet = '{sheet.name}'", value_of(sheet)) for sheet in SHEETS)
 
 
 def _table_name(sheet: Sheet) -> str:

@@ -14,20 +14,21 @@ from tallyhouse.session import stage
 
 
 def walk_hierarchy(edges: DataFrame, max_depth: int) -> DataFrame:
-    """All paths of 1 to ``max_depth`` edges. ``edges`` are rows of depth 1; both measures are optional.
+    """All paths of 1 to ``max_depth`` edges. ``edges`` are staged rows of depth 1; both measures are optional.
 
     Each pass extends the longest known paths by every known path, which doubles the depth: fifteen
-    levels take four passes. A longer path splits that way at exactly one point, so none is counted
-    twice. The walk ends early once no path has the full length.
+    levels take four passes. A longer path splits that way at exactly one point, so none is counted twice.
     """
-    known = longest = stage(_combined(edges))
+    known = longest = edges.selectExpr("parent", "child", "depth", *_measures(edges))
     depth = 1
-    while depth < max_depth and not longest.isEmpty():
-        longer = stage(_combined(extend_paths(longest, known.where(F.col("depth") <= max_depth - depth))))
+    while depth < max_depth:
+        longer = _combined(extend_paths(longest, known.where(f"depth <= {max_depth - depth}")))
         depth *= 2
+        if depth < max_depth:
+            longer = stage(longer)
         known = known.unionByName(longer)
-        longest = longer.where(F.col("depth") == depth)
-    return known.where(F.col("depth") <= max_depth)
+        longest = longer.where(f"depth = {depth}")
+    return known.where(f"depth <= {max_depth}")
 
 
 def extend_paths(heads: DataFrame, tails: DataFrame) -> DataFrame:

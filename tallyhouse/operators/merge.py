@@ -1,7 +1,6 @@
 """Change capture. Each merge maps the stored rows and a batch to the table's next state.
 
-Incremental merges split off the stored rows that the batch doesn't touch. While the batch's keys are
-small enough to broadcast, those pass through without a shuffle. Null keys are equal throughout.
+Null keys are equal throughout, and merging the same batch twice changes nothing.
 """
 
 from collections.abc import Sequence
@@ -11,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.rules import first_match
-from tallyhouse.operators.joins import drop_matching, flag_matching, keep_matching, lookup
+from tallyhouse.operators.joins import drop_matching, flag_matching, lookup
 from tallyhouse.operators.schema import quoted
 from tallyhouse.operators.sets import union_all
 
@@ -25,23 +24,22 @@ def upsert(stored: DataFrame, batch: DataFrame, keys: Sequence[str], replaced: D
 def merge_increment(
     stored: DataFrame, changes: DataFrame, keys: Sequence[str], order: Sequence[str], keep_first: Sequence[str] = ()
 ) -> DataFrame:
-    """Apply any number of changes per key at once: the last row in ``order`` wins whole, nulls included.
+    """Apply any number of changes per key in one shuffle: the last row in ``order`` wins whole, nulls included.
 
     Order columns that only ``changes`` has count as lowest for the stored row. ``keep_first`` columns
     come from the key's first row instead. Keys without a change stay as they are.
     """
     values = [name for name in stored.columns if name not in (*keys, *keep_first)]
     place = F.struct(*order)
-    merged = (
-        union_all(keep_matching(stored, changes, keys, nulls_equal=True), changes)
+    return (
+        union_all(stored, changes)
         .groupBy(*keys)
         .agg(
             F.max_by(F.struct(*values), place).alias("_last"),
             *(F.min_by(name, place).alias(name) for name in keep_first),
         )
-        .selectExpr(*keys, *keep_first, "_last.*")
+        .selectExpr(*(f"_last.{name}" if name in values else name for name in stored.columns))
     )
-    return upsert(stored, merged, keys, replaced=changes)
 
 
 def with_row_key(df: DataFrame) -> DataFrame:
@@ -72,19 +70,21 @@ def merge_snapshot(stored: DataFrame | None, snapshot: DataFrame, taken_at: date
     return union_all(absent.withColumns({"_synced_at": tombstone, "_deleted_at": tombstone}), present)
 
 
-def merge_snapshot_series(stored: DataFrame | None, rows: DataFrame, snapshots: DataFrame) -> DataFrame:
+def merge_snapshot_series(
+    stored: DataFrame | None, rows: DataFrame, snapshots: DataFrame, keys: Sequence[str]
+) -> DataFrame:
     """What ``merge_snapshot`` does, for many tables and any backlog of snapshots in a single pass.
 
     ``snapshots`` gives each ``table_name`` the array ``applied_at`` of its snapshots, empty ones
-    included. ``rows`` has one row per ``table_name``, ``row_key`` and ``taken_at``, holding its columns
-    in ``cells``, an array of ``(name, value)`` sorted by name. In ``stored`` and in the result,
-    ``synced_at`` and ``deleted_at`` take the place of ``taken_at``.
+    included. ``keys`` include ``table_name``. ``rows`` has at most one row per key and ``taken_at``, which
+    bounds what is gathered per key. It holds its columns in ``cells``, an array of ``(name, value)`` sorted
+    by name. In ``stored`` and in the result, ``synced_at`` and ``deleted_at`` take the place of ``taken_at``.
     """
     rows = rows.selectExpr("*", "taken_at AS synced_at", "timestamp(NULL) AS deleted_at")
     # A stored row has no taken_at, so it sorts first and every snapshot comes after it.
     sightings = (
         (rows if stored is None else union_all(stored, rows))
-        .groupBy("table_name", "row_key")
+        .groupBy(*keys)
         .agg(
             F.expr("sort_array(collect_list(struct(taken_at, cells))).cells AS versions"),
             F.expr("max(struct(taken_at, synced_at, deleted_at)) AS last"),
@@ -92,8 +92,7 @@ def merge_snapshot_series(stored: DataFrame | None, rows: DataFrame, snapshots:
     )
     missed_at = "array_min(filter(applied_at, time -> last.taken_at IS NULL OR time > last.taken_at))"
     return lookup(sightings, snapshots, "table_name").selectExpr(
-        "table_name",
-        "row_key",
+        *keys,
         """aggregate(versions, versions[0], (old, new) -> if(
                old.name = new.name,
                new,

@@ -1,10 +1,10 @@
 """Choosing rows by their order within a key.
 
-Orders compare column by column, with null lowest. The choice is an aggregation, so every task
-reduces its rows to one per key before the shuffle, and a hot key costs no more than any other.
+Orders compare column by column, with null lowest. Spark applies a limit on the row number before the
+shuffle as well, so each task ships only its own best rows, and a hot key costs no more than any other.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,12 +14,18 @@ type Columns = Sequence[Column | str]
 
 def latest_by_key(df: DataFrame, keys: Columns, order: Columns) -> DataFrame:
     """The last row of each key in ``order``. Null keys are equal to each other."""
-    return _one_per_key(F.max_by, df, keys, order)
+    return first_by_key(df, keys, [F.desc(column) for column in order])
 
 
 def first_by_key(df: DataFrame, keys: Columns, order: Columns) -> DataFrame:
     """The first row of each key in ``order``. Null keys are equal to each other."""
-    return _one_per_key(F.min_by, df, keys, order)
+    return top_k(df, keys, order, 1, "_rank").drop("_rank")
+
+
+def top_k(df: DataFrame, keys: Columns, order: Columns, k: int, rank: str) -> DataFrame:
+    """The first ``k`` rows of each key, numbered in ``rank``."""
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return df.withColumn(rank, position).where(F.col(rank) <= k)
 
 
 def primary_and_others(df: DataFrame, keys: Columns, order: Columns, value: str, others: str) -> DataFrame:
@@ -36,16 +42,6 @@ def primary_and_others(df: DataFrame, keys: Columns, order: Columns, value: str,
     return ranked.selectExpr("_first.*", f"array_compact(slice(_values, 2, size(_values))) AS {others}")
 
 
-def top_k(df: DataFrame, keys: Columns, order: Columns, k: int, rank: str) -> DataFrame:
-    """The first ``k`` rows of each key, numbered in ``rank``. Each task ships only its own best ``k``."""
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return df.withColumn(rank, position).where(F.col(rank) <= k)
-
-
 def latest_snapshot(df: DataFrame, column: str) -> DataFrame:
     """All rows with the greatest value of ``column``."""
     return df.where(F.col(column) == df.select(F.max(column)).scalar())
-
-
-def _one_per_key(choose: Callable[..., Column], df: DataFrame, keys: Columns, order: Columns) -> DataFrame:
-    return df.groupBy(*keys).agg(choose(F.struct("*"), F.struct(*order)).alias("_row")).select("_row.*")

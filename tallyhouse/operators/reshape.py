@@ -1,6 +1,6 @@
 """Turning property bags into columns and transfers into ledger legs."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,14 +18,13 @@ def with_json_members(df: DataFrame, document: str, members: Mapping[str, str])
     return parsed.withColumns(texts).drop(document)
 
 
-def select_once(df: DataFrame, kept: Sequence[str], computed: Mapping[str, Column]) -> DataFrame:
-    """Select ``kept`` and ``computed`` columns so that the latter are evaluated once per row.
+def with_column_once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """``withColumn`` for a costly expression, such as parsing, that later filters will look at.
 
     Spark pushes a filter below an ordinary projection by copying the expressions that it names, which
-    would parse the same text again for every condition. It doesn't push filters below a generator.
+    would parse the same text again for every condition. It doesn't push such a filter below a generator.
     """
-    row = F.struct(*(value.alias(name) for name, value in computed.items()))
-    return df.select(*kept, row.alias("_row")).selectExpr(*kept, "inline(array(_row))")
+    return df.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
 def to_signed_legs(transfers: DataFrame, source: str, destination: str, quantity: str) -> DataFrame:

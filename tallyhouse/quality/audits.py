@@ -12,10 +12,11 @@ from tallyhouse.quality import checks
 from tallyhouse.quality.checks import ERROR, WARN, ColumnRule
 from tallyhouse.revenue import arr
 from tallyhouse.revenue.recognition import frozen_licences, recognize_licences
+from tallyhouse.session import run_together
 from tallyhouse.sources import sheets
 from tallyhouse.supply import erp
 from tallyhouse.supply.clear_to_build import NO_TAKE_RATE, clear_to_build_snapshot
-from tallyhouse.supply.costing import cost_history
+from tallyhouse.supply.costing import current_costs
 from tallyhouse.supply.erp import CleanTable
 from tallyhouse.supply.products import product_master
 from tallyhouse.supply.stock import done_legs, stock_balances
@@ -164,13 +165,21 @@ def audit_stock_ledger(wh: Warehouse) -> DataFrame:
 
 
 def audit_snapshots(wh: Warehouse) -> DataFrame:
-    """Whether the newest supply snapshot has planning data, and the newest cost snapshot has costs."""
+    """Whether the newest supply snapshot has planning data, and the newest cost snapshot has costs.
+
+    A report that was never published is checked as it would come out now.
+    """
+    supply, costs = run_together(
+        wh.spark,
+        lambda: wh.stored(clear_to_build_snapshot.__name__) or clear_to_build_snapshot(wh),
+        lambda: current_costs(wh),
+    )
     reports = {
         "clear_to_build_snapshot": checks.newest_snapshot_population(
-            clear_to_build_snapshot(wh), "snapshot_date", ["take_rate", "status"], placeholder=NO_TAKE_RATE
+            supply, "snapshot_date", ["take_rate", "status"], placeholder=NO_TAKE_RATE
         ),
         "bom_cost_history": checks.newest_snapshot_population(
-            cost_history(wh), "snapshot_week", ["average_line_cost", "vendor_line_cost"]
+            costs, "snapshot_week", ["average_line_cost", "vendor_line_cost"]
         ),
     }
     return union_all(*(rows.select(F.lit(name).alias("report_name"), "*") for name, rows in reports.items()))

@@ -12,7 +12,7 @@ from tallyhouse.functions.rules import first_match
 from tallyhouse.functions.text import as_date, as_number, non_empty
 from tallyhouse.ingest.crm import live_links, objects
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.reshape import select_once, with_json_members
+from tallyhouse.operators.reshape import with_column_once, with_json_members
 from tallyhouse.warehouse import Warehouse, model
 
 
@@ -105,4 +105,5 @@ def _typed(
 ) -> DataFrame:
     """Read the named properties as text, and from them the ``typed`` columns."""
     texts = with_json_members(_live(wh, object_type), "properties_json", {name: name for name in properties})
-    return select_once(texts.withColumnRenamed("object_id", key), [key], typed)
+    row = F.struct(*(value.alias(name) for name, value in typed.items()))
+    return with_column_once(texts, "typed", row).selectExpr(f"object_id AS {key}", "typed.*")

@@ -12,17 +12,28 @@ from tallyhouse.sources.folder import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Dates are UTC, the last of two equal JSON keys counts, and joins split their hot keys.
+# Dates are UTC, a JSON member of the wrong kind doesn't spoil its siblings, and joins split their hot keys.
 REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.json.enablePartialResults": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
-# These only save time, so a session that the caller brings along is left without them.
-PREFERRED_SETTINGS = {
+# Used unless the session has its own: split hot keys early, and keep the state of streams off the heap.
+DEFAULT_SETTINGS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+# These only save time, and can't be changed in a session that the caller brings along.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -35,12 +46,13 @@ def create_session(master: str | None = None, config: dict[str, str] | None = No
     builder = SparkSession.builder.appName("tallyhouse")
     if master:
         builder = builder.master(master)
-    return configure(builder.config(map=PREFERRED_SETTINGS | (config or {})).getOrCreate())
+    return configure(builder.config(map=STARTUP_SETTINGS | (config or {})).getOrCreate())
 
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings that results and skew handling depend on."""
-    for name, value in REQUIRED_SETTINGS.items():
+    unset = {name: value for name, value in DEFAULT_SETTINGS.items() if spark.conf.get(name, None) is None}
+    for name, value in (unset | REQUIRED_SETTINGS).items():
         spark.conf.set(name, value)
     return spark
 

@@ -1,7 +1,9 @@
 """The raw archive: every fetched record as one JSON line, in a folder per resource and attempt."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyhouse.functions import json
 from tallyhouse.operators.joins import drop_matching
 from tallyhouse.sources.folder import Folder
 
@@ -10,13 +12,14 @@ _FOLDER_TYPES = "source_system string, resource_name string, run_date date, run_
 
 
 def write_raw_archive(records: DataFrame, root: str) -> None:
-    """Archive the ``raw_json`` of the records whose attempt has no folder yet.
+    """Archive the records whose attempt has no folder yet, as compact JSON with sorted keys.
 
     An archived attempt is never touched again. Dynamic partition mode is used only for how it commits:
     it moves each new folder into place whole, so a stop can't leave a partial one that looks finished.
     """
     spark = records.sparkSession
-    lines = records.selectExpr("*", "to_date(run_started_at) AS run_date").selectExpr(*FOLDERS, "raw_json")
+    ordered = records.withColumns({"run_date": F.to_date("run_started_at"), "record": json.with_sorted_keys("record")})
+    lines = ordered.select(*FOLDERS, json.serialize("record").alias("raw_json"))
     if Folder(spark, root).exists():
         archived_files = spark.read.format("binaryFile").schema(f"path string, {_FOLDER_TYPES}").load(root)
         lines = drop_matching(lines, _with_empty_names(archived_files), FOLDERS)

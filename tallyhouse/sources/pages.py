@@ -22,58 +22,71 @@ FETCH = [*RUN, "run_mode", "run_started_at", "resource_name"]
 ARRIVAL_IN_FETCH = ["page_number", "request_id", "record_position"]
 ARRIVAL = ["run_started_at", "attempt", "run_id", *ARRIVAL_IN_FETCH]
 
+_ENVELOPE = json.shape(results=json.LIST, accounts=json.LIST)
+# The body of an answered request. A bare list is wrapped the way that other responses wrap theirs.
+_BODY_AS_OBJECT = r"""CASE if(status_code = 200, left(trim(LEADING ' \t\r\n' FROM body), 1), NULL)
+                          WHEN '{' THEN body
+                          WHEN '[' THEN concat('{"results":', body, '}')
+                      END"""
+
+type Reader = Callable[[str, str], Column]
+
 
 def distinct_pages(landed: DataFrame) -> DataFrame:
     """One row per page. The shuffle also spreads a large fetch evenly before its bodies are parsed."""
     return landed.dropDuplicates(["request_id"])
 
 
-def successful_pages(landed: DataFrame) -> DataFrame:
-    """The pages of successful fetches, once each."""
-    failed = landed.where(_good_body(json.outline).isNull()).selectExpr(*FETCH).distinct()
-    return distinct_pages(drop_matching(landed, stage(failed), FETCH))
+def successful_pages(landed: DataFrame, outcomes: DataFrame | None = None) -> DataFrame:
+    """The landed rows of successful fetches. Passing their ``page_outcomes`` saves checking the bodies again."""
+    if outcomes is None:
+        bad_pages = landed.where(json.outline(_BODY_AS_OBJECT, json.shape("id")).isNull())
+    else:
+        bad_pages = outcomes.where("rows_returned IS NULL")
+    return drop_matching(landed, stage(bad_pages.selectExpr(*FETCH).distinct()), FETCH)
 
 
 def page_outcomes(landed: DataFrame) -> DataFrame:
     """One row per page without its body. ``rows_returned`` counts its records and is null unless it is good."""
-    outlined = landed.withColumn("body", _good_body(json.outline))
-    return distinct_pages(outlined.withColumn("rows_returned", F.array_size(_record_list("body"))).drop("body"))
+    counted = _with_envelope(landed, json.outline).withColumn("rows_returned", F.array_size(_listed(json.outline)))
+    return distinct_pages(counted.drop("body", "envelope"))
 
 
 def with_record_list(pages: DataFrame) -> DataFrame:
-    """Replace each page's body by ``records``, its parsed records; null unless the page is good."""
-    return pages.withColumn("body", _good_body(json.parse)).withColumn("records", _record_list("body")).drop("body")
+    """Replace each page's body by ``records``, an array of JSON values; null unless the page is good."""
+    return _with_envelope(pages, json.parse).withColumn("records", _listed(json.parse)).drop("body", "envelope")
 
 
 def records(pages: DataFrame) -> DataFrame:
-    """One row per record of the good pages: its fetch and place, ``record`` (parsed), ``record_id`` and ``raw_json``."""
-    parsed = pages.withColumn("body", _good_body(json.parse))
-    exploded = parsed.select("*", F.posexplode(_record_list("body")).alias("record_position", "record"))
-    return exploded.selectExpr(*FETCH, *ARRIVAL_IN_FETCH, "source_file", "record").withColumns(
-        {"record_id": record_id("record"), "raw_json": json.serialize("record")}
-    )
-
-
-def record_id(record: Column | str) -> Column:
-    """A record's top-level id, or null if it is missing or empty."""
-    return non_empty(json.text(json.member(record, "$.id")))
+    """One row per record of the good pages, with its fetch, its place and its JSON value as ``record``."""
+    return _exploded(distinct_pages(pages))
 
 
-def first_arrivals(fetched: DataFrame) -> DataFrame:
-    """Drop the repeats that overlapping pages cause: per fetch, an id's first record wins.
+def first_arrivals(pages: DataFrame) -> DataFrame:
+    """``records`` without the repeats that overlapping pages cause: per fetch, an id's first record wins.
 
-    Records without an id all stay.
+    Records without an id all stay. The same shuffle removes the copies of a page that landed twice.
     """
+    identified = _exploded(pages).withColumn("record_id", record_id("record"))
     own_place = F.expr("if(record_id IS NULL, concat(request_id, ':', record_position), NULL)")
-    first = first_by_key(fetched.drop("raw_json"), [*FETCH, "record_id", own_place], ARRIVAL_IN_FETCH)
-    return first.withColumn("raw_json", json.serialize("record"))
+    return first_by_key(identified, ["record_id", own_place, *FETCH], ARRIVAL_IN_FETCH).drop("record_id")
+
+
+def record_id(record: str) -> Column:
+    """A record's top-level id, or null if it is missing or empty."""
+    return non_empty(json.text(json.member(record, "id")))
+
+
+def _exploded(pages: DataFrame) -> DataFrame:
+    each_record = F.posexplode(_listed(json.parse)).alias("record_position", "record")
+    return _with_envelope(pages, json.parse).select(*FETCH, "page_number", "request_id", "source_file", each_record)
 
 
-def _good_body(read: Callable[[str], Column]) -> Column:
-    return F.when((F.col("status_code") == 200) & F.col("body").rlike(r"^\s*[\[{]"), read("body"))
+def _with_envelope(pages: DataFrame, read: Reader) -> DataFrame:
+    return pages.withColumn("envelope", read(_BODY_AS_OBJECT, _ENVELOPE))
 
 
-def _record_list(body: str) -> Column:
-    """A body is a list of records, wraps one in ``results`` or ``accounts``, or is a single record."""
-    lists = (json.member(body, path, json.array_of()) for path in ("$", "$.results", "$.accounts"))
-    return F.when(F.isnotnull(body), F.coalesce(*lists, F.array(body)))
+def _listed(read: Reader) -> Column:
+    """A body holds a list of records or, failing that, is a single record."""
+    listed = F.coalesce("envelope.results", "envelope.accounts", F.array(read("body", "string")))
+    return F.when(F.isnotnull("envelope"), listed)

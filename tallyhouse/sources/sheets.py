@@ -31,6 +31,10 @@ class Sheet:
     key_ignores_case: bool = False
     header_lines: int = 1
 
+    def cell(self, column: str) -> Column:
+        """A line's typed value of ``column``; null if the cell is absent, blank or unreadable."""
+        return READERS[self.columns[column]](F.get("cells", list(self.columns).index(column)))
+
 
 PLANNING = Sheet(
     "planning",
@@ -151,11 +155,7 @@ def is_data_line(header_lines: Column | int) -> Column:
 
 def data_lines(rows: DataFrame, sheet: Sheet, columns: Sequence[str] = ()) -> DataFrame:
     """A sheet's data lines with their place and typed cells: the given ``columns``, or all."""
-    cells = [
-        READERS[kind](F.get("cells", position)).alias(name)
-        for position, (name, kind) in enumerate(sheet.columns.items())
-        if not columns or name in columns
-    ]
+    cells = [sheet.cell(name).alias(name) for name in sheet.columns if not columns or name in columns]
     return rows.where((F.col("sheet") == sheet.name) & is_data_line(sheet.header_lines)).select(*LINE_ORDER, *cells)
 
 

@@ -37,10 +37,11 @@ class Part:
 class TableStore:
     """The published tables under one root folder."""
 
+    _pointer_lock = threading.Lock()
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Folder(spark, root)
-        self._pointer_lock = threading.Lock()
 
     def exists(self, name: str) -> bool:
         return bool(self._pointers(name))

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import surrogate_key
 from tallyhouse.operators.sets import union_all
-from tallyhouse.session import stage
+from tallyhouse.session import run_together, stage
 from tallyhouse.spend.cards import card_spend
-from tallyhouse.spend.seats import member_snapshots, seat_months
+from tallyhouse.spend.seats import member_exports, seat_months
 from tallyhouse.warehouse import Warehouse, model
 
 SEAT_PAYMENT = "subscription / seat inferred"
@@ -23,7 +23,7 @@ def ai_spend_report(wh: Warehouse) -> DataFrame:
     Those payments are replaced by a row per seat and month, starting with the first seat payment.
     """
     settings = wh.settings
-    legs = stage(card_spend(wh).where("is_ai_spend").drop("account_name"))
+    legs, held_seats = run_together(wh.spark, lambda: _ai_legs(wh), lambda: seat_months(wh))
     is_pooled = F.col("payer").eqNullSafe(settings.pooled_payer) & (F.col("vendor") == settings.pooled_vendor)
     cards = legs.where(~is_pooled).selectExpr(
         "'card' AS row_kind",
@@ -36,18 +36,14 @@ def ai_spend_report(wh: Warehouse) -> DataFrame:
     )
     seat_payments = legs.where(is_pooled & (F.col("spend_type") == SEAT_PAYMENT))
     first_month = seat_payments.selectExpr("trunc(min(spend_date), 'month')").scalar()
-    seats = (
-        seat_months(wh)
-        .where(F.col("month_date").between(first_month, _last_known_month(wh)))
-        .select(
-            F.lit("seat").alias("row_kind"),
-            F.expr("concat_ws(':', 'seat', month_date, email) AS row_key"),
-            F.date_add("month_date", settings.seat_billing_day - 1).alias("spend_date"),
-            F.lit(settings.pooled_vendor).alias("vendor"),
-            F.col("display_name").alias("person"),
-            F.col("price_chf").alias("spend_chf"),
-            "email",
-        )
+    seats = held_seats.where(F.col("month_date").between(first_month, _last_known_month(wh))).select(
+        F.lit("seat").alias("row_kind"),
+        F.expr("concat_ws(':', 'seat', month_date, email) AS row_key"),
+        F.date_add("month_date", settings.seat_billing_day - 1).alias("spend_date"),
+        F.lit(settings.pooled_vendor).alias("vendor"),
+        F.col("display_name").alias("person"),
+        F.col("price_chf").alias("spend_chf"),
+        "email",
     )
     allocation_id = surrogate_key("row_key", "row_kind", F.coalesce("email", "person")).alias("allocation_id")
     return union_all(cards, seats).select(
@@ -55,10 +51,15 @@ def ai_spend_report(wh: Warehouse) -> DataFrame:
     )
 
 
+def _ai_legs(wh: Warehouse) -> DataFrame:
+    legs = card_spend(wh).where("is_ai_spend")
+    return stage(legs.selectExpr("leg_key", "spend_date", "vendor", "spend_type", "payer", "team", "spend_chf"))
+
+
 def _last_known_month(wh: Warehouse) -> Column:
     """The last month that was billed or for which there is a member export."""
     settings = wh.settings
     is_billed = settings.run_day.day >= settings.seat_billing_day
     last_billed = settings.run_month if is_billed else settings.run_month - timedelta(days=1)
-    newest_export = member_snapshots(wh).select(F.max("export_date")).scalar()
+    newest_export = member_exports(wh).select(F.max("export_date")).scalar()
     return F.trunc(F.greatest(F.lit(last_billed), newest_export), "month")

@@ -20,9 +20,9 @@ _DESCRIPTIONS = (
 )
 
 
-def leg_version() -> Column:
+def leg_order() -> list[Column | str]:
     """Orders the copies of a leg by the bank's own times first, so that a stale copy never wins by arriving late."""
-    return F.struct(F.coalesce("updated_at", "created_at").alias("version_at"), "created_at", *ARRIVAL, "leg_index")
+    return [F.coalesce("updated_at", "created_at"), "created_at", *ARRIVAL, "leg_index"]
 
 
 def code(text: str) -> Column:
@@ -31,13 +31,23 @@ def code(text: str) -> Column:
 
 @model
 def bank_legs_current(wh: Warehouse) -> DataFrame:
-    legs = read_log(wh, TRANSACTIONS).select(
+    return current_legs(read_log(wh, TRANSACTIONS), wh.settings.local_zone)
+
+
+@model
+def bank_accounts_current(wh: Warehouse) -> DataFrame:
+    return current_accounts(read_log(wh, ACCOUNTS))
+
+
+def current_legs(log: DataFrame, zone: str) -> DataFrame:
+    """The newest copy of each leg, with its cardholder, its best description and its local completion date."""
+    return latest_by_key(log, ["leg_key"], leg_order()).select(
         "leg_key",
         "transaction_id",
         F.upper("transaction_type").alias("transaction_type"),
         F.upper("state").alias("state"),
         "created_at",
-        local_date("completed_at", wh.settings.local_zone).alias("completed_date"),
+        local_date("completed_at", zone).alias("completed_date"),
         non_blank("account_id").alias("account_id"),
         non_blank(F.concat_ws(" ", "card_first_name", "card_last_name")).alias("cardholder"),
         F.coalesce(*map(non_blank, _DESCRIPTIONS)).alias("description"),
@@ -46,14 +56,13 @@ def bank_legs_current(wh: Warehouse) -> DataFrame:
         "fee",
         code("bill_currency").alias("bill_currency"),
         "bill_amount",
-        leg_version().alias("version"),
     )
-    return _latest_version(legs, "leg_key")
 
 
-@model
-def bank_accounts_current(wh: Warehouse) -> DataFrame:
-    accounts = read_log(wh, ACCOUNTS).select(
+def current_accounts(log: DataFrame) -> DataFrame:
+    """The newest copy of each account. One that later runs no longer list stays."""
+    order = [F.coalesce("updated_at", "created_at", "run_started_at"), *ARRIVAL]
+    return latest_by_key(log, ["account_id"], order).select(
         "account_id",
         non_blank("account_name").alias("account_name"),
         code("currency").alias("currency"),
@@ -62,16 +71,14 @@ def bank_accounts_current(wh: Warehouse) -> DataFrame:
         "is_public",
         "updated_at",
         "run_id",
-        F.struct(F.coalesce("updated_at", "created_at", "run_started_at"), *ARRIVAL).alias("version"),
     )
-    return _latest_version(accounts, "account_id")
 
 
 @model
 def bank_expenses_current(wh: Warehouse) -> DataFrame:
     """Expenses carry no update time, but every run reads them all, so the last extract is the truth."""
     zone = wh.settings.local_zone
-    expenses = read_log(wh, EXPENSES).select(
+    return latest_by_key(read_log(wh, EXPENSES), ["expense_id"], ARRIVAL).select(
         "expense_id",
         "transaction_id",
         F.lower(non_blank("state")).alias("state"),
@@ -87,10 +94,4 @@ def bank_expenses_current(wh: Warehouse) -> DataFrame:
         "split_count",
         "receipt_count",
         "category",
-        F.struct(*ARRIVAL).alias("version"),
     )
-    return _latest_version(expenses, "expense_id")
-
-
-def _latest_version(df: DataFrame, key: str) -> DataFrame:
-    return latest_by_key(df, [key], ["version"]).drop("version")

@@ -10,7 +10,7 @@ from tallyhouse.ingest.sheets import sheet_entries
 from tallyhouse.operators.classify import TextRule, classify_text
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.merge import upsert
-from tallyhouse.session import stage
+from tallyhouse.session import run_together, stage
 from tallyhouse.sources.sheets import LINE_ORDER, MERCHANT_RULES, TEAMS
 from tallyhouse.spend.bank import bank_accounts_current, bank_legs_current
 from tallyhouse.warehouse import Warehouse, model
@@ -44,10 +44,15 @@ def classified_spend(wh: Warehouse, legs: DataFrame) -> DataFrame:
 @model
 def card_spend(wh: Warehouse) -> DataFrame:
     """One row per completed leg, with payer, team, account and classifications."""
-    return _spend_rows(wh, bank_legs_current(wh))
+    return spend_rows(wh, *_legs_and_accounts(wh))
 
 
 def refresh_card_spend(wh: Warehouse, stored: DataFrame) -> DataFrame:
+    """The next state of the stored spend table."""
+    return merge_recent_spend(wh, stored, *_legs_and_accounts(wh)).drop("is_refreshed")
+
+
+def merge_recent_spend(wh: Warehouse, stored: DataFrame, legs: DataFrame, accounts: DataFrame) -> DataFrame:
     """Recompute only the legs created within the lookback before the newest stored one, and merge them in.
 
     A recomputed leg that no longer qualifies, such as a reverted payment, loses its row.
@@ -55,18 +60,19 @@ def refresh_card_spend(wh: Warehouse, stored: DataFrame) -> DataFrame:
     """
     newest = stored.select(F.max("created_at")).scalar()
     cutoff = F.coalesce(newest - timedelta(days=wh.settings.bank_lookback_days), F.lit(wh.settings.history_start))
-    recent = stage(bank_legs_current(wh).where(F.col("created_at") >= cutoff))
+    recent = stage(legs.where(F.col("created_at") >= cutoff))
     return upsert(
         stored.withColumn("is_refreshed", F.lit(False)),
-        _spend_rows(wh, recent).withColumn("is_refreshed", F.lit(True)),
+        spend_rows(wh, recent, accounts).withColumn("is_refreshed", F.lit(True)),
         ["leg_key"],
         replaced=recent,
     )
 
 
-def _spend_rows(wh: Warehouse, legs: DataFrame) -> DataFrame:
+def spend_rows(wh: Warehouse, legs: DataFrame, accounts: DataFrame) -> DataFrame:
+    """``card_spend`` for the given current legs and accounts."""
     spend = lookup(classified_spend(wh, legs), sheet_entries(wh, TEAMS), "cardholder")
-    return lookup(spend, bank_accounts_current(wh).selectExpr("account_id", "account_name"), "account_id").selectExpr(
+    return lookup(spend, accounts.selectExpr("account_id", "account_name"), "account_id").selectExpr(
         "leg_key",
         "completed_date AS spend_date",
         "created_at",
@@ -80,3 +86,7 @@ def _spend_rows(wh: Warehouse, legs: DataFrame) -> DataFrame:
         *CLASSIFICATIONS,
         "vendor IS NOT NULL AS is_ai_spend",
     )
+
+
+def _legs_and_accounts(wh: Warehouse) -> list[DataFrame]:
+    return run_together(wh.spark, lambda: bank_legs_current(wh), lambda: bank_accounts_current(wh))

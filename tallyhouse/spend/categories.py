@@ -36,7 +36,7 @@ def suggest_categories(expenses: DataFrame, learn_before: date) -> DataFrame:
         training.groupBy("category").agg((F.count("*") / training.select(F.count("*")).scalar()).alias("prior"))
     )
     best = _best_categories(others, _clue_weights(training, priors))
-    commonest = first_by_key(priors, [], [-F.col("prior"), "category"]).selectExpr("struct(category, prior)").scalar()
+    commonest = priors.selectExpr("min_by(struct(category, prior), struct(-prior, category))").scalar()
     return others.selectExpr("expense_id", "category AS known_category").join(best, "expense_id", "left").select(
         "expense_id",
         "known_category",

@@ -2,12 +2,15 @@
 
 import logging
 from datetime import UTC, date, datetime
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.ingest.bank import ACCOUNTS, TRANSACTIONS, reusable_log
 from tallyhouse.plans import tables
 from tallyhouse.plans.publish import publish
+from tallyhouse.session import run_together
 from tallyhouse.spend import bank, cards, categories, seats
 from tallyhouse.warehouse import Warehouse
 
@@ -49,12 +52,16 @@ def card_spend_refresh(
     If there is no table yet, it is first built from the bank runs that started before ``backfill_before``.
     """
     wh = Warehouse(spark, data_dir, **options)
+    leg_log, account_log = run_together(spark, *(partial(reusable_log, wh, kind) for kind in (TRANSACTIONS, ACCOUNTS)))
+
+    def state(runs: Column) -> tuple[DataFrame, DataFrame]:
+        legs = bank.current_legs(leg_log.where(runs), wh.settings.local_zone)
+        return legs, bank.current_accounts(account_log.where(runs))
+
     stored = wh.stored(tables.CARD_SPEND.name)
     if stored is None:
-        early_pages = wh.source("api_pages").where(F.col("run_started_at") < backfill_before)
-        backfill = Warehouse(spark, data_dir, settings=wh.settings, sources={"api_pages": early_pages})
-        stored = publish(wh, tables.CARD_SPEND, cards.card_spend(backfill))
-    refreshed = publish(wh, tables.CARD_SPEND, cards.refresh_card_spend(wh, stored))
+        stored = publish(wh, tables.CARD_SPEND, cards.spend_rows(wh, *state(F.col("run_started_at") < backfill_before)))
+    refreshed = publish(wh, tables.CARD_SPEND, cards.merge_recent_spend(wh, stored, *state(F.lit(True))))
     return refreshed.selectExpr(
         "leg_key", "spend_date", "created_at", "payer", "account_name", "vendor", "spend_chf", "is_refreshed"
     )

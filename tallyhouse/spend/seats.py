@@ -11,6 +11,7 @@ from tallyhouse.operators.history import snapshots_to_history
 from tallyhouse.operators.intervals import expand_months
 from tallyhouse.operators.joins import keep_matching, lookup
 from tallyhouse.operators.ranking import latest_by_key, latest_snapshot
+from tallyhouse.session import stage
 from tallyhouse.settings import Settings
 from tallyhouse.sources.sheets import ALIASES, LINE_ORDER, MEMBERS, USAGE
 from tallyhouse.warehouse import Warehouse, model
@@ -67,13 +68,19 @@ def member_snapshots(wh: Warehouse) -> DataFrame:
     )
 
 
+@model
+def member_exports(wh: Warehouse) -> DataFrame:
+    """A written copy of ``member_snapshots``, for the models that need both its rows and its dates."""
+    return member_snapshots(wh) if wh.publishes(member_snapshots) else stage(member_snapshots(wh))
+
+
 @model
 def current_members(wh: Warehouse) -> DataFrame:
     """The members of the newest export, with the date of the first export that listed them."""
-    snapshots = member_snapshots(wh)
-    first_seen = snapshots.groupBy("email").agg(F.min("export_date").alias("first_export_date"))
+    exports = member_exports(wh)
+    first_seen = exports.groupBy("email").agg(F.min("export_date").alias("first_export_date"))
     return (
-        latest_snapshot(snapshots, "export_date")
+        latest_snapshot(exports, "export_date")
         .join(first_seen, "email")
         .selectExpr("email", "export_date", "first_export_date", "display_name", "role", "status", "tier", "is_active")
     )
@@ -91,7 +98,7 @@ def seat_usage(wh: Warehouse) -> DataFrame:
 def seat_history(wh: Warehouse) -> DataFrame:
     """One row per member and stretch of equal role, status and tier. Missing from an export means removed."""
     versions = snapshots_to_history(
-        member_snapshots(wh), "email", "export_date", tracked=["role", "status", "tier"], carried=["display_name"]
+        member_exports(wh), "email", "export_date", tracked=["role", "status", "tier"], carried=["display_name"]
     )
     is_billed = F.expr("status = 'active' AND tier IN ('standard', 'premium')")
     return versions.select(

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from tallyhouse.ingest import crm
 from tallyhouse.operators.ranking import latest_by_key
 from tallyhouse.operators.schema import sync_columns
-from tallyhouse.session import run_together, stage
-from tallyhouse.sources.pages import ARRIVAL, distinct_pages, records
+from tallyhouse.session import run_together
+from tallyhouse.sources.pages import ARRIVAL, records
 from tallyhouse.streaming.sinks import KeyedTable, drain
 from tallyhouse.warehouse import Warehouse
 
@@ -23,7 +23,7 @@ _VERSION_ORDER = ["updated_at", *ARRIVAL]
 def follow_pages(wh: Warehouse, landed: DataFrame) -> DataFrame:
     """Log and merge the object records of every good page in the stream ``landed``; return the mirror."""
     store = wh.store
-    pages = distinct_pages(crm.incremental_pages(landed).where(f"NOT {crm.IS_ASSOCIATION}"))
+    pages = crm.incremental_pages(landed).where(f"NOT {crm.IS_ASSOCIATION}")
     extracted = crm.flatten_objects(records(pages))
     mirror = KeyedTable(store, MIRROR, crm.OBJECT_KEY, _VERSION_ORDER)
     if not store.exists(MIRROR):
@@ -35,14 +35,16 @@ def follow_pages(wh: Warehouse, landed: DataFrame) -> DataFrame:
             store.append(name, rows, batch=str(batch_id))
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = stage(batch)
-        identified = batch.where("object_id IS NOT NULL")
-        run_together(
-            batch.sparkSession,
-            lambda: append_once(EXTRACT_LOG, identified, batch_id),
-            lambda: append_once(REJECTED_RECORDS, batch.where("object_id IS NULL"), batch_id),
-            lambda: mirror.upsert(latest_by_key(_versions(identified), crm.OBJECT_KEY, _VERSION_ORDER)),
-        )
+        identified = batch.persist().where("object_id IS NOT NULL")
+        try:
+            run_together(
+                batch.sparkSession,
+                lambda: append_once(EXTRACT_LOG, identified, batch_id),
+                lambda: append_once(REJECTED_RECORDS, batch.where("object_id IS NULL"), batch_id),
+                lambda: mirror.upsert(latest_by_key(_versions(identified), crm.OBJECT_KEY, _VERSION_ORDER)),
+            )
+        finally:
+            batch.unpersist()
 
     drain(extracted, store, MIRROR, handle_batch)
     return mirror.compact()

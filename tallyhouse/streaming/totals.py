@@ -7,26 +7,25 @@ of that has to count exactly once. Their state therefore grows with the number o
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.ingest.bank import TRANSACTIONS, flatten_legs
+from tallyhouse.ingest.bank import TRANSACTIONS
 from tallyhouse.sources.pages import distinct_pages, records
-from tallyhouse.spend.bank import code, leg_version
+from tallyhouse.spend.bank import code, leg_order
 
 
 def latest_legs(landed: DataFrame) -> DataFrame:
     """The newest version of each bank leg on any good page, and how often the leg was seen."""
-    fetched = records(distinct_pages(TRANSACTIONS.pages(landed))).where(TRANSACTIONS.is_complete())
-    version = F.struct(leg_version().alias("version"), "state", "currency", "amount")
+    version = F.struct(*leg_order(), "updated_at", "state", "currency", "amount")
     return (
-        flatten_legs(fetched)
+        TRANSACTIONS.log_rows(records(TRANSACTIONS.own(landed)))
         .groupBy("leg_key")
         .agg(F.max(version).alias("newest"), F.count("*").alias("times_seen"))
         .select(
             "leg_key",
-            "newest.version.version_at",
+            F.coalesce("newest.updated_at", "newest.created_at").alias("version_at"),
             F.upper("newest.state").alias("state"),
             code("newest.currency").alias("currency"),
             "newest.amount",
-            "newest.version.request_id",
+            "newest.request_id",
             "times_seen",
         )
     )

@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.hierarchy import extend_paths, total_paths, walk_hierarchy
-from tallyhouse.operators.joins import drop_matching, keep_matching, lookup
+from tallyhouse.operators.joins import flag_matching, lookup
 from tallyhouse.operators.ranking import first_by_key
-from tallyhouse.operators.sets import union_all
 from tallyhouse.session import stage
 from tallyhouse.supply import erp
 from tallyhouse.supply.planning import take_rates
@@ -63,10 +62,13 @@ def bom_line_details(wh: Warehouse) -> DataFrame:
 @model
 def bom_consolidated(wh: Warehouse) -> DataFrame:
     """For planning: what each template needs at every level. All active bills add up, at line quantities."""
-    steps = _planning_steps(wh, "sum(quantity) AS quantity", "count(*) AS paths")
-    assemblies = _assembly_paths(steps, wh.settings.max_bom_depth - 1)
-    return total_paths(_component_paths(assemblies, steps)).selectExpr(
-        "parent AS template_id", "child AS component_id", "quantity AS total_qty", "depth AS max_depth", "paths AS path_count"
+    steps = _steps(wh, _active_boms(wh), "sum(quantity) AS quantity", "count(*) AS paths")
+    return total_paths(_paths(steps, steps, wh.settings.max_bom_depth)).selectExpr(
+        "parent AS template_id",
+        "child AS component_id",
+        "quantity AS total_qty",
+        "depth AS max_depth",
+        "paths AS path_count",
     )
 
 
@@ -76,12 +78,9 @@ def bom_leaf_components(wh: Warehouse) -> DataFrame:
 
     Only each template's first active bill counts, and quantities are per unit of its batch.
     """
-    active = erp.boms(wh).where("is_active AND template_id IS NOT NULL")
-    chosen = first_by_key(active, ["template_id"], ["sequence_no", "bom_id"])
+    chosen = first_by_key(_active_boms(wh), ["template_id"], ["sequence_no", "bom_id"])
     steps = _steps(wh, chosen, "sum(try_divide(quantity, output_qty)) AS quantity")
-    is_assembled = active.selectExpr("template_id AS child_template")
-    last_steps = drop_matching(steps.where("child_exists"), is_assembled, "child_template")
-    leaves = total_paths(_component_paths(_assembly_paths(steps, wh.settings.max_bom_depth - 1), last_steps))
+    leaves = total_paths(_paths(steps, steps.where("NOT is_assembled"), wh.settings.max_bom_depth))
     roots = erp.variants(wh).where("is_active").selectExpr("product_id AS root_id", "template_id AS parent")
     return lookup(leaves, roots, "parent", "inner").selectExpr(
         "root_id", "child AS component_id", "quantity AS qty_per_unit", "depth AS max_depth"
@@ -92,18 +91,19 @@ def bom_leaf_components(wh: Warehouse) -> DataFrame:
 def bom_cycle_check(wh: Warehouse) -> DataFrame:
     """Per assembled template: its depth, whether the depth limit cuts it off, and whether it contains itself."""
     limit = wh.settings.max_bom_depth
-    steps = _planning_steps(wh)
-    assemblies = _assembly_paths(steps, limit)
-    components = total_paths(_component_paths(assemblies.where(F.col("depth") < limit), steps))
-    findings = union_all(
-        components.selectExpr("parent", "child", "depth", "false AS is_cut", "false AS is_on_loop"),
-        assemblies.selectExpr("parent", f"depth = {limit} AS is_cut", "parent = child AS is_on_loop"),
-    )
-    return findings.groupBy(F.col("parent").alias("template_id")).agg(
-        F.max("depth").alias("depth"),
-        F.bool_or("is_cut").alias("is_cut"),
-        F.bool_or("is_on_loop").alias("is_on_loop"),
-        F.count("child").alias("component_count"),
+    steps = _steps(wh, _active_boms(wh))
+    last_steps = steps.withColumn("child", F.expr("struct(child AS product_id, child_template AS template_id)"))
+    return (
+        _paths(steps, last_steps, limit + 1)
+        .groupBy("parent", "child")
+        .agg(F.expr("max(depth) AS longest"), F.expr(f"min(depth) <= {limit} AS is_reached"))
+        .groupBy(F.col("parent").alias("template_id"))
+        .agg(
+            F.expr(f"least(max(longest), {limit}) AS depth"),
+            F.expr(f"max(longest) > {limit} AS is_cut"),
+            F.expr("bool_or(is_reached AND child.template_id <=> parent) AS is_on_loop"),
+            F.expr("count_if(is_reached) AS component_count"),
+        )
     )
 
 
@@ -128,12 +128,15 @@ def bom_where_used(wh: Warehouse) -> DataFrame:
     )
 
 
-def _planning_steps(wh: Warehouse, *measures: str) -> DataFrame:
-    return _steps(wh, erp.boms(wh).where("is_active AND template_id IS NOT NULL"), *measures)
+def _active_boms(wh: Warehouse) -> DataFrame:
+    return erp.boms(wh).where("is_active AND template_id IS NOT NULL")
 
 
 def _steps(wh: Warehouse, boms: DataFrame, *measures: str) -> DataFrame:
-    """The steps of ``boms`` as paths of depth 1, with repeated lines combined by the SQL ``measures``."""
+    """The steps of ``boms`` as paths of depth 1, with repeated lines combined by the SQL ``measures``.
+
+    ``is_assembled`` tells whether the ``child_template`` has an active bill. Both are null for an unknown variant.
+    """
     lines = erp.bom_lines(wh).where("product_id IS NOT NULL AND quantity > 0")
     headers = boms.selectExpr("bom_id", "template_id AS parent", "output_qty")
     steps = (
@@ -141,16 +144,13 @@ def _steps(wh: Warehouse, boms: DataFrame, *measures: str) -> DataFrame:
         .groupBy("parent", F.col("product_id").alias("child"))
         .agg(F.lit(1).alias("depth"), *map(F.expr, measures))
     )
-    variants = erp.variants(wh).selectExpr("product_id AS child", "template_id AS child_template", "true AS child_exists")
-    return stage(lookup(steps, variants, "child"))
-
-
-def _assembly_paths(steps: DataFrame, max_depth: int) -> DataFrame:
-    """Paths from template to template that end where a further step is possible."""
-    links = keep_matching(steps, steps.selectExpr("parent AS child_template"), "child_template")
-    return walk_hierarchy(links.withColumn("child", F.col("child_template")), max_depth)
+    variants = flag_matching(erp.variants(wh), _active_boms(wh), "template_id", "is_assembled")
+    children = variants.selectExpr("product_id AS child", "template_id AS child_template", "is_assembled")
+    return stage(lookup(steps, children, "child"))
 
 
-def _component_paths(assemblies: DataFrame, last_steps: DataFrame) -> DataFrame:
-    """Paths from template to variant: a last step on its own, or after a path between assemblies."""
-    return union_all(last_steps.drop("child_template", "child_exists"), extend_paths(assemblies, last_steps))
+def _paths(steps: DataFrame, last_steps: DataFrame, max_depth: int) -> DataFrame:
+    """Paths from template to variant: one of ``last_steps`` on its own, or after a path between assemblies."""
+    links = steps.where("is_assembled").withColumn("child", F.col("child_template"))
+    longer = extend_paths(walk_hierarchy(links, max_depth - 1), last_steps)
+    return longer.unionByName(last_steps.selectExpr(*longer.columns))

@@ -1,6 +1,6 @@
 """Weekly material cost of assembled products, at average cost and at vendor price."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.rules import flag_labels
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.ranking import top_k
+from tallyhouse.operators.ranking import latest_snapshot, top_k
+from tallyhouse.session import run_together, stage
 from tallyhouse.settings import Settings, monday_of
 from tallyhouse.supply.boms import bom_leaf_components
 from tallyhouse.supply.products import product_master
@@ -22,16 +23,18 @@ MOVERS_PER_WEEK = 20
 def bom_cost_snapshot(wh: Warehouse) -> DataFrame:
     """This week's cost of each leaf component in each assembled product, with doubts about it flagged."""
     today = wh.settings.run_day
-    if wh.publishes(vendor_prices):
-        prices = vendor_prices(wh).withColumn("run_day", F.lit(today))
-    else:
-        prices = vendor_prices_on(wh, [today], rates_of_the_day=False)
+
+    def prices() -> DataFrame:
+        if wh.publishes(vendor_prices):
+            return vendor_prices(wh).withColumn("run_day", F.lit(today))
+        return vendor_prices_on(wh, [today], rates_of_the_day=False)
+
     return _costs(wh, [today], prices).drop("run_day")
 
 
 def backdated_costs(wh: Warehouse, days: Sequence[date]) -> DataFrame:
     """The snapshot of each past ``run_day``, with price expiry and exchange rates judged as of that day."""
-    return _costs(wh, days, vendor_prices_on(wh, days, rates_of_the_day=True))
+    return _costs(wh, days, lambda: vendor_prices_on(wh, days, rates_of_the_day=True))
 
 
 @model
@@ -40,10 +43,18 @@ def cost_history(wh: Warehouse) -> DataFrame:
     stored = wh.stored(bom_cost_snapshot.__name__)
     if stored is not None:
         return stored
-    last_run_of_week = {monday_of(day): day for day in wh.settings.cost_backfill_days}
+    last_run_of_week = {monday_of(day): day for day in sorted(wh.settings.cost_backfill_days)}
     return backdated_costs(wh, list(last_run_of_week.values())).drop("run_day")
 
 
+@model
+def current_costs(wh: Warehouse) -> DataFrame:
+    """The newest week of ``cost_history``. Only that week is read, or computed."""
+    if wh.has_stored(bom_cost_snapshot.__name__):
+        return latest_snapshot(cost_history(wh), "snapshot_week")
+    return backdated_costs(wh, [max(wh.settings.cost_backfill_days)]).drop("run_day")
+
+
 def cost_trends(history: DataFrame) -> DataFrame:
     """Each assembled product's total material cost per week, beside that of the week before."""
     return (
@@ -75,19 +86,15 @@ def cost_movers(history: DataFrame, per_week: int = MOVERS_PER_WEEK) -> DataFram
     )
 
 
-def _costs(wh: Warehouse, days: Sequence[date], prices: DataFrame) -> DataFrame:
-    roots = product_master(wh, "product_role", known_in_use=True).toDF("root_id", "root_role")
-    components = product_master(wh, "standard_cost", known_in_use=True).withColumn(
-        "run_day", F.explode(F.lit(sorted(set(days))))
-    )
-    offers = prices.selectExpr("run_day", "product_id", "unit_price_chf AS vendor_cost", "is_expired")
-    priced = (
-        lookup(components, offers, ["run_day", "product_id"])
-        .withColumnsRenamed({"product_id": "component_id", "standard_cost": "average_cost"})
-        .withColumn("price_flags", _price_flags(wh.settings))
+def _costs(wh: Warehouse, days: Sequence[date], prices: Callable[[], DataFrame]) -> DataFrame:
+    """The components are priced while the bills are being exploded, which takes several small passes."""
+    leaves, priced, roots = run_together(
+        wh.spark,
+        lambda: bom_leaf_components(wh),
+        lambda: stage(_priced_components(wh, days, prices())),
+        lambda: product_master(wh, "product_role", known_in_use=True).toDF("root_id", "root_role"),
     )
-    lines = lookup(bom_leaf_components(wh), roots, "root_id", "inner")
-    return lookup(lines, priced, "component_id", "inner").selectExpr(
+    return lookup(lookup(leaves, roots, "root_id", "inner"), priced, "component_id", "inner").selectExpr(
         "run_day",
         "trunc(run_day, 'week') AS snapshot_week",
         "root_id",
@@ -102,6 +109,13 @@ def _costs(wh: Warehouse, days: Sequence[date], prices: DataFrame) -> DataFrame:
     )
 
 
+def _priced_components(wh: Warehouse, days: Sequence[date], prices: DataFrame) -> DataFrame:
+    components = product_master(wh, "standard_cost", known_in_use=True).toDF("component_id", "average_cost")
+    offers = prices.selectExpr("run_day", "product_id AS component_id", "unit_price_chf AS vendor_cost", "is_expired")
+    dated = components.withColumn("run_day", F.explode(F.lit(sorted(set(days)))))
+    return lookup(dated, offers, ["component_id", "run_day"]).withColumn("price_flags", _price_flags(wh.settings))
+
+
 def _price_flags(settings: Settings) -> Column:
     ratio = F.greatest(F.try_divide("vendor_cost", "average_cost"), F.try_divide("average_cost", "vendor_cost"))
     return flag_labels(

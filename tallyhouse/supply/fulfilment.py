@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import MONEY, discounted_amount
 from tallyhouse.functions.text import trimmed
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import keep_matching, lookup
 from tallyhouse.supply import erp
 from tallyhouse.supply.orders import customer_orders, delivery_transfers, sold_items, with_goods_flags
 from tallyhouse.supply.stock import typed_moves
@@ -47,22 +47,25 @@ def merge_sources(orders: DataFrame) -> DataFrame:
     """For each confirmed, merged sale order: the names and earliest clearance of the cancelled orders it lists.
 
     Cancelled orders are summarized per legacy id first, so a much-repeated id doesn't multiply rows.
+    Names are gathered only for listed ids, where they end up in one cell of the result anyway.
     """
-    cancelled = (
-        orders.where("order_state = 'cancel' AND legacy_ids IS NOT NULL")
-        .groupBy(F.col("legacy_ids").alias("legacy_id"))
-        .agg(F.min("cleared_date").alias("cleared_date"), F.collect_set("order_name").alias("names"))
-    )
     listed_ids = F.array_distinct(F.transform(F.split("legacy_ids", ","), lambda legacy_id: trimmed(legacy_id)))
     merged = orders.where("order_state = 'sale' AND contains(legacy_ids, ',')")
+    listed = merged.select("order_id", F.explode(listed_ids).alias("legacy_id"))
+    cancelled = orders.where("order_state = 'cancel'").withColumnRenamed("legacy_ids", "legacy_id")
+    sources = (
+        keep_matching(cancelled, listed, "legacy_id")
+        .groupBy("legacy_id")
+        .agg(F.min("cleared_date").alias("cleared_date"), F.collect_set("order_name").alias("names"))
+    )
     return (
-        lookup(merged.select("order_id", F.explode(listed_ids).alias("legacy_id")), cancelled, "legacy_id", "inner")
+        lookup(listed, sources, "legacy_id", "inner")
         .groupBy("order_id")
         .agg(
             F.expr("min(cleared_date) AS source_cleared_date"),
             F.expr("sort_array(array_distinct(flatten(collect_list(names)))) AS names"),
         )
-        .selectExpr("order_id", "source_cleared_date", "if(size(names) > 0, array_join(names, ', '), NULL) AS source_orders")
+        .selectExpr("* EXCEPT (names)", "if(size(names) > 0, array_join(names, ', '), NULL) AS source_orders")
     )
 
 

@@ -1,14 +1,16 @@
 """Entry points of the supply chain tables and reports. Keyword options go to ``Warehouse``."""
 
-from datetime import UTC, datetime
+from datetime import date, datetime, time
+from functools import partial
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.ranking import latest_snapshot
 from tallyhouse.plans import tables
 from tallyhouse.plans.publish import publish
-from tallyhouse.session import stage
+from tallyhouse.session import run_together, stage
+from tallyhouse.settings import monday_of
 from tallyhouse.supply import (
     boms,
     clear_to_build,
@@ -125,22 +127,27 @@ def bom_cost_snapshot(spark: SparkSession, data_dir: str, **options) -> DataFram
 def bom_cost_history(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Backfill the cost history run by run, define the view ``bom_cost_current`` on it, and return all weeks.
 
-    The bills are exploded and priced once for all run days.
+    The bills are exploded and priced once for all run days, and different weeks are written side by side.
     """
     wh = Warehouse(spark, data_dir, **options)
-    costs = stage(costing.backdated_costs(wh, wh.settings.cost_backfill_days))
-    for day in wh.settings.cost_backfill_days:
-        run = wh.reopened(wh.settings.at(datetime(day.year, day.month, day.day, tzinfo=UTC)))
-        publish(run, tables.BOM_COST_SNAPSHOT, costs.where(F.col("run_day") == day).drop("run_day"))
+    run_days = sorted(wh.settings.cost_backfill_days)
+    costs = stage(costing.backdated_costs(wh, run_days))
+
+    def publish_in_turn(days: list[date]) -> None:
+        for day in days:
+            run = wh.reopened(wh.settings.at(datetime.combine(day, time())))
+            publish(run, tables.BOM_COST_SNAPSHOT, costs.where(F.col("run_day") == day).drop("run_day"))
+
+    run_together(spark, *(partial(publish_in_turn, list(days)) for _, days in groupby(run_days, monday_of)))
     history = costing.cost_history(wh)
-    latest_snapshot(history, "snapshot_week").createOrReplaceTempView("bom_cost_current")
+    costing.current_costs(wh).createOrReplaceTempView("bom_cost_current")
     is_current = F.col("snapshot_week") == history.select(F.max("snapshot_week")).scalar()
     return history.drop("root_role", "average_cost").withColumn("is_current", is_current)
 
 
 def bom_cost_current(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Serve the newest week of the cost history."""
-    return latest_snapshot(costing.cost_history(Warehouse(spark, data_dir, **options)), "snapshot_week")
+    return costing.current_costs(Warehouse(spark, data_dir, **options))
 
 
 def bom_cost_trends(spark: SparkSession, data_dir: str, **options) -> DataFrame:

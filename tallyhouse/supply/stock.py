@@ -7,6 +7,7 @@ from tallyhouse.functions.rules import first_match
 from tallyhouse.operators.intervals import expand_months, with_valid_until
 from tallyhouse.operators.joins import keep_matching, lookup
 from tallyhouse.operators.reshape import to_signed_legs
+from tallyhouse.session import stage
 from tallyhouse.supply import erp
 from tallyhouse.supply.products import product_master
 from tallyhouse.warehouse import Warehouse, model
@@ -89,7 +90,9 @@ def done_legs(wh: Warehouse) -> DataFrame:
 @model
 def stock_ledger(wh: Warehouse) -> DataFrame:
     """Two signed and valued legs per move, which add up to zero."""
-    moves = lookup(typed_moves(wh), product_master(wh, "product_code", known_in_use=True), "product_id")
+    # Staged, the codes have a known size, so the moves are shuffled only if the codes are too many to broadcast.
+    codes = stage(product_master(wh, "product_code", known_in_use=True))
+    moves = lookup(typed_moves(wh), codes, "product_id")
     return to_signed_legs(moves, "location_id", "location_dest_id", "quantity").selectExpr(
         "move_id",
         "leg",

@@ -70,10 +70,10 @@ def vendor_prices_on(wh: Warehouse, days: Sequence[date], rates_of_the_day: bool
         )
     )
     # Reducing first leaves each variant two candidates at most, however long its template's list is.
-    best_offers = first_by_key(offers, ["run_day", "template_id", "product_id"], COSTING_ORDER)
+    best_offers = first_by_key(offers, ["template_id", "product_id", "run_day"], COSTING_ORDER)
     variants = erp.variants(wh).where("is_active").selectExpr("product_id", "template_id")
     candidates = expand_wildcard(best_offers, variants, group="template_id", member="product_id")
-    chosen = first_by_key(candidates, ["run_day", "product_id"], COSTING_ORDER)
+    chosen = first_by_key(candidates, ["product_id", "run_day"], COSTING_ORDER)
 
     rates = erp.rates(wh).where(F.col("company") == wh.settings.home_company).withColumn("run_day", each_day)
     if rates_of_the_day:

@@ -54,9 +54,12 @@ class Warehouse:
                 self._sources[name] = read_landed(self.spark, self.data_dir, name)
             return self._sources[name]
 
+    def has_stored(self, name: str) -> bool:
+        return self._store is not None and self._store.exists(name)
+
     def stored(self, name: str) -> DataFrame | None:
         """A table that an earlier job left in the store, if there is one."""
-        return self._store.read(name) if self._store and self._store.exists(name) else None
+        return self.store.read(name) if self.has_stored(name) else None
 
     def reopened(self, settings: Settings | None = None) -> "Warehouse":
         """A new view of the same inputs and store, in which models see what was stored meanwhile."""
