@@ -12,8 +12,8 @@ Documents and values are passed as SQL, which is usually just a column name such
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# How to declare an array. Its elements are values, so an odd one doesn't affect the others.
-LIST = "array<string>"
+# How to declare an array, and an object with any keys. They hold values, so an odd one doesn't affect the others.
+LIST, MAP = "array<string>", "map<string, string>"
 
 # A Unicode noncharacter: reserved for use inside programs, so no payload holds it.
 _MARK = "\ufdd0"
@@ -52,7 +52,7 @@ def text_at(document: str, key: str) -> Column:
 
 def text_entries(document: str) -> Column:
     """All top-level members of unparsed JSON text as an array of ``(key, value)``, read like ``text``."""
-    entries = f"map_entries({_whole(_marked(document), 'map<string, string>')})"
+    entries = f"map_entries({_whole(_marked(document), MAP)})"
     return F.expr(f"transform({entries}, it -> struct({_unmarked('it.key')} AS key, {_text('it.value')} AS value))")
 
 

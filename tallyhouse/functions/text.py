@@ -14,6 +14,11 @@ def trimmed(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def is_blank(text: Column | str) -> Column:
+    """Whether the text is empty or all white space; null if it is null."""
+    return F.ltrim(text, F.lit(WHITE_SPACE)) == ""
+
+
 def non_empty(text: Column | str) -> Column:
     """The text as it is, or null if it is the empty string."""
     return F.nullif(text, F.lit(""))

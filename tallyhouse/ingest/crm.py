@@ -34,6 +34,7 @@ EDGE_KEY = ["from_type", "from_id", "to_type", "to_id", "category", "type_id"]
 
 # A resource called FROM__TO lists the associations between two object types.
 IS_ASSOCIATION = "contains(resource_name, '__')"
+IS_OBJECT = "NOT contains(resource_name, '__')"
 HAS_ENDPOINTS = "from_id IS NOT NULL AND to_id IS NOT NULL"
 
 _EDGE_ARRIVAL = [*ARRIVAL, "link_position", "kind_position"]
@@ -66,6 +67,16 @@ def live_links(wh: Warehouse, from_type: str, to_type: str) -> DataFrame:
     return listed.where(between_types & F.isnull("deleted_at")).selectExpr("from_id", "to_id").distinct()
 
 
+def extract_log(wh: Warehouse) -> DataFrame:
+    """The extract log as loaded or, if no load has stored one, straight from the landed pages."""
+    return wh.stored(EXTRACT_LOG) or landed_records(wh).where("object_id IS NOT NULL")
+
+
+def landed_records(wh: Warehouse) -> DataFrame:
+    """The flattened object and metadata records of all successful incremental fetches."""
+    return flatten_objects(records(successful_pages(incremental_pages(wh.source("api_pages")).where(IS_OBJECT))))
+
+
 def incremental_pages(landed: DataFrame, resources: Sequence[str] = ()) -> DataFrame:
     """The CRM's incremental pages: of the named resources, or of all."""
     pages = landed.where("source_system = 'crm' AND run_mode = 'incremental'")
@@ -158,7 +169,7 @@ def flatten_objects(fetched: DataFrame) -> DataFrame:
     created = F.when(lacks_created, _property("createdate")).otherwise(F.col("object.createdAt"))
     modified = F.when(F.isnull("updated_at"), _property("lastmodifieddate"))
     return (
-        with_column_once(fetched.where(f"NOT {IS_ASSOCIATION}"), "object", json.unpack("record", _OBJECT))
+        with_column_once(fetched.where(IS_OBJECT), "object", json.unpack("record", _OBJECT))
         .withColumn("properties", F.expr("if(startswith(object.properties, '{'), object.properties, NULL)"))
         .withColumn("updated_at", json.instant("object.updatedAt"))
         .withColumns({"created": created, "modified": modified})

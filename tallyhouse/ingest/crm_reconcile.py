@@ -19,7 +19,7 @@ log = logging.getLogger(__name__)
 
 def reconcile_objects(wh: Warehouse) -> DataFrame:
     """Tombstone the stored objects that their type's inventory lacks; return the mirror with each outcome."""
-    inventories, listed = _complete_inventories(wh, f"NOT {crm.IS_ASSOCIATION}")
+    inventories, listed = _complete_inventories(wh, crm.IS_OBJECT)
     listed_id = json.text(json.member("record", "id"))
     reconciled = reconcile_inventory(
         crm.objects(wh),

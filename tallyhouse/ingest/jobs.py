@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions import json
 from tallyhouse.ingest import bank, control, crm, crm_reconcile, erp_database, erp_dumps, monitoring, raw_archive, sheets
+from tallyhouse.ingest.crm_history import property_changes
 from tallyhouse.session import stage
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.dumps import Dumps, read_dump_files, show_cells
@@ -14,13 +15,18 @@ from tallyhouse.sources.sheets import read_sheet_exports
 from tallyhouse.warehouse import Warehouse
 
 
-def erp_snapshot_load(spark: SparkSession, data_dir: str, dump_dir: str | None = None, **options) -> DataFrame:
+def erp_snapshot_load(
+    spark: SparkSession, data_dir: str, dump_dir: str | None = None, require_recent: bool = False, **options
+) -> DataFrame:
     """Merge the pending ERP dumps into the mirror and publish its typed tables; return the rows that have an id.
 
-    The dumps are the text files under ``dump_dir`` or, without one, the landed lines.
+    The dumps are the text files under ``dump_dir`` or, without one, the landed lines. A nightly
+    schedule sets ``require_recent``, which refuses to run on stale dumps alone.
     """
     wh = Warehouse(spark, data_dir, **options)
-    lines = read_dump_files(spark, dump_dir) if dump_dir else wh.source("erp_dump")
+    lines = read_dump_files(spark, dump_dir, after=erp_dumps.last_loaded(wh)) if dump_dir else wh.source("erp_dump")
+    if require_recent:
+        erp_dumps.require_recent_dump(wh, lines)
     return erp_dumps.rows_by_id(erp_dumps.load_dumps(wh, lines))
 
 
@@ -94,8 +100,7 @@ def crm_association_load(spark: SparkSession, data_dir: str, **options) -> DataF
 def crm_extract_log(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Append the CRM's object and metadata records to the extract log, typed but not deduplicated."""
     wh = Warehouse(spark, data_dir, **options)
-    pages = crm.incremental_pages(wh.source("api_pages")).where(f"NOT {crm.IS_ASSOCIATION}")
-    return crm.log_objects(wh, stage(crm.flatten_objects(records(successful_pages(pages))))).selectExpr(
+    return crm.log_objects(wh, stage(crm.landed_records(wh))).selectExpr(
         "request_id",
         "record_position",
         "run_id",
@@ -110,6 +115,11 @@ def crm_extract_log(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     )
 
 
+def crm_property_changes(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """List every change to a CRM property with its old and new value, for example to explain a move in ARR."""
+    return property_changes(Warehouse(spark, data_dir, **options))
+
+
 def crm_object_reconcile(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Tombstone the mirrored objects that a complete id inventory no longer lists."""
     mirror = crm_reconcile.reconcile_objects(Warehouse(spark, data_dir, **options))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.rules import first_match
-from tallyhouse.functions.text import non_blank
+from tallyhouse.functions.text import is_blank
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.sets import literal_rows, union_all
 from tallyhouse.session import run_together
@@ -69,7 +69,7 @@ def _bad_cells(lines: DataFrame) -> DataFrame:
     cells = lines.selectExpr("sheet", *LINE_ORDER, "posexplode(cells) AS (position, found)").where("found != ''")
     typed_cells = lookup(cells, literal_rows(lines.sparkSession, typed_columns, layout), ["sheet", "position"], "inner")
     is_unreadable = first_match((F.col("expected") == kind, read("found").isNull()) for kind, read in READERS.items())
-    return typed_cells.where(is_unreadable & non_blank("found").isNotNull()).drop("position")
+    return typed_cells.where(is_unreadable & ~is_blank("found")).drop("position")
 
 
 def _lacks_key(sheet: Sheet) -> Column:

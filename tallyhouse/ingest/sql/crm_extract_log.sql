@@ -1,6 +1,5 @@
 -- uses: crm_records
 SELECT request_id, record_position, run_id, attempt, object_type, object_id, created_at, updated_at, archived, archived_at,
-       to_json(map_from_entries(list_sort(map_entries(properties_json::JSON::MAP(VARCHAR, JSON)))))::VARCHAR AS properties_json,
-       len(json_keys(properties_json))::INTEGER AS property_count
+       properties_json, len(json_keys(properties_json))::INTEGER AS property_count
 FROM crm_records
 WHERE is_successful

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.sets import union_all
+
 type Keys = str | Sequence[str]
 
 
@@ -17,6 +19,14 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: Keys, how: str = "left")
     return _join(facts, dimension, on, how, nulls_equal=False)
 
 
+def fan_out(df: DataFrame, matches: DataFrame, on: Keys) -> DataFrame:
+    """A left join to a table with any number of rows per key. Both sides are read twice.
+
+    Spark can split only the left side of an outer join, but both sides of an inner one.
+    """
+    return union_all(lookup(df, matches, on, "inner"), drop_matching(df, matches, on))
+
+
 def keep_matching(df: DataFrame, other: DataFrame, on: Keys, nulls_equal: bool = False) -> DataFrame:
     """The rows whose key occurs in ``other``."""
     return _join(df, _distinct_keys(other, on), on, "left_semi", nulls_equal)

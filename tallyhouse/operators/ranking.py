@@ -5,6 +5,7 @@ shuffle as well, so each task ships only its own best rows, and a hot key costs
 """
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,3 +46,8 @@ def primary_and_others(df: DataFrame, keys: Columns, order: Columns, value: str,
 def latest_snapshot(df: DataFrame, column: str) -> DataFrame:
     """All rows with the greatest value of ``column``."""
     return df.where(F.col(column) == df.select(F.max(column)).scalar())
+
+
+def newest_time(df: DataFrame, column: str) -> datetime | None:
+    """The greatest value of a timestamp column. As a literal in a filter, it lets a scan skip whole files."""
+    return df.select(F.max(column)).toArrow()[0][0].as_py()

@@ -7,7 +7,7 @@ from tallyhouse.functions.numbers import settled
 from tallyhouse.functions.rules import first_match
 from tallyhouse.ingest.sheets import sheet_entries
 from tallyhouse.operators.joins import reconcile
-from tallyhouse.revenue.recognition import licence_months, subscription_months
+from tallyhouse.revenue.recognition import recognized_licences, recognized_subscriptions
 from tallyhouse.sources.sheets import ARR_BASELINE
 from tallyhouse.warehouse import Warehouse, model
 
@@ -21,9 +21,9 @@ def monthly_revenue(wh: Warehouse) -> DataFrame:
     """Recognized revenue in cents and the number of items behind it, per month and type."""
     totals = [settled(F.sum(name), 2).alias(name) for name in ("even_usd", "prorated_usd")]
     # A licence has one row per month. Only line items, which two deals can share, need a distinct count.
-    licences = licence_months(wh).groupBy(*CELL).agg(*totals, F.count("*").alias("item_count"))
+    licences = recognized_licences(wh).groupBy(*CELL).agg(*totals, F.count("*").alias("item_count"))
     cloud = (
-        subscription_months(wh)
+        recognized_subscriptions(wh)
         .withColumn("licence_type", F.lit(CLOUD))
         .groupBy(*CELL)
         .agg(*totals, F.count_distinct("line_item_id").alias("item_count"))
@@ -63,6 +63,31 @@ def arr_by_month(wh: Warehouse) -> DataFrame:
     )
 
 
+@model
+def arr_movements(wh: Warehouse) -> DataFrame:
+    """Why ARR moves from month to month under the even method.
+
+    A month's ARR is what was carried over plus what is new. ``expiring_usd`` is the part that counts for
+    the last time, so it is what has to be renewed, and the rest is carried into the next month.
+    """
+    columns = [
+        *CELL,
+        "12 * coalesce(even_usd, 0) AS arr",
+        "month_date = trunc(start_date, 'month') AS is_new",
+        "month_date = trunc(end_date, 'month') AS is_expiring",
+    ]
+    cloud = recognized_subscriptions(wh).withColumn("licence_type", F.lit(CLOUD))
+    agreements = recognized_licences(wh).selectExpr(*columns).unionByName(cloud.selectExpr(*columns))
+    return agreements.groupBy(*CELL).agg(
+        settled(F.expr("sum(if(is_new, 0, arr))"), 2).alias("carried_usd"),
+        settled(F.expr("sum(if(is_new, arr, 0))"), 2).alias("new_usd"),
+        settled(F.sum("arr"), 2).alias("arr_usd"),
+        settled(F.expr("sum(if(is_expiring, arr, 0))"), 2).alias("expiring_usd"),
+        F.count_if("is_new").alias("new_items"),
+        F.count_if("is_expiring").alias("expiring_items"),
+    )
+
+
 def arr_change(before: DataFrame, after: DataFrame) -> DataFrame:
     """Compare two states of ``monthly_revenue``. A month and type that one lacks is 0 there."""
 

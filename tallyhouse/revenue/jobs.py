@@ -8,7 +8,7 @@ from tallyhouse.ingest import crm as crm_load
 from tallyhouse.plans import tables
 from tallyhouse.plans.publish import publish
 from tallyhouse.revenue import arr, commissions, crm, currency, recognition, registers
-from tallyhouse.session import run_together, stage
+from tallyhouse.session import run_together
 from tallyhouse.sources.pages import records, successful_pages
 from tallyhouse.warehouse import Warehouse
 
@@ -86,15 +86,20 @@ def arr_by_month(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     return publish(Warehouse(spark, data_dir, **options), tables.ARR_BY_MONTH)
 
 
+def arr_movements(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Split each month's ARR into carried-over and new, and show how much of it expires."""
+    return arr.arr_movements(Warehouse(spark, data_dir, **options))
+
+
 def arr_after_crm_load(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Merge the landed CRM pages into the stored objects and edges, and show what that did to ARR."""
     wh = Warehouse(spark, data_dir, **options)
     before = arr.monthly_revenue(wh)
-    fetched = records(successful_pages(crm_load.incremental_pages(wh.source("api_pages"))))
+    pages = successful_pages(crm_load.incremental_pages(wh.source("api_pages")))
     run_together(
         spark,
-        lambda: crm_load.merge_objects(wh, stage(crm_load.flatten_objects(fetched).drop("raw_json"))),
-        lambda: crm_load.merge_edges(wh, stage(crm_load.flatten_edges(fetched))),
+        lambda: crm_load.merge_objects(wh, crm_load.flatten_objects(records(pages.where(crm_load.IS_OBJECT)))),
+        lambda: crm_load.merge_edges(wh, crm_load.flatten_edges(records(pages.where(crm_load.IS_ASSOCIATION)))),
     )
     return arr.arr_change(before, after=arr.monthly_revenue(wh.reopened()))
 

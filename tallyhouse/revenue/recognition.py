@@ -49,16 +49,26 @@ def recognize_licences(licences: DataFrame, settings: Settings) -> DataFrame:
     return recognize_monthly(licences.withColumn("term_months", months), settings)
 
 
+@model
+def recognized_licences(wh: Warehouse) -> DataFrame:
+    """The licences that count towards ARR, once per month and with all their columns."""
+    return recognize_licences(licence_register(wh).where("in_scope"), wh.settings)
+
+
+@model
+def recognized_subscriptions(wh: Warehouse) -> DataFrame:
+    """The subscriptions that bear revenue, once per month and with all their columns."""
+    return recognize_monthly(with_terms(cloud_subscriptions(wh).where("is_revenue_bearing")), wh.settings)
+
+
 @model
 def licence_months(wh: Warehouse) -> DataFrame:
-    recognized = recognize_licences(licence_register(wh).where("in_scope"), wh.settings)
-    return recognized.selectExpr("licence_id", "month_date", "licence_type", "even_usd", "prorated_usd")
+    return recognized_licences(wh).selectExpr("licence_id", "month_date", "licence_type", "even_usd", "prorated_usd")
 
 
 @model
 def subscription_months(wh: Warehouse) -> DataFrame:
-    recognized = recognize_monthly(with_terms(cloud_subscriptions(wh).where("is_revenue_bearing")), wh.settings)
-    return recognized.selectExpr("deal_id", "line_item_id", "month_date", "even_usd", "prorated_usd")
+    return recognized_subscriptions(wh).selectExpr("deal_id", "line_item_id", "month_date", "even_usd", "prorated_usd")
 
 
 @model

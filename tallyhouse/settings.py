@@ -5,6 +5,7 @@ import tomllib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime, time, timedelta
+from zoneinfo import ZoneInfo
 
 
 @dataclass(frozen=True)
@@ -72,6 +73,10 @@ class Settings:
     pooled_payer: str = "Quillon Varnaskel"
     pooled_vendor: str = "Zephrax"
 
+    def __post_init__(self):
+        if self.now.tzinfo is None or self.history_start.tzinfo is None:
+            raise ValueError("Times in the settings need a zone or an offset")
+
     @classmethod
     def from_toml(cls, path: str) -> "Settings":
         """Read settings from a TOML file whose keys are field names; the rest keep their defaults."""
@@ -79,12 +84,16 @@ class Settings:
             return cls(**tomllib.load(file))
 
     def at(self, now: datetime) -> "Settings":
-        """The same settings at another moment. A time without a zone is taken as UTC."""
-        return dataclasses.replace(self, now=now if now.tzinfo else now.replace(tzinfo=UTC))
+        """The same settings at another moment."""
+        return dataclasses.replace(self, now=now)
+
+    def on(self, day: date) -> "Settings":
+        """The same settings for a run on another day."""
+        return self.at(datetime.combine(day, time(12), ZoneInfo(self.local_zone)))
 
     @property
     def run_day(self) -> date:
-        return self.now.astimezone(UTC).date()
+        return self.now.astimezone(ZoneInfo(self.local_zone)).date()
 
     @property
     def run_week(self) -> date:
@@ -101,7 +110,7 @@ class Settings:
 
     @property
     def next_crm_run(self) -> datetime:
-        today = datetime.combine(self.run_day, self.crm_run_time, UTC)
+        today = datetime.combine(self.now.astimezone(UTC), self.crm_run_time, UTC)
         return today if today > self.now else today + timedelta(days=1)
 
 

@@ -10,7 +10,7 @@ from tallyhouse.session import stage
 
 
 def number_lines(scan: DataFrame, file_columns: Sequence[str]) -> DataFrame:
-    """Add ``line_no``, counting from 1 in each file, to the rows of a file scan.
+    """Replace the ``_metadata`` column of a file scan by ``line_no``, counting from 1 in each file.
 
     ``file_columns`` identify a file, which may come in several pieces; these count in name order.
     Each split numbers its own lines, and only the splits' sizes are brought together. The rows are
@@ -18,7 +18,7 @@ def number_lines(scan: DataFrame, file_columns: Sequence[str]) -> DataFrame:
     """
     rows = stage(
         scan.selectExpr(
-            "*",
+            "* EXCEPT (_metadata)",
             "_metadata.file_path AS _piece",
             "_metadata.file_block_start AS _split",
             "monotonically_increasing_id() AS _serial",

@@ -11,7 +11,7 @@ from string import ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import as_date, as_number, non_blank, trimmed
+from tallyhouse.functions.text import as_date, as_number, is_blank, non_blank
 from tallyhouse.operators.ranking import latest_by_key
 from tallyhouse.sources.lines import number_lines
 
@@ -145,12 +145,13 @@ def read_sheet_exports(spark: SparkSession, root: str) -> DataFrame:
     """
     grid = ", ".join(f"{letter} string" for letter in ascii_uppercase)
     reader = spark.read.schema(f"{grid}, sheet string, file_no bigint")
-    numbered = number_lines(reader.csv(root, escape='"', multiLine=True), ["sheet", "file_no"])
-    return numbered.selectExpr("sheet", *LINE_ORDER, f"array({', '.join(ascii_uppercase)}) AS cells")
+    scan = reader.csv(root, escape='"', multiLine=True)
+    lines = scan.select("sheet", "file_no", F.array(*ascii_uppercase).alias("cells"), "_metadata")
+    return number_lines(lines, ["sheet", "file_no"]).select("sheet", *LINE_ORDER, "cells")
 
 
 def is_data_line(header_lines: Column | int) -> Column:
-    return (F.col("line_no") > header_lines) & (trimmed(F.array_join("cells", "")) != "")
+    return (F.col("line_no") > header_lines) & ~is_blank(F.array_join("cells", ""))
 
 
 def data_lines(rows: DataFrame, sheet: Sheet, columns: Sequence[str] = ()) -> DataFrame:

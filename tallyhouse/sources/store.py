@@ -12,13 +12,13 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
 from itertools import groupby
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.joins import drop_matching
-from tallyhouse.operators.schema import sync_columns
+from tallyhouse.operators.schema import quoted, sync_columns
 from tallyhouse.operators.sets import union_all
 from tallyhouse.sources.folder import Folder
 
@@ -46,6 +46,14 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return bool(self._pointers(name))
 
+    def names(self) -> list[str]:
+        return [name for name in map(unquote, self.root.names()) if self.exists(name)]
+
+    def register_views(self) -> None:
+        """Make every table available to Spark SQL under its name, as it stands now."""
+        for name in self.names():
+            self.read(name).createOrReplaceTempView(quoted(name))
+
     def parts(self, name: str) -> list[Part]:
         """The table's current folders, oldest first. All others under it are free to expire."""
         pointers = self._pointers(name)
@@ -91,8 +99,8 @@ class TableStore:
     def append_log(self, name: str, df: DataFrame, origin: Sequence[str]) -> DataFrame:
         """Log the rows whose ``origin`` (such as their page) is new, and return the whole log.
 
-        A repeated call adds nothing, and no file is written for no rows. ``df`` is evaluated
-        twice, so it should be staged.
+        A repeated call adds nothing, and no file is written for no rows. ``df`` is first probed
+        for a row, so it should come straight from staged data.
         """
         unseen = drop_matching(df, self.read(name), origin) if self.exists(name) else df
         if not unseen.isEmpty():

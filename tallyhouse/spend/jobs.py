@@ -11,7 +11,7 @@ from tallyhouse.ingest.bank import ACCOUNTS, TRANSACTIONS, reusable_log
 from tallyhouse.plans import tables
 from tallyhouse.plans.publish import publish
 from tallyhouse.session import run_together
-from tallyhouse.spend import bank, cards, categories, seats
+from tallyhouse.spend import bank, cards, categories, receipts, seats
 from tallyhouse.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -107,6 +107,11 @@ def ai_spend_report(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     return publish(Warehouse(spark, data_dir, **options), tables.AI_SPEND_REPORT)
 
 
+def expense_matching(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Match card payments with their expenses, to find missing claims, receipts and categories."""
+    return receipts.expense_matching(Warehouse(spark, data_dir, **options))
+
+
 def expense_category_model(
     spark: SparkSession, data_dir: str, learn_before: date = date(2026, 5, 1), **options
 ) -> DataFrame:

@@ -23,7 +23,7 @@ _VERSION_ORDER = ["updated_at", *ARRIVAL]
 def follow_pages(wh: Warehouse, landed: DataFrame) -> DataFrame:
     """Log and merge the object records of every good page in the stream ``landed``; return the mirror."""
     store = wh.store
-    pages = crm.incremental_pages(landed).where(f"NOT {crm.IS_ASSOCIATION}")
+    pages = crm.incremental_pages(landed).where(crm.IS_OBJECT)
     extracted = crm.flatten_objects(records(pages))
     mirror = KeyedTable(store, MIRROR, crm.OBJECT_KEY, _VERSION_ORDER)
     if not store.exists(MIRROR):

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.hierarchy import extend_paths, total_paths, walk_hierarchy
-from tallyhouse.operators.joins import flag_matching, lookup
+from tallyhouse.operators.joins import fan_out, flag_matching, keep_matching, lookup
 from tallyhouse.operators.ranking import first_by_key
 from tallyhouse.session import stage
 from tallyhouse.supply import erp
@@ -21,8 +21,9 @@ from tallyhouse.warehouse import Warehouse, model
 @model
 def bom_headers(wh: Warehouse) -> DataFrame:
     """Every bill, active or not, once for each product of its template, or once without a product."""
-    parents = product_master(wh, "template_id", "product_code", "product_name")
-    return lookup(erp.boms(wh).drop("product_id"), parents, "template_id").selectExpr(
+    headers = erp.boms(wh).drop("product_id")
+    parents = keep_matching(product_master(wh, "template_id", "product_code", "product_name"), headers, "template_id")
+    return fan_out(headers, stage(parents), "template_id").selectExpr(
         "bom_id",
         "template_id",
         "product_id AS parent_id",

@@ -117,6 +117,41 @@ def clear_to_build_display(wh: Warehouse) -> DataFrame:
     )
 
 
+@model
+def supply_projection(wh: Warehouse) -> DataFrame:
+    """The stock that each needed, bought part will have at the end of every week of the horizon.
+
+    The status looks at one purchase only. This counts all that are due from the snapshot date on,
+    while overdue and undated ones are shown as ``unscheduled_qty`` and not relied on.
+    """
+    start, weeks = wh.settings.supply_day, range(wh.settings.horizon_weeks)
+    incoming = (
+        _open_purchases(wh)
+        .withColumn("week", F.floor(F.datediff("arrival_date", F.lit(start)) / 7))
+        .groupBy("product_id")
+        .agg(
+            F.expr("sum(if(week >= 0, 0, arrival_qty)) AS unscheduled"),
+            F.array(*(F.expr(f"sum(if(week BETWEEN 0 AND {week}, arrival_qty, 0))") for week in weeks)).alias("due"),
+        )
+    )
+    return (
+        supply_status(wh)
+        .where("weekly_need > 0")
+        .join(incoming, "product_id", "left")
+        .withColumn("week", F.explode(F.lit(list(weeks))))
+        .selectExpr(
+            "product_id",
+            "product_code",
+            "date_add(snapshot_date, 7 * week) AS week_start",
+            "weekly_need",
+            "coalesce(due[week], 0) - coalesce(get(due, week - 1), 0) AS arriving_qty",
+            "coalesce(unscheduled, 0) AS unscheduled_qty",
+            "on_hand + coalesce(due[week], 0) - (week + 1) * weekly_need AS projected_qty",
+            "round(projected_qty, 6) < 0 AS is_short",
+        )
+    )
+
+
 @model
 def buildable_units(wh: Warehouse) -> DataFrame:
     """How many units of each assembled product the free stock allows, if it had all of it to itself."""
@@ -151,11 +186,11 @@ def _bought_parts(wh: Warehouse) -> DataFrame:
 
 def _nearest_arrivals(wh: Warehouse) -> DataFrame:
     """Each product's open purchase line that is due closest to the day, overdue or not. Undated lines come first."""
-    due = local_date("planned_at", wh.settings.local_zone)
-    arrivals = (
-        purchase_line_progress(wh)
-        .where("is_open")
-        .select("product_id", "line_id", due.alias("arrival_date"), F.col("qty_remaining").alias("arrival_qty"))
-    )
     distance = F.abs(F.datediff("arrival_date", F.lit(wh.settings.supply_day)))
-    return first_by_key(arrivals, ["product_id"], [distance, "line_id"])
+    return first_by_key(_open_purchases(wh), ["product_id"], [distance, "line_id"])
+
+
+def _open_purchases(wh: Warehouse) -> DataFrame:
+    lines = purchase_line_progress(wh).where("is_open").withColumnRenamed("qty_remaining", "arrival_qty")
+    due = local_date("planned_at", wh.settings.local_zone)
+    return lines.select("product_id", "line_id", due.alias("arrival_date"), "arrival_qty")

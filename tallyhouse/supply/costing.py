@@ -86,6 +86,20 @@ def cost_movers(history: DataFrame, per_week: int = MOVERS_PER_WEEK) -> DataFram
     )
 
 
+def price_review(costs: DataFrame) -> DataFrame:
+    """The flagged components of one cost snapshot, with how much each matters.
+
+    ``cost_gap`` is how far its two valuations lie apart over one unit of every product that uses it,
+    counting a missing cost as 0.
+    """
+    flagged = costs.where("price_flags IS NOT NULL")
+    return flagged.groupBy("component_id", "price_flags", "average_cost", "vendor_cost").agg(
+        F.expr("count(*) AS root_count"),
+        F.expr("count_if(root_role = 'end_product') AS end_product_count"),
+        F.expr("sum(abs(coalesce(vendor_line_cost, 0) - coalesce(average_line_cost, 0))) AS cost_gap"),
+    )
+
+
 def _costs(wh: Warehouse, days: Sequence[date], prices: Callable[[], DataFrame]) -> DataFrame:
     """The components are priced while the bills are being exploded, which takes several small passes."""
     leaves, priced, roots = run_together(

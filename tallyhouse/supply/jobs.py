@@ -1,6 +1,6 @@
 """Entry points of the supply chain tables and reports. Keyword options go to ``Warehouse``."""
 
-from datetime import date, datetime, time
+from datetime import date
 from functools import partial
 from itertools import groupby
 
@@ -135,7 +135,7 @@ def bom_cost_history(spark: SparkSession, data_dir: str, **options) -> DataFrame
 
     def publish_in_turn(days: list[date]) -> None:
         for day in days:
-            run = wh.reopened(wh.settings.at(datetime.combine(day, time())))
+            run = wh.reopened(wh.settings.on(day))
             publish(run, tables.BOM_COST_SNAPSHOT, costs.where(F.col("run_day") == day).drop("run_day"))
 
     run_together(spark, *(partial(publish_in_turn, list(days)) for _, days in groupby(run_days, monday_of)))
@@ -160,6 +160,11 @@ def bom_cost_movers(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     return costing.cost_movers(costing.cost_history(Warehouse(spark, data_dir, **options)))
 
 
+def bom_price_review(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """List the components with a missing or suspicious price, and how much each distorts product costs."""
+    return costing.price_review(costing.current_costs(Warehouse(spark, data_dir, **options)))
+
+
 def buildable_units(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Tell how many units of each assembled product the free stock allows, and which part runs out first."""
     return clear_to_build.buildable_units(Warehouse(spark, data_dir, **options))
@@ -205,6 +210,11 @@ def stock_month_end(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     return stock.stock_month_end(Warehouse(spark, data_dir, **options))
 
 
+def stock_ageing(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Split the main warehouse's stock by age, and value what has lain there for over a year."""
+    return stock.stock_ageing(Warehouse(spark, data_dir, **options))
+
+
 def approx_stock_activity(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Estimate how many different products and transfers reach each location, per month and overall."""
     return stock.location_activity(Warehouse(spark, data_dir, **options))
@@ -225,6 +235,11 @@ def clear_to_build_display(spark: SparkSession, data_dir: str, **options) -> Dat
     return clear_to_build.clear_to_build_display(Warehouse(spark, data_dir, **options))
 
 
+def supply_projection(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Project each bought part's stock week by week from its planned need and all open purchases."""
+    return clear_to_build.supply_projection(Warehouse(spark, data_dir, **options))
+
+
 def shipment_lead_times(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Publish the days from customs clearance to pickup for every shipment."""
     return publish(Warehouse(spark, data_dir, **options), tables.SHIPMENT_LEAD_TIMES)

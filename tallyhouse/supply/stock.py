@@ -1,5 +1,7 @@
 """Stock as the ERP counts it (positions) and as its moves add up (the ledger)."""
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +26,8 @@ MOVE_TYPES = {
     "internal_transfer": "source_kind = 'internal' AND dest_kind = 'internal'",
     "other": "true",
 }
+# The upper ends, in days, of the bands that stock is aged into.
+AGE_LIMITS = (30, 90, 180, 365)
 
 
 @model
@@ -134,6 +138,36 @@ def stock_month_end(wh: Warehouse) -> DataFrame:
     )
 
 
+@model
+def stock_ageing(wh: Warehouse) -> DataFrame:
+    """How long the main warehouse's stock has lain there, if what came in first left first.
+
+    What is on hand is then the most recent arrivals from outside that warehouse. Stock that no arrival of
+    the last year explains is ``older``, and is valued at average cost as a candidate for a write-down.
+    """
+    today = F.lit(wh.settings.run_day)
+    arrived = (
+        typed_moves(wh)
+        .where("move_state = 'done' AND quantity > 0 AND dest_is_main AND source_is_main IS NOT TRUE")
+        .where(F.col("company") == wh.settings.home_company)
+        .withColumn("age", F.datediff(today, "moved_at"))
+        .where(F.col("age").between(0, AGE_LIMITS[-1]))
+        .groupBy("product_id")
+        .agg(*(F.expr(f"sum(if(age <= {days}, quantity, 0)) AS arrived_{days}") for days in AGE_LIMITS))
+    )
+    covered = ["0", *(f"least(on_hand, coalesce(arrived_{days}, 0))" for days in AGE_LIMITS), "on_hand"]
+    bands = [*(f"up_to_{days}_days" for days in AGE_LIMITS), "older"]
+    products = product_master(wh, "product_code", "standard_cost", known_in_use=True)
+    stocked = main_warehouse_stock(wh).where("on_hand > 0").join(products, "product_id")
+    return stocked.join(arrived, "product_id", "left").selectExpr(
+        "product_id",
+        "product_code",
+        "on_hand",
+        *(f"{so_far} - {younger} AS {band}" for band, (younger, so_far) in zip(bands, pairwise(covered), strict=True)),
+        "older * standard_cost AS older_value_chf",
+    )
+
+
 @model
 def location_activity(wh: Warehouse) -> DataFrame:
     """Moves into each location per month and overall, with estimates of the distinct products and transfers.
