@@ -48,16 +48,15 @@ def discounted_amount(quantity: Column, price: Column, percent_off: Column) -> C
 
 def general_format(number: Column) -> Column:
     """Show a double like C's ``%g``: six significant digits, no trailing zeros, never ``-0``."""
-    digits = F.format_string("%.6g", _away_from_tie(number))
+    digits = F.format_string("%.6g", _to_six_digits(number))
     return F.when(number == 0, "0").when(number != 0, F.regexp_replace(digits, r"\.0*(?=e|$)|(\.\d*?)0+(?=e|$)", "$1"))
 
 
-def _away_from_tie(number: Column) -> Column:
-    """Nudge a number that looks like a tie at six digits to the side that ``%g`` rounds it to.
+def _to_six_digits(number: Column) -> Column:
+    """Round to six significant digits as C does: by the exact binary value, and to even only on a true tie.
 
-    Java rounds the shortest decimal form upwards. C rounds the exact binary value, and to the even
-    digit only if that is a true tie. Splitting off the upper bits makes the products exact, which
-    recovers what scaling the number has lost.
+    Java would round the shortest decimal form upwards. Scaling a number can make it look like a tie.
+    Splitting off its upper bits makes the products exact, which recovers what the scaling has lost.
     """
     size = F.abs(number)
     shift = 5 - F.floor(F.log10(size))
@@ -65,5 +64,5 @@ def _away_from_tie(number: Column) -> Column:
     scaled = size * up / down
     upper_bits = size.cast("float").cast("double")
     lost = (upper_bits * up - scaled * down) + (size - upper_bits) * up
-    side = F.signum(F.when(lost != 0, lost).otherwise(F.rint(scaled) - scaled))
-    return F.when(scaled % 1 == 0.5, number * (1 + side * 1e-9)).otherwise(number)
+    untied = F.when(scaled % 1 == 0.5, scaled + F.signum(lost) / 4).otherwise(scaled)
+    return F.signum(number) * F.rint(untied) * down / up

@@ -17,7 +17,7 @@ from tallyhouse.ingest.raw_archive import archive_root
 from tallyhouse.operators.reshape import with_column_once
 from tallyhouse.session import run_together, stage
 from tallyhouse.sources.archive import write_raw_archive
-from tallyhouse.sources.pages import ARRIVAL, first_arrivals, records, successful_pages
+from tallyhouse.sources.pages import ARRIVAL, PAGE, first_arrivals, records, successful_pages
 from tallyhouse.warehouse import Warehouse
 
 _COUNTERPARTY = json.shape("id", "description")
@@ -222,7 +222,7 @@ def load(wh: Warehouse) -> None:
 
 
 def _append(wh: Warehouse, log: str, rows_of: Callable[[DataFrame], DataFrame], fetched: DataFrame) -> None:
-    wh.store.append_log(log, rows_of(fetched), ["request_id"])
+    wh.store.append_log(log, rows_of(fetched), PAGE)
 
 
 def _leg_key() -> Column:

@@ -19,7 +19,7 @@ from tallyhouse.operators.ranking import latest_by_key
 from tallyhouse.operators.reshape import with_column_once
 from tallyhouse.session import run_together, stage
 from tallyhouse.sources.archive import write_raw_archive
-from tallyhouse.sources.pages import ARRIVAL, ARRIVAL_IN_FETCH, records, successful_pages
+from tallyhouse.sources.pages import ARRIVAL, ARRIVAL_IN_FETCH, PAGE, records, successful_pages
 from tallyhouse.warehouse import Warehouse
 
 OBJECTS = "crm_objects"
@@ -115,8 +115,8 @@ def load_edges(wh: Warehouse, fetched: DataFrame) -> DataFrame:
     return run_together(
         wh.spark,
         lambda: merge_edges(wh, extracted),
-        lambda: wh.store.append_log(EDGE_LOG, extracted.where(HAS_ENDPOINTS), ["request_id"]),
-        lambda: wh.store.append_log(REJECTED_EDGES, extracted.where(f"NOT ({HAS_ENDPOINTS})"), ["request_id"]),
+        lambda: wh.store.append_log(EDGE_LOG, extracted.where(HAS_ENDPOINTS), PAGE),
+        lambda: wh.store.append_log(REJECTED_EDGES, extracted.where(f"NOT ({HAS_ENDPOINTS})"), PAGE),
     )[0]
 
 
@@ -124,8 +124,8 @@ def log_objects(wh: Warehouse, extracted: DataFrame) -> DataFrame:
     """Append flattened records to the extract log, set those without an id aside, and return the log."""
     return run_together(
         wh.spark,
-        lambda: wh.store.append_log(EXTRACT_LOG, extracted.where("object_id IS NOT NULL"), ["request_id"]),
-        lambda: wh.store.append_log(REJECTED_RECORDS, extracted.where("object_id IS NULL"), ["request_id"]),
+        lambda: wh.store.append_log(EXTRACT_LOG, extracted.where("object_id IS NOT NULL"), PAGE),
+        lambda: wh.store.append_log(REJECTED_RECORDS, extracted.where("object_id IS NULL"), PAGE),
     )[0]
 
 

@@ -30,8 +30,9 @@ def reconcile_objects(wh: Warehouse) -> DataFrame:
     )
     reason = F.expr("if(outcome = 'missing', 'reconciliation_missing', deletion_source)")
     mirror = wh.store.replace(crm.OBJECTS, reconciled.withColumn("deletion_source", reason))
-    for object_type, unchecked in mirror.where("outcome = 'uncertain'").groupBy("object_type").count().toLocalIterator():
-        log.warning("No complete inventory of %s: %d live objects were left alone", object_type, unchecked)
+    unchecked = mirror.where("outcome = 'uncertain'").groupBy("object_type").count()
+    for object_type, count in unchecked.toLocalIterator():
+        log.warning("No complete inventory of %s: %d live objects were left alone", object_type, count)
     return mirror
 
 

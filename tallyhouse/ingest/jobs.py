@@ -5,12 +5,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions import json
-from tallyhouse.ingest import bank, control, crm, crm_reconcile, erp_database, erp_dumps, monitoring, raw_archive, sheets
-from tallyhouse.ingest.crm_history import property_changes
+from tallyhouse.ingest import (
+    bank,
+    control,
+    crm,
+    crm_history,
+    crm_reconcile,
+    erp_database,
+    erp_dumps,
+    monitoring,
+    raw_archive,
+    sheets,
+)
 from tallyhouse.session import stage
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.dumps import Dumps, read_dump_files, show_cells
-from tallyhouse.sources.pages import page_outcomes, records, successful_pages
+from tallyhouse.sources.pages import PAGE, page_outcomes, records, successful_pages
 from tallyhouse.sources.sheets import read_sheet_exports
 from tallyhouse.warehouse import Warehouse
 
@@ -59,7 +69,8 @@ def erp_keyless_merge(spark: SparkSession, data_dir: str, **options) -> DataFram
     wh = Warehouse(spark, data_dir, **options)
     dumps = _landed_dumps(wh)
     schemas = erp_dumps.schema_history(dumps.declarations())
-    return erp_dumps.rows_by_hash(erp_dumps.merge_dumps(wh, erp_dumps.KEYLESS_MIRROR, dumps, schemas, keyless_only=True))
+    mirror = erp_dumps.merge_dumps(wh, erp_dumps.KEYLESS_MIRROR, dumps, schemas, keyless_only=True)
+    return erp_dumps.rows_by_hash(mirror)
 
 
 def sheet_table_load(spark: SparkSession, data_dir: str, export_dir: str | None = None, **options) -> DataFrame:
@@ -68,7 +79,8 @@ def sheet_table_load(spark: SparkSession, data_dir: str, export_dir: str | None
     The sheets are the CSV files under ``export_dir`` or, without one, the landed lines.
     """
     wh = Warehouse(spark, data_dir, **options)
-    return sheets.load_sheets(wh, read_sheet_exports(spark, export_dir) if export_dir else sheets.landed_sheet_lines(wh))
+    lines = read_sheet_exports(spark, export_dir) if export_dir else sheets.landed_sheet_lines(wh)
+    return sheets.load_sheets(wh, lines)
 
 
 def crm_incremental_load(spark: SparkSession, data_dir: str, resources: Sequence[str] = (), **options) -> DataFrame:
@@ -117,7 +129,7 @@ def crm_extract_log(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 
 def crm_property_changes(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """List every change to a CRM property with its old and new value, for example to explain a move in ARR."""
-    return property_changes(Warehouse(spark, data_dir, **options))
+    return crm_history.property_changes(Warehouse(spark, data_dir, **options))
 
 
 def crm_object_reconcile(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -169,14 +181,15 @@ def request_audit_log(spark: SparkSession, data_dir: str, **options) -> DataFram
     """Append an audit row for every API request, with its credentials masked."""
     wh = Warehouse(spark, data_dir, **options)
     audit = stage(control.request_audit(page_outcomes(wh.source("api_pages")), wh.settings))
-    logged = wh.store.append_log("request_audit", audit, ["request_id"])
+    logged = wh.store.append_log("request_audit", audit, PAGE)
     return logged.selectExpr("request_id", "run_id", "resource_name", "params", "rows_returned", "failure_class")
 
 
 def load_run_ledger(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Upsert the status, counts and first error of every run and attempt into the run table."""
     wh = Warehouse(spark, data_dir, **options)
-    return control.record_runs(wh, "load_runs", control.run_ledger(control.fetches(page_outcomes(wh.source("api_pages")))))
+    ledger = control.run_ledger(control.fetches(page_outcomes(wh.source("api_pages"))))
+    return control.record_runs(wh, "load_runs", ledger)
 
 
 def load_watermarks(spark: SparkSession, data_dir: str, **options) -> DataFrame:

@@ -19,8 +19,7 @@ BAD_CELLS = "sheet_bad_cells"
 
 def sheet_entries(wh: Warehouse, sheet: Sheet, *columns: str) -> DataFrame:
     """The given columns (or all) of a sheet's entries: from its loaded table, else from the landed lines."""
-    loaded = wh.stored(_table_name(sheet))
-    typed = entries(wh.source(sheet.landed_in), sheet, columns) if loaded is None else loaded
+    typed = wh.stored(_table_name(sheet)) or entries(wh.source(sheet.landed_in), sheet, columns)
     return typed.selectExpr(*(columns or sheet.columns))
 
 

@@ -37,7 +37,8 @@ def classify_text(
     share is matched once per row. A rule with a broken pattern or an unknown basis never holds.
     """
     usable = [rule for rule in rules if rule.attribute in attributes and rule.basis in (None, *amounts)]
-    patterns = [pattern for pattern in dict.fromkeys(rule.pattern for rule in usable) if _compiles(df.sparkSession, pattern)]
+    distinct = dict.fromkeys(rule.pattern for rule in usable)
+    patterns = [pattern for pattern in distinct if _compiles(df.sparkSession, pattern)]
     found = {pattern: f"_found_{number}" for number, pattern in enumerate(patterns)}
     sizes = {basis: f"_size_{number}" for number, basis in enumerate(amounts)}
 

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.intervals import with_valid_until
 from tallyhouse.operators.joins import lookup
 
 
@@ -39,22 +38,26 @@ def snapshots_to_history(
     """
     in_order = Window.partitionBy(key).orderBy("valid_from")
     state = F.struct("is_present", *tracked)
-    numbered = (
+    last_of_each_version = (
         _with_absences(snapshots, key, day, [*tracked, *carried])
-        .withColumns({name: F.last(name, ignorenulls=True).over(in_order) for name in carried})
-        .withColumn("_is_change", ~state.eqNullSafe(F.lag(state).over(in_order)))
-        .withColumn("version_no", F.count_if("_is_change").over(in_order).cast("int"))
-    )
-    versions = numbered.groupBy(key, "version_no", "is_present", *tracked).agg(
-        F.min("valid_from").alias("valid_from"),
-        F.max("last_observed").alias("last_observed"),
-        *(F.max_by(name, "valid_from").alias(name) for name in carried),
-    )
-    return (
-        with_valid_until(versions, [key], "valid_from")
-        .withColumns({"valid_to": F.date_sub("valid_until", 1), "previous": F.lag(state).over(in_order)})
-        .drop("valid_until")
+        .withColumns(
+            {name: F.last(name, ignorenulls=True).over(in_order) for name in carried}
+            | {
+                "_first_day": F.first("valid_from").over(in_order),
+                "_next_day": F.lead("valid_from").over(in_order),
+                "_continues": state.eqNullSafe(F.lead(state).over(in_order)),
+            }
+        )
+        .where("NOT _continues")
     )
+    return last_of_each_version.withColumns(
+        {
+            "version_no": F.row_number().over(in_order),
+            "valid_from": F.coalesce(F.lag("_next_day").over(in_order), "_first_day"),
+            "valid_to": F.date_sub("_next_day", 1),
+            "previous": F.lag(state).over(in_order),
+        }
+    ).drop("_first_day", "_next_day", "_continues")
 
 
 def _with_absences(snapshots: DataFrame, key: str, day: str, values: Sequence[str]) -> DataFrame:

@@ -22,8 +22,8 @@ class Table:
 
     A repeat in ``key`` or in one of the ``unique`` columns, or a broken rule, stops the publication.
     A ``populated`` column that is null throughout only raises a warning. A table with a ``snapshot_day``
-    keeps its history, partitioned by the first key column. A table with a ``refresh`` is updated from
-    its stored rows instead of being rebuilt.
+    keeps its history, partitioned by the first key column and sorted by the others. A table with a
+    ``refresh`` is updated from its stored rows instead of being rebuilt.
     """
 
     model: Model
@@ -78,7 +78,9 @@ def publish_inspected(wh: Warehouse, table: Table, rows: DataFrame) -> tuple[Dat
         inspections.append(inspection)
 
     if table.snapshot_day:
-        written = wh.store.replace_snapshot(table.name, rows, table.key[0], table.snapshot_day(wh.settings), audit)
+        day, *within_day = table.key
+        clustered = rows.sortWithinPartitions(*within_day)
+        written = wh.store.replace_snapshot(table.name, clustered, day, table.snapshot_day(wh.settings), audit)
     else:
         written = wh.store.replace(table.name, rows, audit=audit)
     return written, inspections[0]
@@ -91,7 +93,9 @@ def inspect(table: Table, rows: DataFrame) -> Inspection:
     empty = {f"populated_{name}": F.when(F.count(name) == 0, F.count("*")).otherwise(0) for name in table.populated}
     counters = {"row_count": F.count("*")} | broken | empty
     per_row = rows.agg(*(counter.alias(name) for name, counter in counters.items())).unpivot([], None, "test", "count")
-    per_key = (repeated_keys(rows, key).selectExpr(f"'{name}' AS test", "count(*) AS count") for name, key in keys.items())
+    per_key = (
+        repeated_keys(rows, key).selectExpr(f"'{name}' AS test", "count(*) AS count") for name, key in keys.items()
+    )
     counts = dict(union_all(per_row, *per_key).collect())
     for test in filter(counts.get, empty):
         log.warning("%s fails the test %s: an input may have gone missing", table.name, test)

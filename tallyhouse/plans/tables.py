@@ -98,7 +98,9 @@ BANK_ACCOUNTS_CURRENT = Table(bank.bank_accounts_current, FINANCE, ["account_id"
 BANK_EXPENSES_CURRENT = Table(
     bank.bank_expenses_current, FINANCE, ["expense_id"], "weekly", rules=_required("expense_date_utc")
 )
-MEMBER_SNAPSHOTS = Table(seats.member_snapshots, FINANCE, ["email", "export_date"], "weekly", rules=_required("is_active"))
+MEMBER_SNAPSHOTS = Table(
+    seats.member_snapshots, FINANCE, ["email", "export_date"], "weekly", rules=_required("is_active")
+)
 CURRENT_MEMBERS = Table(seats.current_members, FINANCE, ["email"], "weekly")
 SEAT_USAGE = Table(seats.seat_usage, FINANCE, ["file_no", "line_no"], "weekly")
 CARD_SPEND = Table(

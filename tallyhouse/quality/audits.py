@@ -19,7 +19,7 @@ from tallyhouse.supply.clear_to_build import NO_TAKE_RATE, clear_to_build_snapsh
 from tallyhouse.supply.costing import current_costs
 from tallyhouse.supply.erp import CleanTable
 from tallyhouse.supply.products import product_master
-from tallyhouse.supply.stock import done_legs, stock_balances
+from tallyhouse.supply.stock import PENDING_STATES, done_legs, stock_balances
 from tallyhouse.warehouse import Warehouse
 
 STOCK_TOLERANCE = 0.001
@@ -29,7 +29,7 @@ COLUMN_RULES = {
         ColumnRule("product_id"),
         ColumnRule("quantity"),
         ColumnRule("is_done"),
-        ColumnRule("move_state", ["draft", "waiting", "confirmed", "partially_available", "assigned", "done", "cancel"]),
+        ColumnRule("move_state", ["draft", *PENDING_STATES, "done", "cancel"]),
     ],
     erp.quants: [ColumnRule("quantity")],
     erp.templates: [ColumnRule("product_type", ["consu", "service"])],
@@ -76,8 +76,8 @@ def audit_column_rules(wh: Warehouse) -> DataFrame:
     """The live ERP rows that break a not-null or accepted-values rule."""
 
     def findings(table: CleanTable) -> DataFrame:
-        rows = table(wh)
-        return checks.broken_rules(rows, rows.columns[0], COLUMN_RULES[table]).select(F.lit(table.model).alias("model"), "*")
+        broken = checks.broken_rules(table(wh), table.key, COLUMN_RULES[table])
+        return broken.select(F.lit(table.model).alias("model"), "*")
 
     names = [f"{table.model}.{rule.column}.{rule.name}" for table, rules in COLUMN_RULES.items() for rule in rules]
     check = F.concat_ws(".", "model", "column_name", "rule_name")
@@ -88,10 +88,12 @@ def audit_unique_keys(wh: Warehouse) -> DataFrame:
     """The business keys that repeat. Keys with a null part are skipped, but stock without a lot counts."""
     sheet_rows = wh.source("sheet_rows")
     members = sheets.data_lines(sheet_rows, sheets.MEMBERS, ["email", "export_date"])
+    planning = sheets.data_lines(sheet_rows, sheets.PLANNING, ["product_code"])
+    quants = erp.quants(wh).select("product_id", "location_id", "lot_id")
     keys = {
         "variant_code": erp.variants(wh).select("product_code").dropna(),
-        "stock_balance": erp.quants(wh).select("product_id", "location_id", "lot_id").dropna(subset=["product_id", "location_id"]),
-        "planning_code": sheets.data_lines(sheet_rows, sheets.PLANNING, ["product_code"]).select("product_code").dropna(),
+        "stock_balance": quants.dropna(subset=["product_id", "location_id"]),
+        "planning_code": planning.select("product_code").dropna(),
         "member_export": members.selectExpr("lower(email) AS email", "export_date").dropna(),
     }
     findings = (
@@ -109,10 +111,9 @@ def audit_foreign_keys(wh: Warehouse) -> DataFrame:
     """The ids that live ERP rows point at in vain, and whether their row was deleted, excluded or never there."""
 
     def findings(key: ForeignKey) -> DataFrame:
-        children = key.child(wh)
         parents = key.parent.stored_rows(wh)
         fates = parents.select("id", erp.why_not_live(parents, wh.settings).alias("cause"))
-        return checks.orphans(children, children.columns[0], key.column, fates).select(
+        return checks.orphans(key.child(wh), key.child.key, key.column, fates).select(
             F.lit(key.name).alias("reference_name"),
             "missing_id",
             F.lit(key.severity).alias("severity"),
@@ -147,11 +148,14 @@ def audit_stock_ledger(wh: Warehouse) -> DataFrame:
     """The storable products and internal locations where completed moves don't add up to the stored balance."""
     place = ["product_id", "location_id"]
     internal = erp.locations(wh).where("location_kind = 'internal'")
-    ledger = keep_matching(done_legs(wh), internal, "location_id").groupBy(*place).agg(F.sum("signed_qty").alias("ledger_qty"))
-    balances = (
-        stock_balances(wh).where("location_kind = 'internal'").groupBy(*place).agg(F.sum("quantity").alias("balance_qty"))
-    )
-    gaps = reconcile(ledger, balances, place, ("ledger_qty", "balance_qty")).where(F.abs("difference") > STOCK_TOLERANCE)
+    legs = keep_matching(done_legs(wh), internal, "location_id")
+    quants = stock_balances(wh).where("location_kind = 'internal'")
+    gaps = reconcile(
+        legs.groupBy(*place).agg(F.sum("signed_qty").alias("ledger_qty")),
+        quants.groupBy(*place).agg(F.sum("quantity").alias("balance_qty")),
+        place,
+        ("ledger_qty", "balance_qty"),
+    ).where(F.abs("difference") > STOCK_TOLERANCE)
     storable = product_master(wh, "is_storable", known_in_use=True).where("is_storable")
     return keep_matching(gaps, storable, "product_id").selectExpr(
         *place,

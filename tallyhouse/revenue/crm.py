@@ -65,8 +65,8 @@ def licences(wh: Warehouse) -> DataFrame:
         "amount": as_number("amount"),
         "is_excluded": F.isnotnull("exclude_from_arr"),
     }
-    properties = ["type", "start_date", "expiration_date", "fallback_end_date", "currency", "amount", "exclude_from_arr"]
-    return _typed(wh, "licences", "licence_id", properties, typed)
+    dates = ["start_date", "expiration_date", "fallback_end_date"]
+    return _typed(wh, "licences", "licence_id", ["type", *dates, "currency", "amount", "exclude_from_arr"], typed)
 
 
 @model

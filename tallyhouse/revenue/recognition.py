@@ -30,9 +30,8 @@ def recognize_monthly(agreements: DataFrame, settings: Settings) -> DataFrame:
     )
     return (
         expand_months(valued, "start_date", "end_date", settings.first_revenue_month, settings.last_revenue_month)
-        .withColumn(
-            "active_days", F.expr("datediff(least(end_date, add_months(month_date, 1)), greatest(start_date, month_date))")
-        )
+        .withColumn("active_until", F.least("end_date", F.add_months("month_date", 1)))
+        .withColumn("active_days", F.datediff("active_until", F.greatest("start_date", "month_date")))
         .selectExpr(
             "*",
             "try_divide(value_usd, term_months) AS even_usd",

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import json
 from tallyhouse.operators.joins import drop_matching
+from tallyhouse.operators.sets import literal_rows
 from tallyhouse.sources.folder import Folder
 
 FOLDERS = ["source_system", "resource_name", "run_date", "run_id", "attempt"]
@@ -20,16 +21,28 @@ def write_raw_archive(records: DataFrame, root: str) -> None:
     spark = records.sparkSession
     ordered = records.withColumns({"run_date": F.to_date("run_started_at"), "record": json.with_sorted_keys("record")})
     lines = ordered.select(*FOLDERS, json.serialize("record").alias("raw_json"))
-    if Folder(spark, root).exists():
-        archived_files = spark.read.format("binaryFile").schema(f"path string, {_FOLDER_TYPES}").load(root)
-        lines = drop_matching(lines, _with_empty_names(archived_files), FOLDERS)
+    if not _is_empty(spark, root):
+        lines = drop_matching(lines, _archived_files(spark, root), FOLDERS)
     writer = lines.hint("rebalance", *FOLDERS).write.partitionBy(*FOLDERS)
     writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").text(root)
 
 
 def read_raw_archive(spark: SparkSession, root: str) -> DataFrame:
     """The archived lines as ``raw_json``, with the values of their folders."""
-    return _with_empty_names(spark.read.schema(f"raw_json string, {_FOLDER_TYPES}").text(root))
+    schema = f"raw_json string, {_FOLDER_TYPES}"
+    if _is_empty(spark, root):
+        return literal_rows(spark, [], schema)
+    return _with_empty_names(spark.read.schema(schema).text(root))
+
+
+def _is_empty(spark: SparkSession, root: str) -> bool:
+    return not any(name.startswith(f"{FOLDERS[0]}=") for name in Folder(spark, root).names())
+
+
+def _archived_files(spark: SparkSession, root: str) -> DataFrame:
+    """The folder values of each archived file, found without opening it."""
+    listing = f"path string, modificationTime timestamp, length bigint, content binary, {_FOLDER_TYPES}"
+    return _with_empty_names(spark.read.format("binaryFile").schema(listing).load(root).select(*FOLDERS))
 
 
 def _with_empty_names(archived: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from tallyhouse.session import stage
 
 RUN = ["source_system", "run_id", "attempt"]
 FETCH = [*RUN, "run_mode", "run_started_at", "resource_name"]
+PAGE = ["run_started_at", "request_id"]
 # The order in which records arrived, within one fetch and overall.
 ARRIVAL_IN_FETCH = ["page_number", "request_id", "record_position"]
 ARRIVAL = ["run_started_at", "attempt", "run_id", *ARRIVAL_IN_FETCH]

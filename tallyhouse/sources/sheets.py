@@ -93,12 +93,21 @@ TEAMS = Sheet("teams", "sheet_rows", {"cardholder": TEXT, "team": TEXT}, key=["c
 FROZEN_LICENCES = Sheet(
     "frozen_licences",
     "sheet_rows",
-    {"licence_id": TEXT, "licence_type": TEXT, "currency": TEXT, "amount": NUMBER, "start_date": DATE, "end_date": DATE},
+    {
+        "licence_id": TEXT,
+        "licence_type": TEXT,
+        "currency": TEXT,
+        "amount": NUMBER,
+        "start_date": DATE,
+        "end_date": DATE,
+    },
 )
 FX_RATES = Sheet(
     "fx_rates", "setting_rows", {"rate_date": DATE, "eur_to_usd": NUMBER, "chf_to_usd": NUMBER}, key=["rate_date"]
 )
-CLOUD_SKUS = Sheet("cloud_skus", "setting_rows", {"sku": TEXT, "term_years": NUMBER}, key=["sku"], key_ignores_case=True)
+CLOUD_SKUS = Sheet(
+    "cloud_skus", "setting_rows", {"sku": TEXT, "term_years": NUMBER}, key=["sku"], key_ignores_case=True
+)
 DEAL_STAGES = Sheet("deal_stages", "setting_rows", {"stage_id": TEXT, "stage_label": TEXT}, key=["stage_id"])
 REVENUE_CATEGORIES = Sheet(
     "revenue_categories",

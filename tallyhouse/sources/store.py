@@ -15,6 +15,7 @@ from itertools import groupby
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.joins import drop_matching
@@ -100,9 +101,13 @@ class TableStore:
         """Log the rows whose ``origin`` (such as their page) is new, and return the whole log.
 
         A repeated call adds nothing, and no file is written for no rows. ``df`` is first probed
-        for a row, so it should come straight from staged data.
+        for a row, so it should come straight from staged data. With a time as the first
+        ``origin`` column, the log's older files are skipped when looking for repeats.
         """
-        unseen = drop_matching(df, self.read(name), origin) if self.exists(name) else df
+        unseen = df
+        if self.exists(name):
+            recent = self.read(name).where(F.col(origin[0]) >= df.select(F.min(origin[0])).scalar())
+            unseen = drop_matching(df, recent, origin)
         if not unseen.isEmpty():
             self.append(name, unseen)
         return self.read(name, default=df.limit(0))

@@ -37,7 +37,8 @@ def suggest_categories(expenses: DataFrame, learn_before: date) -> DataFrame:
     )
     best = _best_categories(others, _clue_weights(training, priors))
     commonest = priors.selectExpr("min_by(struct(category, prior), struct(-prior, category))").scalar()
-    return others.selectExpr("expense_id", "category AS known_category").join(best, "expense_id", "left").select(
+    asked = others.selectExpr("expense_id", "category AS known_category")
+    return asked.join(best, "expense_id", "left").select(
         "expense_id",
         "known_category",
         F.coalesce("category", commonest["category"]).alias("suggested_category"),
@@ -61,7 +62,8 @@ def _clues() -> Column:
     merchant = F.lower("merchant")
     words = F.transform(F.regexp_extract_all(merchant, F.lit(r"[\p{L}\p{N}]+"), 0), lambda word: clue("word", word))
     size = F.floor(F.log2(F.abs("amount"))).cast("string")
-    whole = F.array(clue("merchant", merchant), clue("payer", "payer"), clue("currency", "currency"), clue("size", size))
+    values = {"merchant": merchant, "payer": "payer", "currency": "currency", "size": size}
+    whole = F.array(*(clue(kind, value) for kind, value in values.items()))
     return F.array_distinct(F.array_compact(F.concat(whole, F.coalesce(words, F.array()))))
 
 

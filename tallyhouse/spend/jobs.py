@@ -119,6 +119,6 @@ def expense_category_model(
     wh = Warehouse(spark, data_dir, **options)
     suggested = categories.suggest_categories(bank.bank_expenses_current(wh), learn_before)
     suggestions = wh.store.replace("expense_category_suggestions", suggested)
-    held_out, accuracy = wh.store.replace("expense_category_accuracy", categories.held_out_accuracy(suggestions)).first()
-    log.info("Expense categories: accuracy %s on %d held-out expenses", accuracy, held_out)
+    score = wh.store.replace("expense_category_accuracy", categories.held_out_accuracy(suggestions)).first()
+    log.info("Expense categories: accuracy %s on %d held-out expenses", score.accuracy, score.held_out)
     return suggestions

@@ -21,7 +21,7 @@ CHANGE_TYPES = {
     "removed": "NOT is_present",
     "added": "version_no = 1",
     "seat_tier_changed": "tier IS DISTINCT FROM previous.tier",
-    "status_changed": "status IS DISTINCT FROM previous.status",
+    "status_changed": "status IS DISTINCT FROM if(previous.is_present, previous.status, 'removed')",
     "role_changed": "role IS DISTINCT FROM previous.role",
     "unchanged": "true",
 }
@@ -40,7 +40,7 @@ def email_aliases(wh: Warehouse) -> DataFrame:
 
 def resolve_aliases(df: DataFrame, aliases: DataFrame, system: str) -> DataFrame:
     """Replace ``email`` by its canonical form, one hop only; add ``source_email`` and the alias's ``person``."""
-    own = aliases.where(F.col("system") == system).selectExpr("alternate_email AS source_email", "canonical_email", "person")
+    own = aliases.where(F.col("system") == system).drop("system").withColumnRenamed("alternate_email", "source_email")
     resolved = lookup(df.withColumn("source_email", F.lower("email")), own, "source_email")
     return resolved.withColumn("email", F.coalesce("canonical_email", "source_email")).drop("canonical_email")
 
@@ -104,7 +104,7 @@ def seat_history(wh: Warehouse) -> DataFrame:
     return versions.select(
         "email",
         "version_no",
-        surrogate_key("email", F.col("version_no").cast("string"), F.col("valid_from").cast("string")).alias("version_id"),
+        surrogate_key("email", "version_no", "valid_from").alias("version_id"),
         "valid_from",
         "valid_to",
         "last_observed",

@@ -35,14 +35,19 @@ def stream_bank_legs(spark: SparkSession, data_dir: str, files_per_batch: int |
     return keep_current(legs, wh.store, "bank_stream_legs", ["leg_key"])
 
 
-def stream_stock_balances(spark: SparkSession, data_dir: str, files_per_batch: int | None = None, **options) -> DataFrame:
+def stream_stock_balances(
+    spark: SparkSession, data_dir: str, files_per_batch: int | None = None, **options
+) -> DataFrame:
     """Keep running stock balances as completed moves land."""
     moves = stream_landed(spark, data_dir, "erp_stock", files_per_batch)
     wh = Warehouse(spark, data_dir, sources={"erp_stock": moves}, **options)
-    return keep_current(totals.stock_balances(done_legs(wh)), wh.store, "stock_stream_balances", ["product_id", "location_id"])
+    balances = totals.stock_balances(done_legs(wh))
+    return keep_current(balances, wh.store, "stock_stream_balances", ["product_id", "location_id"])
 
 
-def stream_request_health(spark: SparkSession, data_dir: str, files_per_batch: int | None = None, **options) -> DataFrame:
+def stream_request_health(
+    spark: SparkSession, data_dir: str, files_per_batch: int | None = None, **options
+) -> DataFrame:
     """Keep hourly request volume, failures and throttling per API resource."""
     wh = Warehouse(spark, data_dir, **options)
     health = totals.request_health(stream_landed(spark, data_dir, "api_pages", files_per_batch))

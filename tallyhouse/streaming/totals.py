@@ -36,7 +36,11 @@ def stock_balances(legs: DataFrame) -> DataFrame:
     return (
         legs.dropna(subset=["product_id", "location_id"])
         .groupBy("product_id", "location_id")
-        .agg(F.sum("signed_qty").alias("balance"), F.count("*").alias("leg_count"), F.max("moved_at").alias("last_moved_at"))
+        .agg(
+            F.sum("signed_qty").alias("balance"),
+            F.count("*").alias("leg_count"),
+            F.max("moved_at").alias("last_moved_at"),
+        )
     )
 
 

@@ -175,7 +175,8 @@ def _bought_parts(wh: Warehouse) -> DataFrame:
     products = product_master(
         wh, "template_id", "product_code", "product_name", "part_number", "company", *flags, known_in_use=True
     )
-    stocked = products.where(" AND ".join(flags)).where(F.isnull("company") | (F.col("company") == wh.settings.home_company))
+    is_ours = F.isnull("company") | (F.col("company") == wh.settings.home_company)
+    stocked = products.where(is_ours).where(" AND ".join(flags))
     offers = erp.supplier_prices(wh).where(F.isnull("date_end") | (F.col("date_end") >= wh.settings.supply_day))
     on_offer = union_all(
         offers.select("template_id"), keep_matching(erp.variants(wh), offers, "product_id").select("template_id")

@@ -79,8 +79,9 @@ def cost_movers(history: DataFrame, per_week: int = MOVERS_PER_WEEK) -> DataFram
         .withColumn("previous_cost", _week_before("vendor_cost", per="component_id"))
         .withColumn("cost_change", F.expr("vendor_cost - previous_cost"))
         .withColumn("size", F.expr("round(abs(cost_change), 6)"))
+        .where("size > 0")
     )
-    ranked = top_k(changes.where("size > 0"), ["snapshot_week"], [F.desc("size"), "component_id"], per_week, "mover_rank")
+    ranked = top_k(changes, ["snapshot_week"], [F.desc("size"), "component_id"], per_week, "mover_rank")
     return ranked.selectExpr(
         "snapshot_week", "mover_rank", "component_id", "vendor_cost", "previous_cost", "cost_change", "root_count"
     )

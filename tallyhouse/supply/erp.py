@@ -35,6 +35,11 @@ class CleanTable:
         clean = live.selectExpr(*self.columns.split(","))
         return self.refine(clean, wh.settings) if self.refine else clean
 
+    @property
+    def key(self) -> str:
+        """What its ``id`` is called in the clean rows."""
+        return self.columns.partition(",")[0].removeprefix("id AS ")
+
     def stored_rows(self, wh: Warehouse) -> DataFrame:
         """All its rows as they landed, live or not."""
         return wh.source(self.landed_in).where(F.col("model") == self.model)
@@ -107,9 +112,13 @@ variants = CleanTable(
     _refine_variant,
 )
 boms = CleanTable(
-    "erp_boms", "bom", "id AS bom_id, template_id, product_id, bom_type, sequence_no, is_active, product_qty AS output_qty"
+    "erp_boms",
+    "bom",
+    "id AS bom_id, template_id, product_id, bom_type, sequence_no, is_active, product_qty AS output_qty",
+)
+bom_lines = CleanTable(
+    "erp_boms", "bom_line", "id AS line_id, bom_id, product_id, sequence_no, product_qty AS quantity"
 )
-bom_lines = CleanTable("erp_boms", "bom_line", "id AS line_id, bom_id, product_id, sequence_no, product_qty AS quantity")
 sale_orders = CleanTable(
     "erp_orders",
     "sale_order",
@@ -130,7 +139,8 @@ transfers = CleanTable(
 sale_lines = CleanTable(
     "erp_lines",
     "sale_line",
-    "id AS line_id, company, order_id, product_id, partner_id, currency_id, display_type, quantity, price_unit, discount",
+    """id AS line_id, company, order_id, product_id, partner_id, currency_id, display_type, quantity, price_unit,
+       discount""",
 )
 purchase_lines = CleanTable(
     "erp_lines",
@@ -147,7 +157,8 @@ supplier_prices = CleanTable(
 partners = CleanTable(
     "erp_partners",
     "partner",
-    "id AS partner_id, parent_id, partner_name, email, address_type, is_company, is_active, supplier_rank, customer_rank",
+    """id AS partner_id, parent_id, partner_name, email, address_type, is_company, is_active, supplier_rank,
+       customer_rank""",
 )
 users = CleanTable("erp_partners", "user", "id AS user_id, partner_id, email, is_active")
 locations = CleanTable(
@@ -163,7 +174,10 @@ units = CleanTable("erp_lookups", "unit", "id AS unit_id, title, factor", _refin
 currencies = CleanTable("erp_lookups", "currency", "id AS currency_id, title AS currency")
 rates = CleanTable("erp_lookups", "rate", "id AS rate_id, company, currency_id, rate_date, rate")
 transfer_types = CleanTable(
-    "erp_lookups", "transfer_type", "id AS transfer_type_id, company, kind, title AS type_name", _translated("type_name")
+    "erp_lookups",
+    "transfer_type",
+    "id AS transfer_type_id, company, kind, title AS type_name",
+    _translated("type_name"),
 )
 experts = CleanTable("erp_lookups", "expert", "id AS expert_id, title AS expert_name")
 

@@ -55,7 +55,8 @@ def purchase_line_progress(wh: Warehouse) -> DataFrame:
 def purchase_line_status(wh: Warehouse) -> DataFrame:
     """``purchase_line_progress`` with the names of buyer, vendor and product."""
     lines = with_user_name(wh, with_organization(wh, purchase_line_progress(wh), "vendor"), "buyer_name")
-    return lookup(lines, product_master(wh, "product_code", "product_name", known_in_use=True), "product_id").selectExpr(
+    products = product_master(wh, "product_code", "product_name", known_in_use=True)
+    return lookup(lines, products, "product_id").selectExpr(
         "line_id",
         "order_id",
         "order_state",

@@ -21,16 +21,17 @@ def organizations(wh: Warehouse) -> DataFrame:
     """Companies, and sole traders: individuals without a parent who have orders and aren't our own users."""
     partners = erp.partners(wh)
     # Deleted orders and those of the retired company still make someone a customer.
-    buyers = erp.sale_orders.stored_rows(wh).select("partner_id").distinct()
+    buyers = partners.join(erp.sale_orders.stored_rows(wh).select("partner_id").distinct(), "partner_id")
     evidence = union_all(
         erp.purchase_orders(wh).selectExpr("partner_id", "true AS has_purchases"),
-        partners.join(buyers, "partner_id").selectExpr("coalesce(parent_id, partner_id) AS partner_id", "true AS has_sales"),
+        buyers.selectExpr("coalesce(parent_id, partner_id) AS partner_id", "true AS has_sales"),
         erp.users(wh).selectExpr("partner_id", "true AS is_user"),
     )
     roles = evidence.groupBy("partner_id").agg(*(F.max(role).alias(role) for role in evidence.columns[1:]))
+    is_sole_trader = F.expr("NOT is_company AND parent_id IS NULL AND is_user IS NULL AND (has_purchases OR has_sales)")
     return (
         partners.join(roles, "partner_id", "left")
-        .where("is_company OR (NOT is_company AND parent_id IS NULL AND is_user IS NULL AND (has_purchases OR has_sales))")
+        .where(F.col("is_company") | is_sole_trader)
         .selectExpr(
             "partner_id AS organization_id",
             "partner_name AS organization_name",

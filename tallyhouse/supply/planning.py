@@ -28,7 +28,11 @@ def sourcing_quadrants(wh: Warehouse) -> DataFrame:
     is_costly = F.col("annual_spend_chf") >= wh.settings.high_spend_chf
     is_complex = F.col("complexity") >= wh.settings.high_complexity
     quadrant = first_match(
-        [(is_costly & is_complex, "Strategic Alliance"), (is_costly, "Leverage Opportunity"), (is_complex, "Bottleneck")],
+        [
+            (is_costly & is_complex, "Strategic Alliance"),
+            (is_costly, "Leverage Opportunity"),
+            (is_complex, "Bottleneck"),
+        ],
         default="Just Buy It",
     )
     return sheet_entries(wh, SPEND).dropna().withColumn("quadrant", quadrant)

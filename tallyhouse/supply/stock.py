@@ -14,6 +14,8 @@ from tallyhouse.supply import erp
 from tallyhouse.supply.products import product_master
 from tallyhouse.warehouse import Warehouse, model
 
+# The states of a move that is planned but hasn't happened yet.
+PENDING_STATES = ("waiting", "confirmed", "partially_available", "assigned")
 # A move's type is the first that applies.
 MOVE_TYPES = {
     "scrap": "scrap_id IS NOT NULL OR is_scrapped",
@@ -88,7 +90,8 @@ def typed_moves(wh: Warehouse) -> DataFrame:
 @model
 def done_legs(wh: Warehouse) -> DataFrame:
     """The bare legs of moves that took place. The state decides, as ``is_done`` is also set on cancelled moves."""
-    return to_signed_legs(bookable_moves(wh).where("move_state = 'done'"), "location_id", "location_dest_id", "quantity")
+    done = bookable_moves(wh).where("move_state = 'done'")
+    return to_signed_legs(done, "location_id", "location_dest_id", "quantity")
 
 
 @model
@@ -107,7 +110,7 @@ def stock_ledger(wh: Warehouse) -> DataFrame:
         "moved_at",
         "move_state",
         "move_type",
-        "move_state IN ('confirmed', 'waiting', 'partially_available', 'assigned') AS is_pending",
+        f"move_state IN {PENDING_STATES} AS is_pending",
         "signed_qty",
         "0 + signed_qty * coalesce(price_unit, 0) AS signed_value",
     )

@@ -95,4 +95,5 @@ def _unit_factors(wh: Warehouse) -> DataFrame:
     units = erp.units(wh)
     templates = lookup(erp.templates(wh), units.selectExpr("unit_id", "factor AS base_factor"), "unit_id")
     purchase_units = units.selectExpr("unit_id AS purchase_unit_id", "factor AS purchase_factor")
-    return lookup(templates, purchase_units, "purchase_unit_id").selectExpr("template_id", "base_factor", "purchase_factor")
+    templates = lookup(templates, purchase_units, "purchase_unit_id")
+    return templates.selectExpr("template_id", "base_factor", "purchase_factor")
