@@ -16,7 +16,7 @@ def trimmed(text: Column | str) -> Column:
 
 def is_blank(text: Column | str) -> Column:
     """Whether the text is empty or all white space; null if it is null."""
-    return F.ltrim(text, F.lit(WHITE_SPACE)) == ""
+    return ~F.rlike(text, F.lit(r"\P{IsWhite_Space}"))
 
 
 def non_empty(text: Column | str) -> Column:

@@ -12,9 +12,16 @@ from tallyhouse.operators.joins import lookup
 def with_valid_until(series: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
     """Add ``valid_until``: the key's next ``day``, exclusive, or null for its newest row.
 
-    The series has one row per key and day, so the calendar bounds the size of a group.
+    The series has one row per key and day, so the calendar bounds the size of a group. Without keys
+    it is sorted year by year, and the last row of a year looks among the first days of the others.
     """
-    return series.withColumn("valid_until", F.lead(day).over(Window.partitionBy(*keys).orderBy(day)))
+    if keys:
+        return series.withColumn("valid_until", F.lead(day).over(Window.partitionBy(*keys).orderBy(day)))
+    first_days = series.groupBy(F.year(day)).agg(F.min(day).alias(day)).select(F.collect_list(day)).scalar()
+    in_same_year = F.lead(day).over(Window.partitionBy(F.year(day)).orderBy(day))
+    in_later_year = F.array_min(F.filter("_first_days", lambda first: first > F.col(day)))
+    dated = series.withColumn("_first_days", first_days)
+    return dated.withColumn("valid_until", F.coalesce(in_same_year, in_later_year)).drop("_first_days")
 
 
 def expand_months(

@@ -28,7 +28,7 @@ type Audit = Callable[[DataFrame], None]
 
 @dataclass(frozen=True)
 class Part:
-    """One written folder of a table. ``label`` is the snapshot or batch that it holds."""
+    """One written folder of a table. ``label`` is the snapshot that it holds, if any."""
 
     folder: str
     schema: str
@@ -89,11 +89,8 @@ class TableStore:
         df.drop(column).write.parquet(self._path(name, part))
         return self._commit(name, part, lambda old: old.label != label, audit)
 
-    def append(self, name: str, df: DataFrame, batch: str | None = None) -> None:
-        """Add rows to the table. A ``batch`` that it already holds isn't added again."""
-        if batch is not None and any(part.label == batch for part in self.parts(name)):
-            return
-        part = Part(_new_folder(), df.schema.json(), batch)
+    def append(self, name: str, df: DataFrame) -> None:
+        part = Part(_new_folder(), df.schema.json())
         df.write.parquet(self._path(name, part))
         self._commit(name, part, lambda old: True)
 

@@ -1,6 +1,7 @@
 """A CRM mirror fed page by page.
 
 Pages may come in any order, so unlike the batch load it never lets an older record replace a newer one.
+The stream needs no state of its own: the log knows its pages, and merging a record again changes nothing.
 """
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from tallyhouse.ingest import crm
 from tallyhouse.operators.ranking import latest_by_key
 from tallyhouse.operators.schema import sync_columns
 from tallyhouse.session import run_together
-from tallyhouse.sources.pages import ARRIVAL, records
+from tallyhouse.sources.pages import ARRIVAL, PAGE, records
 from tallyhouse.streaming.sinks import KeyedTable, drain
 from tallyhouse.warehouse import Warehouse
 
@@ -24,29 +25,25 @@ def follow_pages(wh: Warehouse, landed: DataFrame) -> DataFrame:
     """Log and merge the object records of every good page in the stream ``landed``; return the mirror."""
     store = wh.store
     pages = crm.incremental_pages(landed).where(crm.IS_OBJECT)
-    extracted = crm.flatten_objects(records(pages))
     mirror = KeyedTable(store, MIRROR, crm.OBJECT_KEY, _VERSION_ORDER)
     if not store.exists(MIRROR):
         # Rows of the batch mirror have no arrival, so a record of the same age replaces them.
-        mirror.upsert(sync_columns(crm.objects(wh), _versions(extracted).schema))
+        mirror.upsert(sync_columns(crm.objects(wh), _versions(crm.flatten_objects(records(pages))).schema))
 
-    def append_once(name: str, rows: DataFrame, batch_id: int) -> None:
-        if not rows.isEmpty():
-            store.append(name, rows, batch=str(batch_id))
-
-    def handle_batch(batch: DataFrame, batch_id: int) -> None:
-        identified = batch.persist().where("object_id IS NOT NULL")
+    def handle_batch(batch: DataFrame, _: int) -> None:
+        extracted = crm.flatten_objects(records(batch)).persist()
+        identified = extracted.where("object_id IS NOT NULL")
         try:
             run_together(
                 batch.sparkSession,
-                lambda: append_once(EXTRACT_LOG, identified, batch_id),
-                lambda: append_once(REJECTED_RECORDS, batch.where("object_id IS NULL"), batch_id),
+                lambda: store.append_log(EXTRACT_LOG, identified, PAGE),
+                lambda: store.append_log(REJECTED_RECORDS, extracted.where("object_id IS NULL"), PAGE),
                 lambda: mirror.upsert(latest_by_key(_versions(identified), crm.OBJECT_KEY, _VERSION_ORDER)),
             )
         finally:
-            batch.unpersist()
+            extracted.unpersist()
 
-    drain(extracted, store, MIRROR, handle_batch)
+    drain(pages, store, MIRROR, handle_batch)
     return mirror.compact()
 
 

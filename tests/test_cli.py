@@ -1,3 +1,6 @@
+import re
+from pathlib import Path
+
 import pytest
 
 from tallyhouse.cli import JOBS, main
@@ -11,6 +14,11 @@ def test_every_job_explains_itself(capsys):
         assert job.__doc__.split()[0] in capsys.readouterr().out
 
 
+def test_every_job_is_in_the_catalog():
+    catalog = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert re.findall(r"^\| `(\w+)`", catalog, re.MULTILINE) == list(JOBS)
+
+
 def test_a_build_follows_its_options_and_can_be_queried(site, tmp_path, capsys):
     term = {"type": "Gold", "start_date": "2031-01-01", "expiration_date": "2031-12-31"}
     site.land(crm_object("licences", "running-licence", term))

@@ -41,11 +41,9 @@ def test_a_snapshot_replaces_only_its_own_day_and_sets_the_columns(site, spark):
     assert rows(site.store.read("t")) == [(monday, 1, None)]
 
 
-def test_a_batch_or_origin_is_appended_once(site, spark):
+def test_an_origin_is_logged_once(site, spark):
     for _ in range(2):
-        site.store.append("batches", spark.range(2), batch="7")
         site.store.append_log("log", spark.range(2), ["id"])
-    assert values(site.store.read("batches"), "id") == [0, 1]
     assert values(site.store.append_log("log", spark.range(1, 3), ["id"]), "id") == [0, 1, 2]
     assert len(site.store.parts("log")) == 2
 
