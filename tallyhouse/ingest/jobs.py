@@ -40,9 +40,20 @@ def erp_snapshot_load(
     return erp_dumps.rows_by_id(erp_dumps.load_dumps(wh, lines))
 
 
-def erp_database_snapshot(spark: SparkSession, data_dir: str, database: Database, **options) -> DataFrame:
-    """Stage whole ERP tables from a database, merge them into their mirrors, and report on each."""
-    return erp_database.load_database(Warehouse(spark, data_dir, **options), database)
+def erp_database_snapshot(
+    spark: SparkSession,
+    data_dir: str,
+    database: Database,
+    tables: Sequence[str] = (),
+    refuse_empty: bool = False,
+    **options,
+) -> DataFrame:
+    """Stage whole ERP tables from a database, merge them into their mirrors, and report on each.
+
+    Without ``tables``, all are read that aren't on the skip list. With ``refuse_empty``, a table that
+    comes back empty doesn't tombstone its mirror.
+    """
+    return erp_database.load_database(Warehouse(spark, data_dir, **options), database, tables, refuse_empty)
 
 
 def erp_dump_split(spark: SparkSession, data_dir: str, **options) -> DataFrame:

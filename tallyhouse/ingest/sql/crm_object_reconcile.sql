@@ -5,7 +5,8 @@ WITH judged AS (
                 WHEN i.resource_name IS NULL THEN 'uncertain'
                 WHEN EXISTS (
                     SELECT 1 FROM page_records r
-                    WHERE r.source_system = 'crm' AND r.run_mode = 'reconciliation' AND r.resource_name = i.resource_name
+                    WHERE r.source_system = 'crm' AND r.run_mode = 'reconciliation'
+                        AND r.resource_name = i.resource_name
                       AND r.run_started_at = i.run_started_at AND (r.record ->> 'id') = m.object_id
                 ) THEN 'present'
                 ELSE 'missing' END AS outcome

@@ -5,7 +5,8 @@ WITH links AS (
     WHERE source_system = 'crm' AND contains(resource_name, '__')
 ), kinds AS (
     SELECT *, unnest(listed) AS kind, generate_subscripts(listed, 1) AS kind_no
-    FROM (SELECT *, coalesce(nullif(json_extract(link, '$.associationTypes[*]'), []), ['{}'::JSON]) AS listed FROM links)
+    FROM (SELECT *, coalesce(nullif(json_extract(link, '$.associationTypes[*]'), []), ['{}'::JSON]) AS listed
+        FROM links)
 )
 SELECT split_part(resource_name, '__', 1) AS from_type, record ->> '$.from.id' AS from_id,
        split_part(resource_name, '__', 2) AS to_type, link ->> 'toObjectId' AS to_id,

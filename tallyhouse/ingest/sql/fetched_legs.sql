@@ -8,7 +8,8 @@ WITH listed AS (
 SELECT request_id, record_position, leg_index, run_id,
        record_id || ':' || coalesce(
            nullif(leg ->> 'leg_id', ''),
-           concat(leg ->> 'account_id', ':', leg ->> 'currency', ':', coalesce(leg ->> 'amount', 'None'), ':', leg_index)
+           concat(leg ->> 'account_id', ':', leg ->> 'currency', ':', coalesce(leg ->> 'amount', 'None'), ':',
+               leg_index)
        ) AS leg_key,
        record_id AS transaction_id,
        record ->> 'state' AS state,
@@ -20,7 +21,8 @@ SELECT request_id, record_position, leg_index, run_id,
        (leg ->> 'amount')::DECIMAL(38, 9) AS amount,
        (leg ->> 'fee')::DECIMAL(38, 9) AS fee,
        (leg ->> 'balance')::DECIMAL(38, 9) AS balance,
-       coalesce(nullif((leg ->> 'bill_amount')::DECIMAL(38, 9), 0), (record ->> 'amount')::DECIMAL(38, 9)) AS bill_amount,
+       coalesce(nullif((leg ->> 'bill_amount')::DECIMAL(38, 9), 0), (record ->> 'amount')::DECIMAL(38, 9))
+           AS bill_amount,
        coalesce(leg ->> 'bill_currency', record ->> 'currency') AS bill_currency,
        coalesce(leg ->> 'counterparty', record ->> 'counterparty') AS counterparty,
        record, leg, arrival, is_first, is_successful

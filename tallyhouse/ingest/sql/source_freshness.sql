@@ -8,6 +8,7 @@ WITH seen(origin, feed, seen_at) AS (
 )
 SELECT origin, feed, max(seen_at) AS newest_at,
        (epoch_us(TIMESTAMPTZ '2026-07-05 18:00:00+00') - epoch_us(newest_at)) / 3.6e9 AS age_hours,
-       CASE WHEN age_hours IS NULL OR age_hours > 72 THEN 'error' WHEN age_hours > 36 THEN 'warn' ELSE 'pass' END AS grade
+       CASE WHEN age_hours IS NULL OR age_hours > 72 THEN 'error' WHEN age_hours > 36 THEN 'warn' ELSE 'pass' END
+           AS grade
 FROM seen
 GROUP BY origin, feed

@@ -16,5 +16,6 @@ WHERE found_value IS NULL AND model || '.' || column_name IN (
           WHEN 'template.product_type' THEN ['consu', 'service']
           WHEN 'sale_order.order_state' THEN ['draft', 'sent', 'sale', 'cancel']
           WHEN 'purchase_order.order_state' THEN ['draft', 'sent', 'to approve', 'purchase', 'done', 'cancel']
-          WHEN 'move.move_state' THEN ['draft', 'waiting', 'confirmed', 'partially_available', 'assigned', 'done', 'cancel']
+          WHEN 'move.move_state' THEN ['draft', 'waiting', 'confirmed', 'partially_available', 'assigned', 'done',
+              'cancel']
       END, found_value)

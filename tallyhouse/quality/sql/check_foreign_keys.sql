@@ -7,7 +7,8 @@ WITH rules(reference_name, target, severity) AS (
            ('sale_order.partner_id', 'partner', 'warn')
 ), pointers AS (
     SELECT model || '.' || name AS reference_name, missing_id, id AS row_id
-    FROM live UNPIVOT (missing_id FOR name IN (product_id, bom_id, template_id, order_id, transfer_id, location_id, partner_id))
+    FROM live UNPIVOT (missing_id FOR name IN (product_id, bom_id, template_id, order_id, transfer_id, location_id,
+        partner_id))
 )
 SELECT reference_name, missing_id, severity,
        CASE WHEN s.deleted_at IS NOT NULL THEN 'deleted' WHEN s.company = 8 THEN 'excluded' ELSE 'absent' END AS cause,

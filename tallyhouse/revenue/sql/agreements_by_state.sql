@@ -18,8 +18,8 @@ WITH agreements AS (
     JOIN sheet_entries s ON s.sheet = 'deal_stages' AND s.texts[1] = stage_id
     WHERE start_date IS NOT NULL
     UNION ALL BY NAME
-    SELECT 'frozen' AS mirror_state, 'licence' AS kind, texts[1] AS item_id, texts[2] AS licence_type, texts[3] AS currency,
-           numbers[4] AS amount, dates[5] AS start_date, dates[6] AS end_date, true AS is_counted
+    SELECT 'frozen' AS mirror_state, 'licence' AS kind, texts[1] AS item_id, texts[2] AS licence_type,
+           texts[3] AS currency, numbers[4] AS amount, dates[5] AS start_date, dates[6] AS end_date, true AS is_counted
     FROM sheet_entries WHERE sheet = 'frozen_licences'
 )
 SELECT a.*,

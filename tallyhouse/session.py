@@ -21,8 +21,10 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
-# Used unless the session has its own: split hot keys early, and keep the state of streams off the heap.
+# Used unless the session has its own: generate no method too large for the JVM to compile, split hot
+# keys early, and keep the state of streams off the heap.
 DEFAULT_SETTINGS = {
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.streaming.stateStore.providerClass": (

@@ -7,8 +7,10 @@ WITH accounts AS (
     WHERE source_system = 'bank' AND resource_name = 'accounts' AND is_successful AND record_id IS NOT NULL
 )
 SELECT record_id AS account_id, tidy[1] AS account_name, upper(tidy[2]) AS currency, upper(tidy[3]) AS state,
-       (record ->> 'balance')::DECIMAL(38, 9) AS balance, (record ->> 'public')::BOOLEAN AS is_public, updated_at, run_id
+       (record ->> 'balance')::DECIMAL(38, 9) AS balance, (record ->> 'public')::BOOLEAN AS is_public, updated_at,
+       run_id
 FROM accounts
 QUALIFY row_number() OVER (
     PARTITION BY record_id
-    ORDER BY coalesce(updated_at, try_cast(record ->> 'created_at' AS TIMESTAMPTZ), run_started_at) DESC, arrival DESC) = 1
+    ORDER BY coalesce(updated_at, try_cast(record ->> 'created_at' AS TIMESTAMPTZ), run_started_at) DESC,
+    arrival DESC) = 1

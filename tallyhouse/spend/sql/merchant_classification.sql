@@ -2,7 +2,8 @@
 WITH rules AS MATERIALIZED (
     SELECT * FROM sheet_entries WHERE sheet = 'merchant_rules' AND try(regexp_matches('', texts[2])) IS NOT NULL
 ), found AS MATERIALIZED (
-    SELECT * FROM (SELECT DISTINCT description FROM completed_legs), rules WHERE regexp_matches(lower(description), texts[2])
+    SELECT * FROM (SELECT DISTINCT description FROM completed_legs),
+           rules WHERE regexp_matches(lower(description), texts[2])
 ), labels AS (
     SELECT leg_key, texts[1] AS attribute, first(texts[3] ORDER BY file_no, line_no) AS label
     FROM completed_legs JOIN found USING (description)

@@ -10,15 +10,15 @@ WITH grid AS (
                - row_number() OVER (PARTITION BY email, is_present, role, status, tier ORDER BY export_date) AS island
     FROM grid LEFT JOIN member_snapshots USING (email, export_date)
 ), versions AS (
-    SELECT email, is_present, role, if(is_present, status, 'removed') AS seat_status, tier, min(export_date) AS valid_from,
+    SELECT email, is_present, role, if(is_present, status, 'removed') AS seat_status, tier,
+           min(export_date) AS valid_from,
            max(export_date) AS last_observed, arg_max(known_name, export_date) AS display_name
     FROM states GROUP BY email, is_present, role, status, tier, island
 )
 SELECT email, (row_number() OVER in_order)::INTEGER AS version_no,
        sha256(email || '|' || version_no || '|' || valid_from) AS version_id,
        valid_from, lead(valid_from) OVER in_order - 1 AS valid_to, last_observed, display_name, role,
-       seat_status AS status, tier,
-       CASE WHEN NOT is_present THEN 'removed'
+       seat_status AS status, tier, CASE WHEN NOT is_present THEN 'removed'
             WHEN version_no = 1 THEN 'added'
             WHEN tier IS DISTINCT FROM lag(tier) OVER in_order THEN 'seat_tier_changed'
             WHEN seat_status IS DISTINCT FROM lag(seat_status) OVER in_order THEN 'status_changed'

@@ -1,6 +1,7 @@
 -- uses: seat_history
 WITH covered AS (
-    SELECT *, unnest(generate_series(date_trunc('month', valid_from), least(valid_to, DATE '2026-07-01'), INTERVAL 1 MONTH))
+    SELECT *, unnest(generate_series(date_trunc('month', valid_from), least(valid_to, DATE '2026-07-01'),
+               INTERVAL 1 MONTH))
                   ::DATE AS month_date
     FROM seat_history WHERE status = 'active'
 )

@@ -6,7 +6,8 @@ WITH weekly AS (
            round(abs(cost_change), 6) AS size
     FROM weekly w JOIN weekly p ON p.component_id = w.component_id AND p.snapshot_week = w.snapshot_week - 7
 )
-SELECT snapshot_week, row_number() OVER (PARTITION BY snapshot_week ORDER BY size DESC, component_id)::INTEGER AS mover_rank,
+SELECT snapshot_week, row_number() OVER (PARTITION BY snapshot_week ORDER BY size DESC, component_id)::INTEGER
+           AS mover_rank,
        component_id, vendor_cost, previous_cost, cost_change, root_count
 FROM moves
 WHERE size > 0

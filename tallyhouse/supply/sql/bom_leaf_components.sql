@@ -4,7 +4,8 @@ WITH RECURSIVE chosen AS (
     WHERE model = 'bom' AND is_active AND template_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY template_id ORDER BY sequence_no NULLS FIRST, id) = 1
 ), steps AS MATERIALIZED (
-    SELECT b.template_id, l.product_id, v.template_id AS next_template, l.product_qty / nullif(b.product_qty, 0) AS weight
+    SELECT b.template_id, l.product_id, v.template_id AS next_template,
+           l.product_qty / nullif(b.product_qty, 0) AS weight
     FROM live l JOIN chosen b ON b.id = l.bom_id JOIN live v ON v.model = 'variant' AND v.id = l.product_id
     WHERE l.model = 'bom_line' AND l.product_qty > 0
 ), walk AS (

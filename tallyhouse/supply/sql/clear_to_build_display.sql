@@ -11,6 +11,7 @@ SELECT product_id, '[' || product_code || '] ' || product_name AS label,
        coalesce(missing, if(weekly_need = 0, 'No demand', printf('%g', round(round(on_hand / weekly_need, 6)) + 0)))
            AS coverage_text,
        coalesce(missing, CASE WHEN weekly_need <= 0 THEN 'No demand'
-                              WHEN abs(runway_days) <= 36500 THEN strftime(snapshot_date + runway_days::INTEGER, '%V/%G') END)
+                              WHEN abs(runway_days) <= 36500
+                                  THEN strftime(snapshot_date + runway_days::INTEGER, '%V/%G') END)
            AS runway_text
 FROM figures

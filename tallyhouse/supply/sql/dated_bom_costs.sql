@@ -19,4 +19,5 @@ SELECT l.is_backfill, date_trunc('week', l.run_day)::DATE AS snapshot_week, root
 FROM (SELECT * FROM bom_leaf_components, runs) l
 JOIN product_dimensions root ON root.product_id = root_id
 JOIN product_dimensions part ON part.product_id = component_id
-LEFT JOIN dated_vendor_prices v ON v.product_id = component_id AND v.run_day = l.run_day AND v.is_backfill = l.is_backfill
+LEFT JOIN dated_vendor_prices v ON v.product_id = component_id AND v.run_day = l.run_day
+    AND v.is_backfill = l.is_backfill

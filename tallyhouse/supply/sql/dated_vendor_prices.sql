@@ -10,13 +10,15 @@ WITH runs(run_day, is_backfill) AS (
     WHERE s.model = 'supplier_price' AND coalesce(s.product_id, v.id) = v.id
     QUALIFY row_number() OVER (
         PARTITION BY run_day, is_backfill, v.id
-        ORDER BY coalesce(try_cast(regexp_extract(s.vendor_priority, '^[\s\pZ]*(-?\d+)(\.0+)?[\s\pZ]*$', 1) AS DOUBLE), 999),
+        ORDER BY coalesce(try_cast(regexp_extract(s.vendor_priority, '^[\s\pZ]*(-?\d+)(\.0+)?[\s\pZ]*$', 1) AS DOUBLE),
+            999),
                  s.sequence_no NULLS FIRST, is_expired, s.quantity NULLS FIRST, s.id) = 1
 ), rates AS (
     SELECT runs.*, currency_id, rate
     FROM runs, live
     WHERE model = 'rate' AND company = 1 AND (is_backfill AND rate_date > run_day) IS NOT TRUE
-    QUALIFY row_number() OVER (PARTITION BY run_day, is_backfill, currency_id ORDER BY rate_date DESC NULLS LAST, id DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY run_day, is_backfill, currency_id ORDER BY rate_date DESC NULLS LAST,
+        id DESC) = 1
 )
 SELECT s.run_day, s.is_backfill, variant_id AS product_id, s.partner_id AS vendor_id, p.partner_name AS vendor_name,
        c.title AS currency, is_expired, s.price_unit * (1 - coalesce(s.discount, 0) / 100) AS net_price,

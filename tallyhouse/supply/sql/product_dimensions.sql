@@ -4,7 +4,8 @@ WITH active_boms AS (
 ), variants AS (
     SELECT *,
            EXISTS (SELECT 1 FROM active_boms b WHERE b.product_id = v.id)
-               OR EXISTS (SELECT 1 FROM active_boms b WHERE b.product_id IS NULL AND b.template_id = v.template_id) AS is_output,
+               OR EXISTS (SELECT 1 FROM active_boms b WHERE b.product_id IS NULL AND b.template_id = v.template_id)
+                   AS is_output,
            EXISTS (SELECT 1 FROM live l JOIN active_boms b ON b.id = l.bom_id
                    WHERE l.model = 'bom_line' AND l.product_id = v.id) AS is_component
     FROM live v
@@ -13,8 +14,8 @@ WITH active_boms AS (
 )
 SELECT v.id AS product_id, v.template_id, v.product_code,
        coalesce(try_cast(t.name_json AS JSON) ->> 'en_GB', try_cast(t.name_json AS JSON) ->> 'en_US') AS product_name,
-       t.company, t.product_type, t.part_number, v.is_active AND t.is_active AS is_active, t.is_storable, t.is_purchasable,
-       try_cast(try_cast(v.standard_price AS JSON) ->> '$."1"' AS DOUBLE) AS standard_cost,
+       t.company, t.product_type, t.part_number, v.is_active AND t.is_active AS is_active, t.is_storable,
+       t.is_purchasable, try_cast(try_cast(v.standard_price AS JSON) ->> '$."1"' AS DOUBLE) AS standard_cost,
        c.title AS category_path, e.title AS expert_name, try_cast(u.title AS JSON) ->> 'en_GB' AS unit_name,
        planner.user_name AS planner_name, s.supplier_name, q.quadrant, p.take_rate,
        CASE WHEN is_output THEN if(is_component, 'subassembly', 'end_product')

@@ -1,7 +1,8 @@
 -- uses: live, partner_organizations, erp_users
 WITH counted AS (
     SELECT *, (SELECT count(*) FROM live l
-               WHERE l.model = 'purchase_line' AND l.order_id = o.id AND l.quantity > coalesce(l.qty_received, 0)) AS open_lines
+               WHERE l.model = 'purchase_line' AND l.order_id = o.id AND l.quantity > coalesce(l.qty_received, 0))
+                   AS open_lines
     FROM live o WHERE model = 'purchase_order'
 )
 SELECT id AS order_id, order_name, order_state, organization_id AS vendor_id, organization_name AS vendor_name,

@@ -1,8 +1,10 @@
 -- uses: live, stock_ledger, stock_positions, product_dimensions
 WITH stock AS (
-    SELECT product_id, sum(quantity) AS on_hand FROM stock_positions WHERE company = 1 AND in_main_warehouse GROUP BY ALL
+    SELECT product_id, sum(quantity) AS on_hand FROM stock_positions WHERE company = 1 AND in_main_warehouse
+    GROUP BY ALL
 ), arrivals AS (
-    SELECT d.product_id, move_id, d.signed_qty AS quantity, DATE '2026-07-05' - (d.moved_at AT TIME ZONE 'UTC')::DATE AS age
+    SELECT d.product_id, move_id, d.signed_qty AS quantity,
+           DATE '2026-07-05' - (d.moved_at AT TIME ZONE 'UTC')::DATE AS age
     FROM stock_ledger d
     JOIN stock_ledger s USING (move_id)
     JOIN live m ON m.model = 'move' AND m.id = move_id AND m.company = 1

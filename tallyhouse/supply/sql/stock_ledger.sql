@@ -16,7 +16,8 @@ SELECT m.id AS move_id, leg, m.product_id, p.product_code,
                 ELSE 'other' END
        END AS move_type,
        m.move_state IN ('confirmed', 'waiting', 'partially_available', 'assigned') AS is_pending,
-       if(leg = 'dest', m.quantity, 0 - m.quantity) AS signed_qty, signed_qty * coalesce(m.price_unit, 0) + 0 AS signed_value
+       if(leg = 'dest', m.quantity, 0 - m.quantity) AS signed_qty,
+       signed_qty * coalesce(m.price_unit, 0) + 0 AS signed_value
 FROM (SELECT *, unnest(['dest', 'src']) AS leg FROM live WHERE model = 'move') m
 LEFT JOIN live s ON s.model = 'location' AND s.id = m.location_id
 LEFT JOIN live d ON d.model = 'location' AND d.id = m.location_dest_id

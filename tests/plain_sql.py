@@ -4,7 +4,7 @@ import math
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
 
 from tallyhouse import crosscheck
 from tallyhouse.sources.landing import SCHEMAS
@@ -26,10 +26,10 @@ def expected_rows(connection: duckdb.DuckDBPyConnection, name: str, known: dict[
     return [dict(zip(columns, row, strict=True)) for row in result.fetchall()]
 
 
-def assert_same_rows(df: DataFrame, expected: list[dict]) -> None:
+def assert_same_rows(result: pa.Table, expected: list[dict]) -> None:
     """Rows may come in any order, and sums of doubles may differ by their rounding noise."""
-    doubles = [name for name, kind in df.dtypes if kind == "double"]
-    exact = [name for name in df.columns if name not in doubles]
+    doubles = [column.name for column in result.schema if column.type == pa.float64()]
+    exact = [name for name in result.column_names if name not in doubles]
 
     def order(row: dict) -> list:
         cells = [*(row[name] for name in exact), *(row[name] and round(row[name], 4) for name in doubles)]
@@ -38,7 +38,7 @@ def assert_same_rows(df: DataFrame, expected: list[dict]) -> None:
     def is_close(one: float | None, other: float | None) -> bool:
         return one == other or (None not in (one, other) and math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-7))
 
-    found = df.toArrow().to_pylist()
+    found = result.to_pylist()
     assert len(found) == len(expected)
     for ours, theirs in zip(sorted(found, key=order), sorted(expected, key=order), strict=True):
         assert list(ours) == list(theirs)

@@ -2,6 +2,7 @@
 
 import itertools
 import json
+import re
 from collections import defaultdict
 from contextlib import contextmanager
 from datetime import UTC, date, datetime
@@ -74,6 +75,12 @@ def evaluate(spark: SparkSession, expression, inputs: list, kind: str = "string"
     return [result for _, result in rows(numbered.select("n", expression.alias("result")))]
 
 
+def documented_columns() -> dict[str, list[str]]:
+    """The result columns that the job catalog gives for each job."""
+    catalog = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    return {name: columns.split(", ") for name, columns in re.findall(r"(?m)^\| `(\w+)` \| .* \| (.*) \|$", catalog)}
+
+
 def day(text: str) -> date:
     return date.fromisoformat(text)
 

@@ -1,10 +1,7 @@
-import re
-from pathlib import Path
-
 import pytest
 
 from tallyhouse.cli import JOBS, main
-from tests.support import crm_object, erp, values
+from tests.support import crm_object, documented_columns, erp, values
 
 
 def test_every_job_explains_itself(capsys):
@@ -14,9 +11,8 @@ def test_every_job_explains_itself(capsys):
         assert job.__doc__.split()[0] in capsys.readouterr().out
 
 
-def test_every_job_is_in_the_catalog():
-    catalog = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
-    assert re.findall(r"^\| `(\w+)`", catalog, re.MULTILINE) == list(JOBS)
+def test_every_job_is_documented():
+    assert list(documented_columns()) == list(JOBS)
 
 
 def test_a_build_follows_its_options_and_can_be_queried(site, tmp_path, capsys):

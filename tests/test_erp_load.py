@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from tallyhouse import Settings
-from tallyhouse.ingest import erp_database, erp_dumps, jobs
+from tallyhouse.ingest import erp_dumps, jobs
 from tallyhouse.operators.sets import literal_rows
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.dumps import Dumps, read_dump_files
@@ -192,7 +192,7 @@ def test_database_tables_are_read_in_ranges_and_merged(site: Site, database):
     execute('DELETE FROM "res_users" WHERE "id" > 1')
     site.run(jobs.erp_database_snapshot, database=source)
     execute('DELETE FROM "res_users"')
-    guarded = erp_database.load_database(site.warehouse(), source, allow_empty=False)
+    guarded = site.run(jobs.erp_database_snapshot, database=source, refuse_empty=True)
     assert values(guarded, "status") == ["blocked_as_empty"]
     execute('DROP TABLE "res_users"')
     execute('CREATE TABLE "res_users" ("id" BIGINT, "quota" VARCHAR(9))')

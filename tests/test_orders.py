@@ -1,3 +1,4 @@
+from datetime import timedelta
 from decimal import Decimal
 
 from tallyhouse.supply import jobs
@@ -119,3 +120,14 @@ def test_open_deliveries_of_closed_orders_are_valued(site):
         (3, "product_id 1", False, 0),
     ]
     assert rows(site.run(jobs.open_delivery_value)) == [(1, None, "Acme", 3, 1, 1, Decimal("1.01"))]
+
+
+def test_quantiles_count_repeats_and_leave_out_invalid_lead_times(site):
+    lead_days = [1] * 60 + [9] * 35 + [400] * 5 + [-3] * 50
+    cleared = [(day("2026-06-17") - timedelta(days)).isoformat() for days in lead_days]
+    site.land(*(shipment(number, when) for number, when in enumerate([*cleared, None])))
+    site.land(shipment(900, "2026-07-01", "2026-07-01"), shipment(901, None, "2026-05-01"))
+    assert rows(site.run(jobs.approx_lead_time_quantiles)) == [
+        (day("2026-06-01"), 100, 1, 9, 400),
+        (day("2026-07-01"), 1, 0, 0, 0),
+    ]

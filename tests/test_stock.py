@@ -1,3 +1,5 @@
+from pytest import approx
+
 from tallyhouse.supply import jobs
 from tests.support import (
     BIN,
@@ -88,6 +90,20 @@ def test_stock_on_hand_is_the_most_recent_arrivals(site):
     ]
 
 
+def test_estimates_ignore_nulls_and_repeats_across_months(site):
+    months = [at("2026-05-31T23:59"), at("2026-06-01")]
+    site.land(*(move(n, VENDOR, SHELF, product_id=n // 2, done_at=months[n % 2]) for n in range(40_000)))
+    site.land(move(-1, SHELF, BIN, None, product_id=None, transfer_id=7), move(-2, SHELF, None))
+    site.land(move(-3, SHELF, BIN, done_at=None), move(-4, SHELF, BIN, move_state="cancel"))
+    assert rows(site.run(jobs.approx_stock_activity)) == [
+        (SHELF, "2026-05", 20_000, approx(20_000, rel=0.04), 0),
+        (SHELF, "2026-06", 20_000, approx(20_000, rel=0.04), 0),
+        (SHELF, "all", 40_000, approx(20_000, rel=0.04), 0),
+        (BIN, "2026-07", 1, 0, 1),
+        (BIN, "all", 1, 0, 1),
+    ]
+
+
 def test_only_bought_parts_that_are_still_on_offer_are_tracked(site):
     site.land(
         LOCATIONS,

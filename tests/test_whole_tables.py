@@ -2,6 +2,8 @@
 
 import random
 from collections import Counter, defaultdict
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
 
@@ -12,7 +14,7 @@ import pytest
 from tallyhouse.cli import JOBS
 from tallyhouse.sources.landing import SCHEMAS
 from tests.plain_sql import DEFINITIONS, assert_same_rows, connect, expected_rows
-from tests.support import Site, day, rows
+from tests.support import Site, day, documented_columns, rows
 
 STATED_IN_SQL = [name for name in JOBS if name in DEFINITIONS]
 # The columns that identify a landed row or request. All others may be null or repeat.
@@ -60,17 +62,40 @@ def data_dir(request, sample_dir, tmp_path_factory) -> str:
     return str(folder)
 
 
+def run_ahead(request, test: Callable, run: Callable[[str], object]) -> dict[str, Future]:
+    """Call ``run`` side by side for the jobs that ``test`` was selected with. One small job leaves most cores idle."""
+    names = {item.callspec.params["name"] for item in request.session.items if item.function is test}
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in JOBS if name in names}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir) -> dict[str, Future]:
+    def both(name: str) -> tuple[pa.Table, list[dict]]:
+        return JOBS[name](spark, data_dir).toArrow(), expected_rows(connect(data_dir), name)
+
+    return run_ahead(request, test_job_agrees_with_its_sql, both)
+
+
+@pytest.fixture(scope="module")
+def results_without_data(request, spark, tmp_path_factory) -> dict[str, Future]:
+    empty = Site(spark, tmp_path_factory.mktemp("empty")).data_dir
+    return run_ahead(request, test_job_keeps_its_columns_without_data, lambda name: JOBS[name](spark, empty).toArrow())
+
+
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_job_agrees_with_its_sql(spark, data_dir, name):
-    expected = expected_rows(connect(data_dir), name)
+def test_job_agrees_with_its_sql(results, name):
+    found, expected = results[name].result()
     assert expected
-    assert_same_rows(JOBS[name](spark, data_dir), expected)
+    assert_same_rows(found, expected)
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name != "erp_database_snapshot"])
-def test_job_runs_on_empty_tables(site: Site, name):
+def test_job_keeps_its_columns_without_data(results_without_data, name):
     reports = {"daily_warehouse_build": 22, "weekly_finance_build": 9, "check_snapshot_populated": 4}
-    assert len(site.run(JOBS[name]).collect()) == reports.get(name, 0)
+    result = results_without_data[name].result()
+    assert len(result) == reports.get(name, 0)
+    assert result.column_names == documented_columns()[name]
 
 
 def test_the_spend_refresh_agrees_with_merging_two_full_builds(spark, data_dir):
@@ -84,7 +109,7 @@ def test_the_spend_refresh_agrees_with_merging_two_full_builds(spark, data_dir):
     merged = [row | {"is_refreshed": False} for row in stored if row["leg_key"] not in recent]
     merged += [row | {"is_refreshed": True} for row in present if row["leg_key"] in recent]
     refreshed = JOBS["card_spend_refresh"](spark, data_dir)
-    assert_same_rows(refreshed, [{name: row[name] for name in refreshed.columns} for row in merged])
+    assert_same_rows(refreshed.toArrow(), [{name: row[name] for name in refreshed.columns} for row in merged])
 
 
 def test_estimated_quantiles_hold_nearly_the_right_rank(spark, data_dir):
