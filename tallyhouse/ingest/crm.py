@@ -14,6 +14,7 @@ from tallyhouse.functions.rules import is_true
 from tallyhouse.functions.text import non_empty
 from tallyhouse.ingest.control import LoadBook
 from tallyhouse.ingest.raw_archive import archive_root
+from tallyhouse.operators.joins import drop_matching
 from tallyhouse.operators.merge import merge_increment
 from tallyhouse.operators.ranking import latest_by_key
 from tallyhouse.operators.reshape import with_column_once
@@ -48,7 +49,7 @@ _LINK_KIND = json.shape("category", "typeId", "label")
 def objects(wh: Warehouse) -> DataFrame:
     """The object mirror as last loaded or, before the first load, as landed."""
     stored = wh.stored(OBJECTS)
-    return wh.source("crm_mirror").drop("edges", "source_file") if stored is None else stored.drop("outcome")
+    return wh.source("crm_mirror").drop("edges") if stored is None else stored.drop("outcome")
 
 
 def edges(wh: Warehouse) -> DataFrame:
@@ -110,14 +111,36 @@ def load_objects(wh: Warehouse, fetched: DataFrame) -> DataFrame:
 
 
 def load_edges(wh: Warehouse, fetched: DataFrame) -> DataFrame:
-    """Log the edges of the association records among ``fetched``, merge them, and return the edge table."""
+    """Merge the edges of the association records among ``fetched``, then log them, and return the edge table."""
     extracted = stage(flatten_edges(fetched))
-    return run_together(
+    merged, _ = run_together(
         wh.spark,
         lambda: merge_edges(wh, extracted),
-        lambda: wh.store.append_log(EDGE_LOG, extracted.where(HAS_ENDPOINTS), PAGE),
         lambda: wh.store.append_log(REJECTED_EDGES, extracted.where(f"NOT ({HAS_ENDPOINTS})"), PAGE),
-    )[0]
+    )
+    wh.store.append_log(EDGE_LOG, extracted.where(HAS_ENDPOINTS), PAGE)
+    return merged
+
+
+def load_associations(wh: Warehouse) -> DataFrame:
+    """Load only the association pages. Those in the edge log are done, and would revive edges deleted since."""
+    pages = successful_pages(incremental_pages(wh.source("api_pages")).where(IS_ASSOCIATION))
+    if logged := wh.stored(EDGE_LOG):
+        pages = drop_matching(pages, logged, PAGE)
+    return load_edges(wh, records(pages))
+
+
+def merge_pending(wh: Warehouse) -> None:
+    """Do only the merges of ``load``. The pages stay pending, so the next load still archives and logs them."""
+    pending = LoadBook(wh, "crm").pending(incremental_pages(wh.source("api_pages")))
+    if pending is None:
+        return
+    pages = successful_pages(pending)
+    run_together(
+        wh.spark,
+        lambda: merge_objects(wh, flatten_objects(records(pages.where(IS_OBJECT)))),
+        lambda: merge_edges(wh, flatten_edges(records(pages.where(IS_ASSOCIATION)))),
+    )
 
 
 def log_objects(wh: Warehouse, extracted: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from tallyhouse.ingest import (
 from tallyhouse.session import stage
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.dumps import Dumps, read_dump_files, show_cells
-from tallyhouse.sources.pages import PAGE, page_outcomes, records, successful_pages
+from tallyhouse.sources.pages import PAGE, page_outcomes
 from tallyhouse.sources.sheets import read_sheet_exports
 from tallyhouse.warehouse import Warehouse
 
@@ -114,9 +114,7 @@ def crm_incremental_load(spark: SparkSession, data_dir: str, resources: Sequence
 
 def crm_association_load(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Flatten the CRM's association pages into typed edges, log them, and upsert them into the edge table."""
-    wh = Warehouse(spark, data_dir, **options)
-    pages = crm.incremental_pages(wh.source("api_pages")).where(crm.IS_ASSOCIATION)
-    edges = crm.load_edges(wh, records(successful_pages(pages)))
+    edges = crm.load_associations(Warehouse(spark, data_dir, **options))
     return edges.selectExpr(*crm.EDGE_KEY, "edge_label", "first_seen_at", "last_seen_at", "deleted_at")
 
 

@@ -5,12 +5,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.ingest import crm as crm_load
+from tallyhouse.ingest.crm import merge_pending
 from tallyhouse.plans import tables
 from tallyhouse.plans.publish import publish
 from tallyhouse.revenue import arr, commissions, crm, currency, recognition, registers
 from tallyhouse.session import run_together, stage
-from tallyhouse.sources.pages import records, successful_pages
 from tallyhouse.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -93,20 +92,10 @@ def arr_movements(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 
 
 def arr_after_crm_load(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Merge the landed CRM pages into the stored objects and edges, and show what that did to ARR."""
+    """Merge the pending CRM pages into the stored objects and edges, and show what that did to ARR."""
     wh = Warehouse(spark, data_dir, **options)
-    # A DataFrame keeps reading the version of a table that it was declared on, so this stays the state before.
-    before, pages = run_together(
-        spark,
-        lambda: arr.monthly_revenue(wh),
-        lambda: successful_pages(crm_load.incremental_pages(wh.source("api_pages"))),
-    )
-    before, *_ = run_together(
-        spark,
-        partial(stage, before),
-        lambda: crm_load.merge_objects(wh, crm_load.flatten_objects(records(pages.where(crm_load.IS_OBJECT)))),
-        lambda: crm_load.merge_edges(wh, crm_load.flatten_edges(records(pages.where(crm_load.IS_ASSOCIATION)))),
-    )
+    # A DataFrame keeps reading the version of a table that it was declared on, so it can run beside the merge.
+    before, _ = run_together(spark, partial(stage, arr.monthly_revenue(wh)), partial(merge_pending, wh))
     return arr.arr_change(before, after=arr.monthly_revenue(wh.reopened()))
 
 

@@ -83,6 +83,12 @@ def stage(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Before costly work, give every core a share of rows that come from fewer files than there are cores."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if len(df.inputFiles()) < cores else df
+
+
 def run_together[T](spark: SparkSession, *actions: Callable[[], T], threads: int = 8) -> list[T]:
     """Run independent Spark actions side by side; raise the first failure once all have ended."""
     with ThreadPoolExecutor(threads) as pool:

@@ -59,20 +59,18 @@ SCHEMAS = {
 
 
 def read_landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a landed table. ``source_file`` tells which file each row came from."""
-    return _with_source_file(spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet"))
+    return _traced(name, spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet"))
 
 
-def stream_landed(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_landed(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read a landed table as a stream of its files."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses the path of a single file, but accepts a pattern that matches one.
-    return _with_source_file(reader.parquet(f"{data_dir}/{{{name}.parquet}}"))
+    return _traced(name, reader.parquet(f"{data_dir}/{{{name}.parquet}}"))
 
 
-def _with_source_file(scan: DataFrame) -> DataFrame:
-    return scan.selectExpr("*", "_metadata.file_path AS source_file")
+def _traced(name: str, scan: DataFrame) -> DataFrame:
+    """Tell pages their ``source_file``, for the logs. Other scans would pay for file metadata without using it."""
+    return scan.selectExpr("*", "_metadata.file_path AS source_file") if name == "api_pages" else scan

@@ -149,6 +149,16 @@ def test_edges_missing_from_an_inventory_are_tombstoned(site):
     ]
 
 
+def test_loading_old_pages_again_does_not_revive_a_reconciled_edge(site):
+    site.land(page("deals__line_items", MONDAY, [links("d", standard_link(1))]))
+    site.land(page("deals__line_items", TUESDAY, [], run_mode="reconciliation"))
+    with crash_before_publishing(crm.EDGES):
+        site.run(jobs.crm_association_load)
+    site.run(jobs.crm_association_load)
+    site.run(jobs.crm_edge_reconcile)
+    assert values(site.run(jobs.crm_association_load), "deleted_at") == [at(TUESDAY)]
+
+
 def test_property_changes_follow_the_crms_own_clock(site):
     changes = site.land(STORED, *RUNS).run(jobs.crm_property_changes)
     assert rows(changes, "object_id changed_at old_value new_value") == [

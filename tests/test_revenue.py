@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 from pytest import approx
 
+from tallyhouse.ingest import jobs as ingest_jobs
 from tallyhouse.quality import jobs as quality_jobs
 from tallyhouse.revenue import jobs
 from tests.support import at, crm_object, day, edge, page, rows, sheet
@@ -127,6 +128,13 @@ def test_an_archived_licence_leaves_arr_with_the_load(site):
     assert rows(site.run(jobs.arr_after_crm_load)) == [(day("2025-01-01"), "Care", 14400, 0, -14400, 1, 0)]
 
 
+def test_pages_that_were_loaded_before_change_nothing(site):
+    term = {"type": "Care", "start_date": "2025-01-01", "expiration_date": "2025-01-31", "amount": "1"}
+    site.land(page("licences", "2026-07-01", [{"id": "1", "properties": term}])).run(ingest_jobs.crm_incremental_load)
+    site.land(page("licences", "2026-07-02", [], run_mode="reconciliation")).run(ingest_jobs.crm_object_reconcile)
+    assert rows(site.run(jobs.arr_after_crm_load)) == []
+
+
 def test_manual_revenue_goes_to_the_licence_row_only(site, caplog):
     site.land(
         sheet("revenue_categories", ["340.00", "85", "255"]),
