@@ -19,7 +19,7 @@ from tallyhouse.ingest import (
 )
 from tallyhouse.session import stage
 from tallyhouse.sources.database import Database
-from tallyhouse.sources.dumps import Dumps, read_dump_files, show_cells
+from tallyhouse.sources.dumps import Dumps, read_dump_files, shown_fields
 from tallyhouse.sources.pages import PAGE, page_outcomes
 from tallyhouse.sources.sheets import read_sheet_exports
 from tallyhouse.warehouse import Warehouse
@@ -66,7 +66,7 @@ def erp_dump_rows(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     wh = Warehouse(spark, data_dir, **options)
     dumps = _landed_dumps(wh)
     erp_dumps.set_aside(wh, dumps.rejected_lines())
-    return dumps.rows().select("dumped_at", "file_no", "line_no", "table_name", show_cells("cells").alias("fields"))
+    return dumps.rows().select("dumped_at", "file_no", "line_no", "table_name", shown_fields().alias("fields"))
 
 
 def erp_schema_drift(spark: SparkSession, data_dir: str, **options) -> DataFrame:

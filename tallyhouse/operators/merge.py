@@ -6,7 +6,7 @@ Null keys are equal throughout, and merging the same batch twice changes nothing
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.rules import first_match
@@ -77,27 +77,26 @@ def merge_snapshot_series(
 
     ``snapshots`` gives each ``table_name`` the array ``applied_at`` of its snapshots, empty ones
     included. ``keys`` include ``table_name``. ``rows`` has at most one row per key and ``taken_at``, which
-    bounds what is gathered per key. It holds its columns in ``cells``, an array of ``(name, value)`` sorted
-    by name. In ``stored`` and in the result, ``synced_at`` and ``deleted_at`` take the place of ``taken_at``.
+    bounds what is gathered per key. It holds tab-separated column names in ``header`` and their values in
+    ``line``. In ``stored`` and in the result, ``synced_at`` and ``deleted_at`` take the place of ``taken_at``.
     """
     rows = rows.selectExpr("*", "taken_at AS synced_at", "timestamp(NULL) AS deleted_at")
     # A stored row has no taken_at, so it sorts first and every snapshot comes after it.
-    sightings = (
+    sighting = F.struct("taken_at", "synced_at", "deleted_at", F.struct("header", "line").alias("content"))
+    merged = (
         (rows if stored is None else union_all(stored, rows))
         .groupBy(*keys)
-        .agg(
-            F.expr("sort_array(collect_list(struct(taken_at, cells))).cells AS versions"),
-            F.expr("max(struct(taken_at, synced_at, deleted_at)) AS last"),
+        .agg(F.sort_array(F.collect_list(sighting)).alias("seen"))
+        .select(
+            *keys,
+            F.element_at("seen", -1).alias("last"),
+            F.aggregate("seen.content", F.get("seen.content", 0), _overlaid).alias("content"),
         )
     )
     missed_at = "array_min(filter(applied_at, time -> last.taken_at IS NULL OR time > last.taken_at))"
-    return lookup(sightings, snapshots, "table_name").selectExpr(
+    return lookup(merged, snapshots, "table_name").selectExpr(
         *keys,
-        """aggregate(versions, versions[0], (old, new) -> if(
-               old.name = new.name,
-               new,
-               sort_array(concat(filter(old, cell -> NOT array_contains(new.name, cell.name)), new))
-           )) AS cells""",
+        "content.*",
         f"coalesce(last.deleted_at, {missed_at}, last.synced_at) AS synced_at",
         f"coalesce(last.deleted_at, {missed_at}) AS deleted_at",
     )
@@ -125,3 +124,12 @@ def reconcile_inventory(
         .withColumn("deleted_at", F.expr("if(outcome = 'missing', inventory_at, deleted_at)"))
         .drop("inventory_at", "_is_listed")
     )
+
+
+def _overlaid(old: Column, new: Column) -> Column:
+    """The new header and line, followed by the columns that only the old ones have."""
+    old_names = F.split(old.header, "\t")
+    retired = F.array_except(old_names, F.split(new.header, "\t"))
+    kept = F.transform(retired, lambda name: F.split_part(old.line, F.lit("\t"), F.array_position(old_names, name)))
+    header, line = F.concat_ws("\t", new.header, retired), F.concat_ws("\t", new.line, kept)
+    return F.when(old.header == new.header, new).otherwise(F.struct(header.alias("header"), line.alias("line")))

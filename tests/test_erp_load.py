@@ -10,7 +10,7 @@ from tallyhouse import Settings
 from tallyhouse.ingest import erp_dumps, jobs
 from tallyhouse.operators.sets import literal_rows
 from tallyhouse.sources.database import Database
-from tallyhouse.sources.dumps import Dumps, read_dump_files
+from tallyhouse.sources.dumps import Dumps, read_dump_files, spark_type
 from tests.support import Site, at, crash_before_publishing, dump, rows, spark_settings, values
 
 NIGHTS = ["2026-07-01", "2026-07-02", "2026-07-03", "2026-07-04"]
@@ -81,6 +81,27 @@ def test_escapes_are_undone_in_one_pass(site):
     assert found == [*(f"v={value}" for value in decoded), ""]
 
 
+def test_fields_are_ordered_by_name_and_may_all_be_dropped(site):
+    unordered = table("t", "a1 text, a_b text, id text, a text", "1\t2\tx\\ty\t3\\")
+    site.land(dump(NIGHTS[0], *unordered, *table("res_users", "password text", "made-up-secret")))
+    assert values(site.run(jobs.erp_dump_rows), "fields") == ["", "a=3\\|a1=1|a_b=2|id=x\ty"]
+    assert values(site.run(jobs.erp_snapshot_load), "row_id") == ["x\ty"]
+    assert rows(site.store.read("erp_table_t"), "id a") == [("x\ty", "3\\")]
+
+
+def test_declarations_map_to_spark_types():
+    expected = {
+        "BIGINT NOT NULL": "bigint",
+        "numeric(16, 2)": "decimal(16,2)",
+        "numeric(50,2)": "double",
+        "numeric": "double",
+        "timestamp without time zone": "timestamp",
+        "integer[]": "string",
+        "daterange": "string",
+    }
+    assert {declared: spark_type(declared) for declared in expected} == expected
+
+
 def test_skipped_tables_are_counted_and_ranked(site):
     site.land(
         dump(NIGHTS[0], *table("mail_message", "id text", "1"), *table("ir_attachment", "id text")),

@@ -68,6 +68,7 @@ def test_no_step_forces_a_broadcast_pairs_all_rows_or_leaves_the_jvm(spark, samp
     for plan in plans:
         assert not re.search("Broadcast|Cartesian|Python|Pandas", plan)
         assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan)
+        assert not re.search("Join .*(from_json|substring_index|split)", plan)
         assert plan.count(" AS _rank#") == plan.count("row_number(), 1, Final")
         before_ranking_shuffles = re.findall(r"1, Final\n.*Sort .*\n.*Exchange .*\n(.*)", plan)
         assert all(step.endswith("1, Partial") for step in before_ranking_shuffles)
