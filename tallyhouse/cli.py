@@ -11,6 +11,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.ingest import jobs as ingest_jobs
+from tallyhouse.operators.sets import literal_rows
 from tallyhouse.plans import jobs as build_jobs
 from tallyhouse.quality import jobs as quality_jobs
 from tallyhouse.revenue import jobs as revenue_jobs
@@ -38,11 +39,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
     spark = create_session(given.master)
-    result = _query(spark, given) if given.command == "sql" else _run(spark, given)
+    result = {"sql": _query, "unused_folders": _unused_folders}.get(given.command, _run)(spark, given)
     if given.output:
         result.write.parquet(given.output)
     else:
-        result.show(given.show, truncate=40)
+        result.show(given.show, truncate=given.width)
     return int(given.fail_on_rows and not result.isEmpty())
 
 
@@ -58,18 +59,27 @@ def _query(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     return spark.sql(given.statement)
 
 
+def _unused_folders(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
+    store = TableStore(spark, given.store_dir)
+    unused = [(name, folder) for name in store.names() for folder in store.unused_folders(name)]
+    return literal_rows(spark, unused, "table_name string, folder string")
+
+
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--master", help="where to run, unless spark-submit says so")
     shared.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
     shared.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows to show")
+    shared.add_argument("--width", type=int, default=40, help="cut shown values to this length; 0 shows them whole")
     shared.add_argument("--fail-on-rows", action="store_true", help="exit with 1 unless the result is empty")
 
     parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="JOB")
     sql = commands.add_parser("sql", parents=[shared], help="Query the published tables by name.")
-    sql.add_argument("--store-dir", required=True, help="the folder of the published tables")
     sql.add_argument("statement")
+    unused = commands.add_parser("unused_folders", parents=[shared], help="List the store's folders that can expire.")
+    for command in (sql, unused):
+        command.add_argument("--store-dir", required=True, help="the folder of the published tables")
     for name, job in JOBS.items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, parents=[shared], help=purpose.splitlines()[0], description=purpose)

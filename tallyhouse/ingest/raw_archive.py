@@ -1,4 +1,4 @@
-"""Archiving what the APIs returned, so that any table can be rebuilt without fetching again."""
+"""Archiving what the APIs returned, so that it can be inspected or reprocessed without fetching again."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -4,9 +4,20 @@ from operator import attrgetter
 
 from tallyhouse.plans.publish import Table
 from tallyhouse.quality.checks import ColumnRule
-from tallyhouse.revenue import arr, commissions, registers
-from tallyhouse.spend import allocation, bank, cards, seats
-from tallyhouse.supply import boms, clear_to_build, costing, fulfilment, orders, partners, products, stock, suppliers
+from tallyhouse.revenue import arr, commissions, crm, currency, recognition, registers
+from tallyhouse.spend import allocation, bank, cards, receipts, seats
+from tallyhouse.supply import (
+    boms,
+    clear_to_build,
+    costing,
+    fulfilment,
+    orders,
+    partners,
+    planning,
+    products,
+    stock,
+    suppliers,
+)
 
 OPS, REVENUE, FINANCE = "ops", "revenue", "finance"
 
@@ -122,6 +133,40 @@ AI_SPEND_REPORT = Table(
     rules=_required("allocation_id", "vendor", "person"),
 )
 
+# Intermediate models and further reports, for those who want them in SQL. No schedule builds them.
+ON_DEMAND = tuple(
+    Table(model, domain, key, "on_demand")
+    for model, domain, key in (
+        (partners.erp_users, OPS, ["user_id"]),
+        (planning.planning_sheet, OPS, ["product_code"]),
+        (planning.take_rates, OPS, ["product_code"]),
+        (planning.sourcing_quadrants, OPS, ["product_code"]),
+        (suppliers.product_suppliers, OPS, ["template_id"]),
+        (products.planned_demand, OPS, ["product_id"]),
+        (boms.bom_headers, OPS, ["bom_id", "parent_id"]),
+        (boms.bom_line_details, OPS, ["line_id", "parent_id"]),
+        (boms.bom_cycle_check, OPS, ["template_id"]),
+        (boms.bom_where_used, OPS, ["component_id"]),
+        (stock.stock_month_end, OPS, ["product_id", "month_date"]),
+        (stock.stock_ageing, OPS, ["product_id"]),
+        (clear_to_build.buildable_units, OPS, ["root_id"]),
+        (clear_to_build.clear_to_build_display, OPS, ["product_id"]),
+        (clear_to_build.supply_projection, OPS, ["product_id", "week_start"]),
+        (crm.contacts, REVENUE, ["contact_id"]),
+        (crm.deals, REVENUE, ["deal_id"]),
+        (crm.line_items, REVENUE, ["line_item_id"]),
+        (crm.deal_line_items, REVENUE, ["deal_id", "line_item_id"]),
+        (currency.fx_rate_intervals, REVENUE, ["rate_date"]),
+        (recognition.licence_months, REVENUE, ["licence_id", "month_date"]),
+        (recognition.subscription_months, REVENUE, ["deal_id", "line_item_id", "month_date"]),
+        (arr.arr_movements, REVENUE, arr.CELL),
+        (seats.email_aliases, FINANCE, ["system", "alternate_email"]),
+        (seats.seat_months, FINANCE, ["email", "month_date"]),
+        (seats.seat_utilization, FINANCE, ["email", "month_date"]),
+        (receipts.expense_matching, FINANCE, ["leg_key"]),
+    )
+)
+
 ALL = (
     PRODUCT_DIMENSIONS,
     ORGANIZATIONS,
@@ -154,4 +199,5 @@ ALL = (
     CARD_SPEND,
     SEAT_HISTORY,
     AI_SPEND_REPORT,
+    *ON_DEMAND,
 )

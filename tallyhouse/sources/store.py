@@ -25,6 +25,8 @@ from tallyhouse.sources.folder import Folder
 
 type Audit = Callable[[DataFrame], None]
 
+_WRITE = "write_id=w"
+
 
 @dataclass(frozen=True)
 class Part:
@@ -51,12 +53,23 @@ class TableStore:
         return [name for name in map(unquote, self.root.names()) if self.exists(name)]
 
     def register_views(self) -> None:
-        """Make every table available to Spark SQL under its name, as it stands now."""
+        """Make every table available to Spark SQL as it stands now, and its newest snapshot as ``<name>_current``."""
         for name in self.names():
-            self.read(name).createOrReplaceTempView(quoted(name))
+            parts = self.parts(name)
+            self._read(name, parts).createOrReplaceTempView(quoted(name))
+            if snapshots := {part.label: part for part in parts if part.label}:
+                self._read(name, [snapshots[max(snapshots)]]).createOrReplaceTempView(quoted(f"{name}_current"))
+
+    def unused_folders(self, name: str) -> list[str]:
+        """The paths of the table's superseded and unfinished writes. They can expire while no job is using it."""
+        table = self._folder(name)
+        entries = [entry for entry in table.names() if "=" in entry]
+        writes = {entry for entry in entries if entry.startswith(_WRITE)}
+        writes |= {f"{day}/{entry}" for day in set(entries) - writes for entry in (table / day).names()}
+        return sorted((table / folder).path for folder in writes - {part.folder for part in self.parts(name)})
 
     def parts(self, name: str) -> list[Part]:
-        """The table's current folders, oldest first. All others under it are free to expire."""
+        """The table's current folders, oldest first."""
         pointers = self._pointers(name)
         if not pointers:
             return []
@@ -109,9 +122,7 @@ class TableStore:
             self.append(name, unseen)
         return self.read(name, default=df.limit(0))
 
-    def _commit(
-        self, name: str, part: Part, keep: Callable[[Part], bool], audit: Audit | None = None
-    ) -> DataFrame:
+    def _commit(self, name: str, part: Part, keep: Callable[[Part], bool], audit: Audit | None = None) -> DataFrame:
         written = self._read(name, [part])
         if audit:
             audit(written)
@@ -140,4 +151,4 @@ class TableStore:
 
 
 def _new_folder() -> str:
-    return f"write_id=w{uuid.uuid4().hex}"
+    return f"{_WRITE}{uuid.uuid4().hex}"

@@ -76,7 +76,7 @@ def planned_demand(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 
 def erp_users(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """List the ERP's users with their names."""
-    return partners.users(Warehouse(spark, data_dir, **options))
+    return partners.erp_users(Warehouse(spark, data_dir, **options))
 
 
 def organizations(spark: SparkSession, data_dir: str, **options) -> DataFrame:

@@ -10,7 +10,7 @@ from tallyhouse.warehouse import Warehouse, model
 
 
 @model
-def users(wh: Warehouse) -> DataFrame:
+def erp_users(wh: Warehouse) -> DataFrame:
     """One row per ERP user, named after their partner."""
     names = erp.partners(wh).selectExpr("partner_id", "partner_name AS user_name")
     return lookup(erp.users(wh), names, "partner_id")
@@ -71,7 +71,7 @@ def with_organization(wh: Warehouse, df: DataFrame, role: str) -> DataFrame:
 
 
 def with_user_name(wh: Warehouse, df: DataFrame, name: str, user: str = "user_id") -> DataFrame:
-    return lookup(df, users(wh).selectExpr(f"user_id AS {user}", f"user_name AS {name}"), user)
+    return lookup(df, erp_users(wh).selectExpr(f"user_id AS {user}", f"user_name AS {name}"), user)
 
 
 def with_partner_name(wh: Warehouse, df: DataFrame, name: str) -> DataFrame:

@@ -1,7 +1,8 @@
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.cli import JOBS, main
-from tests.support import crm_object, documented_columns, erp, values
+from tests.support import crm_object, day, documented_columns, erp, values
 
 
 def test_every_job_explains_itself(capsys):
@@ -34,3 +35,15 @@ def test_findings_can_fail_a_scheduled_check(site, tmp_path):
     site.land(erp("variant", 7))
     assert main([*check, "--output", str(tmp_path / "findings")]) == 1
     assert values(site.spark.read.parquet(str(tmp_path / "findings")), "id") == [7]
+
+
+def test_only_superseded_writes_are_listed_as_unused(site, tmp_path):
+    monday = day("2026-07-06")
+    content = site.spark.range(1).withColumn("d", F.lit(monday))
+    old, _ = (
+        [site.store.replace("plain", content), site.store.replace_snapshot("dated", content, "d", monday)]
+        for _ in range(2)
+    )
+    assert main(["unused_folders", "--store-dir", site.store_dir, "--output", str(tmp_path / "unused")]) == 0
+    listed = values(site.spark.read.parquet(str(tmp_path / "unused")), "folder")
+    assert [f"file://{folder}" for folder in listed] == sorted(df.inputFiles()[0].rpartition("/")[0] for df in old)

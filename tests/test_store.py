@@ -41,6 +41,14 @@ def test_a_snapshot_replaces_only_its_own_day_and_sets_the_columns(site, spark):
     assert rows(site.store.read("t")) == [(monday, 1, None)]
 
 
+def test_sql_sees_the_newest_snapshot_even_after_a_backfill(site, spark):
+    for when in map(day, ("2026-07-07", "2026-07-06")):
+        site.store.replace_snapshot("history", literal_rows(spark, [(when, 1)], "d date, n int"), "d", when)
+    site.store.register_views()
+    assert spark.table("history").count() == 2
+    assert values(spark.table("history_current"), "d") == [day("2026-07-07")]
+
+
 def test_an_origin_is_logged_once(site, spark):
     for _ in range(2):
         site.store.append_log("log", spark.range(2), ["id"])

@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.cli import JOBS
+from tallyhouse.plans import tables
 from tallyhouse.sources.landing import SCHEMAS
 from tests.plain_sql import DEFINITIONS, assert_same_rows, connect, expected_rows
 from tests.support import Site, day, documented_columns, rows
@@ -98,6 +99,15 @@ def test_job_keeps_its_columns_without_data(results_without_data, name):
     assert result.column_names == documented_columns()[name]
 
 
+def test_tables_built_from_each_others_published_copies_agree_with_their_sql(site, sample_dir):
+    everything = ["ops", "revenue", "finance"]
+    JOBS["daily_warehouse_build"](site.spark, sample_dir, select=everything, store_dir=site.store_dir)
+    connection = connect(sample_dir)
+    for name in (table.name for table in tables.ALL if table.name in DEFINITIONS):
+        expected = expected_rows(connection, name)
+        assert_same_rows(site.store.read(name).select(*expected[0]).toArrow(), expected)
+
+
 def test_the_spend_refresh_agrees_with_merging_two_full_builds(spark, data_dir):
     connection = connect(data_dir)
     present, legs = expected_rows(connection, "card_spend"), expected_rows(connection, "bank_legs_current")
