@@ -89,6 +89,34 @@ def test_fields_are_ordered_by_name_and_may_all_be_dropped(site):
     assert rows(site.store.read("erp_table_t"), "id a") == [("x\ty", "3\\")]
 
 
+def test_a_declaration_may_have_a_line_for_each_column(site):
+    script = """CREATE TABLE public.part (
+    id integer NOT NULL,
+    "order" numeric(8,2),
+    note character varying DEFAULT 'a, b'::character varying,
+    CONSTRAINT positive CHECK ((id > 0)),
+    CONSTRAINT small CHECK ((id < 9))
+);
+
+CREATE SEQUENCE public.part_id_seq
+    AS integer
+    NO MINVALUE
+    NO MAXVALUE;
+
+COPY public.part (id, "order", note) FROM stdin;
+1\t2.5\tx
+\\."""
+    site.land(dump(NIGHTS[0], *script.splitlines())).run(jobs.erp_snapshot_load)
+    typed = site.store.read("erp_table_part").drop("_synced_at", "_deleted_at")
+    assert typed.dtypes == [("id", "int"), ("order", "decimal(8,2)"), ("note", "string")]
+    assert rows(typed) == [(1, Decimal("2.5"), "x")]
+
+
+def test_a_table_without_a_declaration_is_published_as_text(site):
+    site.land(dump(NIGHTS[0], "COPY t (id, n) FROM stdin;", "1\t2")).run(jobs.erp_snapshot_load)
+    assert rows(site.store.read("erp_table_t"), "id n") == [("1", "2")]
+
+
 def test_declarations_map_to_spark_types():
     expected = {
         "BIGINT NOT NULL": "bigint",
