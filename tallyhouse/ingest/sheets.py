@@ -32,20 +32,27 @@ def landed_sheet_lines(wh: Warehouse) -> DataFrame:
 
 
 def load_sheets(wh: Warehouse, rows: DataFrame) -> DataFrame:
-    """Replace one typed table per sheet and the list of bad cells; return a count of lines per sheet."""
+    """Replace one typed table per sheet and the list of bad cells; return a count of lines per sheet.
+
+    A sheet without even a header line wasn't delivered, and is left as it is rather than emptied.
+    """
 
     def publish(sheet: Sheet) -> DataFrame:
         published = wh.store.replace(_table_name(sheet), entries(rows, sheet))
         return published.selectExpr(f"'{sheet.name}' AS sheet", "true AS is_entry")
 
     lines = rows.where(is_data_line(_per_sheet(lambda sheet: sheet.header_lines)))
+    declared = rows.where(F.col("sheet").isin([sheet.name for sheet in SHEETS]))
+    delivered = declared.select(F.collect_set("sheet")).first()[0]
     bad_cells, *published = run_together(
-        wh.spark, lambda: wh.store.replace(BAD_CELLS, _bad_cells(lines)), *(partial(publish, sheet) for sheet in SHEETS)
+        wh.spark,
+        lambda: wh.store.replace(BAD_CELLS, _bad_cells(lines)),
+        *(partial(publish, sheet) for sheet in SHEETS if sheet.name in delivered),
     )
     counted = union_all(
         lines.select("sheet", F.lit(True).alias("is_line"), _per_sheet(_lacks_key).alias("is_keyless")),
         bad_cells.selectExpr("sheet", "true AS is_bad_cell"),
-        union_all(*published),
+        *published,
     )
     return counted.groupBy("sheet").agg(
         F.expr("count(is_line) AS data_lines"),

@@ -1,5 +1,5 @@
 -- uses: complete_inventories, stored_edges, fetched_edges
-WITH judged AS (
+WITH assessed AS (
     SELECT s.*, i.run_started_at,
            CASE WHEN deleted_at IS NOT NULL THEN 'already_deleted'
                 WHEN i.resource_name IS NULL THEN 'uncertain'
@@ -15,4 +15,4 @@ WITH judged AS (
 )
 SELECT from_type, from_id, to_type, to_id, category, type_id, outcome,
        CASE outcome WHEN 'missing' THEN run_started_at ELSE deleted_at END AS deleted_at
-FROM judged
+FROM assessed

@@ -1,5 +1,5 @@
 -- uses: complete_inventories, page_records
-WITH judged AS (
+WITH assessed AS (
     SELECT m.*, i.run_started_at,
            CASE WHEN deleted_at IS NOT NULL THEN 'already_deleted'
                 WHEN i.resource_name IS NULL THEN 'uncertain'
@@ -15,4 +15,4 @@ WITH judged AS (
 SELECT object_type, object_id, outcome,
        CASE outcome WHEN 'missing' THEN run_started_at ELSE deleted_at END AS deleted_at,
        CASE outcome WHEN 'missing' THEN 'reconciliation_missing' ELSE deletion_source END AS deletion_source
-FROM judged
+FROM assessed

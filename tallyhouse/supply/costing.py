@@ -33,7 +33,7 @@ def bom_cost_snapshot(wh: Warehouse) -> DataFrame:
 
 
 def backdated_costs(wh: Warehouse, days: Sequence[date]) -> DataFrame:
-    """The snapshot of each past ``run_day``, with price expiry and exchange rates judged as of that day."""
+    """The snapshot of each past ``run_day``, with price expiry and exchange rates as of that day."""
     return _costs(wh, days, lambda: vendor_prices_on(wh, days, rates_of_the_day=True))
 
 

@@ -43,6 +43,15 @@ def test_models_read_what_was_loaded_from_csv_exports(site, tmp_path):
     assert rows(site.store.read(BAD_CELLS), "sheet line_no found") == [("planning", 8, "1,200")]
 
 
+def test_a_sheet_is_emptied_only_by_an_empty_export(site, tmp_path):
+    site.land(sheet("teams", ["Ada", "IT"]), sheet("deal_stages", ["won", "Won"])).run(jobs.sheet_table_load)
+    folder = tmp_path / "exports" / "sheet=teams" / "file_no=1"
+    folder.mkdir(parents=True)
+    (folder / "teams.csv").write_text("cardholder,team\n")
+    site.run(jobs.sheet_table_load, export_dir=str(tmp_path / "exports"))
+    assert [site.store.read(name).count() for name in ("sheet_teams", "sheet_deal_stages")] == [0, 1]
+
+
 def test_quadrant_thresholds_are_inclusive(site):
     lines = [["A", "66729.06", "7"], ["B", "70000", "6.9"], ["C", "66729.05", "7"], ["D", "0", "1"]]
     site.land(sheet("spend", *lines, ["E", "1", "1"], ["E", "#DIV/0!", "1"]))
