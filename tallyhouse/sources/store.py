@@ -47,7 +47,7 @@ class TableStore:
         self.root = Folder(spark, root)
 
     def exists(self, name: str) -> bool:
-        return bool(self._pointers(name))
+        return self._newest_pointer(name) is not None
 
     def names(self) -> list[str]:
         return [name for name in map(unquote, self.root.names()) if self.exists(name)]
@@ -70,11 +70,8 @@ class TableStore:
 
     def parts(self, name: str) -> list[Part]:
         """The table's current folders, oldest first."""
-        pointers = self._pointers(name)
-        if not pointers:
-            return []
-        listed = json.loads((self._folder(name) / "_versions").read_text(pointers[-1]))
-        return [Part(**part) for part in listed]
+        pointer = self._newest_pointer(name)
+        return [Part(**part) for part in json.loads(self._versions(name).read_text(pointer))] if pointer else []
 
     def read(self, name: str, default: DataFrame | None = None) -> DataFrame:
         """The table with the columns of its latest write, or ``default`` if it was never written."""
@@ -127,9 +124,9 @@ class TableStore:
         if audit:
             audit(written)
         with self._pointer_lock:
-            last = max((int(pointer.removesuffix(".json")) for pointer in self._pointers(name)), default=0)
+            last = int((self._newest_pointer(name) or "0").removesuffix(".json"))
             parts = [asdict(kept) for kept in [*filter(keep, self.parts(name)), part]]
-            (self._folder(name) / "_versions").create_text(f"{last + 1:010d}.json", json.dumps(parts))
+            self._versions(name).create_text(f"{last + 1:010d}.json", json.dumps(parts))
         return written
 
     def _read(self, name: str, parts: list[Part]) -> DataFrame:
@@ -146,8 +143,11 @@ class TableStore:
     def _path(self, name: str, part: Part) -> str:
         return f"{self._folder(name).path}/{part.folder}"
 
-    def _pointers(self, name: str) -> list[str]:
-        return [file for file in (self._folder(name) / "_versions").names() if file.endswith(".json")]
+    def _versions(self, name: str) -> Folder:
+        return self._folder(name) / "_versions"
+
+    def _newest_pointer(self, name: str) -> str | None:
+        return self._versions(name).last_name(".json")
 
 
 def _new_folder() -> str:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.ranking import latest_by_key
+from tallyhouse.operators.sets import literal_rows
 from tallyhouse.sources.store import TableStore
 
 BATCHES_BETWEEN_COMPACTIONS = 32
@@ -62,5 +63,5 @@ def keep_current(totals: DataFrame, store: TableStore, name: str, key: Sequence[
     table = KeyedTable(store, name, key, order=["batch_id"])
     drain(totals, store, name, lambda rows, batch_id: table.upsert(rows.withColumn("batch_id", F.lit(batch_id))))
     if not store.exists(name):
-        return store.spark.createDataFrame([], totals.schema)
+        return literal_rows(store.spark, [], totals.schema.toDDL())
     return table.compact().drop("batch_id")

@@ -27,6 +27,13 @@ def test_a_stopped_or_vetoed_write_leaves_the_old_table(site, spark):
     assert site.store.read("totals").count() == 1
 
 
+def test_a_half_written_version_file_is_ignored(site, spark):
+    for size in range(12):
+        site.store.replace("t", spark.range(size))
+        Path(site.store_dir, "t", "_versions", f"_{size}.draft").write_text("[{")
+    assert site.store.read("t").count() == 11
+
+
 def test_a_snapshot_replaces_only_its_own_day_and_sets_the_columns(site, spark):
     monday, tuesday = day("2026-07-06"), day("2026-07-07")
 
