@@ -25,14 +25,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
 
-    def last_name(self, suffix: str) -> str | None:
-        """The greatest name with ``suffix``. The listing stays in the JVM, so it may be long."""
-        if not self.exists():
-            return None
-        entries = self._files.listStatus(self._location)
-        self.spark._jvm.java.util.Arrays.sort(entries)
-        names = (entry.getPath().getName() for entry in reversed(entries))
-        return next((name for name in names if name.endswith(suffix)), None)
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name that matches ``pattern``. The sorted listing stays in the JVM, so it may be long."""
+        matches = self._files.globStatus(self._entry(pattern))
+        return matches[-1].getPath().getName() if matches else None
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._entry(name))

@@ -147,7 +147,7 @@ class TableStore:
         return self._folder(name) / "_versions"
 
     def _newest_pointer(self, name: str) -> str | None:
-        return self._versions(name).last_name(".json")
+        return self._versions(name).last_name("*.json")
 
 
 def _new_folder() -> str:
