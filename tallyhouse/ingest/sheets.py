@@ -39,7 +39,7 @@ def load_sheets(wh: Warehouse, rows: DataFrame) -> DataFrame:
 
     def publish(sheet: Sheet) -> DataFrame:
         published = wh.store.replace(_table_name(sheet), entries(rows, sheet))
-        return published.selectExpr(f"'{sheet.name}' AS sheet", "true AS is_entry")
+        return published.selectExpr(f"'{sheet.name}' AS sheet", "'entry' AS kind")
 
     lines = rows.where(is_data_line(_per_sheet(lambda sheet: sheet.header_lines)))
     declared = rows.where(F.col("sheet").isin([sheet.name for sheet in SHEETS]))
@@ -50,17 +50,18 @@ def load_sheets(wh: Warehouse, rows: DataFrame) -> DataFrame:
         *(partial(publish, sheet) for sheet in SHEETS if sheet.name in delivered),
     )
     counted = union_all(
-        lines.select("sheet", F.lit(True).alias("is_line"), _per_sheet(_lacks_key).alias("is_keyless")),
-        bad_cells.selectExpr("sheet", "true AS is_bad_cell"),
+        lines.select("sheet", F.lit("line").alias("kind"), _per_sheet(_lacks_key).alias("is_keyless")),
+        bad_cells.selectExpr("sheet", "'bad_cell' AS kind"),
         *published,
     )
-    return counted.groupBy("sheet").agg(
-        F.expr("count(is_line) AS data_lines"),
-        F.expr("count(is_entry) AS entries"),
+    counts = counted.groupBy("sheet").agg(
+        F.expr("count_if(kind = 'line') AS data_lines"),
+        F.expr("count_if(kind = 'entry') AS entries"),
         F.expr("count_if(is_keyless) AS keyless_lines"),
-        F.expr("count(is_line) - count(is_entry) - count_if(is_keyless) AS replaced_lines"),
-        F.expr("count(is_bad_cell) AS bad_cells"),
+        F.expr("count_if(kind = 'bad_cell') AS bad_cells"),
     )
+    replaced = "data_lines - entries - keyless_lines AS replaced_lines"
+    return counts.selectExpr("sheet", "data_lines", "entries", "keyless_lines", replaced, "bad_cells")
 
 
 def _bad_cells(lines: DataFrame) -> DataFrame:
