@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.runtime import materialize
+from tallyhouse.operators.joins import lookup
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -22,13 +23,13 @@ def component_roots(links: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point every edge past its lower end, to the smallest node that this end points to."""
     onward = _lowest(edges).withColumnRenamed("node", "root")
-    return edges.join(onward, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
+    return lookup(edges, onward, "root").select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Leave each node its lowest edge, and point the lower ends of its other edges to the same place."""
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    return edges.join(_lowest(edges), "node").select(moved.alias("node"), F.col("lowest").alias("root")).distinct()
+    return lookup(edges, _lowest(edges), "node").select(moved.alias("node"), F.col("lowest").alias("root")).distinct()
 
 
 def _lowest(edges: DataFrame) -> DataFrame:

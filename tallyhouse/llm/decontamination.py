@@ -21,6 +21,7 @@ from tallyhouse.llm.rolling_hash import RollingHash
 from tallyhouse.llm.runtime import flat_map, materialize, task_count
 from tallyhouse.llm.string_tiling import greedy_tiles
 from tallyhouse.llm.words import SPACE, spaced_words, to_words
+from tallyhouse.operators.joins import lookup
 
 MIN_MATCH, MIN_COVERAGE = 4, 0.5
 
@@ -72,7 +73,7 @@ def _candidates(excerpts: DataFrame, items: DataFrame, min_match: int, min_cover
     """The distinct (key, item) that share a seed which the item can't do without."""
     in_docs = excerpts.select("key", F.explode("seeds").alias("seed"))
     in_items = items.select("item", F.size("item_words").alias("n_words"), F.posexplode("seeds").alias("at", "seed"))
-    shared = in_items.join(in_docs.groupBy("seed").count(), "seed")
+    shared = lookup(in_items, in_docs.groupBy("seed").count(), "seed", "inner")
     by_spread = F.sort_array(F.collect_list(F.struct("count", "at", "seed")), asc=False).alias("seeds")
     ranked = shared.groupBy("item", "n_words").agg(by_spread).select("item", "n_words", "seeds.at", "seeds.seed")
     needed = flat_map(ranked, ["item"], partial(_needed_seeds, min_match, min_coverage), "seed long")

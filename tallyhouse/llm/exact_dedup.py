@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import keep_documents, keyed, once
 from tallyhouse.llm.runtime import materialize
+from tallyhouse.operators.joins import keep_matching, lookup
 
 # Any run of white space but a lone space, which would only be replaced by itself.
 _UNEVEN_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
@@ -29,10 +30,10 @@ def duplicate_groups(docs: DataFrame, content_hash: Callable[[Column], Column] =
     hashed = materialize(texts.select("key", content).select("key", *hashes).distinct())
 
     shared = hashed.groupBy("hash").count().where("count > 1")
-    suspects = materialize(hashed.join(shared, "hash", "left_semi").select("key", "hash"))
+    suspects = materialize(keep_matching(hashed, shared, "hash").select("key", "hash"))
     members = materialize(once(texts.join(suspects, "key"), "key").select("key", "hash", content))
     groups = members.groupBy("hash", "content").agg(F.min("key").alias("keeper"), F.count("*").alias("size"))
-    verified = members.join(groups, ["hash", "content"]).select("key", "keeper", "size")
+    verified = lookup(members, groups, ["hash", "content"]).select("key", "keeper", "size")
 
     keeper = F.coalesce("keeper", "key")
     return hashed.join(verified, "key", "left").select(

@@ -15,6 +15,7 @@ from tallyhouse.llm.components import component_roots
 from tallyhouse.llm.corpus import keep_documents, keyed
 from tallyhouse.llm.runtime import flat_map, materialize
 from tallyhouse.llm.vantage_trees import spanning_links
+from tallyhouse.operators.joins import lookup
 
 SHINGLE_WORDS, MAX_DISTANCE = 3, 3
 
@@ -50,7 +51,7 @@ def near_duplicate_groups(
     roots = component_roots(spanning_links(prints, max_distance)).withColumnRenamed("node", "fingerprint")
     members = prints.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     firsts = members.groupBy("root").agg(F.min("key").alias("first"))
-    return members.join(firsts, "root").select(
+    return lookup(members, firsts, "root").select(
         "key",
         F.col("key.id").alias("doc_id"),
         "fingerprint",
