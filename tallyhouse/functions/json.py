@@ -3,8 +3,9 @@
 Members are read as text and typed afterwards, so one of the wrong kind is null and spoils nothing else.
 Left alone, Spark would reformat a number on the way (``24.50`` comes back as ``24.5``), and a string could
 not be told from the number or object that it spells. Keys and money need both kept. ``parse`` therefore
-turns each number into a marked string and marks each string that starts with a bracket. Its members are
-called *values* here, and the functions that read a value take the marks off again.
+turns each number into a marked string, and marks each string that starts with a bracket or with the mark itself,
+however that is written. Its members are called *values* here, and the functions that read one take just that
+mark off again.
 
 Documents and values are passed as SQL, which is usually just a column name such as ``leg.amount``.
 """
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 # How to declare an array, and an object with any keys. They hold values, so an odd one doesn't affect the others.
 LIST, MAP = "array<string>", "map<string, string>"
 
-# A Unicode noncharacter: reserved for use inside programs, so no payload holds it.
+# A Unicode noncharacter, which is reserved for use inside programs.
 _MARK = "\ufdd0"
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
@@ -23,6 +24,9 @@ _STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 # Each match resumes where the last ended and steps over whole strings, so it never looks inside one.
 _NEXT_NUMBER = rf'\G([^"\d-]*+(?:{_STRING}[^"\d-]*+)*+)({_NUMBER})(?=\s*+[,\]}}])'
+# A quote that no backslash precedes, followed by anything that can't follow a string, opens one.
+_OPENING_QUOTE = r'"(?<!\\")'
+_AMBIGUOUS_START = rf"{_OPENING_QUOTE}(?=[{{\[{_MARK}]|\\u(?i:005b|007b|{ord(_MARK):x}))"
 
 _ISO_TIME = r"^(?!0000)\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|[+-]\d\d(?::?\d\d)?)?)?\z"
 # The years 1 to 9999, in milliseconds since 1970.
@@ -73,10 +77,12 @@ def with_sorted_keys(value: str) -> Column:
 
 def serialize(value: str) -> Column:
     """Compact JSON text, with numbers as they were written."""
-    rewritten = f"""CASE WHEN {_is_nested(value)} THEN regexp_replace({value}, r'"{_MARK}({_NUMBER})"', '$1')
-                         WHEN {_is_number(value)} OR {value} IN ('true', 'false') THEN {value}
-                         ELSE btrim(to_json(array({value})), '[]') END"""
-    return F.expr(_unmarked(rewritten))
+    with_numbers = f"""regexp_replace({value}, r'{_OPENING_QUOTE}{_MARK}({_NUMBER})"', '$1')"""
+    return F.expr(
+        f"""CASE WHEN {_is_nested(value)} THEN regexp_replace({with_numbers}, r'{_OPENING_QUOTE}{_MARK}', '"')
+                 WHEN {_is_number(value)} OR {value} IN ('true', 'false') THEN {_unmarked(value)}
+                 ELSE btrim(to_json(array({_unmarked(value)})), '[]') END"""
+    )
 
 
 def text(value: str) -> Column:
@@ -110,14 +116,12 @@ def instant(value: str) -> Column:
 
 
 def _marked(document: str) -> str:
-    marked = rf"""regexp_replace({document}, r'{_NEXT_NUMBER}', r'$1"\\u{ord(_MARK):x}$2"')"""
-    for bracket in "{[":
-        marked = f"""replace({marked}, '"{bracket}', '"{_MARK}{bracket}')"""
-    return marked
+    strings = f"""regexp_replace({document}, r'{_AMBIGUOUS_START}', '"{_MARK}')"""
+    return rf"""regexp_replace({strings}, r'{_NEXT_NUMBER}', r'$1"\\u{ord(_MARK):x}$2"')"""
 
 
 def _unmarked(value: str) -> str:
-    return f"replace({value}, '{_MARK}')"
+    return f"substr({value}, 1 + int(startswith({value}, '{_MARK}')))"
 
 
 def _whole(document: str, declared: str) -> str:

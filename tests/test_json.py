@@ -9,7 +9,7 @@ from tallyhouse.functions import json
 from tallyhouse.operators.sets import literal_rows
 from tests.support import at, evaluate, rows
 
-TEXTS = st.text(st.characters(codec="utf-8", exclude_characters="\ufdd0") | st.sampled_from('"\\{}[]:, 1-'), max_size=8)
+TEXTS = st.text(st.characters(codec="utf-8") | st.sampled_from('"\\{}[]:, 1-\ufdd0'), max_size=8)
 VALUES = st.recursive(
     st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False, allow_infinity=False) | TEXTS,
     lambda inner: st.lists(inner, max_size=3) | st.dictionaries(TEXTS, inner, max_size=3),
@@ -30,6 +30,14 @@ def test_text_is_a_scalar_as_written(spark):
     assert read(spark, json.text, written) == expected
 
 
+def test_no_string_is_altered_however_it_is_written(spark):
+    written = [r'"\u005bx]"', r'"\u007B"', r'"\uFDD012"', '"\ufdd012"', '"a\ufdd0b"', r'"say \"[1]\" \"\ufdd07"']
+    assert read(spark, json.text, written) == list(map(python_json.loads, written))
+    assert read(spark, json.money, written) == [None] * len(written)
+    nested = f"[{', '.join(written)}]"
+    assert python_json.loads(*read(spark, json.serialize, [nested])) == python_json.loads(nested)
+
+
 def test_money_is_exact_and_only_from_numbers(spark):
     written = ["12345678901234567890.123456789", "-1e2", '"12.5"', '"[1]"', "true", "1e99"]
     assert read(spark, json.money, written) == [Decimal(written[0]), -100, None, None, None, None]
