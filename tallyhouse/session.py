@@ -1,9 +1,10 @@
 """Spark session set-up, shared scratch space and concurrent actions."""
 
-import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +43,8 @@ STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "4000",
 }
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def create_session(master: str | None = None, config: dict[str, str] | None = None) -> SparkSession:
     """Start a session for warehouse jobs. Without ``master``, spark-submit decides where it runs."""
@@ -60,18 +63,28 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def scratch_dir(spark: SparkSession) -> str:
-    """Make a new folder that all executors can reach. It goes away when the application ends."""
+    """Make a new folder that all executors can reach: under the checkpoint folder, else Spark's warehouse folder.
+
+    It goes away at the end of the enclosing ``scratch_scope`` or, outside of one, when the application ends.
+    """
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not spark.sparkContext.master.startswith("local"):
-            raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        shared = f"file:{tempfile.gettempdir()}"
-    folder = Folder(spark, shared) / f"tallyhouse-{uuid.uuid4().hex}"
-    folder.create_temporary()
+    root = Folder(spark, shared) if shared else Folder(spark, spark.conf.get("spark.sql.warehouse.dir")) / "scratch"
+    folder = root / f"tallyhouse-{uuid.uuid4().hex}"
+    remove = folder.create_temporary()
+    if scope := _scope.get():
+        scope.callback(remove)
     return folder.path
 
 
-def stage(df: DataFrame) -> DataFrame:
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that are made inside the block when it ends. Use up or store their results first."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
+def stage(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``df`` once into shared scratch space and read it back.
 
     The copy survives lost executors and has no lineage. Spark also learns its real size, so a
@@ -79,18 +92,12 @@ def stage(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{scratch_dir(spark)}/rows"
-    df.write.parquet(path)
+    df.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Before costly work, give every core a share of rows that come from fewer files than there are cores."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if len(df.inputFiles()) < cores else df
-
-
 def run_together[T](spark: SparkSession, *actions: Callable[[], T], threads: int = 8) -> list[T]:
     """Run independent Spark actions side by side; raise the first failure once all have ended."""
     with ThreadPoolExecutor(threads) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

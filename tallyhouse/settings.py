@@ -33,6 +33,8 @@ class Settings:
         "sale_order.access_token",
         "quality_check.picture",
     )
+    # Also drop every ERP column in whose name this regular expression is found, such as "(?i)secret|token$".
+    dropped_erp_pattern: str | None = None
 
     # Supply chain
     home_company: int = 1
@@ -46,13 +48,8 @@ class Settings:
     high_complexity: float = 7
     extreme_cost_ratio: float = 20
     reliable_coverage: float = 0.6
-    cost_backfill_days: Sequence[date] = (
-        date(2026, 6, 14),
-        date(2026, 6, 21),
-        date(2026, 6, 24),
-        date(2026, 6, 28),
-        date(2026, 7, 5),
-    )
+    # How many days before the run day the runs of a cost backfill lie.
+    cost_backfill_offsets: Sequence[int] = (21, 14, 11, 7, 0)
 
     # Revenue
     recurring_types: Sequence[str] = ("Platform", "Sensor", "Maintenance", "Care", "CarePlus", "Pilot")
@@ -103,6 +100,10 @@ class Settings:
     def run_month(self) -> date:
         return self.run_day.replace(day=1)
 
+    @property
+    def cost_backfill_days(self) -> list[date]:
+        return sorted(self.run_day - timedelta(days=days) for days in self.cost_backfill_offsets)
+
     @property
     def supply_day(self) -> date:
         """The day a supply snapshot is stamped with: a Sunday run prepares Monday."""

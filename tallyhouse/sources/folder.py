@@ -1,7 +1,8 @@
 """Small-file operations on any file system that Spark can reach."""
 
 import uuid
-from functools import cached_property
+from collections.abc import Callable
+from functools import cached_property, partial
 
 from pyspark.sql import SparkSession
 
@@ -54,12 +55,13 @@ class Folder:
         if self._files.exists(final) or not self._files.rename(draft, final):
             raise FileExistsError(f"Another writer created {self.path}/{name}")
 
-    def create_temporary(self) -> None:
-        """Create the folder, which must be new, and have it removed when the application ends."""
+    def create_temporary(self) -> Callable[[], object]:
+        """Create the folder, which must be new. It is removed by calling the result, or when the application ends."""
         if self.exists():
             raise FileExistsError(self.path)
         self._files.mkdirs(self._location)
         self._files.deleteOnExit(self._location)
+        return partial(self._files.delete, self._location, True)
 
     def _entry(self, name: str):
         return self._location.suffix(f"/{name}")

@@ -14,7 +14,7 @@ from tallyhouse.functions import json
 from tallyhouse.functions.text import non_empty
 from tallyhouse.operators.joins import drop_matching
 from tallyhouse.operators.ranking import first_by_key
-from tallyhouse.session import spread, stage
+from tallyhouse.session import stage
 
 RUN = ["source_system", "run_id", "attempt"]
 FETCH = [*RUN, "run_mode", "run_started_at", "resource_name"]
@@ -55,7 +55,7 @@ def page_outcomes(landed: DataFrame) -> DataFrame:
 
 def with_record_list(pages: DataFrame) -> DataFrame:
     """Replace each page's body by ``records``, an array of JSON values; null unless the page is good."""
-    parsed = _with_envelope(spread(pages), json.parse)
+    parsed = _with_envelope(pages, json.parse)
     return parsed.withColumn("records", _listed(json.parse)).drop("body", "envelope")
 
 
@@ -69,7 +69,7 @@ def first_arrivals(pages: DataFrame) -> DataFrame:
 
     Records without an id all stay. The same shuffle removes the copies of a page that landed twice.
     """
-    identified = _exploded(spread(pages)).withColumn("record_id", record_id("record"))
+    identified = _exploded(pages).withColumn("record_id", record_id("record"))
     own_place = F.expr("if(record_id IS NULL, concat(request_id, ':', record_position), NULL)")
     return first_by_key(identified, ["record_id", own_place, *FETCH], ARRIVAL_IN_FETCH).drop("record_id")
 

@@ -5,6 +5,7 @@ up the table. Readers follow the newest pointer, so a job may also rewrite a tab
 reading. Nothing is overwritten or deleted. One application at a time may write a table.
 """
 
+import dataclasses
 import json
 import threading
 import uuid
@@ -14,11 +15,12 @@ from datetime import date
 from itertools import groupby
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.joins import drop_matching
+from tallyhouse.operators.ranking import latest_by_key
 from tallyhouse.operators.schema import quoted, sync_columns
 from tallyhouse.operators.sets import union_all
 from tallyhouse.sources.folder import Folder
@@ -26,21 +28,30 @@ from tallyhouse.sources.folder import Folder
 type Audit = Callable[[DataFrame], None]
 
 _WRITE = "write_id=w"
+_PARTITION = "table_partition"
+_APPENDS_PER_MERGE = 8
 
 
 @dataclass(frozen=True)
 class Part:
-    """One written folder of a table. ``label`` is the snapshot that it holds, if any."""
+    """One written folder of a table: a snapshot with a ``label``, a ``partition``, or a number of ``appends``.
+
+    Where it has a ``key``, only the table's last row of each key in ``order`` counts.
+    """
 
     folder: str
     schema: str
     label: str | None = None
+    partition: str | None = None
+    appends: int = 1
+    key: Sequence[str] = ()
+    order: Sequence[str] = ()
 
 
 class TableStore:
     """The published tables under one root folder."""
 
-    _pointer_lock = threading.Lock()
+    _pointer_lock, _merge_lock = threading.Lock(), threading.Lock()
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -49,6 +60,10 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self._newest_pointer(name) is not None
 
+    def version(self, name: str) -> int:
+        """How often the table has changed."""
+        return int((self._newest_pointer(name) or "0").removesuffix(".json"))
+
     def names(self) -> list[str]:
         return [name for name in map(unquote, self.root.names()) if self.exists(name)]
 
@@ -66,13 +81,17 @@ class TableStore:
         entries = [entry for entry in table.names() if "=" in entry]
         writes = {entry for entry in entries if entry.startswith(_WRITE)}
         writes |= {f"{day}/{entry}" for day in set(entries) - writes for entry in (table / day).names()}
-        return sorted((table / folder).path for folder in writes - {part.folder for part in self.parts(name)})
+        used = {part.folder.partition(f"/{_PARTITION}=")[0] for part in self.parts(name)}
+        return sorted((table / folder).path for folder in writes - used)
 
     def parts(self, name: str) -> list[Part]:
         """The table's current folders, oldest first."""
         pointer = self._newest_pointer(name)
         return [Part(**part) for part in json.loads(self._versions(name).read_text(pointer))] if pointer else []
 
+    def snapshot_days(self, name: str) -> list[date]:
+        return [date.fromisoformat(part.label.partition("=")[2]) for part in self.parts(name) if part.label]
+
     def read(self, name: str, default: DataFrame | None = None) -> DataFrame:
         """The table with the columns of its latest write, or ``default`` if it was never written."""
         parts = self.parts(name)
@@ -82,13 +101,39 @@ class TableStore:
             raise LookupError(f"No table {name!r} in {self.root.path}")
         return default
 
-    def replace(
-        self, name: str, df: DataFrame, partition_by: Sequence[str] = (), audit: Audit | None = None
+    def read_partition(self, name: str, partition: str) -> DataFrame:
+        """The folders that ``rewrite`` would read for one partition. They can hold other rows too."""
+        parts = self.parts(name)
+        return self._read_some(name, parts, [part for part in parts if part.partition in (None, partition)])
+
+    def replace(self, name: str, df: DataFrame, audit: Audit | None = None, partition: str | None = None) -> DataFrame:
+        """Replace the table and return it. ``audit`` sees the written rows and vetoes by raising.
+
+        With a ``partition``, the table is laid out for ``rewrite``.
+        """
+        written = self._write(name, df, partition)
+        return self._commit(name, written, lambda old: False, audit)
+
+    def rewrite(
+        self,
+        name: str,
+        partition: str,
+        touched: DataFrame,
+        change: Callable[[DataFrame | None], DataFrame],
+        audit: Audit | None = None,
     ) -> DataFrame:
-        """Replace the table and return it. ``audit`` sees the written rows and vetoes by raising."""
-        part = Part(_new_folder(), df.schema.json())
-        df.write.partitionBy(*partition_by).parquet(self._path(name, part))
-        return self._commit(name, part, lambda old: False, audit)
+        """Replace the partitions that ``touched`` has rows in by ``change`` of their rows, and return the table.
+
+        ``partition`` is an SQL expression with few values, such as a month or a type. The other partitions keep
+        their files, so ``change`` must not move rows into them. It gets None if the table was never written.
+        """
+        old = self.parts(name)
+        if not old:
+            return self.replace(name, change(None), audit, partition)
+        wanted = {None, *touched.select(F.collect_set(_partition_name(partition))).first()[0]}
+        rows = self._read_some(name, old, [part for part in old if part.partition in wanted])
+        parts = [*(part for part in old if part.partition not in wanted), *self._write(name, change(rows), partition)]
+        return self._commit(name, parts, lambda part: False, audit)
 
     def replace_snapshot(
         self, name: str, df: DataFrame, column: str, day: date, audit: Audit | None = None
@@ -97,12 +142,21 @@ class TableStore:
         label = f"{column}={day.isoformat()}"
         part = Part(f"{label}/{_new_folder()}", df.schema.json(), label)
         df.drop(column).write.parquet(self._path(name, part))
-        return self._commit(name, part, lambda old: old.label != label, audit)
+        return self._commit(name, [part], lambda old: old.label != label, audit)
+
+    def append(self, name: str, df: DataFrame, key: Sequence[str] = (), order: Sequence[str] = ()) -> None:
+        """Add rows at the cost of just these. With a ``key``, which must be distinct in ``df``, this is an upsert.
 
-    def append(self, name: str, df: DataFrame) -> None:
-        part = Part(_new_folder(), df.schema.json())
-        df.write.parquet(self._path(name, part))
-        self._commit(name, part, lambda old: True)
+        Readers then see only each key's last row in ``order``. Whenever the last eight folders hold equally many
+        appends they are merged, which no reader notices, so a million appends leave fewer than fifty folders.
+        """
+        (part,) = self._write(name, df)
+        self._commit(name, [dataclasses.replace(part, key=key, order=order)], lambda old: True)
+        with self._merge_lock:
+            while len(tail := self._alike_tail(name)) >= _APPENDS_PER_MERGE:
+                (part,), appends = self._write(name, self._read(name, tail)), tail[-1].appends * _APPENDS_PER_MERGE
+                merged = dataclasses.replace(tail[-1], folder=part.folder, appends=appends)
+                self._commit(name, [merged], lambda old: old not in tail)
 
     def append_log(self, name: str, df: DataFrame, origin: Sequence[str]) -> DataFrame:
         """Log the rows whose ``origin`` (such as their page) is new, and return the whole log.
@@ -119,23 +173,43 @@ class TableStore:
             self.append(name, unseen)
         return self.read(name, default=df.limit(0))
 
-    def _commit(self, name: str, part: Part, keep: Callable[[Part], bool], audit: Audit | None = None) -> DataFrame:
-        written = self._read(name, [part])
+    def _write(self, name: str, df: DataFrame, partition: str | None = None) -> list[Part]:
+        whole = Part(_new_folder(), df.schema.toNullable().json())
+        if not partition:
+            df.write.parquet(self._path(name, whole))
+            return [whole]
+        labelled = df.withColumn(_PARTITION, _partition_name(partition))
+        labelled.write.partitionBy(_PARTITION).parquet(self._path(name, whole))
+        entries = [entry for entry in (self._folder(name) / whole.folder).names() if entry.startswith(_PARTITION)]
+        names = {f"{whole.folder}/{entry}": unquote(entry.partition("=")[2]) for entry in entries}
+        return [Part(folder, whole.schema, partition=value) for folder, value in names.items()] or [whole]
+
+    def _commit(
+        self, name: str, new: list[Part], keep: Callable[[Part], bool], audit: Audit | None = None
+    ) -> DataFrame:
+        written = self._read(name, new)
         if audit:
             audit(written)
         with self._pointer_lock:
-            last = int((self._newest_pointer(name) or "0").removesuffix(".json"))
-            parts = [asdict(kept) for kept in [*filter(keep, self.parts(name)), part]]
-            self._versions(name).create_text(f"{last + 1:010d}.json", json.dumps(parts))
+            parts = [asdict(kept) for kept in [*filter(keep, self.parts(name)), *new]]
+            self._versions(name).create_text(f"{self.version(name) + 1:010d}.json", json.dumps(parts))
         return written
 
+    def _alike_tail(self, name: str) -> list[Part]:
+        runs = groupby(self.parts(name), lambda part: (part.appends, part.schema))
+        return [list(alike) for _, alike in runs][-1]
+
     def _read(self, name: str, parts: list[Part]) -> DataFrame:
         scans = []
-        for schema_json, alike in groupby(parts, lambda part: part.schema):
+        for (schema_json, _), alike in groupby(parts, lambda part: (part.schema, part.partition is None)):
             schema = StructType.fromJson(json.loads(schema_json))
             reader = self.spark.read.schema(schema).option("basePath", self._folder(name).path)
             scans.append(reader.parquet(*(self._path(name, part) for part in alike)))
-        return union_all(*(sync_columns(scan, schema) for scan in scans))
+        rows, newest = union_all(*(sync_columns(scan, schema) for scan in scans)), parts[-1]
+        return latest_by_key(rows, newest.key, newest.order) if newest.key and len(parts) > 1 else rows
+
+    def _read_some(self, name: str, parts: list[Part], chosen: list[Part]) -> DataFrame:
+        return self._read(name, chosen) if chosen else self._read(name, parts[-1:]).limit(0)
 
     def _folder(self, name: str) -> Folder:
         return self.root / quote(name, safe="")
@@ -152,3 +226,8 @@ class TableStore:
 
 def _new_folder() -> str:
     return f"{_WRITE}{uuid.uuid4().hex}"
+
+
+def _partition_name(partition: str) -> Column:
+    """Null and empty values share one partition, since neither can name a folder."""
+    return F.expr(f"coalesce(nullif(string({partition}), ''), 'none')")

@@ -4,6 +4,8 @@ Pages may come in any order, so unlike the batch load it never lets an older rec
 The stream needs no state of its own: the log knows its pages, and merging a record again changes nothing.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from tallyhouse.ingest import crm
@@ -11,7 +13,7 @@ from tallyhouse.operators.ranking import latest_by_key
 from tallyhouse.operators.schema import sync_columns
 from tallyhouse.session import run_together
 from tallyhouse.sources.pages import ARRIVAL, PAGE, records
-from tallyhouse.streaming.sinks import KeyedTable, drain
+from tallyhouse.streaming.sinks import drain
 from tallyhouse.warehouse import Warehouse
 
 MIRROR = "crm_stream_objects"
@@ -25,10 +27,10 @@ def follow_pages(wh: Warehouse, landed: DataFrame) -> DataFrame:
     """Log and merge the object records of every good page in the stream ``landed``; return the mirror."""
     store = wh.store
     pages = crm.incremental_pages(landed).where(crm.IS_OBJECT)
-    mirror = KeyedTable(store, MIRROR, crm.OBJECT_KEY, _VERSION_ORDER)
+    upsert = partial(store.append, MIRROR, key=crm.OBJECT_KEY, order=_VERSION_ORDER)
     if not store.exists(MIRROR):
         # Rows of the batch mirror have no arrival, so a record of the same age replaces them.
-        mirror.upsert(sync_columns(crm.objects(wh), _versions(crm.flatten_objects(records(pages))).schema))
+        upsert(sync_columns(crm.objects(wh), _versions(crm.flatten_objects(records(pages))).schema))
 
     def handle_batch(batch: DataFrame, _: int) -> None:
         extracted = crm.flatten_objects(records(batch)).persist()
@@ -38,13 +40,13 @@ def follow_pages(wh: Warehouse, landed: DataFrame) -> DataFrame:
                 batch.sparkSession,
                 lambda: store.append_log(EXTRACT_LOG, identified, PAGE),
                 lambda: store.append_log(REJECTED_RECORDS, extracted.where("object_id IS NULL"), PAGE),
-                lambda: mirror.upsert(latest_by_key(_versions(identified), crm.OBJECT_KEY, _VERSION_ORDER)),
+                lambda: upsert(latest_by_key(_versions(identified), crm.OBJECT_KEY, _VERSION_ORDER)),
             )
         finally:
             extracted.unpersist()
 
     drain(pages, store, MIRROR, handle_batch)
-    return mirror.compact()
+    return store.read(MIRROR)
 
 
 def _versions(extracted: DataFrame) -> DataFrame:

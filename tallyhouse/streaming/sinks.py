@@ -5,39 +5,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.ranking import latest_by_key
 from tallyhouse.operators.sets import literal_rows
 from tallyhouse.sources.store import TableStore
 
-BATCHES_BETWEEN_COMPACTIONS = 32
-
-
-class KeyedTable:
-    """A stored table in which the last row of each key in ``order`` counts.
-
-    An upsert writes only its own rows, so its cost follows the batch and not the table. Superseded rows
-    are dropped now and then by ``compact``. Upserting the same rows twice changes nothing.
-    """
-
-    def __init__(self, store: TableStore, name: str, key: Sequence[str], order: Sequence[str]):
-        self._store, self._name, self._key, self._order = store, name, key, order
-
-    def upsert(self, rows: DataFrame) -> None:
-        """Add rows that have distinct keys."""
-        self._store.append(self._name, rows)
-        if len(self._store.parts(self._name)) > BATCHES_BETWEEN_COMPACTIONS:
-            self.compact()
-
-    def read(self) -> DataFrame:
-        """The current rows, also between compactions."""
-        return latest_by_key(self._store.read(self._name), self._key, self._order)
-
-    def compact(self) -> DataFrame:
-        """Leave a plain table of the current rows, and return it."""
-        if len(self._store.parts(self._name)) == 1:
-            return self._store.read(self._name)
-        return self._store.replace(self._name, self.read())
-
 
 def drain(stream: DataFrame, store: TableStore, name: str, handle_batch: Callable[[DataFrame, int], None]) -> None:
     """Process every file that has landed since the checkpoint of the stream ``name``, then stop.
@@ -58,10 +28,11 @@ def keep_current(totals: DataFrame, store: TableStore, name: str, key: Sequence[
     """Drain a streaming aggregation into the stored table ``name``, and return that table.
 
     Spark's state holds the running figures and emits those that a batch changed. They are absolute,
-    so writing a batch twice counts nothing twice.
+    so writing a batch twice counts nothing twice. After every batch the table has one row per key.
     """
-    table = KeyedTable(store, name, key, order=["batch_id"])
-    drain(totals, store, name, lambda rows, batch_id: table.upsert(rows.withColumn("batch_id", F.lit(batch_id))))
-    if not store.exists(name):
-        return literal_rows(store.spark, [], totals.schema.toDDL())
-    return table.compact().drop("batch_id")
+
+    def upsert(rows: DataFrame, batch_id: int) -> None:
+        store.append(name, rows.withColumn("batch_id", F.lit(batch_id)), key, order=["batch_id"])
+
+    drain(totals, store, name, upsert)
+    return store.read(name, default=literal_rows(store.spark, [], totals.schema.toDDL())).drop("batch_id")

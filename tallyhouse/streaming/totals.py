@@ -16,7 +16,7 @@ def latest_legs(landed: DataFrame) -> DataFrame:
     """The newest version of each bank leg on any good page, and how often the leg was seen."""
     version = F.struct(*leg_order(), "updated_at", "state", "currency", "amount")
     return (
-        TRANSACTIONS.log_rows(records(_thinned(TRANSACTIONS.own(landed))))
+        TRANSACTIONS.log_rows(records(TRANSACTIONS.own(landed)))
         .groupBy("leg_key")
         .agg(F.max(version).alias("newest"), F.count("*").alias("times_seen"))
         .select(
@@ -47,7 +47,7 @@ def stock_balances(legs: DataFrame) -> DataFrame:
 def request_health(landed: DataFrame) -> DataFrame:
     """Requests, failures, throttling and the slowest answer per resource and clock hour."""
     return (
-        distinct_pages(_thinned(landed.drop("body", "params_json", "source_file")))
+        distinct_pages(landed.drop("body", "params_json", "source_file"))
         .groupBy("source_system", "resource_name", F.date_trunc("hour", "requested_at").alias("hour_start"))
         .agg(
             F.expr("count(*) AS requests"),
@@ -57,12 +57,3 @@ def request_health(landed: DataFrame) -> DataFrame:
             F.expr("max(duration_ms) AS max_duration_ms"),
         )
     )
-
-
-def _thinned(landed: DataFrame) -> DataFrame:
-    """Leave at most one copy of a page per reading task.
-
-    A stream deduplicates only after its shuffle. Without this salted pass, all copies of a page that
-    landed very often would go to one task.
-    """
-    return landed.withColumn("_salt", F.spark_partition_id()).dropDuplicates(["request_id", "_salt"]).drop("_salt")

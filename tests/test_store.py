@@ -4,7 +4,7 @@ import pytest
 
 from tallyhouse import Settings
 from tallyhouse.operators.sets import literal_rows
-from tallyhouse.session import SHARED_FOLDER_SETTING, run_together, stage
+from tallyhouse.session import SHARED_FOLDER_SETTING, run_together, scratch_scope, stage
 from tests.support import Crash, at, crash_before_publishing, day, rows, values
 
 
@@ -63,6 +63,39 @@ def test_an_origin_is_logged_once(site, spark):
     assert len(site.store.parts("log")) == 2
 
 
+def test_many_appends_leave_few_folders(site, spark):
+    for number in range(17):
+        site.store.append("log", spark.range(number, number + 1, numPartitions=1))
+    assert values(site.store.read("log"), "id") == list(range(17))
+    assert [part.appends for part in site.store.parts("log")] == [8, 8, 1]
+
+
+def test_merging_folders_does_not_change_what_upserts_show(site, spark):
+    for version in (3, 9, 1, 4, 2, 8, 5, 6, 7):
+        site.store.append("t", literal_rows(spark, [(version % 2, version)], "k int, v int"), ["k"], ["v"])
+    assert rows(site.store.read("t")) == [(0, 8), (1, 9)]
+    assert len(site.store.parts("t")) == 2
+
+
+def test_a_rewrite_reads_and_replaces_only_the_touched_partitions(site, spark):
+    def kinds(*names):
+        return literal_rows(spark, [(name,) for name in names], "kind string")
+
+    site.store.replace("t", kinds("a/b", "c", None, ""), partition="kind")
+    untouched = [part for part in site.store.parts("t") if part.partition == "none"]
+    site.store.rewrite("t", "kind", kinds("a/b", "new"), lambda old: old.union(old).union(kinds("new")))
+    table = site.store.rewrite("t", "kind", kinds("c"), lambda old: old.limit(0))
+    assert values(table, "kind") == [None, "", "a/b", "a/b", "new"]
+    assert site.store.parts("t")[:1] == untouched and not site.store.unused_folders("t")
+
+
+def test_scratch_folders_go_with_their_scope(spark):
+    outside = stage(spark.range(1))
+    with scratch_scope():
+        (inside,) = run_together(spark, lambda: stage(spark.range(1)))
+    assert [Path(df.inputFiles()[0].removeprefix("file:")).exists() for df in (outside, inside)] == [True, False]
+
+
 def test_logging_no_rows_writes_nothing(site, spark):
     assert site.store.append_log("log", spark.range(0), ["id"]).isEmpty()
     assert not Path(site.store_dir, "log").exists()
@@ -87,6 +120,10 @@ def test_report_days_follow_the_local_calendar():
     assert sunday.next_crm_run == monday.next_crm_run == at("2026-07-06T05:30")
 
 
+def test_the_cost_backfill_follows_the_clock():
+    assert Settings(now=at("2027-01-07")).cost_backfill_days[::4] == [day("2026-12-17"), day("2027-01-07")]
+
+
 def test_times_without_a_zone_are_refused():
     with pytest.raises(ValueError, match="zone"):
         Settings(now=at("2026-07-05").replace(tzinfo=None))

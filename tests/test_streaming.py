@@ -4,7 +4,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tallyhouse.streaming import crm_mirror, jobs, sinks
+from tallyhouse.streaming import crm_mirror, jobs
 from tests.support import BIN, SHELF, at, crash_before_publishing, crm_object, move, page, payment, rows
 
 STREAMS = [
@@ -37,7 +37,9 @@ def test_batches_order_and_crashes_do_not_change_the_result(site, sample_dir, jo
     deliver(2)
     with crash_before_publishing(sink):
         site.run(job, files_per_batch=1)
-    assert settled(rows(site.run(job, files_per_batch=1))) == settled(rows(job(site.spark, sample_dir)))
+    expected = settled(rows(job(site.spark, sample_dir)))
+    assert settled(rows(site.run(job, files_per_batch=1))) == expected
+    assert len(site.store.parts(sink)) > 1 and site.store.read(sink).count() == len(expected)
 
 
 def test_an_older_record_never_replaces_a_newer_one(site):
@@ -66,10 +68,13 @@ def test_a_page_that_lands_again_counts_once(site):
     assert rows(health, "hour_start requests failures throttled retries") == [(at("2026-07-01T10:00"), 2, 1, 1, 1)]
 
 
-def test_superseded_balances_are_compacted_away(site, monkeypatch):
-    monkeypatch.setattr(sinks, "BATCHES_BETWEEN_COMPACTIONS", 1)
-    for number, (source, destination) in enumerate([(None, SHELF), (SHELF, SHELF), (SHELF, BIN)]):
-        site.land(move(number, source, destination, 2))
-    balances = site.run(jobs.stream_stock_balances, files_per_batch=1)
-    assert rows(balances, "location_id balance leg_count") == [(SHELF, 0, 4), (BIN, 2, 1)]
-    assert site.store.read("stock_stream_balances").count() == 2
+def test_readers_see_one_row_per_key_after_a_stop(site):
+    table = "stock_stream_balances"
+    site.land(move(1, None, SHELF, 5)).land(move(2, None, SHELF, 5)).run(jobs.stream_stock_balances, files_per_batch=1)
+    earlier = site.store.parts(table)
+    with crash_before_publishing(table):
+        site.land(move(3, SHELF, BIN, 2)).run(jobs.stream_stock_balances)
+    site.store.register_views()
+    assert rows(site.spark.table(table), "location_id balance") == [(SHELF, 10)]
+    assert rows(site.run(jobs.stream_stock_balances), "location_id balance leg_count") == [(SHELF, 8, 3), (BIN, 2, 1)]
+    assert site.store.parts(table)[:-1] == earlier
