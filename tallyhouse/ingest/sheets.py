@@ -11,10 +11,11 @@ from tallyhouse.functions.text import is_blank
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.sets import literal_rows, union_all
 from tallyhouse.session import run_together
-from tallyhouse.sources.sheets import LINE_ORDER, READERS, SHEETS, TEXT, Sheet, entries, is_data_line
+from tallyhouse.sources.sheets import LINE_ORDER, READERS, SHEETS, TEXT, Sheet, data_lines, entries, is_data_line
 from tallyhouse.warehouse import Warehouse
 
 BAD_CELLS = "sheet_bad_cells"
+DATA_LINES = "sheet_data_lines"
 
 
 def sheet_entries(wh: Warehouse, sheet: Sheet, *columns: str) -> DataFrame:
@@ -23,6 +24,13 @@ def sheet_entries(wh: Warehouse, sheet: Sheet, *columns: str) -> DataFrame:
     return typed.selectExpr(*(columns or sheet.columns))
 
 
+def sheet_lines(wh: Warehouse, sheet: Sheet, *columns: str) -> DataFrame:
+    """Like ``sheet_entries``, but with every data line, also those that lack or repeat a key."""
+    is_loaded = wh.has_stored(DATA_LINES) and wh.has_stored(_table_name(sheet))
+    lines = wh.store.read_partition(DATA_LINES, sheet.name) if is_loaded else wh.source(sheet.landed_in)
+    return data_lines(lines, sheet, columns)
+
+
 def landed_sheet_lines(wh: Warehouse) -> DataFrame:
     """The landed lines of all declared sheets, each taken from the table that it belongs in."""
     names: dict[str, list[str]] = {}
@@ -44,9 +52,10 @@ def load_sheets(wh: Warehouse, rows: DataFrame) -> DataFrame:
     lines = rows.where(is_data_line(_per_sheet(lambda sheet: sheet.header_lines)))
     declared = rows.where(F.col("sheet").isin([sheet.name for sheet in SHEETS]))
     delivered = declared.select(F.collect_set("sheet")).first()[0]
-    bad_cells, *published = run_together(
+    bad_cells, _, *published = run_together(
         wh.spark,
         lambda: wh.store.replace(BAD_CELLS, _bad_cells(lines)),
+        lambda: wh.store.rewrite(DATA_LINES, "sheet", declared, lambda _: lines),
         *(partial(publish, sheet) for sheet in SHEETS if sheet.name in delivered),
     )
     counted = union_all(

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.ingest.sheets import sheet_entries
+from tallyhouse.ingest.sheets import sheet_entries, sheet_lines
 from tallyhouse.operators.joins import keep_matching, reconcile
 from tallyhouse.operators.sets import union_all
 from tallyhouse.quality import checks
@@ -86,9 +86,8 @@ def audit_column_rules(wh: Warehouse) -> DataFrame:
 
 def audit_unique_keys(wh: Warehouse) -> DataFrame:
     """The business keys that repeat. Keys with a null part are skipped, but stock without a lot counts."""
-    sheet_rows = wh.source("sheet_rows")
-    members = sheets.data_lines(sheet_rows, sheets.MEMBERS, ["email", "export_date"])
-    planning = sheets.data_lines(sheet_rows, sheets.PLANNING, ["product_code"])
+    members = sheet_lines(wh, sheets.MEMBERS, "email", "export_date")
+    planning = sheet_lines(wh, sheets.PLANNING, "product_code")
     quants = erp.quants(wh).select("product_id", "location_id", "lot_id")
     keys = {
         "variant_code": erp.variants(wh).select("product_code").dropna(),

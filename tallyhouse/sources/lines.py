@@ -1,4 +1,4 @@
-"""Line numbers for text and CSV files that many tasks read."""
+"""Line numbers for text files that many tasks read."""
 
 from collections.abc import Sequence
 
@@ -13,10 +13,10 @@ def number_lines(scan: DataFrame, file_columns: Sequence[str]) -> DataFrame:
     """Replace the ``_metadata`` column of a file scan by ``line_no``, counting from 1 in each file.
 
     ``file_columns`` identify a file, which may come in several pieces; these count in name order.
-    Each split numbers its own lines, and only the splits' sizes are brought together. The rows are
-    staged first, as a second scan might be split differently.
+    Each split numbers its own lines, and only the splits' sizes are brought together and staged.
+    The text is written nowhere, so every use of the result reads the files again.
     """
-    rows = stage(
+    rows = _with_fixed_splits(
         scan.selectExpr(
             "* EXCEPT (_metadata)",
             "_metadata.file_path AS _piece",
@@ -32,3 +32,9 @@ def number_lines(scan: DataFrame, file_columns: Sequence[str]) -> DataFrame:
     )
     numbered = lookup(rows, offsets, ["_piece", "_split"]).withColumn("line_no", F.expr("_serial + _offset"))
     return numbered.drop("_piece", "_split", "_serial", "_offset")
+
+
+def _with_fixed_splits(scan: DataFrame) -> DataFrame:
+    """The same rows in tasks that are planned only once. Otherwise the splits would follow the number of executors."""
+    spark = scan.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(scan._jdf.rdd(), scan._jdf.schema()), spark)

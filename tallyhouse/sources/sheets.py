@@ -6,13 +6,14 @@ data line of each key; in a sheet without a key, every data line is one.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from string import ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import as_date, as_number, is_blank, non_blank
 from tallyhouse.operators.ranking import latest_by_key
+from tallyhouse.session import stage
+from tallyhouse.sources.csv_records import csv_records
 from tallyhouse.sources.lines import number_lines
 
 TEXT, NUMBER, DATE = "text", "number", "date"
@@ -149,14 +150,13 @@ SHEETS = (
 def read_sheet_exports(spark: SparkSession, root: str) -> DataFrame:
     """Read the CSV files ``<root>/sheet=<name>/file_no=<n>/*`` as numbered lines of cells.
 
-    Columns A to Z are declared as text; typing comes later, so that a bad cell can be reported.
-    A row without even a comma isn't counted, but spreadsheets export blank rows with their commas.
+    Every record counts as a line, also an empty one, and all its cells are read as text. The declared
+    types come later, so that a bad cell can be reported.
     """
-    grid = ", ".join(f"{letter} string" for letter in ascii_uppercase)
-    reader = spark.read.schema(f"{grid}, sheet string, file_no bigint")
-    scan = reader.csv(root, escape='"', multiLine=True)
-    lines = scan.select("sheet", "file_no", F.array(*ascii_uppercase).alias("cells"), "_metadata")
-    return number_lines(lines, ["sheet", "file_no"]).select("sheet", *LINE_ORDER, "cells")
+    file = ["sheet", "file_no"]
+    scan = spark.read.schema("line_text string, sheet string, file_no bigint").text(root, lineSep="\n")
+    records = csv_records(number_lines(scan.select("*", "_metadata"), file), file)
+    return stage(records, partition_by=["sheet"]).select("sheet", *LINE_ORDER, "cells")
 
 
 def is_data_line(header_lines: Column | int) -> Column:

@@ -1,9 +1,16 @@
 import csv
+import io
+import random
+
+import pytest
 
 from tallyhouse.ingest import jobs
 from tallyhouse.ingest.sheets import BAD_CELLS
+from tallyhouse.operators.sets import literal_rows
+from tallyhouse.quality import jobs as quality_jobs
+from tallyhouse.sources.csv_records import csv_records
 from tallyhouse.supply import jobs as supply_jobs
-from tests.support import day, rows, sheet
+from tests.support import day, rows, sheet, values
 
 
 def test_every_line_is_accounted_for(site):
@@ -43,6 +50,29 @@ def test_models_read_what_was_loaded_from_csv_exports(site, tmp_path):
     assert rows(site.store.read(BAD_CELLS), "sheet line_no found") == [("planning", 8, "1,200")]
 
 
+@pytest.mark.parametrize("lines_per_chunk", [1, 7, 1000])
+def test_records_are_found_as_by_a_sequential_reader(spark, lines_per_chunk):
+    chance = random.Random(4)
+    files = ["".join(chance.choices(['"', '""', ",", ',"', "\n", "\n", "a", "é"], k=300)) + "z" for _ in range(6)]
+    lines = [(n, number, line) for n, text in enumerate(files) for number, line in enumerate(text.split("\n"), 1)]
+    expected = [
+        (n, number, cells or [""])
+        for n, text in enumerate(files)
+        for number, cells in enumerate(csv.reader(io.StringIO(text)), 1)
+    ]
+    numbered = literal_rows(spark, lines, "file int, line_no long, line_text string")
+    assert rows(csv_records(numbered, ["file"], lines_per_chunk)) == expected
+
+
+def test_empty_header_lines_and_far_cells_cost_no_line(site, tmp_path):
+    folder = tmp_path / "exports" / "sheet=planning" / "file_no=1"
+    folder.mkdir(parents=True)
+    (folder / "planning.csv").write_text("Planning\n\nnotes\n\n,\ncode\nP1\nP2\n\nP2\n" + "," * 700 + "far\n")
+    assert rows(site.run(jobs.sheet_table_load, export_dir=str(tmp_path / "exports"))) == [("planning", 4, 2, 1, 1, 0)]
+    assert values(site.store.read("sheet_planning"), "line_no") == [7, 10]
+    assert rows(site.run(quality_jobs.check_unique_keys)) == [("planning_code", "P2", 2)]
+
+
 def test_a_sheet_is_emptied_only_by_an_empty_export(site, tmp_path):
     site.land(sheet("teams", ["Ada", "IT"]), sheet("deal_stages", ["won", "Won"])).run(jobs.sheet_table_load)
     folder = tmp_path / "exports" / "sheet=teams" / "file_no=1"
