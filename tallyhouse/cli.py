@@ -5,8 +5,11 @@ import inspect
 import logging
 import tomllib
 import typing
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, date, datetime
+from logging.handlers import QueueHandler
+from queue import SimpleQueue
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +18,7 @@ from tallyhouse.operators.sets import literal_rows
 from tallyhouse.plans import jobs as build_jobs
 from tallyhouse.quality import jobs as quality_jobs
 from tallyhouse.revenue import jobs as revenue_jobs
-from tallyhouse.session import create_session
+from tallyhouse.session import create_session, scratch_scope
 from tallyhouse.settings import Settings
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.store import TableStore
@@ -34,17 +37,30 @@ JOBS: dict[str, Job] = {
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run the command line and return its exit code."""
+    """Run the command line and return its exit code: 1 if the job could do only a part of its work."""
     given = _parser().parse_args(arguments)
-    logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    logging.getLogger("tallyhouse").setLevel(logging.INFO)
     spark = create_session(given.master)
-    result = {"sql": _query, "unused_folders": _unused_folders}.get(given.command, _run)(spark, given)
-    if given.output:
-        result.write.parquet(given.output)
-    else:
-        result.show(given.show, truncate=given.width)
-    return int(given.fail_on_rows and not result.isEmpty())
+    with _logged_errors() as errors, scratch_scope():
+        result = {"sql": _query, "unused_folders": _unused_folders}.get(given.command, _run)(spark, given)
+        if given.output:
+            result.write.parquet(given.output)
+        else:
+            result.show(given.show, truncate=given.width)
+        return int(not errors.empty() or given.fail_on_rows and not result.isEmpty())
+
+
+@contextmanager
+def _logged_errors() -> Iterator[SimpleQueue]:
+    """Show the jobs' log, and collect its errors."""
+    logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    log, collector = logging.getLogger("tallyhouse"), QueueHandler(SimpleQueue())
+    log.setLevel(logging.INFO)
+    collector.setLevel(logging.ERROR)
+    log.addHandler(collector)
+    try:
+        yield collector.queue
+    finally:
+        log.removeHandler(collector)
 
 
 def _run(spark: SparkSession, given: argparse.Namespace) -> DataFrame:

@@ -1,8 +1,11 @@
 """Entry points of the loads and of the reports about them. Keyword options go to ``Warehouse``."""
 
 from collections.abc import Sequence
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.functions import json
 from tallyhouse.ingest import (
@@ -19,7 +22,7 @@ from tallyhouse.ingest import (
 )
 from tallyhouse.session import stage
 from tallyhouse.sources.database import Database
-from tallyhouse.sources.dumps import Dumps, read_dump_files, shown_fields
+from tallyhouse.sources.dumps import Dumps, list_dump_files, read_dump_files, shown_fields
 from tallyhouse.sources.pages import PAGE, page_outcomes
 from tallyhouse.sources.sheets import read_sheet_exports
 from tallyhouse.warehouse import Warehouse
@@ -31,13 +34,18 @@ def erp_snapshot_load(
     """Merge the pending ERP dumps into the mirror and publish its typed tables; return the rows that have an id.
 
     The dumps are the text files under ``dump_dir`` or, without one, the landed lines. A nightly
-    schedule sets ``require_recent``, which refuses to run on stale dumps alone.
+    schedule sets ``require_recent``, which refuses to run on stale dumps alone. A blocked table is logged as an
+    error once the others are loaded.
     """
     wh = Warehouse(spark, data_dir, **options)
-    lines = read_dump_files(spark, dump_dir, after=erp_dumps.last_loaded(wh)) if dump_dir else wh.source("erp_dump")
+    if dump_dir:
+        files, read_since = list_dump_files(spark, dump_dir), partial(read_dump_files, spark, dump_dir)
+    else:
+        files = wh.source("erp_dump").groupBy("dumped_at", "file_no").agg(F.count("*").alias("size"))
+        read_since = partial(_landed_lines, wh)
     if require_recent:
-        erp_dumps.require_recent_dump(wh, lines)
-    return erp_dumps.rows_by_id(erp_dumps.load_dumps(wh, lines))
+        erp_dumps.require_recent_dump(wh, files)
+    return erp_dumps.rows_by_id(erp_dumps.load_dumps(wh, files, read_since))
 
 
 def erp_database_snapshot(
@@ -234,5 +242,10 @@ def source_freshness(spark: SparkSession, data_dir: str, **options) -> DataFrame
     return monitoring.freshness(Warehouse(spark, data_dir, **options))
 
 
+def _landed_lines(wh: Warehouse, since: datetime | None) -> DataFrame:
+    lines = wh.source("erp_dump")
+    return lines.where(F.col("dumped_at") >= since) if since else lines
+
+
 def _landed_dumps(wh: Warehouse) -> Dumps:
     return Dumps(wh.source("erp_dump"), wh.settings)

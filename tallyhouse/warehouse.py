@@ -6,10 +6,13 @@ from collections.abc import Callable
 from concurrent.futures import Future
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tallyhouse.operators.schema import sync_columns
 from tallyhouse.session import configure, scratch_dir
 from tallyhouse.settings import Settings
-from tallyhouse.sources.landing import read_landed
+from tallyhouse.sources.landing import SCHEMAS, read_landed
 from tallyhouse.sources.store import TableStore
 
 type Model = Callable[["Warehouse"], DataFrame]
@@ -35,10 +38,12 @@ class Warehouse:
         self.data_dir = data_dir
         self.settings = settings or Settings()
         self._store = TableStore(spark, store_dir) if store_dir else None
-        self._sources = dict(sources or {})
+        self.keeps_results = store_dir is not None
+        self._given = dict(sources or {})
+        self._sources = dict(self._given)
         self._results: dict[Model, Future[DataFrame]] = {}
         self._published: set[Model] = set()
-        self._lock = threading.Lock()
+        self._lock = threading.RLock()
 
     @property
     def store(self) -> TableStore:
@@ -48,10 +53,13 @@ class Warehouse:
             return self._store
 
     def source(self, name: str) -> DataFrame:
-        """A landed table. Its files are listed once, so all models of a run see the same rows."""
+        """An input table: as an ERP load has stored it under that name, or else as it landed.
+
+        Its files are listed once, so all models of a run see the same rows.
+        """
         with self._lock:
             if name not in self._sources:
-                self._sources[name] = read_landed(self.spark, self.data_dir, name)
+                self._sources[name] = self._loaded_from_erp(name) or read_landed(self.spark, self.data_dir, name)
             return self._sources[name]
 
     def has_stored(self, name: str) -> bool:
@@ -63,7 +71,7 @@ class Warehouse:
 
     def reopened(self, settings: Settings | None = None) -> "Warehouse":
         """A new view of the same inputs and store, in which models see what was stored meanwhile."""
-        return Warehouse(self.spark, self.data_dir, self.store.root.path, settings or self.settings, self._sources)
+        return Warehouse(self.spark, self.data_dir, self.store.root.path, settings or self.settings, self._given)
 
     def await_published(self, table: Model) -> Future[DataFrame]:
         """Make other models wait for the published copy of ``table``, given through the future."""
@@ -74,6 +82,10 @@ class Warehouse:
     def publishes(self, table: Model) -> bool:
         return table in self._published
 
+    def published_or(self, table: Model, lighter: Model) -> DataFrame:
+        """A build's published copy of ``table``. Outside of one, ``lighter`` gives the same rows with fewer joins."""
+        return table(self) if self.publishes(table) else lighter(self)
+
     def result_of(self, table: Model) -> DataFrame:
         """The DataFrame of a model, declared by whoever asks for it first."""
         mine: Future[DataFrame] = Future()
@@ -90,6 +102,14 @@ class Warehouse:
         """Run a model's own definition, even if it has a shared or published result."""
         return table.__wrapped__(self)
 
+    def _loaded_from_erp(self, name: str) -> DataFrame | None:
+        """The mirror from dumps or else from the database, in which a row that has vanished counts as deleted."""
+        mirror = self.stored(f"erp_table_{name}") or self.stored(f"erp_replica_{name}")
+        if mirror is None:
+            return None
+        conformed = sync_columns(mirror, StructType.fromDDL(f"{SCHEMAS[name]}, _deleted_at timestamp"))
+        return conformed.withColumn("deleted_at", F.coalesce("deleted_at", "_deleted_at")).drop("_deleted_at")
+
 
 def model(definition: Model) -> Model:
     """Mark a function as a table definition that other models build on by calling it.

@@ -4,13 +4,16 @@ import random
 import uuid
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
-from tallyhouse import Settings
+from tallyhouse import Settings, session
+from tallyhouse.cli import main
 from tallyhouse.ingest import erp_dumps, jobs
 from tallyhouse.operators.sets import literal_rows
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.dumps import Dumps, read_dump_files, spark_type
+from tallyhouse.supply import jobs as supply_jobs
 from tests.support import Site, at, crash_before_publishing, dump, rows, spark_settings, values
 
 NIGHTS = ["2026-07-01", "2026-07-02", "2026-07-03", "2026-07-04"]
@@ -183,6 +186,56 @@ def test_nightly_loads_with_crashes_and_reruns_give_the_same_mirror(site):
     assert site.store.read(erp_dumps.REJECTED_LINES).count() == 2
 
 
+def test_the_last_repeat_wins_whatever_its_columns(site):
+    site.land(dump(NIGHTS[0], "COPY t (name, id) FROM stdin;", "old\t1"))
+    site.land(dump(NIGHTS[0], "COPY t (id, name) FROM stdin;", "1\tnew", file_no=2))
+    assert values(site.run(jobs.erp_snapshot_load), "fields") == ["id=1|name=new"]
+
+
+def test_a_late_file_completes_the_newest_dump_and_is_reported_for_an_older_one(site, caplog):
+    site.land(dump(NIGHTS[0], *table("t", "id bigint", "1", "2")), dump(NIGHTS[1], *table("t", "id bigint", "1")))
+    assert rows(site.run(jobs.erp_snapshot_load), "row_id deleted_at") == [("1", None), ("2", SECOND)]
+    site.land(dump(NIGHTS[1], *table("t", "id bigint", "2"), file_no=2))
+    site.land(dump(NIGHTS[0], *table("t", "id bigint", "3"), file_no=2))
+    assert rows(site.run(jobs.erp_snapshot_load), "row_id deleted_at") == [("1", None), ("2", None)]
+    assert rows(site.store.read(erp_dumps.LATE_FILES), "dumped_at file_no") == [(FIRST, 2)]
+    assert site.store.read(erp_dumps.RUNS).count() == 2
+    assert "1 dump files came after a newer dump" in caplog.text
+
+
+def test_a_blocked_table_keeps_its_files_and_fails_the_command_after_the_others_are_loaded(site):
+    command = ["erp_snapshot_load", "--data-dir", site.land(SERIES[0]).data_dir, "--store-dir", site.store_dir]
+    assert main(command) == 0
+    blocked = site.store.parts("erp_table_part"), site.store.read_partition(erp_dumps.MIRROR, "part").inputFiles()
+    site.land(SERIES[2])
+    assert main(command) == 1
+    assert site.store.parts("erp_table_part") == blocked[0]
+    assert set(blocked[1]) < set(site.store.read(erp_dumps.MIRROR).inputFiles())
+    assert values(site.store.read("erp_table_tag"), "_deleted_at") == [THIRD, THIRD]
+
+
+def test_no_file_that_the_load_writes_holds_a_secret(site, tmp_path, monkeypatch):
+    folder = tmp_path / "dumps" / "dumped_at=2026-07-01" / "file_no=1"
+    folder.mkdir(parents=True)
+    # The token is made up for the test.
+    lines = [line["line_text"] for _, line in SERIES[0]] + table("app", "id text, api_token text", "1\tmade-up-secret")
+    (folder / "dump.sql").write_text("\n".join(lines))
+    monkeypatch.setattr(session, "scratch_dir", lambda _: str(tmp_path / "scratch" / uuid.uuid4().hex))
+    site.run(jobs.erp_snapshot_load, dump_dir=str(tmp_path / "dumps"), settings=Settings(dropped_erp_pattern="token$"))
+    written = [*tmp_path.glob("scratch/**/*.parquet"), *tmp_path.glob("store/**/*.parquet")]
+    content = str([pq.ParquetFile(file).read().to_pylist() for file in written])
+    assert "res_users" in content and "made-up-secret" not in content
+
+
+def test_the_reports_follow_the_loaded_dumps(site):
+    columns = "id bigint, model text, quantity double precision, is_done boolean"
+    site.land(dump(NIGHTS[0], *table("erp_stock", columns, "1\tmove\t5\tt", "2\tmove\t7\tt")))
+    site.run(jobs.erp_snapshot_load)
+    assert values(site.run(supply_jobs.stock_ledger), "signed_qty") == [-7, -5, 5, 7]
+    site.land(dump(NIGHTS[1], *table("erp_stock", columns, "1\tmove\t6\tt"))).run(jobs.erp_snapshot_load)
+    assert values(site.run(supply_jobs.stock_ledger), "signed_qty") == [-6, 6]
+
+
 def test_rows_without_an_id_are_mirrored_by_content(site):
     def hashed(fields: str) -> tuple[str, str]:
         return fields, hashlib.sha256(fields.encode()).hexdigest()
