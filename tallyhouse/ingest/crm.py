@@ -4,7 +4,7 @@ Absence from an increment means nothing. An object is deleted only when the CRM
 archived, or when ``crm_reconcile`` finds it missing from a complete inventory.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +14,8 @@ from tallyhouse.functions.rules import is_true
 from tallyhouse.functions.text import non_empty
 from tallyhouse.ingest.control import LoadBook
 from tallyhouse.ingest.raw_archive import archive_root
-from tallyhouse.operators.joins import drop_matching
-from tallyhouse.operators.merge import merge_increment
+from tallyhouse.operators.joins import drop_matching, lookup
+from tallyhouse.operators.merge import merge_increment, with_missing_since
 from tallyhouse.operators.ranking import latest_by_key
 from tallyhouse.operators.reshape import with_column_once
 from tallyhouse.session import run_together, stage
@@ -32,6 +32,8 @@ REJECTED_EDGES = "crm_rejected_edges"
 
 OBJECT_KEY = ["object_type", "object_id"]
 EDGE_KEY = ["from_type", "from_id", "to_type", "to_id", "category", "type_id"]
+# The mirrors are stored by type, so a load rewrites only the types that it has news of.
+PARTITIONS = {OBJECTS: "object_type", EDGES: "concat_ws('__', from_type, to_type)"}
 
 # A resource called FROM__TO lists the associations between two object types.
 IS_ASSOCIATION = "contains(resource_name, '__')"
@@ -138,8 +140,8 @@ def merge_pending(wh: Warehouse) -> None:
     pages = successful_pages(pending)
     run_together(
         wh.spark,
-        lambda: merge_objects(wh, flatten_objects(records(pages.where(IS_OBJECT)))),
-        lambda: merge_edges(wh, flatten_edges(records(pages.where(IS_ASSOCIATION)))),
+        lambda: merge_objects(wh, stage(flatten_objects(records(pages.where(IS_OBJECT))).drop("raw_json"))),
+        lambda: merge_edges(wh, stage(flatten_edges(records(pages.where(IS_ASSOCIATION))))),
     )
 
 
@@ -167,7 +169,7 @@ def merge_objects(wh: Warehouse, extracted: DataFrame) -> DataFrame:
         }
     )
     order = ["run_started_at", "attempt", "run_id", "updated_at", *ARRIVAL_IN_FETCH]
-    return wh.store.replace(OBJECTS, merge_increment(objects(wh), changes, OBJECT_KEY, order, ["first_seen_at"]))
+    return _merge(wh, OBJECTS, objects, changes, OBJECT_KEY, order)
 
 
 def merge_edges(wh: Warehouse, extracted: DataFrame) -> DataFrame:
@@ -175,7 +177,7 @@ def merge_edges(wh: Warehouse, extracted: DataFrame) -> DataFrame:
     changes = extracted.where(HAS_ENDPOINTS).selectExpr(
         "*", "run_started_at AS first_seen_at", "run_started_at AS last_seen_at"
     )
-    return wh.store.replace(EDGES, merge_increment(edges(wh), changes, EDGE_KEY, _EDGE_ARRIVAL, ["first_seen_at"]))
+    return _merge(wh, EDGES, edges, changes, EDGE_KEY, _EDGE_ARRIVAL)
 
 
 def archive_tombstone() -> Column:
@@ -240,6 +242,25 @@ def association_types() -> dict[str, Column]:
     return {"from_type": F.get(types, 0), "to_type": F.get(types, 1)}
 
 
+def _merge(
+    wh: Warehouse, name: str, landed: Callable[[Warehouse], DataFrame], changes: DataFrame, key: list, order: list
+) -> DataFrame:
+    """Merge ``changes`` into their types' part of a mirror.
+
+    A fetch from before the inventory that found a row missing can't revive it, however late or often it is merged.
+    """
+
+    def merged(stored: DataFrame | None) -> DataFrame:
+        if stored is None:
+            return merge_increment(with_missing_since(landed(wh)), changes, key, order, ["first_seen_at"])
+        stored = with_missing_since(stored.drop("outcome"))
+        missing = stored.where("missing_since IS NOT NULL").select(*key, "missing_since")
+        news = lookup(changes, missing, key, nulls_equal=True).where("(run_started_at <= missing_since) IS NOT TRUE")
+        return merge_increment(stored, stage(news.drop("missing_since", "raw_json")), key, order, ["first_seen_at"])
+
+    return wh.store.rewrite(name, PARTITIONS[name], changes, merged)
+
+
 def _landed_edges(wh: Warehouse) -> DataFrame:
     listed = wh.source("crm_mirror").selectExpr("object_type", "object_id", "posexplode(edges) AS (position, edge)")
     return listed.selectExpr("object_type AS from_type", "object_id AS from_id", "edge.*", "position")

@@ -1,5 +1,7 @@
 """What changed in the CRM. The mirror holds only the latest state, but the extract log remembers each one."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,29 +11,34 @@ from tallyhouse.operators.history import with_previous
 from tallyhouse.operators.ranking import latest_by_key
 from tallyhouse.operators.sets import union_all
 from tallyhouse.session import stage
-from tallyhouse.sources.pages import ARRIVAL
+from tallyhouse.sources.pages import ARRIVAL_IN_FETCH
 from tallyhouse.warehouse import Warehouse, model
 
+_FETCH_ORDER = ["run_started_at", "attempt", "run_id"]
+
 
 @model
 def property_changes(wh: Warehouse) -> DataFrame:
     """One row per property that differs between two successive versions of an object.
 
-    Versions go by the CRM's own ``updated_at``, starting from the landed mirror, so the copies that
-    overlapping windows bring change nothing. Records without that time can't be placed and are left out.
+    Versions are those that the mirror goes through: the landed one, then one per fetch in arrival order, which is
+    the fetch's record with the latest ``updated_at``. ``changed_at`` is that time or, without one, the fetch's.
     """
-    sightings = union_all(wh.source("crm_mirror"), crm.extract_log(wh)).where("updated_at IS NOT NULL")
-    version = [*crm.OBJECT_KEY, "updated_at"]
-    versions = stage(latest_by_key(sightings, version, ARRIVAL).selectExpr(*version, "properties_json"))
-    pairs = with_previous(versions, crm.OBJECT_KEY, ["updated_at"], "properties_json", F.to_date("updated_at"))
+    sightings = union_all(wh.source("crm_mirror"), crm.extract_log(wh))
+    version = [*crm.OBJECT_KEY, *_FETCH_ORDER]
+    merged = latest_by_key(sightings, version, ["updated_at", *ARRIVAL_IN_FETCH])
+    changed_at = F.coalesce("updated_at", "run_started_at").alias("changed_at")
+    versions = stage(merged.select(*version, changed_at, "properties_json"))
+    month = F.coalesce(F.trunc("run_started_at", "month"), F.lit(date(1970, 1, 1)))
+    pairs = with_previous(versions, crm.OBJECT_KEY, _FETCH_ORDER, "properties_json", month)
     return (
         pairs.where("previous_properties_json != properties_json")
         .withColumn("old", json.parse("previous_properties_json", json.MAP))
         .withColumn("new", json.parse("properties_json", json.MAP))
-        .selectExpr(*version, "explode(map_zip_with(old, new, (name, was, is) -> struct(was, is)))")
+        .selectExpr(*crm.OBJECT_KEY, "changed_at", "explode(map_zip_with(old, new, (name, was, is) -> struct(was, is)))")
         .select(
             *crm.OBJECT_KEY,
-            F.col("updated_at").alias("changed_at"),
+            "changed_at",
             json.text("key").alias("property"),
             json.text("value.was").alias("old_value"),
             json.text("value.is").alias("new_value"),

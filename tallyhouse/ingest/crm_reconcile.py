@@ -29,7 +29,8 @@ def reconcile_objects(wh: Warehouse) -> DataFrame:
         scope=["object_type"],
     )
     reason = F.expr("if(outcome = 'missing', 'reconciliation_missing', deletion_source)")
-    mirror = wh.store.replace(crm.OBJECTS, reconciled.withColumn("deletion_source", reason))
+    explained = reconciled.withColumn("deletion_source", reason)
+    mirror = wh.store.replace(crm.OBJECTS, explained, partition=crm.PARTITIONS[crm.OBJECTS])
     unchecked = mirror.where("outcome = 'uncertain'").groupBy("object_type").count()
     for object_type, count in unchecked.toLocalIterator():
         log.warning("No complete inventory of %s: %d live objects were left alone", object_type, count)
@@ -46,7 +47,7 @@ def reconcile_edges(wh: Warehouse) -> DataFrame:
         crm.EDGE_KEY,
         scope=["from_type", "to_type"],
     )
-    return wh.store.replace(crm.EDGES, reconciled)
+    return wh.store.replace(crm.EDGES, reconciled, partition=crm.PARTITIONS[crm.EDGES])
 
 
 def _complete_inventories(wh: Warehouse, which: str) -> tuple[DataFrame, DataFrame]:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import json
 from tallyhouse.functions.text import non_empty
-from tallyhouse.session import run_together
+from tallyhouse.session import run_together, stage
 from tallyhouse.sources.archive import FOLDERS, read_raw_archive, write_raw_archive
 from tallyhouse.sources.pages import first_arrivals, records, successful_pages
 from tallyhouse.warehouse import Warehouse
@@ -23,7 +23,7 @@ def archive_fetches(wh: Warehouse) -> None:
         lambda: first_arrivals(successful_pages(landed.where("source_system = 'bank'"))),
         lambda: records(successful_pages(landed.where("source_system != 'bank'"))),
     )
-    write_raw_archive(bank.unionByName(others), archive_root(wh))
+    write_raw_archive(stage(bank.unionByName(others)), archive_root(wh))
 
 
 def archive_inventory(wh: Warehouse) -> DataFrame:

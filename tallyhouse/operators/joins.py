@@ -14,9 +14,9 @@ from tallyhouse.operators.sets import union_all
 type Keys = str | Sequence[str]
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, on: Keys, how: str = "left") -> DataFrame:
+def lookup(facts: DataFrame, dimension: DataFrame, on: Keys, how: str = "left", nulls_equal: bool = False) -> DataFrame:
     """Add the columns of ``dimension``. With ``how="inner"``, facts without a match are dropped."""
-    return _join(facts, dimension, on, how, nulls_equal=False)
+    return _join(facts, dimension, on, how, nulls_equal)
 
 
 def fan_out(df: DataFrame, matches: DataFrame, on: Keys) -> DataFrame:

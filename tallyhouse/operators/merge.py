@@ -5,16 +5,24 @@ Null keys are equal throughout, and merging the same batch twice changes nothing
 
 from collections.abc import Sequence
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.rules import first_match
-from tallyhouse.operators.joins import drop_matching, flag_matching, lookup
+from tallyhouse.operators.joins import drop_matching, flag_matching, keep_matching, lookup
 from tallyhouse.operators.schema import quoted
 from tallyhouse.operators.sets import union_all
 
 
+class Changes(NamedTuple):
+    """New ``rows`` for a table, and the keys whose stored rows they replace. A key without a new row is removed."""
+
+    rows: DataFrame
+    replaced: DataFrame
+
+
 def upsert(stored: DataFrame, batch: DataFrame, keys: Sequence[str], replaced: DataFrame | None = None) -> DataFrame:
     """Replace whole rows by key. Keys in ``replaced`` that the batch has no row for are removed."""
     gone = batch if replaced is None else replaced
@@ -24,15 +32,16 @@ def upsert(stored: DataFrame, batch: DataFrame, keys: Sequence[str], replaced: D
 def merge_increment(
     stored: DataFrame, changes: DataFrame, keys: Sequence[str], order: Sequence[str], keep_first: Sequence[str] = ()
 ) -> DataFrame:
-    """Apply any number of changes per key in one shuffle: the last row in ``order`` wins whole, nulls included.
+    """Apply any number of changes per key: the last row in ``order`` wins whole, nulls included.
 
     Order columns that only ``changes`` has count as lowest for the stored row. ``keep_first`` columns
-    come from the key's first row instead. Keys without a change stay as they are.
+    come from the key's first row instead. Rows without a change only pass an anti join, which shuffles
+    nothing while the changed keys are few enough to broadcast. Stage ``changes`` so that Spark knows.
     """
     values = [name for name in stored.columns if name not in (*keys, *keep_first)]
     place = F.struct(*order)
-    return (
-        union_all(stored, changes)
+    changed = (
+        union_all(keep_matching(stored, changes, keys, nulls_equal=True), changes)
         .groupBy(*keys)
         .agg(
             F.max_by(F.struct(*values), place).alias("_last"),
@@ -40,6 +49,7 @@ def merge_increment(
         )
         .selectExpr(*(f"_last.{name}" if name in values else name for name in stored.columns))
     )
+    return upsert(stored, changed, keys, replaced=changes)
 
 
 def with_row_key(df: DataFrame) -> DataFrame:
@@ -108,8 +118,10 @@ def reconcile_inventory(
     """Tombstone the live rows that a complete inventory of their ``scope`` doesn't list.
 
     ``inventories`` has an ``inventory_at`` for each scope whose listing is complete. Absence from
-    anything less proves nothing, so those rows are left alone. ``outcome`` says what was found.
+    anything less proves nothing, so those rows are left alone. ``outcome`` says what was found, and
+    ``missing_since`` marks the tombstones that an inventory has set.
     """
+    stored = with_missing_since(stored)
     compared = flag_matching(lookup(stored, inventories, scope), listed, keys, "_is_listed", nulls_equal=True)
     outcome = first_match(
         [
@@ -122,10 +134,16 @@ def reconcile_inventory(
     return (
         compared.withColumn("outcome", outcome)
         .withColumn("deleted_at", F.expr("if(outcome = 'missing', inventory_at, deleted_at)"))
+        .withColumn("missing_since", F.expr("if(outcome = 'missing', inventory_at, missing_since)"))
         .drop("inventory_at", "_is_listed")
     )
 
 
+def with_missing_since(stored: DataFrame) -> DataFrame:
+    """Add ``missing_since``, as null, to a table that no inventory has been compared with yet."""
+    return stored if "missing_since" in stored.columns else stored.selectExpr("*", "timestamp(NULL) AS missing_since")
+
+
 def _overlaid(old: Column, new: Column) -> Column:
     """The new header and line, followed by the columns that only the old ones have."""
     old_names = F.split(old.header, "\t")

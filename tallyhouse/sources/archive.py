@@ -1,50 +1,44 @@
 """The raw archive: every fetched record as one JSON line, in a folder per resource and attempt."""
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import json
-from tallyhouse.operators.joins import drop_matching
 from tallyhouse.operators.sets import literal_rows
 from tallyhouse.sources.folder import Folder
 
 FOLDERS = ["source_system", "resource_name", "run_date", "run_id", "attempt"]
-_FOLDER_TYPES = "source_system string, resource_name string, run_date date, run_id string, attempt int"
+_SCHEMA = "raw_json string, source_system string, resource_name string, run_date date, run_id string, attempt int"
 
 
 def write_raw_archive(records: DataFrame, root: str) -> None:
-    """Archive the records whose attempt has no folder yet, as compact JSON with sorted keys.
+    """Archive whole fetches as compact JSON with sorted keys. ``records`` is read twice, so it should be staged.
 
-    An archived attempt is never touched again. Dynamic partition mode is used only for how it commits:
-    it moves each new folder into place whole, so a stop can't leave a partial one that looks finished.
+    Only the lines that an attempt's folder lacks are written, repeats counted, and always as new files. So a page
+    that lands late is added, a stopped write is completed, and no archived file is ever touched.
     """
-    spark = records.sparkSession
-    ordered = records.withColumns({"run_date": F.to_date("run_started_at"), "record": json.with_sorted_keys("record")})
-    lines = ordered.select(*FOLDERS, json.serialize("record").alias("raw_json"))
-    if not _is_empty(spark, root):
-        lines = drop_matching(lines, _archived_files(spark, root), FOLDERS)
-    writer = lines.hint("rebalance", *FOLDERS).write.partitionBy(*FOLDERS)
-    writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").text(root)
+    dated = records.withColumn("run_date", F.to_date("run_started_at"))
+    ordered = dated.withColumn("record", json.with_sorted_keys("record"))
+    lines = ordered.select(json.serialize("record").alias("raw_json"), *FOLDERS)
+    days = dated.select(F.collect_set("run_date")).first()[0]
+    if archived := _archived(records.sparkSession, root, days):
+        lines = lines.exceptAll(archived)
+    lines.hint("rebalance", *FOLDERS).write.partitionBy(*FOLDERS).mode("append").text(root)
 
 
 def read_raw_archive(spark: SparkSession, root: str) -> DataFrame:
     """The archived lines as ``raw_json``, with the values of their folders."""
-    schema = f"raw_json string, {_FOLDER_TYPES}"
-    if _is_empty(spark, root):
-        return literal_rows(spark, [], schema)
-    return _with_empty_names(spark.read.schema(schema).text(root))
-
-
-def _is_empty(spark: SparkSession, root: str) -> bool:
-    return not any(name.startswith(f"{FOLDERS[0]}=") for name in Folder(spark, root).names())
-
-
-def _archived_files(spark: SparkSession, root: str) -> DataFrame:
-    """The folder values of each archived file, found without opening it."""
-    listing = f"path string, modificationTime timestamp, length bigint, content binary, {_FOLDER_TYPES}"
-    return _with_empty_names(spark.read.format("binaryFile").schema(listing).load(root).select(*FOLDERS))
+    return _archived(spark, root, ["*"]) or literal_rows(spark, [], _SCHEMA)
 
 
-def _with_empty_names(archived: DataFrame) -> DataFrame:
-    """Spark reads the folder of an empty string back as null."""
-    return archived.fillna("", ["source_system", "resource_name", "run_id"])
+def _archived(spark: SparkSession, root: str, days: Collection[date | str]) -> DataFrame | None:
+    """The lines of the given days, whose folders alone are listed; None if there are none."""
+    pattern = f"source_system=*/resource_name=*/run_date={{{','.join(map(str, days))}}}"
+    if not days or not Folder(spark, root).last_name(pattern):
+        return None
+    lines = spark.read.schema(_SCHEMA).option("basePath", root).text(f"{root}/{pattern}")
+    # Spark reads the folder of an empty string back as null.
+    return lines.fillna("", ["source_system", "resource_name", "run_id"])

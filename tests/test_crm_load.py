@@ -159,22 +159,57 @@ def test_loading_old_pages_again_does_not_revive_a_reconciled_edge(site):
     assert values(site.run(jobs.crm_association_load), "deleted_at") == [at(TUESDAY)]
 
 
-def test_property_changes_follow_the_crms_own_clock(site):
+def test_a_late_page_revives_nothing_that_a_later_inventory_found_missing(site):
+    site.land(page("deals__line_items", MONDAY, [links("d", standard_link(1))]))
+    site.land(page("deals", MONDAY, [deal("d", None)])).run(jobs.crm_incremental_load)
+    site.land(*(page(name, TUESDAY, [], run_mode="reconciliation") for name in ("deals", "deals__line_items")))
+    for job in (jobs.crm_object_reconcile, jobs.crm_edge_reconcile, jobs.crm_object_reconcile):
+        site.run(job)
+
+    def tombstones_after(night: str) -> list:
+        site.land(page("contacts", night, [{"id": "c"}]), page("deals", night, [deal("d", None)], page_number=2))
+        site.land(page("deals__line_items", night, [links("d", standard_link(1))], page_number=2))
+        deals = site.run(jobs.crm_incremental_load).where("object_type = 'deals'")
+        return values(deals, "deleted_at") + values(site.store.read(crm.EDGES), "deleted_at")
+
+    assert tombstones_after(MONDAY) == [at(TUESDAY), at(TUESDAY)]
+    assert tombstones_after(WEDNESDAY) == [None, None]
+
+
+def test_types_without_news_keep_their_files(site):
+    def folders() -> dict[str, str]:
+        return {part.partition: part.folder for part in site.store.parts(crm.OBJECTS)}
+
+    site.land(STORED, crm_object("", "of a blank type"), page("contacts", TUESDAY, [{"id": "c"}]))
+    site.run(jobs.crm_incremental_load)
+    before = folders()
+    assert site.land(RUNS[0]).run(jobs.crm_incremental_load).where("object_type IS NOT NULL").count() == 6
+    assert [name for name, folder in folders().items() if folder != before[name]] == ["deals"]
+
+
+def test_property_changes_are_those_that_the_load_applies(site):
+    site.land(
+        *(crm_object("deals", name, {"amount": "1"}, **SEEN) for name in ("same time", "timeless")),
+        page("deals", MONDAY, [deal("same time", "2026-06-20", "2"), deal("timeless", None, "2")]),
+    )
     changes = site.land(STORED, *RUNS).run(jobs.crm_property_changes)
     assert rows(changes, "object_id changed_at old_value new_value") == [
-        ("new", at("2026-06-28"), "older", "newer"),
         ("new", at("2026-06-29"), "newer", "last"),
-        ("stale", at("2026-06-20"), "old", "stored"),
+        ("same time", at("2026-06-20"), "1", "2"),
+        ("stale", at("2026-06-01"), "stored", "old"),
+        ("timeless", at(MONDAY), "1", "2"),
     ]
 
 
-def test_the_archive_keeps_each_attempt_as_it_was_first_written(site):
+def test_the_archive_adds_late_pages_and_never_touches_a_file(site):
     site.land(page("deals", MONDAY, '[{"z": {"b": 1.50, "a": "é"}, "id": "1"}, {"id": "1"}, {"id": ""}, null, "x"]'))
     assert rows(site.run(jobs.raw_archive_write), "attempt record_count distinct_ids without_id") == [(1, 5, 1, 3)]
     (file,) = Path(site.store_dir).glob("raw_archive/source_system=crm/*/run_date=2026-06-29/*/attempt=1/*.txt")
     lines = ['"x"', "null", '{"id":""}', '{"id":"1","z":{"a":"é","b":1.50}}', '{"id":"1"}']
     assert sorted(file.read_text(encoding="utf-8").splitlines()) == lines
 
-    site.land(page("deals", MONDAY, [{"id": "late"}]), page("deals", MONDAY, [{"id": "2"}], attempt=2))
-    assert rows(site.run(jobs.raw_archive_write), "attempt record_count") == [(1, 5), (2, 1)]
-    assert file.exists()
+    written = file.stat().st_mtime_ns
+    site.land(page("deals", MONDAY, [{"id": "late"}, {"id": "1"}]), page("deals", MONDAY, [{"id": "2"}], attempt=2))
+    for _ in range(2):
+        assert rows(site.run(jobs.raw_archive_write), "attempt record_count distinct_ids") == [(1, 7, 2), (2, 1, 1)]
+    assert file.stat().st_mtime_ns == written
