@@ -1,17 +1,25 @@
 """Labelling rows by ordered lists of text patterns and amount bands."""
 
+import json
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import batched
 
 from pyspark.errors import IllegalArgumentException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.rules import first_match
+from tallyhouse.operators.reshape import with_column_once
+from tallyhouse.session import stage
 
 log = logging.getLogger(__name__)
 
+RULES_PER_PASS = 2000
+
+_RULE = "struct<attribute: string, pattern: int, label: string, basis: string, low: double, high: double>"
+
 
 @dataclass(frozen=True)
 class TextRule:
@@ -29,41 +37,46 @@ class TextRule:
 
 
 def classify_text(
-    df: DataFrame, text: Column, amounts: Mapping[str, Column], rules: Sequence[TextRule], attributes: Sequence[str]
+    df: DataFrame, text: Column, amounts: Mapping[str, Column], rules: Iterable[TextRule], attributes: Sequence[str]
 ) -> DataFrame:
     """Add one column per attribute with the label of its first rule that holds, else null.
 
-    The rules become plain expressions, so there is no join or shuffle, and a pattern that several rules
-    share is matched once per row. A rule with a broken pattern or an unknown basis never holds.
+    Any number of rules is taken in passes of a fixed size, so neither the plan nor the caller's memory grows with
+    them. A pass needs no join or shuffle, and matches a pattern that several rules share once per row. A rule with
+    a broken pattern or an unknown basis never holds.
     """
-    usable = [rule for rule in rules if rule.attribute in attributes and rule.basis in (None, *amounts)]
-    distinct = dict.fromkeys(rule.pattern for rule in usable)
-    patterns = [pattern for pattern in distinct if _compiles(df.sparkSession, pattern)]
-    found = {pattern: f"_found_{number}" for number, pattern in enumerate(patterns)}
-    sizes = {basis: f"_size_{number}" for number, basis in enumerate(amounts)}
-
-    def holds(rule: TextRule) -> Column:
-        is_found = F.col(found[rule.pattern])
-        return is_found if rule.basis is None else is_found & F.col(sizes[rule.basis]).between(rule.low, rule.high)
-
-    def label(attribute: str) -> Column:
-        own = (rule for rule in usable if rule.attribute == attribute and rule.pattern in found)
-        return first_match((holds(rule), rule.label) for rule in own).cast("string")
-
-    return (
-        df.withColumn("_text", text)
-        .withColumns(
-            {name: F.col("_text").rlike(_with_plain_line_ends(pattern)) for pattern, name in found.items()}
-            | {name: F.abs(amounts[basis]).cast("double") for basis, name in sizes.items()}
-        )
-        .withColumns({attribute: label(attribute) for attribute in attributes})
-        .drop("_text", *found.values(), *sizes.values())
-    )
-
-
-def _with_plain_line_ends(pattern: str) -> str:
-    """As in most other regular expression engines, let only a line feed end a line."""
-    return f"(?d){pattern}"
+    sizes = F.create_map(*(part for basis, amount in amounts.items() for part in (F.lit(basis), amount.cast("double"))))
+    winners = {attribute: f"_winner_{number}" for number, attribute in enumerate(attributes)}
+    undecided = dict.fromkeys(winners.values(), F.lit(None).cast(_RULE))
+    df = df.withColumns({"_text": text, "_sizes": sizes.cast("map<string, double>"), **undecided})
+    for number, some in enumerate(batched((rule for rule in rules if rule.attribute in winners), RULES_PER_PASS)):
+        df = _one_pass(stage(df) if number else df, some, winners)
+    labels = {attribute: F.col(winner)["label"] for attribute, winner in winners.items()}
+    return df.withColumns(labels).drop("_text", "_sizes", *undecided)
+
+
+def _one_pass(df: DataFrame, rules: Sequence[TextRule], winners: Mapping[str, str]) -> DataFrame:
+    """Give each attribute that has no winner yet the first of ``rules`` that holds. They are one constant array."""
+    valid = filter(partial(_compiles, df.sparkSession), dict.fromkeys(rule.pattern for rule in rules))
+    numbers = {pattern: number for number, pattern in enumerate(valid)}
+    listed = [vars(rule) | {"pattern": numbers[rule.pattern]} for rule in rules if rule.pattern in numbers]
+    found = F.expr(f"array({', '.join(map(_is_found, numbers))})").cast("array<boolean>")
+    holds = "_found[rule.pattern] AND (rule.basis IS NULL OR abs(_sizes[rule.basis]) BETWEEN rule.low AND rule.high)"
+    table = F.from_json(F.lit(json.dumps(listed)), f"array<{_RULE}>")
+
+    df = with_column_once(df, "_found", found).withColumn("_rules", table)
+    df = with_column_once(df, "_holding", F.expr(f"filter(_rules, rule -> {holds})"))
+    firsts = {winner: F.coalesce(winner, _first_for(attribute)) for attribute, winner in winners.items()}
+    return df.withColumns(firsts).drop("_found", "_rules", "_holding")
+
+
+def _first_for(attribute: str) -> Column:
+    return F.get(F.filter("_holding", lambda rule: rule["attribute"] == attribute), 0)
+
+
+def _is_found(pattern: str) -> str:
+    """SQL in which the pattern needs no quoting. As in most other engines, only a line feed ends a line."""
+    return f"_text RLIKE concat('(?d)', string(X'{pattern.encode().hex()}'))"
 
 
 def _compiles(spark: SparkSession, pattern: str | None) -> bool:

@@ -8,16 +8,25 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import surrogate_key
 from tallyhouse.operators.sets import union_all
 from tallyhouse.session import run_together, stage
-from tallyhouse.spend.cards import card_spend
+from tallyhouse.spend.cards import CLASSIFICATIONS, card_spend
 from tallyhouse.spend.seats import member_exports, seat_months
 from tallyhouse.warehouse import Warehouse, model
 
 SEAT_PAYMENT = "subscription / seat inferred"
 
+_REPORTED = ("row_kind", "row_key", "allocation_id", "spend_date", "vendor", "person", "team", "spend_chf")
+_LABELS = [name for name in CLASSIFICATIONS if name not in _REPORTED]
+
 
 @model
 def ai_spend_report(wh: Warehouse) -> DataFrame:
-    """AI spend per person.
+    """AI spend per person: the columns of ``ai_spend_details`` that finance reports on."""
+    return ai_spend_details(wh).select(*_REPORTED)
+
+
+@model
+def ai_spend_details(wh: Warehouse) -> DataFrame:
+    """AI spend per person, with the classifications of each card payment and the tier and email of each seat.
 
     One cardholder pays the whole team's seats with one vendor, which says nothing about who costs what.
     Those payments are replaced by a row per seat and month, starting with the first seat payment.
@@ -33,6 +42,7 @@ def ai_spend_report(wh: Warehouse) -> DataFrame:
         "coalesce(payer, 'Unknown') AS person",
         "team",
         "spend_chf",
+        *_LABELS,
     )
     seat_payments = legs.where(is_pooled & (F.col("spend_type") == SEAT_PAYMENT))
     first_month = seat_payments.selectExpr("trunc(min(spend_date), 'month')").scalar()
@@ -44,16 +54,16 @@ def ai_spend_report(wh: Warehouse) -> DataFrame:
         F.col("display_name").alias("person"),
         F.col("price_chf").alias("spend_chf"),
         "email",
+        "seat_tier",
     )
-    allocation_id = surrogate_key("row_key", "row_kind", F.coalesce("email", "person")).alias("allocation_id")
-    return union_all(cards, seats).select(
-        "row_kind", "row_key", allocation_id, "spend_date", "vendor", "person", "team", "spend_chf"
-    )
+    allocation_id = surrogate_key("row_key", "row_kind", F.coalesce("email", "person"))
+    allocated = union_all(cards, seats).withColumn("allocation_id", allocation_id)
+    return allocated.select(*_REPORTED, *_LABELS, "seat_tier", "email")
 
 
 def _ai_legs(wh: Warehouse) -> DataFrame:
     legs = card_spend(wh).where("is_ai_spend")
-    return stage(legs.selectExpr("leg_key", "spend_date", "vendor", "spend_type", "payer", "team", "spend_chf"))
+    return stage(legs.selectExpr("leg_key", "spend_date", "payer", "team", "spend_chf", *CLASSIFICATIONS))
 
 
 def _last_known_month(wh: Warehouse) -> Column:

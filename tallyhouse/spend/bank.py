@@ -1,12 +1,16 @@
 """The clean bank layer: each log reduced to the latest, tidied state of its entities."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import local_date
 from tallyhouse.functions.text import non_blank
 from tallyhouse.ingest.bank import ACCOUNTS, EXPENSES, TRANSACTIONS, read_log
+from tallyhouse.operators.joins import keep_matching
 from tallyhouse.operators.ranking import latest_by_key
+from tallyhouse.session import stage
 from tallyhouse.sources.pages import ARRIVAL
 from tallyhouse.warehouse import Warehouse, model
 
@@ -41,6 +45,18 @@ def bank_accounts_current(wh: Warehouse) -> DataFrame:
 
 def current_legs(log: DataFrame, zone: str) -> DataFrame:
     """The newest copy of each leg, with its cardholder, its best description and its local completion date."""
+    return described_legs(log, zone).drop("merchant_category_code")
+
+
+def legs_created_since(log: DataFrame, cutoff: datetime, zone: str) -> DataFrame:
+    """The ``current_legs`` from ``cutoff`` on. Only legs with a copy that recent have their copies ranked."""
+    is_recent = F.col("created_at") >= cutoff
+    keys = stage(log.where(is_recent).select("leg_key").distinct())
+    return current_legs(keep_matching(log, keys, "leg_key"), zone).where(is_recent)
+
+
+def described_legs(log: DataFrame, zone: str) -> DataFrame:
+    """``current_legs`` with the merchant's category code."""
     return latest_by_key(log, ["leg_key"], leg_order()).select(
         "leg_key",
         "transaction_id",
@@ -56,6 +72,7 @@ def current_legs(log: DataFrame, zone: str) -> DataFrame:
         "fee",
         code("bill_currency").alias("bill_currency"),
         "bill_amount",
+        non_blank("merchant_category_code").alias("merchant_category_code"),
     )
 
 

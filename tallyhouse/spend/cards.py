@@ -1,32 +1,35 @@
 """Card spend: completed bank legs in home currency, classified by merchant."""
 
-from datetime import timedelta
+from collections.abc import Iterator
+from datetime import datetime, timedelta
+from itertools import starmap
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import convert_fixed_rate, exact_sum
+from tallyhouse.ingest.bank import TRANSACTIONS, read_log, reusable_log
 from tallyhouse.ingest.sheets import sheet_entries
 from tallyhouse.operators.classify import TextRule, classify_text
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.merge import upsert
+from tallyhouse.operators.merge import Changes
+from tallyhouse.operators.ranking import newest_time
 from tallyhouse.session import run_together, stage
 from tallyhouse.sources.sheets import LINE_ORDER, MERCHANT_RULES, TEAMS
-from tallyhouse.spend.bank import bank_accounts_current, bank_legs_current
+from tallyhouse.spend.bank import bank_accounts_current, bank_legs_current, described_legs, legs_created_since
 from tallyhouse.warehouse import Warehouse, model
 
 CLASSIFICATIONS = ("vendor", "category", "family", "spend_type", "confidence", "evidence", "plan_kind")
-# The rules are compiled into the query plan. A sheet beyond this size is refused rather than cut short.
-MAX_MERCHANT_RULES = 10_000
+SPEND_COLUMNS = (
+    *("leg_key", "spend_date", "created_at", "payer", "team", "account_name", "description", "currency", "total"),
+    *("spend_chf", *CLASSIFICATIONS, "is_ai_spend"),
+)
 
 
-def merchant_rules(wh: Warehouse) -> list[TextRule]:
-    """The hand-kept classification rules, in the order of their sheet."""
-    lines = sheet_entries(wh, MERCHANT_RULES, *LINE_ORDER, *MERCHANT_RULES.columns).take(MAX_MERCHANT_RULES + 1)
-    if len(lines) > MAX_MERCHANT_RULES:
-        raise ValueError(f"The sheet {MERCHANT_RULES.name} has more than {MAX_MERCHANT_RULES} rules")
-    place = len(LINE_ORDER)
-    return [TextRule(*line[place:]) for line in sorted(lines, key=lambda line: line[:place])]
+def merchant_rules(wh: Warehouse) -> Iterator[TextRule]:
+    """The hand-kept classification rules in the order of their sheet, fetched one partition at a time."""
+    lines = sheet_entries(wh, MERCHANT_RULES, *LINE_ORDER, *MERCHANT_RULES.columns)
+    return starmap(TextRule, lines.orderBy(*LINE_ORDER).drop(*LINE_ORDER).toLocalIterator())
 
 
 def classified_spend(wh: Warehouse, legs: DataFrame) -> DataFrame:
@@ -44,49 +47,48 @@ def classified_spend(wh: Warehouse, legs: DataFrame) -> DataFrame:
 @model
 def card_spend(wh: Warehouse) -> DataFrame:
     """One row per completed leg, with payer, team, account and classifications."""
-    return spend_rows(wh, *_legs_and_accounts(wh))
+    legs, accounts = run_together(wh.spark, lambda: bank_legs_current(wh), lambda: bank_accounts_current(wh))
+    return spend_rows(wh, legs, accounts)
 
 
-def refresh_card_spend(wh: Warehouse, stored: DataFrame) -> DataFrame:
-    """The next state of the stored spend table."""
-    return merge_recent_spend(wh, stored, *_legs_and_accounts(wh)).drop("is_refreshed")
+@model
+def card_spend_details(wh: Warehouse) -> DataFrame:
+    """``card_spend`` with what an auditor asks for: the merchant's category code, the fee and the original amount."""
+    legs = described_legs(read_log(wh, TRANSACTIONS), wh.settings.local_zone)
+    extra = ["transaction_id", "transaction_type", "merchant_category_code", "fee"]
+    original = ["bill_amount AS original_amount", "bill_currency AS original_currency"]
+    return _named_spend(wh, legs, bank_accounts_current(wh)).selectExpr(*SPEND_COLUMNS, *extra, *original)
 
 
-def merge_recent_spend(wh: Warehouse, stored: DataFrame, legs: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Recompute only the legs created within the lookback before the newest stored one, and merge them in.
+def refresh_card_spend(wh: Warehouse, stored: DataFrame) -> Changes:
+    """What the bank's logs change in the stored spend table. A build takes the legs from its own table."""
+    cutoff = refresh_cutoff(wh, stored)
+    if wh.publishes(bank_legs_current):
+        recent = bank_legs_current(wh).where(F.col("created_at") >= cutoff)
+    else:
+        recent = legs_created_since(reusable_log(wh, TRANSACTIONS), cutoff, wh.settings.local_zone)
+    return spend_changes(wh, recent, bank_accounts_current(wh))
 
-    A recomputed leg that no longer qualifies, such as a reverted payment, loses its row.
-    ``is_refreshed`` marks the rows that were recomputed.
-    """
-    newest = stored.select(F.max("created_at")).scalar()
-    cutoff = F.coalesce(newest - timedelta(days=wh.settings.bank_lookback_days), F.lit(wh.settings.history_start))
-    recent = stage(legs.where(F.col("created_at") >= cutoff))
-    return upsert(
-        stored.withColumn("is_refreshed", F.lit(False)),
-        spend_rows(wh, recent, accounts).withColumn("is_refreshed", F.lit(True)),
-        ["leg_key"],
-        replaced=recent,
-    )
+
+def refresh_cutoff(wh: Warehouse, stored: DataFrame) -> datetime:
+    """A refresh recomputes the legs that were created within the lookback before the newest stored one."""
+    newest = newest_time(stored, "created_at")
+    return newest - timedelta(days=wh.settings.bank_lookback_days) if newest else wh.settings.history_start
+
+
+def spend_changes(wh: Warehouse, legs: DataFrame, accounts: DataFrame) -> Changes:
+    """New rows for ``legs``. One that no longer qualifies, such as a reverted payment, loses its row."""
+    legs = stage(legs)
+    return Changes(stage(spend_rows(wh, legs, accounts)), replaced=legs)
 
 
 def spend_rows(wh: Warehouse, legs: DataFrame, accounts: DataFrame) -> DataFrame:
     """``card_spend`` for the given current legs and accounts."""
+    return _named_spend(wh, legs, accounts).select(*SPEND_COLUMNS)
+
+
+def _named_spend(wh: Warehouse, legs: DataFrame, accounts: DataFrame) -> DataFrame:
     spend = lookup(classified_spend(wh, legs), sheet_entries(wh, TEAMS), "cardholder")
     return lookup(spend, accounts.selectExpr("account_id", "account_name"), "account_id").selectExpr(
-        "leg_key",
-        "completed_date AS spend_date",
-        "created_at",
-        "cardholder AS payer",
-        "team",
-        "account_name",
-        "description",
-        "currency",
-        "total",
-        "spend_chf",
-        *CLASSIFICATIONS,
-        "vendor IS NOT NULL AS is_ai_spend",
+        "*", "completed_date AS spend_date", "cardholder AS payer", "vendor IS NOT NULL AS is_ai_spend"
     )
-
-
-def _legs_and_accounts(wh: Warehouse) -> list[DataFrame]:
-    return run_together(wh.spark, lambda: bank_legs_current(wh), lambda: bank_accounts_current(wh))

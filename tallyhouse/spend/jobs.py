@@ -4,14 +4,15 @@ import logging
 from datetime import UTC, date, datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.ingest.bank import ACCOUNTS, TRANSACTIONS, reusable_log
+from tallyhouse.operators.joins import flag_matching
 from tallyhouse.plans import tables
 from tallyhouse.plans.publish import publish
 from tallyhouse.session import run_together
-from tallyhouse.spend import bank, cards, categories, receipts, seats
+from tallyhouse.spend import allocation, bank, cards, categories, receipts, seats
 from tallyhouse.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -44,6 +45,11 @@ def card_spend(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     return spend.drop("category", "family", "confidence", "evidence", "plan_kind")
 
 
+def card_spend_details(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """List card spend with all classifications, the merchant's category code, the fee and the original amount."""
+    return cards.card_spend_details(Warehouse(spark, data_dir, **options))
+
+
 def card_spend_refresh(
     spark: SparkSession, data_dir: str, backfill_before: datetime = datetime(2026, 6, 1, tzinfo=UTC), **options
 ) -> DataFrame:
@@ -54,14 +60,14 @@ def card_spend_refresh(
     wh = Warehouse(spark, data_dir, **options)
     leg_log, account_log = run_together(spark, *(partial(reusable_log, wh, kind) for kind in (TRANSACTIONS, ACCOUNTS)))
 
-    def state(runs: Column) -> tuple[DataFrame, DataFrame]:
-        legs = bank.current_legs(leg_log.where(runs), wh.settings.local_zone)
-        return legs, bank.current_accounts(account_log.where(runs))
-
-    stored = wh.stored(tables.CARD_SPEND.name)
+    zone, stored = wh.settings.local_zone, wh.stored(tables.CARD_SPEND.name)
     if stored is None:
-        stored = publish(wh, tables.CARD_SPEND, cards.spend_rows(wh, *state(F.col("run_started_at") < backfill_before)))
-    refreshed = publish(wh, tables.CARD_SPEND, cards.merge_recent_spend(wh, stored, *state(F.lit(True))))
+        is_early = F.col("run_started_at") < backfill_before
+        early = bank.current_legs(leg_log.where(is_early), zone), bank.current_accounts(account_log.where(is_early))
+        stored = publish(wh, tables.CARD_SPEND, cards.spend_rows(wh, *early))
+    recent = bank.legs_created_since(leg_log, cards.refresh_cutoff(wh, stored), zone)
+    changes = cards.spend_changes(wh, recent, bank.current_accounts(account_log))
+    refreshed = flag_matching(publish(wh, tables.CARD_SPEND, changes), changes.rows, "leg_key", "is_refreshed")
     return refreshed.selectExpr(
         "leg_key", "spend_date", "created_at", "payer", "account_name", "vendor", "spend_chf", "is_refreshed"
     )
@@ -107,8 +113,13 @@ def ai_spend_report(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     return publish(Warehouse(spark, data_dir, **options), tables.AI_SPEND_REPORT)
 
 
+def ai_spend_details(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """List AI tool spend per person with the classifications of each payment and the tier and email of each seat."""
+    return allocation.ai_spend_details(Warehouse(spark, data_dir, **options))
+
+
 def expense_matching(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Match card payments with their expenses, to find missing claims, receipts and categories."""
+    """Match card payments with their expenses, to find missing or rejected claims, receipts and categories."""
     return receipts.expense_matching(Warehouse(spark, data_dir, **options))
 
 

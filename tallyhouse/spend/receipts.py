@@ -5,46 +5,48 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.rules import first_match
 from tallyhouse.operators.joins import lookup
-from tallyhouse.session import run_together
+from tallyhouse.session import run_together, stage
 from tallyhouse.spend.bank import bank_expenses_current, bank_legs_current
 from tallyhouse.warehouse import Warehouse, model
 
-# What is wrong with a payment's expenses; the first that applies.
+# What is wrong with a payment's expenses; the first that applies. Rejected ones claim nothing.
 FINDINGS = {
-    "no_expense": "expense_count = 0",
-    "currency_differs": "claimed_currency IS NULL OR claimed_currency IS DISTINCT FROM currency",
+    "no_expense": "expense_count = 0 AND rejected_count = 0",
+    "claim_rejected": "expense_count = 0",
+    "currency_differs": "without_receipt IS NULL",
     "amount_differs": "claimed IS DISTINCT FROM paid",
     "no_receipt": "without_receipt > 0",
     "no_category": "without_category > 0",
     "complete": "true",
 }
+_PAYMENT = ["transaction_id", "currency"]
 
 
 @model
 def expense_matching(wh: Warehouse) -> DataFrame:
-    """Each completed card payment beside the expenses filed for its transaction. Fees aren't claimed."""
-    legs, expenses = run_together(wh.spark, lambda: bank_legs_current(wh), lambda: bank_expenses_current(wh))
-    claims = expenses.groupBy("transaction_id").agg(
-        F.expr("count(*) AS expense_count"),
+    """What each completed card transaction paid per currency, beside the expenses filed for it in that currency.
+
+    The counts cover all its expenses, and the description is that of its first leg. Fees aren't claimed.
+    """
+    legs, expenses = run_together(wh.spark, lambda: bank_legs_current(wh), lambda: stage(bank_expenses_current(wh)))
+    is_rejected = F.col("state").eqNullSafe("rejected")
+    counts = expenses.groupBy("transaction_id").agg(
+        F.count_if(~is_rejected).alias("expense_count"), F.count_if(is_rejected).alias("rejected_count")
+    )
+    standing = expenses.where(~is_rejected)
+    claims = standing.groupBy(*_PAYMENT).agg(
         F.expr("sum(amount) AS claimed"),
-        F.expr("if(min(currency) = max(currency), min(currency), NULL) AS claimed_currency"),
         F.expr("count_if(receipt_count = 0) AS without_receipt"),
         F.expr("count_if(category IS NULL) AS without_category"),
     )
-    payments = legs.where("transaction_type = 'CARD_PAYMENT' AND state = 'COMPLETED' AND amount < 0")
+    charged = legs.where("transaction_type = 'CARD_PAYMENT' AND state = 'COMPLETED' AND amount < 0")
+    payments = charged.groupBy(*_PAYMENT).agg(
+        F.expr("min_by(struct(completed_date AS spend_date, cardholder AS payer, description), leg_key) AS first_leg"),
+        F.expr("-sum(amount) AS paid"),
+    )
     return (
-        lookup(payments.withColumn("paid", -F.col("amount")), claims, "transaction_id")
-        .fillna(0, ["expense_count"])
+        lookup(lookup(payments, claims, _PAYMENT), counts, "transaction_id")
+        .fillna(0, ["expense_count", "rejected_count"])
         .withColumn("finding", first_match((holds, name) for name, holds in FINDINGS.items()))
-        .selectExpr(
-            "leg_key",
-            "completed_date AS spend_date",
-            "cardholder AS payer",
-            "description",
-            "currency",
-            "paid",
-            "claimed",
-            "expense_count",
-            "finding",
-        )
+        .select(*_PAYMENT, "first_leg.*", "paid", "claimed", "expense_count", "rejected_count", "finding")
     )

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.cli import JOBS
 from tallyhouse.operators.joins import keep_matching, lookup
+from tallyhouse.operators.merge import merge_increment
 from tallyhouse.operators.ranking import latest_by_key
-from tests.support import spark_settings
+from tallyhouse.session import stage
+from tests.support import page, payment, spark_settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 EARLY_SPLITS = {
@@ -23,6 +25,19 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.fixture
+def plans(monkeypatch) -> list[str]:
+    """The plans of all Parquet writes so far."""
+    recorded, write = [], DataFrameWriter.parquet
+
+    def recording_write(writer, *arguments):
+        recorded.append(plan_of(writer._df))
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
+    return recorded
+
+
 @pytest.fixture
 def skewed(spark) -> DataFrame:
     """A third of the rows share one key."""
@@ -55,14 +70,7 @@ def test_the_latest_row_is_chosen_before_the_shuffle_too(skewed):
         "expense_category_model",
     ],
 )
-def test_no_step_forces_a_broadcast_pairs_all_rows_or_leaves_the_jvm(spark, sample_dir, monkeypatch, name):
-    plans, write = [], DataFrameWriter.parquet
-
-    def recording_write(writer, *arguments):
-        plans.append(plan_of(writer._df))
-        write(writer, *arguments)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
+def test_no_step_forces_a_broadcast_pairs_all_rows_or_leaves_the_jvm(spark, sample_dir, plans, name):
     with spark_settings(spark, NO_BROADCASTS):
         plans.append(plan_of(JOBS[name](spark, sample_dir)))
     for plan in plans:
@@ -74,6 +82,20 @@ def test_no_step_forces_a_broadcast_pairs_all_rows_or_leaves_the_jvm(spark, samp
         assert all(step.endswith("1, Partial") for step in before_ranking_shuffles)
 
 
+def test_a_small_increment_does_not_shuffle_the_untouched_rows(spark, skewed):
+    changes = stage(spark.range(3).selectExpr("id", "0L AS k", "1 AS n"))
+    untouched = plan_of(merge_increment(stage(skewed), changes, ["id"], ["n"])).partition("FileScan")[0]
+    assert re.search("BroadcastHashJoin .*LeftAnti", untouched)
+    assert "Exchange" not in untouched and "Aggregate" not in untouched
+
+
+def test_the_spend_refresh_pushes_its_cutoff_into_the_scan_of_the_log(site, plans):
+    site.land(page("transactions", "2026-05-31", [payment("t", "2026-05-30")])).run(JOBS["bank_raw_load"])
+    with spark_settings(site.spark, {"spark.sql.maxMetadataStringLength": "5000"}):
+        site.run(JOBS["card_spend_refresh"])
+    assert any(re.search(r"bank_leg_log.*GreaterThanOrEqual\(created_at,2026-04-29", plan) for plan in plans)
+
+
 def test_filters_and_columns_reach_the_scan(spark, sample_dir):
     with spark_settings(spark, {"spark.sql.maxMetadataStringLength": "5000"}):
         orders = plan_of(JOBS["sale_order_flags"](spark, sample_dir))

@@ -135,11 +135,56 @@ def test_each_gap_in_the_paperwork_is_named(site):
         expense("4", "Meals", amount=9, transaction_id="amount_differs"),
         expense("5", None, receipt_ids=[], transaction_id="no_receipt"),
         expense("6", None, transaction_id="no_category"),
+        expense("7", "Meals", state="Rejected", transaction_id="claim_rejected"),
+        expense("8", "Meals", state="rejected", transaction_id="complete"),
     ]
     findings = sorted({"no_expense", *(claim["transaction_id"] for claim in filed)})
     site.land(page("expenses", "2026-07-01", filed))
     site.land(page("transactions", "2026-07-01", [payment(finding, "2026-03-01") for finding in findings]))
-    assert rows(site.run(jobs.expense_matching), "leg_key finding") == [(f"{name}:a", name) for name in findings]
+    assert rows(site.run(jobs.expense_matching), "transaction_id finding") == [(name, name) for name in findings]
+
+
+def test_a_payment_in_several_legs_is_matched_as_a_whole(site):
+    legs = [{"leg_id": name, "amount": amount, "currency": "CHF"} for name, amount in (("a", -60), ("b", -40))]
+    site.land(page("transactions", "2026-07-01", [payment("t", "2026-03-01", legs=legs)]))
+    site.land(page("expenses", "2026-07-01", [expense("1", "Meals", amount=100, transaction_id="t")]))
+    assert rows(site.run(jobs.expense_matching), "paid claimed finding") == [(100, 100, "complete")]
+
+
+def test_any_number_of_merchant_rules_is_applied_in_line_order(site):
+    rules = [["vendor", f"^shop {number}$", f"Shop {number}"] for number in range(10_001)]
+    site.land(sheet("merchant_rules", ["vendor", "^private", ""], *rules, ["vendor", "['p]", "Other"]))
+    names = {"a": "Shop 0", "b": "SHOP 10000", "c": "shop", "d": "private", "e": "else"}
+    payments = [payment(key, "2026-03-01", merchant={"name": name}) for key, name in names.items()]
+    classified = site.land(page("transactions", "2026-07-01", payments)).run(jobs.merchant_classification)
+    assert [vendor for _, vendor in rows(classified, "leg_key vendor")] == ["Shop 0", "Shop 10000", "Other", None, None]
+
+
+def test_a_refresh_leaves_the_files_of_old_months_alone(site):
+    site.land(page("transactions", "2026-05-31", [payment("old", "2026-01-10"), payment("recent", "2026-05-30")]))
+    site.run(jobs.card_spend)
+    january = site.store.parts("card_spend")[0]
+    later = [payment("recent", "2026-05-30", state="reverted"), payment("new", "2026-06-30")]
+    refreshed = site.land(page("transactions", "2026-07-01", later)).run(jobs.card_spend_refresh)
+    assert rows(refreshed, "leg_key is_refreshed") == [("new:a", True), ("old:a", False)]
+    assert site.store.parts("card_spend")[:-1] == [january]
+
+
+def test_the_detailed_reports_show_codes_original_amounts_classifications_and_seats(site):
+    abroad = {"currency": "USD", "fee": -1, "bill_amount": -9, "bill_currency": "eur"}
+    shop = {"name": "Zephrax API", "category_code": " 5734"}
+    pooled = payment("pooled", "2026-06-02", -20, merchant={"name": "Zephrax"}, card=POOLED_CARD)
+    site.land(RULES, sheet("members", member("ada@x", "2026-06-01", tier="Premium")))
+    site.land(page("transactions", "2026-07-01", [payment("own", "2026-03-01", merchant=shop, leg=abroad), pooled]))
+    cards = site.run(jobs.card_spend_details)
+    assert rows(cards, "merchant_category_code original_amount original_currency spend_chf") == [
+        (None, None, None, 20),
+        ("5734", -9, "EUR", Decimal("9.24")),
+    ]
+    assert rows(site.run(jobs.ai_spend_details), "row_key vendor seat_tier email spend_chf") == [
+        ("own:a", "Zephrax", None, None, Decimal("9.24")),
+        ("seat:2026-06-01:ada@x", "Zephrax", "premium", "ada@x", 125),
+    ]
 
 
 def test_categories_are_learned_from_earlier_expenses_only(site):
