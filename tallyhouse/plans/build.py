@@ -12,9 +12,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.operators.sets import literal_rows
+from tallyhouse.operators.sets import literal_rows, union_all
 from tallyhouse.plans import tables
-from tallyhouse.plans.publish import Inspection, Table, TableRejected, publish_inspected
+from tallyhouse.plans.publish import Inspection, Table, TableRejected, publish, publish_inspected
 from tallyhouse.session import run_together
 from tallyhouse.warehouse import Warehouse
 
@@ -61,12 +61,24 @@ def build(wh: Warehouse, selected: Sequence[Table], full_refresh: bool = False)
     """
     actions = [partial(_build_table, wh, table, wh.await_published(table.model), full_refresh) for table in selected]
     results = run_together(wh.spark, *actions, threads=len(actions) or 1)
+    _test_references(wh, results)
     _store_results(wh, results)
     if any(result.status != PUBLISHED for result in results):
         raise BuildFailed(results)
     return results
 
 
+def publish_or_report(wh: Warehouse, table: Table) -> DataFrame:
+    """Publish one table and return its rows. If they fail a test, record and log that instead of raising."""
+    rows = wh.compute(table.model)
+    try:
+        return publish(wh, table, rows)
+    except TableRejected as rejection:
+        log.error("%s", rejection)
+        _store_results(wh, [Result(table, FAILED, rejection.inspection, str(rejection))])
+        return rows
+
+
 def _build_table(wh: Warehouse, table: Table, published: Future[DataFrame], full_refresh: bool) -> Result:
     try:
         stored = wh.stored(table.name) if table.refresh and not full_refresh else None
@@ -84,6 +96,30 @@ def _build_table(wh: Warehouse, table: Table, published: Future[DataFrame], full
             published.set_exception(_UpstreamFailed(table.name))
 
 
+def _test_references(wh: Warehouse, results: Sequence[Result]) -> None:
+    """Add to the warnings of each published table how many of its rows point at a key that a stored table lacks."""
+    tests = [
+        (result, column, parent)
+        for result in results
+        for column, parent in result.table.references.items()
+        if result.status == PUBLISHED and wh.has_stored(parent.name)
+    ]
+
+    def orphan_rows(number: int, result: Result, column: str, parent: Table) -> DataFrame:
+        pointers = result.table.model(wh).where(f"{column} IS NOT NULL").groupBy(column).count()
+        keys = wh.store.read(parent.name).select(*parent.key).toDF(column)
+        return pointers.join(keys, column, "left_anti").selectExpr(f"{number} AS test", "count")
+
+    if not tests:
+        return
+    orphans = union_all(*(orphan_rows(number, *test) for number, test in enumerate(tests)))
+    counts = dict(orphans.groupBy("test").sum("count").collect())
+    for number, (result, column, parent) in enumerate(tests):
+        result.inspection.warnings[f"references_{column}"] = count = counts.get(number, 0)
+        if count:
+            log.warning("%d rows of %s have a %s that %s lacks", count, result.table.name, column, parent.name)
+
+
 def _store_results(wh: Warehouse, results: Sequence[Result]) -> None:
     rows = []
     for result in results:

@@ -1,13 +1,16 @@
 """Write, test, publish: a table becomes visible only after its written rows have passed their tests."""
 
 import logging
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import keep_matching
+from tallyhouse.operators.merge import Changes, upsert
 from tallyhouse.operators.sets import union_all
 from tallyhouse.quality.checks import ColumnRule, repeated_keys
 from tallyhouse.settings import Settings
@@ -20,10 +23,14 @@ log = logging.getLogger(__name__)
 class Table:
     """How a model is published.
 
-    A repeat in ``key`` or in one of the ``unique`` columns, or a broken rule, stops the publication.
-    A ``populated`` column that is null throughout only raises a warning. A table with a ``snapshot_day``
-    keeps its history, partitioned by the first key column and sorted by the others. A table with a
-    ``refresh`` is updated from its stored rows instead of being rebuilt.
+    These stop the publication: a repeat in ``key``, in one of the ``unique`` columns or in the key that
+    ``source_keys`` gives a model that it sums up; a broken rule; and, in a run that keeps its results, an
+    ``essential`` column that is null throughout. These only raise a warning: a ``populated`` column that is null
+    throughout, and a value of a column in ``references`` that isn't a key of the table named there.
+
+    A table with a ``snapshot_day`` keeps its history, partitioned by the first key column and sorted by the others.
+    One with a ``refresh`` is updated from its stored rows, and only the values of ``partition`` that change are
+    written again.
     """
 
     model: Model
@@ -31,10 +38,14 @@ class Table:
     key: Sequence[str]
     schedule: str = "daily"
     unique: Sequence[str] = ()
+    source_keys: Mapping[Model, Sequence[str]] = field(default_factory=dict)
     rules: Sequence[ColumnRule] = ()
+    essential: Sequence[str] = ()
     populated: Sequence[str] = ()
+    references: Mapping[str, "Table"] = field(default_factory=dict)
     snapshot_day: Callable[[Settings], date] | None = None
-    refresh: Callable[[Warehouse, DataFrame], DataFrame] | None = None
+    refresh: Callable[[Warehouse, DataFrame], Changes] | None = None
+    partition: str | None = None
 
     @property
     def name(self) -> str:
@@ -63,44 +74,49 @@ class TableRejected(Exception):
         self.inspection = inspection
 
 
-def publish(wh: Warehouse, table: Table, rows: DataFrame | None = None) -> DataFrame:
-    """Publish the table from its model, or from ``rows``, and return what was written."""
+def publish(wh: Warehouse, table: Table, rows: DataFrame | Changes | None = None) -> DataFrame:
+    """Publish the table from its model, from ``rows`` or by applying changes, and return what was published."""
     return publish_inspected(wh, table, wh.compute(table.model) if rows is None else rows)[0]
 
 
-def publish_inspected(wh: Warehouse, table: Table, rows: DataFrame) -> tuple[DataFrame, Inspection]:
+def publish_inspected(wh: Warehouse, table: Table, rows: DataFrame | Changes) -> tuple[DataFrame, Inspection]:
     inspections = []
 
     def audit(written: DataFrame) -> None:
-        inspection = inspect(table, written)
+        inspection = inspect(wh, table, written)
         if any(inspection.errors.values()):
             raise TableRejected(table, inspection)
         inspections.append(inspection)
 
-    if table.snapshot_day:
+    if isinstance(rows, Changes):
+        touched = union_all(rows.rows, keep_matching(wh.store.read(table.name), rows.replaced, table.key))
+        apply = partial(upsert, batch=rows.rows, keys=table.key, replaced=rows.replaced)
+        written = wh.store.rewrite(table.name, table.partition, touched, apply, audit)
+    elif table.snapshot_day:
         day, *within_day = table.key
         clustered = rows.sortWithinPartitions(*within_day)
         written = wh.store.replace_snapshot(table.name, clustered, day, table.snapshot_day(wh.settings), audit)
     else:
-        written = wh.store.replace(table.name, rows, audit=audit)
+        written = wh.store.replace(table.name, rows, audit, table.partition)
     return written, inspections[0]
 
 
-def inspect(table: Table, rows: DataFrame) -> Inspection:
-    """Run all tests of a table as one Spark action."""
-    keys = {"unique_key": table.key} | {f"unique_{column}": [column] for column in table.unique}
+def inspect(wh: Warehouse, table: Table, rows: DataFrame) -> Inspection:
+    """Run all tests of a table, but for its references, as one Spark action."""
+    keys = {"unique_key": (rows, table.key)} | {f"unique_{column}": (rows, [column]) for column in table.unique}
+    keys |= {f"unique_{source.__name__}": (source(wh), key) for source, key in table.source_keys.items()}
     broken = {f"{rule.name}_{rule.column}": F.count_if(rule.is_broken()) for rule in table.rules}
-    empty = {f"populated_{name}": F.when(F.count(name) == 0, F.count("*")).otherwise(0) for name in table.populated}
+    filled = [*table.essential, *table.populated]
+    empty = {f"populated_{name}": F.when(F.count(name) == 0, F.count("*")).otherwise(0) for name in filled}
     counters = {"row_count": F.count("*")} | broken | empty
     per_row = rows.agg(*(counter.alias(name) for name, counter in counters.items())).unpivot([], None, "test", "count")
-    per_key = (
-        repeated_keys(rows, key).selectExpr(f"'{name}' AS test", "count(*) AS count") for name, key in keys.items()
-    )
+    per_key = (repeated_keys(*key).selectExpr(f"'{name}' AS test", "count(*) AS count") for name, key in keys.items())
     counts = dict(union_all(per_row, *per_key).collect())
     for test in filter(counts.get, empty):
         log.warning("%s fails the test %s: an input may have gone missing", table.name, test)
+    fatal = [*keys, *broken, *(f"populated_{name}" for name in table.essential if wh.keeps_results)]
     return Inspection(
         counts["row_count"],
-        errors={test: counts[test] for test in [*keys, *broken]},
-        warnings={test: counts[test] for test in empty},
+        errors={test: counts[test] for test in fatal},
+        warnings={test: counts[test] for test in empty if test not in fatal},
     )

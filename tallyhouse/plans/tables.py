@@ -36,28 +36,60 @@ PRODUCT_DIMENSIONS = Table(
     ],
 )
 ORGANIZATIONS = Table(partners.organizations, OPS, ["organization_id"], rules=_required("is_vendor", "is_customer"))
-ORGANIZATION_CONTACTS = Table(partners.organization_contacts, OPS, ["contact_id"], rules=_required("organization_id"))
+ORGANIZATION_CONTACTS = Table(
+    partners.organization_contacts,
+    OPS,
+    ["contact_id"],
+    rules=_required("organization_id"),
+    references={"organization_id": ORGANIZATIONS},
+)
 VENDOR_PRICES = Table(suppliers.vendor_prices, OPS, ["product_id"], rules=_required("is_expired"))
 BOM_CONSOLIDATED = Table(
     boms.bom_consolidated, OPS, ["template_id", "component_id"], rules=_required("total_qty", "path_count")
 )
-BOM_LEAF_COMPONENTS = Table(boms.bom_leaf_components, OPS, ["root_id", "component_id"], rules=_required("max_depth"))
+BOM_LEAF_COMPONENTS = Table(
+    boms.bom_leaf_components,
+    OPS,
+    ["root_id", "component_id"],
+    rules=_required("max_depth"),
+    references={"component_id": PRODUCT_DIMENSIONS},
+)
 PURCHASE_ORDER_STATUS = Table(orders.purchase_order_status, OPS, ["order_id"], rules=_required("open_lines"))
-PURCHASE_LINE_STATUS = Table(orders.purchase_line_status, OPS, ["line_id"], rules=_required("order_id"))
+PURCHASE_LINE_STATUS = Table(
+    orders.purchase_line_status,
+    OPS,
+    ["line_id"],
+    rules=_required("order_id"),
+    references={"order_id": PURCHASE_ORDER_STATUS, "product_id": PRODUCT_DIMENSIONS},
+)
 SALE_ORDER_FLAGS = Table(
     orders.sale_order_flags,
     OPS,
     ["order_id"],
     rules=_required("is_merged", "has_physical", "is_service_only", "is_intercompany"),
+    references={"customer_id": ORGANIZATIONS},
+)
+SALE_LINE_DETAILS = Table(
+    orders.sale_line_details,
+    OPS,
+    ["line_id"],
+    rules=_required("order_id", "is_physical"),
+    references={"order_id": SALE_ORDER_FLAGS},
 )
-SALE_LINE_DETAILS = Table(orders.sale_line_details, OPS, ["line_id"], rules=_required("order_id", "is_physical"))
 DELIVERY_TRANSFERS = Table(orders.delivery_transfers, OPS, ["transfer_id"])
-STOCK_POSITIONS = Table(stock.stock_positions, OPS, ["quant_id"], rules=_required("available", "in_main_warehouse"))
+STOCK_POSITIONS = Table(
+    stock.stock_positions,
+    OPS,
+    ["quant_id"],
+    rules=_required("available", "in_main_warehouse"),
+    references={"product_id": PRODUCT_DIMENSIONS},
+)
 STOCK_LEDGER = Table(
     stock.stock_ledger,
     OPS,
     ["move_id", "leg"],
     rules=[*_required("signed_qty", "move_type"), ColumnRule("move_type", list(stock.MOVE_TYPES))],
+    references={"product_id": PRODUCT_DIMENSIONS},
 )
 BOM_COST_SNAPSHOT = Table(
     costing.bom_cost_snapshot,
@@ -71,7 +103,7 @@ CLEAR_TO_BUILD_SNAPSHOT = Table(
     OPS,
     ["snapshot_date", "product_id"],
     rules=_required("on_hand", "status"),
-    populated=["take_rate"],
+    essential=["take_rate"],
     snapshot_day=attrgetter("supply_day"),
 )
 SHIPMENT_LEAD_TIMES = Table(
@@ -79,9 +111,14 @@ SHIPMENT_LEAD_TIMES = Table(
     OPS,
     ["order_id"],
     rules=[*_required("pickup_date", "is_valid"), ColumnRule("missing_reason", ["merged", "unexplained"])],
+    references={"order_id": SALE_ORDER_FLAGS},
 )
 UNCONFIRMED_DELIVERIES = Table(
-    fulfilment.unconfirmed_deliveries, OPS, ["move_id"], rules=_required("order_id", "is_price_anomaly")
+    fulfilment.unconfirmed_deliveries,
+    OPS,
+    ["move_id"],
+    rules=_required("order_id", "is_price_anomaly"),
+    references={"order_id": SALE_ORDER_FLAGS, "transfer_id": DELIVERY_TRANSFERS},
 )
 
 LICENCE_REGISTER = Table(
@@ -98,6 +135,7 @@ ARR_BY_MONTH = Table(
     arr.arr_by_month,
     REVENUE,
     arr.CELL,
+    source_keys={recognition.licence_months: ["licence_id", "month_date"]},
     rules=[*_required(*arr.CELL), ColumnRule("reason", ["not_in_baseline", "match", "drift"])],
 )
 REVENUE_SPLIT = Table(
@@ -115,7 +153,13 @@ MEMBER_SNAPSHOTS = Table(
 CURRENT_MEMBERS = Table(seats.current_members, FINANCE, ["email"], "weekly")
 SEAT_USAGE = Table(seats.seat_usage, FINANCE, ["file_no", "line_no"], "weekly")
 CARD_SPEND = Table(
-    cards.card_spend, FINANCE, ["leg_key"], "weekly", rules=_required("spend_date"), refresh=cards.refresh_card_spend
+    cards.card_spend,
+    FINANCE,
+    ["leg_key"],
+    "weekly",
+    rules=_required("spend_date"),
+    refresh=cards.refresh_card_spend,
+    partition="trunc(created_at, 'month')",
 )
 SEAT_HISTORY = Table(
     seats.seat_history,
@@ -150,6 +194,7 @@ ON_DEMAND = tuple(
         (stock.stock_month_end, OPS, ["product_id", "month_date"]),
         (stock.stock_ageing, OPS, ["product_id"]),
         (clear_to_build.buildable_units, OPS, ["root_id"]),
+        (clear_to_build.supply_review, OPS, ["snapshot_date", "product_id"]),
         (clear_to_build.clear_to_build_display, OPS, ["product_id"]),
         (clear_to_build.supply_projection, OPS, ["product_id", "week_start"]),
         (crm.contacts, REVENUE, ["contact_id"]),
@@ -163,7 +208,9 @@ ON_DEMAND = tuple(
         (seats.email_aliases, FINANCE, ["system", "alternate_email"]),
         (seats.seat_months, FINANCE, ["email", "month_date"]),
         (seats.seat_utilization, FINANCE, ["email", "month_date"]),
-        (receipts.expense_matching, FINANCE, ["leg_key"]),
+        (cards.card_spend_details, FINANCE, ["leg_key"]),
+        (allocation.ai_spend_details, FINANCE, ["row_kind", "row_key"]),
+        (receipts.expense_matching, FINANCE, ["transaction_id", "currency"]),
     )
 )
 

@@ -13,8 +13,8 @@ from tallyhouse.operators.sets import union_all
 from tallyhouse.sources.sheets import PLANNING
 from tallyhouse.supply import erp
 from tallyhouse.supply.boms import bom_leaf_components
-from tallyhouse.supply.orders import purchase_line_progress
-from tallyhouse.supply.products import product_master
+from tallyhouse.supply.orders import purchase_line_progress, purchase_line_status
+from tallyhouse.supply.products import product_dimensions, product_master
 from tallyhouse.supply.stock import main_warehouse_stock
 from tallyhouse.warehouse import Warehouse, model
 
@@ -22,16 +22,20 @@ NO_TAKE_RATE = "Take Rate is Missing"
 NO_DEMAND = "No demand"
 LONGEST_RUNWAY_DAYS = 36_500
 
-# The first rule that holds gives the status, and its position the rule number.
+# The first rule that holds gives the status and its reason, and its position the rule number.
 STATUS_RULES = (
-    ("take_rate IS NULL", NO_TAKE_RATE),
-    ("take_rate = 0", "OK"),
-    ("on_hand >= six_week_demand", "OK"),
-    ("on_hand >= coalesce(min_qty, 0)", "MONITOR"),
-    ("arrival_date IS NULL", "ESCALATE"),
-    ("arrival_date <= snapshot_date", "ESCALATE"),
-    ("on_hand < coalesce(demand_per_day, 0) * datediff(arrival_date, snapshot_date)", "ESCALATE"),
-    ("true", "MONITOR"),
+    ("take_rate IS NULL", NO_TAKE_RATE, "the planning sheet has no take rate"),
+    ("take_rate = 0", "OK", "no unit needs the part"),
+    ("on_hand >= six_week_demand", "OK", "stock covers the horizon"),
+    ("on_hand >= coalesce(min_qty, 0)", "MONITOR", "stock is short of the horizon but not below its minimum"),
+    ("arrival_date IS NULL", "ESCALATE", "no dated purchase is open"),
+    ("arrival_date <= snapshot_date", "ESCALATE", "the nearest purchase is due or overdue"),
+    (
+        "on_hand < coalesce(demand_per_day, 0) * datediff(arrival_date, snapshot_date)",
+        "ESCALATE",
+        "stock runs out before the nearest purchase arrives",
+    ),
+    ("true", "MONITOR", "stock lasts until the nearest purchase arrives"),
 )
 
 
@@ -55,7 +59,8 @@ def bought_part_supply(wh: Warehouse) -> DataFrame:
 def supply_status(wh: Warehouse) -> DataFrame:
     """``bought_part_supply`` set against the planned need, with the resulting status."""
     settings = wh.settings
-    plan = sheet_entries(wh, PLANNING, "product_code", "take_rate", "min_qty", "demand_per_day")
+    plan = sheet_entries(wh, PLANNING, "product_code", "take_rate", "min_qty", "max_qty", "demand_per_day")
+    conditions, statuses, reasons = map(list, zip(*STATUS_RULES, strict=True))
     return (
         lookup(bought_part_supply(wh), plan, "product_code")
         .withColumns(
@@ -65,8 +70,9 @@ def supply_status(wh: Warehouse) -> DataFrame:
                 "six_week_demand": F.col("take_rate") * (settings.units_built_per_week * settings.horizon_weeks),
             }
         )
-        .withColumn("rule_no", first_match((holds, number) for number, (holds, _) in enumerate(STATUS_RULES, 1)))
-        .withColumn("status", F.element_at(F.lit([status for _, status in STATUS_RULES]), F.col("rule_no")))
+        .withColumn("rule_no", first_match((holds, number) for number, holds in enumerate(conditions, 1)))
+        .withColumn("status", F.element_at(F.lit(statuses), F.col("rule_no")))
+        .withColumn("reason", F.element_at(F.lit(reasons), F.col("rule_no")))
     )
 
 
@@ -88,6 +94,30 @@ def clear_to_build_snapshot(wh: Warehouse) -> DataFrame:
     )
 
 
+@model
+def supply_review(wh: Warehouse) -> DataFrame:
+    """The day's supply status with what a buyer needs to act on it. ``balance`` is the stock left after the horizon."""
+    products = product_dimensions(wh).select("product_id", "part_number", "category_path", "supplier_name")
+    return lookup(supply_status(wh), products, "product_id").selectExpr(
+        "snapshot_date",
+        "product_id",
+        "product_code",
+        "product_name",
+        "part_number",
+        "category_path",
+        "supplier_name",
+        "min_qty",
+        "max_qty",
+        "demand_per_day",
+        "on_hand",
+        "on_hand - six_week_demand AS balance",
+        "arrival_date",
+        "arrival_qty",
+        "status",
+        "reason",
+    )
+
+
 @model
 def clear_to_build_display(wh: Warehouse) -> DataFrame:
     """The day's supply status as text for the planners' spreadsheet, with the week in which stock runs out."""
@@ -192,6 +222,6 @@ def _nearest_arrivals(wh: Warehouse) -> DataFrame:
 
 
 def _open_purchases(wh: Warehouse) -> DataFrame:
-    lines = purchase_line_progress(wh).where("is_open").withColumnRenamed("qty_remaining", "arrival_qty")
+    lines = wh.published_or(purchase_line_status, purchase_line_progress).where("is_open")
     due = local_date("planned_at", wh.settings.local_zone)
-    return lines.select("product_id", "line_id", due.alias("arrival_date"), "arrival_qty")
+    return lines.select("product_id", "line_id", due.alias("arrival_date"), F.col("qty_remaining").alias("arrival_qty"))

@@ -7,8 +7,15 @@ from tallyhouse.functions.numbers import MONEY, discounted_amount
 from tallyhouse.functions.text import trimmed
 from tallyhouse.operators.joins import keep_matching, lookup
 from tallyhouse.supply import erp
-from tallyhouse.supply.orders import customer_orders, delivery_transfers, sold_items, with_goods_flags
-from tallyhouse.supply.stock import typed_moves
+from tallyhouse.supply.orders import (
+    customer_orders,
+    delivery_transfers,
+    sale_line_details,
+    sale_order_flags,
+    sold_items,
+    with_goods_flags,
+)
+from tallyhouse.supply.stock import stock_ledger, typed_moves
 from tallyhouse.warehouse import Warehouse, model
 
 
@@ -20,10 +27,12 @@ def shipment_lead_times(wh: Warehouse) -> DataFrame:
     orders that went into it. Negative and missing lead times stay in, flagged as not valid.
     """
     picked_up = _external_orders(wh).where("is_confirmed AND pickup_date IS NOT NULL")
+    is_reported = F.isnotnull("pickup_date") & (F.col("company") == wh.settings.home_company)
+    sources = merge_sources(erp.sale_orders(wh).where(is_reported | (F.col("order_state") == "cancel")))
     return (
-        with_goods_flags(wh, picked_up)
+        (picked_up if wh.publishes(sale_order_flags) else with_goods_flags(wh, picked_up))
         .where("NOT is_service_only")
-        .join(merge_sources(erp.sale_orders(wh)), "order_id", "left")
+        .join(sources, "order_id", "left")
         .withColumn("is_recovered", F.expr("cleared_date IS NULL AND source_cleared_date IS NOT NULL"))
         .withColumn("cleared_date", F.coalesce("cleared_date", "source_cleared_date"))
         .withColumn("lead_days", F.datediff("pickup_date", "cleared_date"))
@@ -118,12 +127,13 @@ def unconfirmed_deliveries(wh: Warehouse) -> DataFrame:
         .selectExpr("transfer_id", "sale_order_id AS order_id")
     )
     deliveries = (
-        typed_moves(wh)
-        .where("move_type = 'delivery' AND transfer_id IS NOT NULL")
+        _delivery_moves(wh)
+        .where("transfer_id IS NOT NULL")
         .selectExpr("move_id", "transfer_id", "sale_line_id AS line_id", "product_id", "quantity")
     )
     waiting = lookup(deliveries, lookup(open_transfers, closed_orders, "order_id", "inner"), "transfer_id", "inner")
-    prices = sold_items(wh).selectExpr("line_id", "currency", "price_unit", "discount", "product_name")
+    lines = wh.published_or(sale_line_details, sold_items)
+    prices = lines.selectExpr("line_id", "currency", "price_unit", "discount", "product_name")
     return (
         lookup(waiting, prices, "line_id")
         .fillna(0, ["price_unit", "discount"])
@@ -154,4 +164,17 @@ def open_delivery_value(deliveries: DataFrame) -> DataFrame:
 
 
 def _external_orders(wh: Warehouse) -> DataFrame:
-    return customer_orders(wh).where((F.col("company") == wh.settings.home_company) & ~F.col("is_intercompany"))
+    """The home company's orders from outside the group. A build takes their customers and flags from its table."""
+    if wh.publishes(sale_order_flags):
+        shipping = erp.sale_orders(wh).select("order_id", "crm_status", "cleared_date", "pickup_date")
+        orders = sale_order_flags(wh).join(shipping, "order_id")
+    else:
+        orders = customer_orders(wh)
+    return orders.where((F.col("company") == wh.settings.home_company) & ~F.col("is_intercompany"))
+
+
+def _delivery_moves(wh: Warehouse) -> DataFrame:
+    """The moves that the ledger types as deliveries. A build asks its published ledger."""
+    if not wh.publishes(stock_ledger):
+        return typed_moves(wh).where("move_type = 'delivery'")
+    return erp.moves(wh).join(stock_ledger(wh).where("move_type = 'delivery' AND leg = 'dest'"), "move_id", "left_semi")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.plans import tables
+from tallyhouse.plans.build import publish_or_report
 from tallyhouse.plans.publish import publish
 from tallyhouse.session import run_together, stage
 from tallyhouse.settings import monday_of
@@ -128,9 +129,11 @@ def bom_cost_history(spark: SparkSession, data_dir: str, **options) -> DataFrame
     """Backfill the cost history run by run, define the view ``bom_cost_current`` on it, and return all weeks.
 
     The bills are exploded and priced once for all run days, and different weeks are written side by side.
+    Past weeks that are stored already stay as they are, since they hold the bills of their time.
     """
     wh = Warehouse(spark, data_dir, **options)
-    run_days = sorted(wh.settings.cost_backfill_days)
+    closed = set(wh.store.snapshot_days(tables.BOM_COST_SNAPSHOT.name)) - {wh.settings.run_week}
+    run_days = [day for day in wh.settings.cost_backfill_days if monday_of(day) not in closed] or [wh.settings.run_day]
     costs = stage(costing.backdated_costs(wh, run_days))
 
     def publish_in_turn(days: list[date]) -> None:
@@ -226,8 +229,16 @@ def bought_part_supply(spark: SparkSession, data_dir: str, **options) -> DataFra
 
 
 def clear_to_build_snapshot(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Publish the day's supply status of every bought part into its history. A rerun replaces only its own day."""
-    return publish(Warehouse(spark, data_dir, **options), tables.CLEAR_TO_BUILD_SNAPSHOT)
+    """Publish the day's supply status of every bought part into its history. A rerun replaces only its own day.
+
+    A status without any planning data is returned, but kept out of the store and recorded as failed.
+    """
+    return publish_or_report(Warehouse(spark, data_dir, **options), tables.CLEAR_TO_BUILD_SNAPSHOT)
+
+
+def supply_review(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Give buyers each part's supply status with its reason in words, supplier, category and stock limits."""
+    return clear_to_build.supply_review(Warehouse(spark, data_dir, **options))
 
 
 def clear_to_build_display(spark: SparkSession, data_dir: str, **options) -> DataFrame:

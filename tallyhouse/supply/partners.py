@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.sets import union_all
+from tallyhouse.session import stage
 from tallyhouse.supply import erp
 from tallyhouse.warehouse import Warehouse, model
 
@@ -58,16 +59,22 @@ def organization_contacts(wh: Warehouse) -> DataFrame:
     )
 
 
-def with_organization(wh: Warehouse, df: DataFrame, role: str) -> DataFrame:
-    """Resolve ``partner_id`` to ``<role>_id`` and ``<role>_name``.
+@model
+def partner_organizations(wh: Warehouse) -> DataFrame:
+    """Each partner's organization. A company or a partner without a parent is its own, anyone else's is their parent.
 
-    A company or a partner without a parent stands for itself, anyone else for their direct parent.
+    Many tables of a build ask for it, so there it is computed only once.
     """
     resolved = erp.partners(wh).selectExpr(
         "partner_id", "if(is_company, partner_id, coalesce(parent_id, partner_id)) AS organization_id"
     )
-    named = lookup(resolved, _names(wh), "organization_id").toDF("partner_id", f"{role}_id", f"{role}_name")
-    return lookup(df, named, "partner_id")
+    named = lookup(resolved, _names(wh), "organization_id")
+    return stage(named) if wh.publishes(organizations) else named
+
+
+def with_organization(wh: Warehouse, df: DataFrame, role: str) -> DataFrame:
+    """Resolve ``partner_id`` to ``<role>_id`` and ``<role>_name``."""
+    return lookup(df, partner_organizations(wh).toDF("partner_id", f"{role}_id", f"{role}_name"), "partner_id")
 
 
 def with_user_name(wh: Warehouse, df: DataFrame, name: str, user: str = "user_id") -> DataFrame:

@@ -67,7 +67,8 @@ def stock_positions(wh: Warehouse) -> DataFrame:
 @model
 def main_warehouse_stock(wh: Warehouse) -> DataFrame:
     """The home company's ``on_hand`` and unreserved ``available`` stock per product in the main warehouse."""
-    own = stock_balances(wh).where(F.col("in_main_warehouse") & (F.col("company") == wh.settings.home_company))
+    balances = wh.published_or(stock_positions, stock_balances)
+    own = balances.where(F.col("in_main_warehouse") & (F.col("company") == wh.settings.home_company))
     return own.groupBy("product_id").agg(F.sum("quantity").alias("on_hand"), F.sum("available").alias("available"))
 
 

@@ -1,11 +1,14 @@
 import pytest
 
-from tallyhouse import Settings, model
-from tallyhouse.plans import jobs
+from tallyhouse import Settings, Warehouse, model
+from tallyhouse.plans import jobs, tables
 from tallyhouse.plans.build import BUILD_RESULTS, BuildFailed, build, select_tables
 from tallyhouse.plans.publish import Table
 from tallyhouse.quality.checks import ColumnRule
-from tests.support import at, crash_before_publishing, day, erp, page, payment, product, rows, values
+from tallyhouse.supply import jobs as supply_jobs
+from tests.support import at, crash_before_publishing, day, erp, move, page, payment, product, rows, sheet, values
+
+BOUGHT_PART = [*product(1), *erp("supplier_price", 1, template_id=1001), *sheet("planning", ["P1", "", "", "", "2"])]
 
 
 @model
@@ -65,7 +68,7 @@ def test_a_repeated_key_is_never_published(site):
 
 def test_snapshots_outlive_reruns_crashes_and_full_refreshes(site):
     wanted = {"select": ["product_dimensions", "clear_to_build_snapshot"]}
-    site.land(product(1), erp("supplier_price", 1, template_id=1001)).run(jobs.daily_warehouse_build, **wanted)
+    site.land(BOUGHT_PART).run(jobs.daily_warehouse_build, **wanted)
     tuesday = wanted | {"settings": Settings(at("2026-07-07")), "full_refresh": True}
     with crash_before_publishing("product_dimensions"):
         site.run(jobs.daily_warehouse_build, **tuesday)
@@ -75,6 +78,48 @@ def test_snapshots_outlive_reruns_crashes_and_full_refreshes(site):
     assert values(site.store.read("clear_to_build_snapshot"), "snapshot_date") == [day("2026-07-06"), day("2026-07-07")]
 
 
+@pytest.mark.parametrize(
+    ("failing", "skipped"),
+    [
+        ("sale_order_flags", ["shipment_lead_times", "unconfirmed_deliveries"]),
+        ("sale_line_details", ["unconfirmed_deliveries"]),
+        ("stock_ledger", ["unconfirmed_deliveries"]),
+        ("stock_positions", ["clear_to_build_snapshot"]),
+        ("purchase_line_status", ["clear_to_build_snapshot"]),
+    ],
+)
+def test_the_reports_are_skipped_when_a_table_that_defines_them_fails(site, failing, skipped):
+    with crash_before_publishing(failing):
+        site.run(jobs.daily_warehouse_build, select=[failing, *skipped])
+    assert values(site.store.read(BUILD_RESULTS).where("status = 'skipped'"), "table_name") == skipped
+
+
+def test_dangling_references_are_recorded_but_stop_nothing(site):
+    site.land(product(1), move(1, 1, 2), move(2, 1, 2, product_id=9), move(3, 1, 2, product_id=None))
+    site.run(jobs.daily_warehouse_build, select=["product_dimensions", "stock_ledger"])
+    results = site.store.read(BUILD_RESULTS).where("table_name = 'stock_ledger'")
+    assert rows(results, "status violations.references_product_id") == [("published", 2)]
+
+
+def test_a_repeated_key_in_a_source_stops_the_table_that_sums_it(site):
+    site.land(erp("sale_line", 1, partner_id=7), erp("sale_line", 2, partner_id=7))
+    with pytest.raises(BuildFailed, match="prices failed"):
+        build(site.warehouse(), [Table(prices, "test", ["id"], source_keys={vendors: ["partner_id"]})])
+
+
+def test_a_supply_status_without_planning_data_fails_and_replaces_nothing(site):
+    name = tables.CLEAR_TO_BUILD_SNAPSHOT.name
+    site.land(BOUGHT_PART).run(supply_jobs.clear_to_build_snapshot)
+    site.land(sheet("planning", ["P1", "", "", "", "#REF!"], file_no=2))
+    with pytest.raises(BuildFailed, match=name):
+        site.run(jobs.daily_warehouse_build, select=[name])
+    assert values(site.run(supply_jobs.clear_to_build_snapshot), "take_rate") == [None]
+    assert values(site.store.read(name), "take_rate") == [2]
+    assert rows(site.store.read(BUILD_RESULTS), "status violations.populated_take_rate") == [("failed", 1)] * 2
+    (trial,) = build(Warehouse(site.spark, site.data_dir), [tables.CLEAR_TO_BUILD_SNAPSHOT])
+    assert trial.inspection.warnings == {"populated_take_rate": 1}
+
+
 def test_stored_card_spend_is_merged_unless_fully_refreshed(site):
     def total(**options):
         return values(site.run(jobs.weekly_finance_build, **options).where("table_name = 'card_spend'"), "total_chf")
