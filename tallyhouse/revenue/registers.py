@@ -22,7 +22,8 @@ EXPIRY_CONVENTIONS = {
     "anniversary_minus_1_day": "day(end_date + 1) = day(start_date)",
     "other": "true",
 }
-_LONGEST_TERM_YEARS = 10_000
+# Whether the end of a term lies in a year that a date can hold whole: a date is a 32-bit count of days since 1970.
+_END_IS_A_DATE = "bigint(year(start_date)) + term_years BETWEEN -5877640 AND 5881579"
 
 
 def with_terms(agreements: DataFrame) -> DataFrame:
@@ -68,8 +69,7 @@ def cloud_subscriptions(wh: Warehouse) -> DataFrame:
         "term_years",
         "stage_label",
         "start_date",
-        f"""if(term_years BETWEEN -{_LONGEST_TERM_YEARS} AND {_LONGEST_TERM_YEARS},
-               add_months(start_date, 12 * term_years) - 1, NULL) AS end_date""",
+        f"if({_END_IS_A_DATE}, add_months(start_date, 12 * term_years) - 1, NULL) AS end_date",
         "currency",
         "amount",
         "amount_usd",
