@@ -43,7 +43,9 @@ _STATE_NAMES = re.compile(r"\b(?:has|with|no|is|tag|category)-\S+")
 # How much of a path's figures passes into a nested container, and out of one.
 _INWARD, _OUTWARD = 0.6, 0.25
 # The weight of text that stands outside the article or main element of a page that has one.
-_OUTSIDE = 1e-4
+_OUTSIDE = 0.25
+# The factor on the score of a headline, which often stands just outside the container of its text.
+_HEADLINE = 2
 # A group of blocks with more than this share of link text is a list of links.
 _MAX_LINKED = 0.8
 
@@ -62,19 +64,17 @@ def main_text(html: str, threshold: float = THRESHOLD) -> str:
     """The text under the paths that score at least ``threshold`` times as high as the page's best path."""
     paths, nodes = read_page(html)
     scores = path_scores(paths, [node for node in nodes if node.text.strip()])
-    lowest = threshold * max(scores.values(), default=0)
-    content = {path for path, score in scores.items() if score > 0 and score >= lowest}
+    content = {path for path, score in scores.items() if score >= threshold}
     kept = (node for node in nodes if node.path in content or node.text.isspace())
     blocks = ("".join(node.text for node in block) for _, block in groupby(kept, lambda node: node.block))
     return " ".join(" ".join(blocks).split())
 
 
 def path_scores(paths: list[TagPath], nodes: list[TextNode]) -> dict[TagPath, float]:
-    """The fused score of every path that has text."""
+    """The fused score of every path that has text, as a share of the best one."""
     roles = _roles(paths, nodes)
     nodes = [node for node in nodes if not roles[node.path].furniture]
     innermost = max((roles[node.path].standing for node in nodes), default=0)
-    weights = {path: 1 if role.standing == innermost else _OUTSIDE for path, role in roles.items()}
 
     figures = {path: np.zeros(3) for path in paths}
     written, linked = Counter(), Counter()
@@ -84,12 +84,15 @@ def path_scores(paths: list[TagPath], nodes: list[TextNode]) -> dict[TagPath, fl
         if roles[path].linked:
             linked[roles[path].block] += length
         else:
-            figures[path] += np.multiply((length, len(_PUNCTUATION.findall(text)), 1), weights[path])
+            weight = 1 if roles[path].standing == innermost else _OUTSIDE
+            figures[path] += (weight * length, weight * len(_PUNCTUATION.findall(text)), weight)
 
     smoothed = _smooth(paths, figures, roles)
     link_lists = {block for block, length in written.items() if linked[block] > _MAX_LINKED * length}
     scored = {node.path for node in nodes if roles[node.path].block not in link_lists}
-    return {path: _fuse(*smoothed[path]) * weights[path] for path in scored}
+    fused = {path: _fuse(*smoothed[path]) for path in scored}
+    best = max(fused.values(), default=0) or 1
+    return {path: score / best * (_HEADLINE if roles[path].block.tag == "h1" else 1) for path, score in fused.items()}
 
 
 class _Role(NamedTuple):
@@ -140,7 +143,8 @@ def _smooth(
 
     def damping(path: TagPath) -> tuple[float, float]:
         divides = path.tag in _LAYOUT_TAGS or (path.tag == "td" and bool(path.names))
-        if not divides or roles[path.parent].standing == 2:
+        standing = roles[path.parent].standing
+        if not divides or standing == 2 or (standing == 1 and path.tag == "section"):
             return 1, 1
         return _OUTWARD if path.parent is paths[0] else _INWARD, _OUTWARD
 

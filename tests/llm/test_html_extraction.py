@@ -19,6 +19,7 @@ LAYOUTS = {
     "meaningless_names": f"""<div class="c0"><div class="c1">{LINKS}</div><div class="c2">{STORY}</div>
         <div class="c3"><p>Nice one.</p><p>Thanks, well put!</p></div><div class="c4">Imprint. Terms.</div></div>""",
     "no_names": f"<div>{LINKS}</div>{STORY}<div>All prices include tax.</div>",
+    "only_a_teaser_is_marked": f'<div class="a">{STORY}</div><div class="b"><article>Next: frost.</article></div>',
     "table": f'<table><tr><td id="l">{LINKS}<td id="m">{STORY}<tr><td id="b">Imprint. Terms.</table>',
     "form_around_the_page": f"<form><div>{LINKS}</div><main>{STORY}</main></form><form>Your name, please.</form>",
 }
@@ -35,7 +36,12 @@ def test_the_threshold_decides_between_unnamed_paths():
 
 
 def test_a_short_article_beats_long_furniture():
-    assert main_text(f"<div>{RANT}</div><article><h1>Hi</h1></article><footer>{RANT}</footer>") == "Hi"
+    assert main_text(f"<div id=ad>{RANT}</div><article><h1>Hi</h1></article><footer>{RANT}</footer>") == "Hi"
+
+
+def test_a_headline_and_short_sections_go_with_their_text():
+    assert main_text(f"<div><h1>Title</h1><div class=a>{STORY}</div></div>") == f"Title {EXPECTED}"
+    assert main_text(f"<main><section id=a>{STORY}</section><section>End.</section></main>") == f"{EXPECTED} End."
 
 
 def test_references_white_space_and_inline_markup():
