@@ -35,7 +35,7 @@ def property_changes(wh: Warehouse) -> DataFrame:
         pairs.where("previous_properties_json != properties_json")
         .withColumn("old", json.parse("previous_properties_json", json.MAP))
         .withColumn("new", json.parse("properties_json", json.MAP))
-        .selectExpr(*crm.OBJECT_KEY, "changed_at", "explode(map_zip_with(old, new, (name, was, is) -> struct(was, is)))")
+        .selectExpr("*", "explode(map_zip_with(old, new, (name, was, is) -> struct(was, is)))")
         .select(
             *crm.OBJECT_KEY,
             "changed_at",

@@ -1,10 +1,11 @@
 """Worked cases for the small tables that the reports are built from."""
 
+from tallyhouse import Settings
 from tallyhouse.quality import jobs as quality
 from tallyhouse.revenue import jobs as revenue
 from tallyhouse.spend import jobs as spend
 from tallyhouse.supply import jobs as supply
-from tests.support import LOCATIONS, OUTPOST, at, crm_object, day, edge, erp, product, quant, rows, sheet
+from tests.support import LOCATIONS, OUTPOST, at, bill, crm_object, day, edge, erp, product, quant, rows, sheet
 
 GONE = {"deleted_at": at("2026-06-01")}
 
@@ -41,6 +42,23 @@ def test_positions_subtract_reservations_and_know_the_main_warehouse(site):
     assert found == [(None, False, 3), ("P1", True, -2)]
 
 
+def test_the_supply_review_explains_each_status_once(site):
+    site.land(LOCATIONS, product(1, category="All / Motors"), quant(1, 8), erp("partner", 5, partner_name="Acme"))
+    site.land(*(erp("supplier_price", number, template_id=1001, partner_id=5) for number in (1, 2)))
+    site.land(sheet("planning", ["P1", "", "", "", "1", "3", "", "", "", "10", "50"]))
+    review = site.run(supply.supply_review)
+    assert rows(review, "category_path supplier_name min_qty max_qty balance status reason") == [
+        ("All / Motors", "Acme", 10, 50, -100, "ESCALATE", "no dated purchase is open")
+    ]
+
+
+def test_a_second_cost_backfill_leaves_past_weeks_alone(site):
+    two_weeks = {"settings": Settings(cost_backfill_offsets=(7, 0))}
+    site.land(product(1), product(2), product(3), bill(1, {2: 1})).run(supply.bom_cost_history, **two_weeks)
+    history = site.land(bill(3, {2: 1})).run(supply.bom_cost_history, **two_weeks)
+    assert rows(history, "is_current root_id") == [(False, 1), (True, 1), (True, 3)]
+
+
 def test_contacts_stay_exactly_as_written(site):
     site.land(crm_object("contacts", "1", {"email": " Ada@X ", "firstname": "", "company": "[Ünï]"}))
     site.land(crm_object("contacts", "2", properties_json='{"email": "cut'), crm_object("contacts", "3", **GONE))

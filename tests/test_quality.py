@@ -1,5 +1,8 @@
+import dataclasses
+
+from tallyhouse.plans import tables
+from tallyhouse.plans.publish import publish
 from tallyhouse.quality import jobs
-from tallyhouse.supply import jobs as supply_jobs
 from tests.support import BIN, LOCATIONS, OUTPOST, SHELF, VENDOR, at, erp, move, product, quant, rows, sheet
 
 
@@ -55,7 +58,8 @@ def test_the_ledger_is_reconciled_with_the_balances(site):
 
 
 def test_a_snapshot_published_without_its_planning_sheet_is_caught(site, caplog):
-    site.land(product(1), erp("supplier_price", 1, template_id=1001)).run(supply_jobs.clear_to_build_snapshot)
+    unguarded = dataclasses.replace(tables.CLEAR_TO_BUILD_SNAPSHOT, essential=(), populated=["take_rate"])
+    publish(site.land(product(1), erp("supplier_price", 1, template_id=1001)).warehouse(), unguarded)
     assert "populated_take_rate" in caplog.text
     site.land(sheet("planning", ["P1", "", "", "", "1"]))
     assert rows(site.run(jobs.check_snapshot_populated), "column_name row_count is_failed") == [
