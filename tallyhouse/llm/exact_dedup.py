@@ -15,6 +15,7 @@ from tallyhouse.operators.joins import keep_matching, lookup
 
 # Any run of white space but a lone space, which would only be replaced by itself.
 _UNEVEN_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
+_SIEVE_CELL_BITS = 20
 
 
 def duplicate_groups(docs: DataFrame, content_hash: Callable[[Column], Column] = F.md5) -> DataFrame:
@@ -26,12 +27,12 @@ def duplicate_groups(docs: DataFrame, content_hash: Callable[[Column], Column] =
     """
     texts = keyed(docs)
     content = F.regexp_replace("text", _UNEVEN_SPACE, " ").cast("binary").alias("content")
-    hashes = [content_hash(F.col("content")).alias("hash"), F.sha2("content", 256).alias("text_sha256")]
-    hashed = materialize(texts.select("key", content).select("key", *hashes).distinct())
+    digest, checksum = content_hash(F.col("content")).alias("hash"), F.sha2("content", 256).alias("text_sha256")
+    hashed = materialize(texts.select("key", content).select("key", digest, checksum).distinct())
 
     shared = hashed.groupBy("hash").count().where("count > 1")
-    suspects = materialize(keep_matching(hashed, shared, "hash").select("key", "hash"))
-    members = materialize(once(texts.join(suspects, "key"), "key").select("key", "hash", content))
+    suspects = once(_sieved(texts, keep_matching(hashed, shared, "hash")), "key")
+    members = materialize(suspects.select("key", content).select("*", digest))
     groups = members.groupBy("hash", "content").agg(F.min("key").alias("keeper"), F.count("*").alias("size"))
     verified = lookup(members, groups, ["hash", "content"]).select("key", "keeper", "size")
 
@@ -49,3 +50,15 @@ def duplicate_groups(docs: DataFrame, content_hash: Callable[[Column], Column] =
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The one row of ``docs`` that is kept for each distinct text, with all its columns."""
     return keep_documents(docs, duplicate_groups(docs).where("kept"))
+
+
+def _sieved(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The texts whose key is in ``wanted``, and some others, without shuffling any.
+
+    The keys are marked in a Bloom filter of at most 2 ** 20 cells of 64 bits, which is therefore safe to broadcast.
+    Whatever else passes has its bytes compared in vain and ends up as a group of one.
+    """
+    cell = F.shiftrightunsigned(F.xxhash64("key"), 64 - _SIEVE_CELL_BITS)
+    marks = F.expr("shiftleft(1L, int(xxhash64(key) & 63)) | shiftleft(1L, int(xxhash64(key) >> 6 & 63))")
+    sieve = wanted.groupBy(cell.alias("cell")).agg(F.bit_or(marks).alias("marked"))
+    return texts.join(F.broadcast(sieve), (cell == sieve.cell) & (marks.bitwiseAND(sieve.marked) == marks), "left_semi")
