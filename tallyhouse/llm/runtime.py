@@ -1,9 +1,12 @@
 """How the corpus operators run: session settings, intermediate tables and Python steps over Arrow batches."""
 
+import threading
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
+from itertools import batched, chain, groupby
+from operator import itemgetter
 from pathlib import Path
 
 import pyarrow as pa
@@ -17,6 +20,9 @@ from tallyhouse.session import configure, scratch_dir
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_ROWS = 10_000
+
+_shipping = threading.Lock()
 
 type Batches = Iterator[pa.RecordBatch]
 
@@ -34,12 +40,14 @@ def materialize(df: DataFrame) -> DataFrame:
     Nothing needs the shuffle files that led to the table again, so Spark is told to free them at once.
     """
     spark = prepare(df.sparkSession)
-    path, before = f"{scratch_dir(spark)}/rows", spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    path, was_off = f"{scratch_dir(spark)}/rows", spark.conf.get(_RELEASE_SHUFFLES) == "false"
+    if was_off:
+        spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
         df.write.parquet(path, compression="zstd")
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+        if was_off:
+            spark.conf.set(_RELEASE_SHUFFLES, "false")
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -50,13 +58,13 @@ def task_count(spark: SparkSession) -> int:
 
 def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
     """``mapInArrow``, on executors that need not have this library installed."""
-    _ship_library(prepare(df.sparkSession).sparkContext)
+    _prepare_workers(df.sparkSession)
     return df.mapInArrow(function, schema)
 
 
 def text_udf(spark: SparkSession, build: Callable[[], Callable[[str], object]], result: str) -> Callable[..., Column]:
     """A column function over texts. Each task calls ``build`` once to get the function that it applies."""
-    _ship_library(prepare(spark).sparkContext)
+    _prepare_workers(spark)
     kind = to_arrow_type(DataType.fromDDL(result))
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -70,18 +78,19 @@ def text_udf(spark: SparkSession, build: Callable[[], Callable[[str], object]],
 def flat_map(df: DataFrame, carried: Sequence[str], function: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
     """Call ``function`` with each row's values, the ``carried`` columns excepted.
 
-    Every tuple that it yields becomes a row of the ``carried`` columns followed by those of ``schema``.
+    Every tuple that it yields becomes a row of the ``carried`` columns followed by those of ``schema``. The rows
+    leave in batches, so one call may yield any number.
     """
     added = StructType.fromDDL(schema)
     fields = to_arrow_schema(added)
 
     def apply(batches: Batches) -> Batches:
         for batch in batches:
-            arguments = zip(*(column.to_pylist() for column in batch.drop_columns(list(carried)).columns))
-            results = [list(function(*values)) for values in arguments]
-            origins = pa.array([number for number, rows in enumerate(results) for _ in rows], pa.int32())
-            made = _to_batch([row for rows in results for row in rows], fields)
-            yield pa.record_batch(batch.select(carried).take(origins).columns + made.columns, [*carried, *fields.names])
+            arguments = enumerate(_rows(batch.drop_columns(list(carried))))
+            for some in batched(((at, row) for at, values in arguments for row in function(*values)), _BATCH_ROWS):
+                origins, rows = zip(*some)
+                columns = [batch[name].take(list(origins)) for name in carried] + _to_batch(rows, fields).columns
+                yield pa.record_batch(columns, [*carried, *fields.names])
 
     return map_batches(df, apply, StructType([*(df.schema[name] for name in carried), *added]))
 
@@ -94,26 +103,25 @@ def map_groups(df: DataFrame, group: str, function: Callable[..., Iterable[tuple
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def apply(batches: Batches) -> Batches:
-        current, members = None, []
-        for batch in batches:
-            results = []
-            rows = zip(*(column.to_pylist() for column in batch.drop_columns(group).columns))
-            for value, row in zip(batch[group].to_pylist(), rows):
-                if members and value != current:
-                    results += function(current, *zip(*members))
-                    members = []
-                current = value
-                members.append(row)
-            yield _to_batch(results, fields)
-        if members:
-            yield _to_batch(list(function(current, *zip(*members))), fields)
-
-    return map_batches(df.repartition(task_count(df.sparkSession), group).sortWithinPartitions(group), apply, schema)
-
-
-def _to_batch(rows: list[tuple], fields: pa.Schema) -> pa.RecordBatch:
-    columns = zip(*rows) if rows else [()] * len(fields)
-    return pa.record_batch([pa.array(values, field.type) for values, field in zip(columns, fields)], schema=fields)
+        groups = groupby(chain.from_iterable(map(_rows, batches)), itemgetter(0))
+        made = (row for value, members in groups for row in function(value, *list(zip(*members))[1:]))
+        return (_to_batch(rows, fields) for rows in batched(made, _BATCH_ROWS))
+
+    grouped = df.repartition(task_count(df.sparkSession), group).sortWithinPartitions(group)
+    return map_batches(grouped.select(group, *df.drop(group).columns), apply, schema)
+
+
+def _rows(batch: pa.RecordBatch) -> Iterator[tuple]:
+    return zip(*(column.to_pylist() for column in batch.columns))
+
+
+def _to_batch(rows: Sequence[tuple], fields: pa.Schema) -> pa.RecordBatch:
+    return pa.record_batch([pa.array(values, field.type) for values, field in zip(zip(*rows), fields)], schema=fields)
+
+
+def _prepare_workers(spark: SparkSession) -> None:
+    with _shipping:
+        _ship_library(prepare(spark).sparkContext)
 
 
 @cache

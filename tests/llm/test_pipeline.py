@@ -2,8 +2,7 @@ import pyarrow.parquet as pq
 
 import corpus_pipeline
 from tests.llm import brute_force
-from tests.llm.samples import arrow_table, prose
-from tests.llm.test_toxicity import labelled_texts
+from tests.llm.samples import arrow_table, labelled_texts, prose
 from tests.support import rows
 
 

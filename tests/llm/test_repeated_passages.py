@@ -51,3 +51,7 @@ def test_a_very_long_document_is_searched_whole(spark):
     long = prose(90_000, 1)
     texts = [long, long[262_000:262_500], long[-400:]]
     assert removals(spark, texts) == brute_force.without_repeats(dict(enumerate(texts)), 400)
+
+
+def test_a_long_run_of_one_character_goes_whole(spark):
+    assert removals(spark, [f"a{'-' * 50_000}b"]) == {0: ([(1, 50_001)], b"ab")}

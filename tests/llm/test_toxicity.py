@@ -1,26 +1,12 @@
 """The insults here are made-up words."""
 
-import random
-
 import numpy as np
 import pytest
 
 from tallyhouse.llm import toxicity
-from tests.llm.samples import documents, table, words
+from tests.llm.samples import VOCABULARY, documents, labelled_texts, table
 from tests.support import rows, values
 
-VOCABULARY, INSULTS = words(200, 1), ["grobnik", "snarfling", "Ümpelkopf"]
-
-
-def labelled_texts(count: int, seed: int) -> list[tuple[str, int]]:
-    """Every fourth text holds insults, each with some ending."""
-    chance, examples = random.Random(seed), []
-    for number in range(count):
-        text, toxic = chance.choices(VOCABULARY, k=chance.randint(10, 150)), int(number % 4 == 0)
-        text += [chance.choice(INSULTS) + chance.choice(["", "s", "ish", "!"]) for _ in range(2 * toxic)]
-        examples.append((" ".join(chance.sample(text, len(text))), toxic))
-    return examples
-
 
 def trained(spark, examples, **options) -> toxicity.ToxicityModel:
     labels = table(spark, "labels", [(doc_id, toxic) for doc_id, (_, toxic) in enumerate(examples)])
