@@ -3,10 +3,15 @@
 Each stage takes (spark, docs, sf_dir), where ``sf_dir`` is the folder with the corpus tables, and works on all that
 the stage before it kept. All but the last return rows of ``docs`` unchanged, whatever columns they have. Null texts
 are empty, and an empty table stays empty; ``tallyhouse.llm.corpus`` has the rules for repeated rows and missing ids.
+
+As a script: ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse import create_session, scratch_scope
 from tallyhouse.llm import decontamination, exact_dedup, jobs, packing, simhash, toxicity
 from tallyhouse.llm.corpus import read_table
 from tallyhouse.llm.runtime import materialize
@@ -53,3 +58,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn a corpus into training sequences of 1,024 tokens.")
+    parser.add_argument("data_dir", help="the folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new Parquet folder for the sequences")
+    given = parser.parse_args()
+    with scratch_scope():
+        packing.assemble(run(create_session(), given.data_dir)).write.parquet(given.output)
+
+
+if __name__ == "__main__":
+    main()
