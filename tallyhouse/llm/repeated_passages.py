@@ -25,6 +25,7 @@ from tallyhouse.llm.corpus import keyed, once
 from tallyhouse.llm.rolling_hash import RollingHash
 from tallyhouse.llm.runtime import flat_map, map_groups, materialize
 from tallyhouse.llm.suffix_sort import common_prefix, deep_shallow_order
+from tallyhouse.operators.joins import keep_matching
 
 MIN_LENGTH = 400
 
@@ -55,7 +56,7 @@ def _repeats(texts: DataFrame, min_length: int, gram: int, bucket_size: int) ->
     schema = "gram long, digest binary, start int, length int, anchor int"
     places = materialize(flat_map(texts, ["key", "copies"], partial(_contexts, min_length, gram), schema))
     repeated = places.groupBy("gram").agg(F.sum("copies").alias("copies")).where("copies > 1")
-    places = materialize(places.join(repeated, "gram", "left_semi").distinct())
+    places = materialize(keep_matching(places, repeated, "gram").distinct())
 
     contexts = materialize(_distinct_contexts(places, texts))
     crowded = materialize(contexts.groupBy("gram").count().where(F.col("count") > bucket_size).select("gram"))
