@@ -25,9 +25,12 @@ def text_or_empty(name: str = "text") -> Column:
 
 
 def row_key(id_column: str = "doc_id") -> Column:
-    """A struct that is never null, so that joins on it also keep the rows without an id."""
-    row_id = F.col(id_column).cast("long")
-    return F.struct(row_id.isNull().alias("unnamed"), row_id.alias("id"), F.xxhash64(text_or_empty()).alias("hash"))
+    """A struct that is never null, so that joins on it also keep the rows without an id.
+
+    It has just the type that it has after a trip through Parquet. A join would otherwise cast it and shuffle again.
+    """
+    parts = F.struct(F.isnull(id_column), id_column, F.xxhash64(text_or_empty()))
+    return parts.cast("struct<unnamed: boolean, id: bigint, hash: bigint>")
 
 
 def keyed(docs: DataFrame) -> DataFrame:
