@@ -22,6 +22,7 @@ import pyarrow as pa
 _MAGIC = b"TOKDAC01"
 _HEADER, _LEVEL = struct.Struct("<8sI"), struct.Struct("<II")
 _WORD_BITS, _RANK_BITS, _RANK_BYTES = 64, 512, 4
+_PORTION = 1 << 18
 
 
 def encode(numbers: np.ndarray, widths: Sequence[int] | None = None) -> bytes:
@@ -32,14 +33,14 @@ def encode(numbers: np.ndarray, widths: Sequence[int] | None = None) -> bytes:
     header, body, rest = [_HEADER.pack(_MAGIC, len(widths))], [], numbers.astype(np.uint32, copy=False)
     for level, width in enumerate(widths, 1):
         header.append(_LEVEL.pack(width, len(rest)))
-        body.append(_pack(rest & np.uint32((1 << width) - 1), width))
+        body += [_pack(some & np.uint32((1 << width) - 1), width) for some in _portions(rest, _PORTION)]
         if level < len(widths):
-            rest = rest >> np.uint32(width)
-            continues = rest > 0
+            continues = rest >= 1 << width
             bitmap = np.packbits(_rows_of(continues, _RANK_BITS), axis=1, bitorder="little")
             marks = np.bitwise_count(bitmap).sum(axis=1)
             body += [bitmap.tobytes(), (marks.cumsum() - marks).astype("<u4").tobytes()]
-            rest = rest.compress(continues)
+            rest = rest[continues]
+            rest >>= width
     return b"".join(header + body)
 
 
@@ -105,11 +106,13 @@ class CodeFile:
         numbers = None
         for level in reversed(self._levels):
             packed = self._file.read_at(level.bitmap_at - level.chunks_at, level.chunks_at)
-            chunks = _unpack(packed, level.width)[: level.count]
+            groups, chunks = np.frombuffer(packed, "<u8").reshape(-1, level.width), np.empty(level.count, np.uint32)
+            for some, words in zip(_portions(chunks, _PORTION), _portions(groups, _PORTION // _WORD_BITS)):
+                some[:] = _unpack(words)[: len(some)]
             if numbers is not None:
                 bitmap = np.frombuffer(self._file.read_at(level.ranks_at - level.bitmap_at, level.bitmap_at), np.uint8)
-                marked = np.flatnonzero(np.unpackbits(bitmap, bitorder="little").view(bool))
-                chunks[marked] |= numbers << np.uint32(level.width)
+                numbers <<= level.width
+                chunks[np.unpackbits(bitmap, count=level.count, bitorder="little").view(bool)] |= numbers
             numbers = chunks
         return numbers
 
@@ -131,8 +134,8 @@ def _pack(chunks: np.ndarray, width: int) -> bytes:
     return words.T.tobytes()
 
 
-def _unpack(packed: bytes, width: int) -> np.ndarray:
-    words = np.ascontiguousarray(np.frombuffer(packed, "<u8").reshape(-1, width).T)
+def _unpack(groups: np.ndarray) -> np.ndarray:
+    words, width = np.ascontiguousarray(groups.T), groups.shape[1]
     lanes = np.empty((_WORD_BITS, words.shape[1]), np.uint32)
     for lane, word, shift, spills in _lane_places(width):
         values = words[word] >> shift
@@ -148,5 +151,10 @@ def _lane_places(width: int) -> Iterator[tuple[int, int, int, bool]]:
         yield lane, word, shift, shift + width > _WORD_BITS
 
 
+def _portions(values: np.ndarray, length: int) -> Iterator[np.ndarray]:
+    """Views of a few values at a time, so that the temporary arrays stay small."""
+    return (values[start : start + length] for start in range(0, len(values), length))
+
+
 def _rows_of(values: np.ndarray, length: int) -> np.ndarray:
     return np.pad(values, (0, -len(values) % length)).reshape(-1, length)

@@ -21,7 +21,7 @@ from tallyhouse.llm.addressable_codes import CodeFile
 from tallyhouse.llm.corpus import keyed, once
 from tallyhouse.llm.offsets import with_offsets
 from tallyhouse.llm.runtime import Batches, map_batches, map_groups, prepare, task_count
-from tallyhouse.llm.tokenization import END_ID, ID_TYPE, tokenize
+from tallyhouse.llm.tokenization import END_ID, ID_TYPE, batch_tokenizer
 from tallyhouse.sources.folder import Folder
 
 _SEGMENT = "number int, file string, n_tokens long, doc_ids array<long>, lengths array<long>"
@@ -46,8 +46,8 @@ class TokenStore:
         id. Repeated rows are stored once, and documents without an id last. An existing store is never replaced.
         """
         ordered = once(keyed(docs).repartitionByRange("key"), "key").sortWithinPartitions("key")
-        write = partial(_write_segments, self._codes, segment_tokens)
-        segments = map_batches(tokenize(ordered, tokenizer_file, end_id), write, _SEGMENT)
+        tokenize, codes = batch_tokenizer(self._spark, tokenizer_file, end_id), self._codes
+        segments = map_batches(ordered, lambda texts: _write_segments(codes, segment_tokens, tokenize(texts)), _SEGMENT)
         segments.withColumn("task", F.spark_partition_id()).write.parquet((self._folder / "segments").path)
 
     def segments(self) -> DataFrame:
@@ -75,32 +75,34 @@ class TokenStore:
 def _write_segments(codes: str, segment_tokens: int, batches: Batches) -> Batches:
     files, folder = FileSystem.from_uri(codes)
     files.create_dir(folder)
-    for number, documents in enumerate(_fill_segments(batches, segment_tokens)):
-        name, ids = f"{uuid.uuid4().hex}.dac", np.frombuffer(b"".join(data for _, data in documents), ID_TYPE)
+    for number, (doc_ids, lengths, ids) in enumerate(_fill_segments(batches, segment_tokens)):
+        name = f"{uuid.uuid4().hex}.dac"
         with files.open_output_stream(f"{folder}/{name}") as file:
-            file.write(addressable_codes.encode(ids))
+            file.write(addressable_codes.encode(np.frombuffer(ids, ID_TYPE)))
         yield pa.record_batch(
             {
                 "number": pa.array([number], pa.int32()),
                 "file": [name],
-                "n_tokens": [len(ids)],
-                "doc_ids": pa.array([[doc_id for doc_id, _ in documents]], pa.list_(pa.int64())),
-                "lengths": [[len(data) // ID_TYPE.itemsize for _, data in documents]],
+                "n_tokens": [sum(lengths)],
+                "doc_ids": pa.array([doc_ids], pa.list_(pa.int64())),
+                "lengths": [lengths],
             }
         )
 
 
-def _fill_segments(batches: Batches, segment_tokens: int) -> Iterator[list[tuple[int | None, bytes]]]:
-    documents, size = [], 0
+def _fill_segments(batches: Batches, segment_tokens: int) -> Iterator[tuple[list, list[int], bytearray]]:
+    """The ids and lengths of each segment's documents, and their tokens."""
+    doc_ids, lengths, ids = [], [], bytearray()
     for batch in batches:
         for doc_id, data in zip(batch["key"].field("id").to_pylist(), batch["ids"].to_pylist()):
-            documents.append((doc_id, data))
-            size += len(data) // ID_TYPE.itemsize
-            if size >= segment_tokens:
-                yield documents
-                documents, size = [], 0
-    if documents:
-        yield documents
+            doc_ids.append(doc_id)
+            lengths.append(len(data) // ID_TYPE.itemsize)
+            ids += data
+            if len(ids) >= segment_tokens * ID_TYPE.itemsize:
+                yield doc_ids, lengths, ids
+                doc_ids, lengths, ids = [], [], bytearray()
+    if doc_ids:
+        yield doc_ids, lengths, ids
 
 
 def _read_segments(codes: str, batches: Batches) -> Batches:

@@ -5,6 +5,7 @@ Ids travel as binary values of little-endian unsigned 32-bit integers, the form
 
 import json
 import os
+from collections.abc import Callable
 from functools import lru_cache
 from itertools import batched, chain
 from pathlib import Path
@@ -12,7 +13,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 from tokenizers import Tokenizer
@@ -31,12 +32,15 @@ def default_tokenizer_file() -> str:
 
 
 def tokenize(texts: DataFrame, tokenizer_file: str | None = None, end_id: int = END_ID) -> DataFrame:
-    """Turn rows of (key, text) into (key, ids), in the same order. ``end_id`` closes each text, also an empty one.
+    """Turn rows of (key, text) into (key, ids), in the same order. ``end_id`` closes each text, also an empty one."""
+    encode = batch_tokenizer(texts.sparkSession, tokenizer_file, end_id)
+    return map_batches(texts, encode, StructType([texts.schema["key"]]).add("ids", BinaryType()))
 
-    ``tokenizer_file`` is read by the calling process only and sent to the executors.
-    """
+
+def batch_tokenizer(spark: SparkSession, tokenizer_file: str | None, end_id: int) -> Callable[[Batches], Batches]:
+    """``tokenize`` for use inside a task. ``tokenizer_file`` is read here only and sent to the executors."""
     definition = Path(tokenizer_file or default_tokenizer_file()).read_text(encoding="utf-8")
-    shared = texts.sparkSession.sparkContext.broadcast(definition)
+    shared = spark.sparkContext.broadcast(definition)
 
     def encode(batches: Batches) -> Batches:
         encoder, end = _encoder(shared.value), np.array(end_id, ID_TYPE).tobytes()
@@ -44,7 +48,7 @@ def tokenize(texts: DataFrame, tokenizer_file: str | None = None, end_id: int =
             ids = [document.tobytes() + end for document in encoder.encode(batch["text"])]
             yield pa.record_batch([batch["key"], pa.array(ids, pa.binary())], ["key", "ids"])
 
-    return map_batches(texts, encode, StructType([texts.schema["key"]]).add("ids", BinaryType()))
+    return encode
 
 
 def token_count(ids: Column | str) -> Column:
