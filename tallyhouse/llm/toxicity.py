@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.corpus import keyed, once, text_or_empty
 from tallyhouse.llm.runtime import Batches, flat_map, map_batches, materialize, text_udf
 from tallyhouse.llm.words import SPACE, spaced_words
+from tallyhouse.session import scratch_scope
 
 THRESHOLD = 0.5
 
@@ -67,10 +68,11 @@ def train(
     a document are ignored. Without examples of both kinds there is nothing to tell apart: every text then gets
     the same score, which is below the threshold unless all examples are toxic.
     """
-    examples = _sample(docs, labels, max_examples)
-    grams, ratios = _log_count_ratios(examples, max_features)
-    features = _Features(grams)
-    matrix = flat_map(examples, ["toxic"], lambda text: [features.of(text)], "at array<int>, x array<double>").toArrow()
+    with scratch_scope():
+        examples = _sample(docs, labels, max_examples)
+        grams, ratios = _log_count_ratios(examples, max_features)
+        features, schema = _Features(grams), "at array<int>, x array<double>"
+        matrix = flat_map(examples, ["toxic"], lambda text: [features.of(text)], schema).toArrow()
 
     toxic = matrix["toxic"].to_numpy()
     if toxic.all() or not toxic.any():
