@@ -31,7 +31,7 @@ def duplicate_groups(docs: DataFrame, content_hash: Callable[[Column], Column] =
     hashed = materialize(texts.select("key", content).select("key", digest, checksum).distinct())
 
     shared = hashed.groupBy("hash").count().where("count > 1")
-    suspects = once(_sieved(texts, keep_matching(hashed, shared, "hash")), "key")
+    suspects = _texts_of(texts, materialize(keep_matching(hashed, shared, "hash").select("key")))
     members = materialize(suspects.select("key", content).select("*", digest))
     groups = members.groupBy("hash", "content").agg(F.min("key").alias("keeper"), F.count("*").alias("size"))
     verified = lookup(members, groups, ["hash", "content"]).select("key", "keeper", "size")
@@ -52,13 +52,14 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     return keep_documents(docs, duplicate_groups(docs).where("kept"))
 
 
-def _sieved(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The texts whose key is in ``wanted``, and some others, without shuffling any.
+def _texts_of(texts: DataFrame, keys: DataFrame, cell_bits: int = _SIEVE_CELL_BITS) -> DataFrame:
+    """One row of ``texts`` for each of the ``keys``. Most other texts are ruled out before the shuffle.
 
-    The keys are marked in a Bloom filter of at most 2 ** 20 cells of 64 bits, which is therefore safe to broadcast.
-    Whatever else passes has its bytes compared in vain and ends up as a group of one.
+    The keys are marked in a Bloom filter of at most 2 ** ``cell_bits`` cells of 64 bits, which is therefore safe to
+    broadcast. Whatever else passes it is dropped right after the one shuffle, so a full filter costs no more.
     """
-    cell = F.shiftrightunsigned(F.xxhash64("key"), 64 - _SIEVE_CELL_BITS)
+    cell = F.shiftrightunsigned(F.xxhash64("key"), 64 - cell_bits)
     marks = F.expr("shiftleft(1L, int(xxhash64(key) & 63)) | shiftleft(1L, int(xxhash64(key) >> 6 & 63))")
-    sieve = wanted.groupBy(cell.alias("cell")).agg(F.bit_or(marks).alias("marked"))
-    return texts.join(F.broadcast(sieve), (cell == sieve.cell) & (marks.bitwiseAND(sieve.marked) == marks), "left_semi")
+    sieve = keys.groupBy(cell.alias("cell")).agg(F.bit_or(marks).alias("marked"))
+    passes = (cell == sieve.cell) & (marks.bitwiseAND(sieve.marked) == marks)
+    return once(texts.join(F.broadcast(sieve), passes, "left_semi"), "key").join(keys, "key", "left_semi")

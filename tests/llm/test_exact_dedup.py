@@ -2,9 +2,12 @@ from hashlib import sha256
 
 from pyspark.sql import functions as F
 
+from tallyhouse.llm import exact_dedup
+from tallyhouse.llm.corpus import keyed
 from tallyhouse.llm.exact_dedup import drop_exact_duplicates, duplicate_groups
-from tests.llm.samples import documents, table
-from tests.support import rows
+from tallyhouse.llm.runtime import materialize
+from tests.llm.samples import documents, plan, table
+from tests.support import rows, spark_settings
 
 TEXTS = ["a b", "a \t\r\nb", "A b", "a\xa0b", " a b", None, "", "\n", " ", "a\x0bb"]
 KEEPERS = [0, 0, 2, 3, 4, 5, 5, 7, 7, 0]
@@ -24,3 +27,12 @@ def test_colliding_hashes_do_not_join_different_texts(spark):
 def test_a_repeated_row_is_kept_once_and_a_row_without_an_id_loses(spark):
     docs = table(spark, "documents", [(7, "x"), (7, "x"), (None, "x"), (7, "y"), (None, "z"), (-1, "y")])
     assert rows(drop_exact_duplicates(docs)) == [(None, "z"), (-1, "y"), (7, "x")]
+
+
+def test_a_full_bloom_filter_costs_one_shuffle_and_sends_no_other_text_to_the_comparison(spark):
+    texts = keyed(materialize(documents(spark, *map(str, range(2000)))))
+    keys = materialize(texts.where("key.id < 1000").select("key"))
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        fetched = exact_dedup._texts_of(texts, keys, cell_bits=1)
+        assert plan(fetched).count("Exchange hashpartitioning(key") == 2
+        assert sorted(int(row.text) for row in fetched.collect()) == list(range(1000))
