@@ -4,7 +4,7 @@ Article text sits under a few tag paths with long, punctuated text, while menus
 For each page:
 
 1. **Aggregate** text length, punctuation and the number of text nodes per root-to-leaf tag path. Paths that the
-   markup declares to be page furniture, and link text, count for nothing.
+   markup declares to be page furniture, threads of signed posts, and link text count for nothing.
 2. **Smooth** these figures over the tree of paths, so that headings, lists and short paragraphs share in the
    figures of the prose around them.
 3. **Fuse** the totals and the ratios per node into one score.
@@ -35,6 +35,8 @@ _FURNITURE_WORDS = set(
     sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 _LAYOUT_TAGS = {"article", "center", "div", "main", "section"} | _FURNITURE_TAGS
+_POST_TAGS = {"article", "div", "li"}
+_TITLE_TAGS = {"caption", "dt", "figcaption", "h1", "h2", "h3", "h4", "summary", "th"}
 
 _PUNCTUATION = re.compile("[.,;:!?…。，、；：！？؟،।]")
 _NAME_WORDS = re.compile("[A-Z]?[a-z]+[0-9]*|[A-Z]+|[0-9]+[a-z0-9]*")
@@ -48,6 +50,8 @@ _OUTSIDE = 0.25
 _HEADLINE = 2
 # A group of blocks with more than this share of link text is a list of links.
 _MAX_LINKED = 0.8
+# A block of up to this many characters is a label, such as a writer's name and a date, and a longer one is prose.
+_LABEL_LENGTH = 50
 
 
 def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -73,7 +77,8 @@ def main_text(html: str, threshold: float = THRESHOLD) -> str:
 def path_scores(paths: list[TagPath], nodes: list[TextNode]) -> dict[TagPath, float]:
     """The fused score of every path that has text, as a share of the best one."""
     roles = _roles(paths, nodes)
-    nodes = [node for node in nodes if not roles[node.path].furniture]
+    comments = _comment_paths(paths, nodes, roles)
+    nodes = [node for node in nodes if not roles[node.path].furniture and node.path not in comments]
     innermost = max((roles[node.path].standing for node in nodes), default=0)
 
     figures = {path: np.zeros(3) for path in paths}
@@ -130,6 +135,36 @@ def _roles(paths: list[TagPath], nodes: list[TextNode]) -> dict[TagPath, _Role]:
     return roles
 
 
+def _comment_paths(paths: list[TagPath], nodes: list[TextNode], roles: dict[TagPath, _Role]) -> set[TagPath]:
+    """The paths inside boxes that are built like reader comments, whatever they are called.
+
+    They repeat, each opens with a label that is no title, and their container has no other prose and follows some.
+    Inside an article such boxes are its own steps or quotes, unless they are articles themselves.
+    """
+    repeated = (path for path in paths[1:] if path.tag in _POST_TAGS and path.elements > path.parent.elements)
+    boxes = {path for path in repeated if roles[path].standing < 2 or path.tag == "article"}
+    containers, box_of = {paths[0]: paths[0]}, {paths[0]: None}
+    for path in paths[1:]:
+        containers[path] = path if path.tag in _LAYOUT_TAGS else containers[path.parent]
+        box_of[path] = box_of[path.parent] or (path if path in boxes else None)
+    lengths = Counter()
+    for node in nodes:
+        if not roles[node.path].furniture:
+            lengths[roles[node.path].block] += len(node.text.strip())
+    prose = Counter({block: length for block, length in lengths.items() if length > _LABEL_LENGTH * block.elements})
+
+    openings, follows_prose = {}, False
+    for block in lengths:
+        is_byline = follows_prose and block not in prose and block.tag not in _TITLE_TAGS
+        openings.setdefault(box_of[block], block if is_byline else None)
+        follows_prose = follows_prose or block in prose
+    for path in reversed(paths[1:]):
+        prose[path.parent] += prose[path]
+    signed = (box for box, byline in openings.items() if box and byline and byline.elements == box.elements)
+    comments = {box for box in signed if 0 < prose[box] == prose[containers[box.parent]]}
+    return {path for path, box in box_of.items() if box in comments}
+
+
 @lru_cache(maxsize=4096)
 def _is_furniture(tag: str, names: str) -> bool:
     words = _NAME_WORDS.findall(_STATE_NAMES.sub("", names))

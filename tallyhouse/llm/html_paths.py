@@ -36,6 +36,7 @@ class TagPath:
     parent: "TagPath | None"
     tag: str
     names: str
+    elements: int = 0
 
     @property
     def inline(self) -> bool:
@@ -59,7 +60,7 @@ def read_page(html: str) -> tuple[list[TagPath], list[TextNode]]:
 class _Reader(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.root = TagPath(None, "body", "")
+        self.root = TagPath(None, "body", "", elements=1)
         self.paths: dict[tuple[TagPath, str, str], TagPath] = {}
         self.nodes: list[TextNode] = []
         self._open = [(self.root, False)]
@@ -84,6 +85,7 @@ class _Reader(HTMLParser):
         hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style") or ""))
         if (parent, tag, names) not in self.paths:
             self.paths[parent, tag, names] = TagPath(parent, tag, names)
+        self.paths[parent, tag, names].elements += 1
         self._depths[tag].append(len(self._open))
         self._open.append((self.paths[parent, tag, names], self._unseen or hidden or tag in _UNSEEN))
 

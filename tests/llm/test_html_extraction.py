@@ -10,6 +10,8 @@ STORY = f"<h2>Flood</h2><p>{FIRST}</p><p>Oh.</p><ul><li>Boots</li><li>Boats</li>
 EXPECTED = f"Flood {FIRST} Oh. Boots Boats {SECOND}"
 LINKS = "".join(f'<a href="/{name}">{name}</a> ' for name in ("Home", "World", "Sport", "Weather"))
 RANT = f"<p>{'I said so, years ago, and nobody listened! ' * 20}</p>"
+# A reader's comment, made up for the test.
+POST = f"<div><a href=/u/7>reader7</a> <time>3 May</time></div>{RANT}"
 
 LAYOUTS = {
     "semantic": f"""<header><h1>Daily</h1></header><nav>{LINKS}</nav><main><article>{STORY}<aside>{RANT}</aside>
@@ -18,6 +20,9 @@ LAYOUTS = {
         {STORY}<div class="ad2">Buy now, pay later.</div></div><div class="comment-list">{RANT}</div>""",
     "meaningless_names": f"""<div class="c0"><div class="c1">{LINKS}</div><div class="c2">{STORY}</div>
         <div class="c3"><p>Nice one.</p><p>Thanks, well put!</p></div><div class="c4">Imprint. Terms.</div></div>""",
+    "unnamed_comments": f'<div class="a">{STORY}</div><div class="b"><h3>Talk</h3>{f"<div>{POST}</div>" * 9}</div>',
+    "listed_comments": f"{STORY}<section><ol>{f'<li>{POST}<ol><li>{POST}</ol>' * 2}</ol></section>",
+    "comments_as_articles": f"<article>{STORY}<section>{f'<article>{POST}</article>' * 2}</section></article>",
     "no_names": f"<div>{LINKS}</div>{STORY}<div>All prices include tax.</div>",
     "only_a_teaser_is_marked": f'<div class="a">{STORY}</div><div class="b"><article>Next: frost.</article></div>',
     "table": f'<table><tr><td id="l">{LINKS}<td id="m">{STORY}<tr><td id="b">Imprint. Terms.</table>',
@@ -35,6 +40,23 @@ def test_the_threshold_decides_between_unnamed_paths():
     assert main_text(LAYOUTS["meaningless_names"], threshold=0.01) == everything
 
 
+@pytest.mark.parametrize(
+    ("frame", "box"),
+    [
+        ("<article>{story}<div>{boxes}</div></article>", "<div><div>Step</div><p>{text}</p></div>"),
+        ("<div>{story}<ol>{boxes}</ol></div>", "<li><h5>Step</h5><p>{text}</p></li>"),
+    ],
+)
+def test_the_labelled_steps_of_a_story_are_not_comments(frame, box):
+    page = frame.format(story=STORY, boxes=box.format(text=FIRST) * 3)
+    assert main_text(page) == EXPECTED + f" Step {FIRST}" * 3
+
+
+def test_posts_are_the_main_text_of_a_page_without_a_story():
+    page = f'<div id="cookie-bar"><p>{FIRST}</p></div><div>{f"<div>{POST}</div>" * 3}</div>'
+    assert main_text(page).count("nobody listened") == 60
+
+
 def test_a_short_article_beats_long_furniture():
     assert main_text(f"<div id=ad>{RANT}</div><article><h1>Hi</h1></article><footer>{RANT}</footer>") == "Hi"
 
