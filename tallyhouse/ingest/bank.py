@@ -203,8 +203,8 @@ def load(wh: Warehouse) -> None:
 
     Every step can be repeated safely, and the books are closed last, so a stopped load is just run again.
     """
-    book = LoadBook(wh, "bank")
-    pending = book.pending(wh.source("api_pages").where("source_system = 'bank'"))
+    book = LoadBook(wh, "bank", wh.source("api_pages").where("source_system = 'bank'"))
+    pending = book.pending()
     if pending is None:
         return
     audit = book.audit(pending)

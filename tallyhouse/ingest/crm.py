@@ -91,8 +91,8 @@ def load(wh: Warehouse, resources: Sequence[str] = ()) -> None:
 
     Every step can be repeated safely, and the books are closed last, so a stopped load is just run again.
     """
-    book = LoadBook(wh, "crm")
-    pages = book.pending(incremental_pages(wh.source("api_pages"), resources))
+    book = LoadBook(wh, "crm", incremental_pages(wh.source("api_pages"), resources))
+    pages = book.pending()
     if pages is None:
         return
     audit = book.audit(pages)
@@ -134,7 +134,7 @@ def load_associations(wh: Warehouse) -> DataFrame:
 
 def merge_pending(wh: Warehouse) -> None:
     """Do only the merges of ``load``. The pages stay pending, so the next load still archives and logs them."""
-    pending = LoadBook(wh, "crm").pending(incremental_pages(wh.source("api_pages")))
+    pending = LoadBook(wh, "crm", incremental_pages(wh.source("api_pages"))).pending()
     if pending is None:
         return
     pages = successful_pages(pending)

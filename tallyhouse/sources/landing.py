@@ -72,5 +72,6 @@ def stream_landed(spark: SparkSession, data_dir: str, name: str, files_per_batch
 
 
 def _traced(name: str, scan: DataFrame) -> DataFrame:
-    """Tell pages their ``source_file``, for the logs. Other scans would pay for file metadata without using it."""
-    return scan.selectExpr("*", "_metadata.file_path AS source_file") if name == "api_pages" else scan
+    """Tell pages their file and when it landed. Other scans would pay for file metadata without using it."""
+    origin = ["_metadata.file_path AS source_file", "_metadata.file_modification_time AS landed_at"]
+    return scan.selectExpr("*", *origin) if name == "api_pages" else scan

@@ -50,13 +50,13 @@ def successful_pages(landed: DataFrame, outcomes: DataFrame | None = None) -> Da
 def page_outcomes(landed: DataFrame) -> DataFrame:
     """One row per page without its body. ``rows_returned`` counts its records and is null unless it is good."""
     counted = _with_envelope(landed, json.outline).withColumn("rows_returned", F.array_size(_listed(json.outline)))
-    return distinct_pages(counted.drop("body", "envelope"))
+    return distinct_pages(counted.drop("body", "envelope", "landed_at"))
 
 
 def with_record_list(pages: DataFrame) -> DataFrame:
     """Replace each page's body by ``records``, an array of JSON values; null unless the page is good."""
     parsed = _with_envelope(pages, json.parse)
-    return parsed.withColumn("records", _listed(json.parse)).drop("body", "envelope")
+    return parsed.withColumn("records", _listed(json.parse)).drop("body", "envelope", "landed_at")
 
 
 def records(pages: DataFrame) -> DataFrame:

@@ -47,7 +47,7 @@ def stock_balances(legs: DataFrame) -> DataFrame:
 def request_health(landed: DataFrame) -> DataFrame:
     """Requests, failures, throttling and the slowest answer per resource and clock hour."""
     return (
-        distinct_pages(landed.drop("body", "params_json", "source_file"))
+        distinct_pages(landed.drop("body", "params_json", "source_file", "landed_at"))
         .groupBy("source_system", "resource_name", F.date_trunc("hour", "requested_at").alias("hour_start"))
         .agg(
             F.expr("count(*) AS requests"),

@@ -1,4 +1,5 @@
 from decimal import Decimal
+from pathlib import Path
 
 from tallyhouse.ingest import jobs
 from tallyhouse.spend import jobs as spend_jobs
@@ -38,6 +39,18 @@ def test_a_restart_doubles_nothing_and_a_failed_run_holds_the_watermark(site):
     assert values(site.run(spend_jobs.bank_legs_current), "leg_key") == ["t:a"]
 
 
+def test_a_file_that_was_read_in_part_or_replaced_is_loaded_again(site):
+    site.land(page("accounts", MAY, [{"id": "a"}]), page("accounts", JUNE, [{"id": "b"}]))
+    only_june = site.warehouse().source("api_pages").where(f"run_started_at = '{JUNE}'")
+    site.run(jobs.bank_raw_load, sources={"api_pages": only_june})
+    site.run(jobs.bank_raw_load)
+    site.land(page("accounts", MAY, [{"id": "c"}]), page("accounts", JUNE, [{"id": "d"}]))
+    first, second = sorted(Path(site.data_dir, "api_pages.parquet").iterdir())
+    second.replace(first)
+    site.run(jobs.bank_raw_load)
+    assert values(site.store.read("bank_account_log"), "account_id") == ["a", "b", "c", "d"]
+
+
 def test_a_stale_copy_never_replaces_a_newer_leg(site):
     details = {"merchant": {"name": "\t"}, "reference": " Rent ", "card": {"last_name": "Doe"}}
     newer = payment("t", "2026-05-01T22:30:00Z", currency=" usd", updated_at="2026-05-03", **details)

@@ -11,7 +11,7 @@ from tallyhouse.operators.joins import keep_matching, lookup
 from tallyhouse.operators.merge import merge_increment
 from tallyhouse.operators.ranking import latest_by_key
 from tallyhouse.session import stage
-from tests.support import page, payment, spark_settings
+from tests.support import page, payment, spark_settings, values
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 EARLY_SPLITS = {
@@ -96,6 +96,17 @@ def test_the_spend_refresh_pushes_its_cutoff_into_the_scan_of_the_log(site, plan
     assert any(re.search(r"bank_leg_log.*GreaterThanOrEqual\(created_at,2026-04-29", plan) for plan in plans)
 
 
+def test_a_load_compares_no_request_ids_of_runs_before_its_new_files(site, plans):
+    site.land(page("accounts", "2026-05-01", [{"id": "old"}])).run(JOBS["bank_raw_load"])
+    plans.clear()
+    with spark_settings(site.spark, {"spark.sql.maxMetadataStringLength": "5000"}):
+        site.land(page("accounts", "2026-06-01T12:00", [{"id": "new"}])).run(JOBS["bank_raw_load"])
+    comparison = next(plan for plan in plans if re.search("Join .*request_id.*LeftAnti", plan))
+    for table in ("api_pages", "bank_requests"):
+        assert re.search(rf"FileScan .*{table}.*GreaterThanOrEqual\(run_started_at,2026-06-01", comparison)
+    assert values(site.store.read("bank_account_log"), "account_id") == ["new", "old"]
+
+
 def test_filters_and_columns_reach_the_scan(spark, sample_dir):
     with spark_settings(spark, {"spark.sql.maxMetadataStringLength": "5000"}):
         orders = plan_of(JOBS["sale_order_flags"](spark, sample_dir))
