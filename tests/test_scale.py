@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallyhouse.cli import JOBS
+from tallyhouse.ingest.erp_dumps import MIRROR
+from tallyhouse.operators import merge
 from tallyhouse.operators.joins import keep_matching, lookup
 from tallyhouse.operators.merge import merge_increment
-from tallyhouse.operators.ranking import latest_by_key
+from tallyhouse.operators.ranking import latest_by_key, without_superseded
 from tallyhouse.session import stage
-from tests.support import page, payment, spark_settings, values
+from tests.support import dump, page, payment, rows, spark_settings, values
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 EARLY_SPLITS = {
@@ -89,6 +91,28 @@ def test_a_small_increment_does_not_shuffle_the_untouched_rows(spark, skewed):
     assert "Exchange" not in untouched and "Aggregate" not in untouched
 
 
+def test_ranking_only_the_repeats_keeps_the_same_rows_for_hot_and_null_keys(skewed):
+    keyed = skewed.where("id < 3000").withColumn("k", F.expr("if(id % 7 = 0, NULL, k)"))
+    twice = keyed.union(keyed.where("id % 5 = 0"))
+    assert rows(without_superseded(twice, ["k"], ["id"])) == rows(latest_by_key(twice, ["k"], ["id"]))
+
+
+def test_dumped_lines_that_do_not_repeat_are_shuffled_once(site, plans):
+    site.land(dump("2026-07-01", "COPY t (id, name) FROM stdin;", "1\told", "2\tonly", "1\tnew"))
+    assert values(site.run(JOBS["erp_snapshot_load"]), "fields") == ["id=1|name=new", "id=2|name=only"]
+    to_first_scan = next(plan for plan in plans if "taken_at" in plan).partition("FileScan")[0]
+    assert re.findall(r"\bExchange (\w+)", to_first_scan) == ["rangepartitioning"]
+    assert not re.search("Sort|Aggregate", to_first_scan.partition("Exchange")[2])
+
+
+def test_the_tasks_of_a_dump_merge_follow_the_size_of_its_text(site, monkeypatch):
+    tasks = 2 * site.spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(merge, "TEXT_BYTES_PER_TASK", 1000)
+    site.land(dump("2026-07-01", "COPY t (id) FROM stdin;", *(f"{n:098d}" for n in range(10 * tasks))))
+    assert site.run(JOBS["erp_snapshot_load"]).count() == 10 * tasks
+    assert len(site.store.read(MIRROR).inputFiles()) >= tasks
+
+
 def test_the_spend_refresh_pushes_its_cutoff_into_the_scan_of_the_log(site, plans):
     site.land(page("transactions", "2026-05-31", [payment("t", "2026-05-30")])).run(JOBS["bank_raw_load"])
     with spark_settings(site.spark, {"spark.sql.maxMetadataStringLength": "5000"}):
