@@ -12,6 +12,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.operators.joins import broadcasts_by_size_in_memory
 from tallyhouse.operators.sets import literal_rows, union_all
 from tallyhouse.plans import tables
 from tallyhouse.plans.publish import Inspection, Table, TableRejected, publish, publish_inspected
@@ -60,8 +61,10 @@ def build(wh: Warehouse, selected: Sequence[Table], full_refresh: bool = False)
     ``full_refresh`` rebuilds incremental tables from scratch. Snapshot tables keep their history regardless.
     """
     actions = [partial(_build_table, wh, table, wh.await_published(table.model), full_refresh) for table in selected]
-    results = run_together(wh.spark, *actions, threads=len(actions) or 1)
-    _test_references(wh, results)
+    # The broadcasts of all tables are held in memory side by side.
+    with broadcasts_by_size_in_memory(wh.spark):
+        results = run_together(wh.spark, *actions, threads=len(actions) or 1)
+        _test_references(wh, results)
     _store_results(wh, results)
     if any(result.status != PUBLISHED for result in results):
         raise BuildFailed(results)

@@ -6,12 +6,15 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from tallyhouse import model
 from tallyhouse.cli import JOBS
 from tallyhouse.ingest.erp_dumps import MIRROR
 from tallyhouse.operators import merge
 from tallyhouse.operators.joins import keep_matching, lookup
 from tallyhouse.operators.merge import merge_increment
 from tallyhouse.operators.ranking import latest_by_key, without_superseded
+from tallyhouse.plans.build import build
+from tallyhouse.plans.publish import Table
 from tallyhouse.session import stage
 from tests.support import dump, page, payment, rows, spark_settings, values
 
@@ -84,6 +87,23 @@ def test_no_step_forces_a_broadcast_pairs_all_rows_or_leaves_the_jvm(spark, samp
         assert all(step.endswith("1, Partial") for step in before_ranking_shuffles)
 
 
+@pytest.mark.parametrize(("count", "is_broadcast"), [(10, True), (40_000, False)])
+def test_a_build_broadcasts_no_table_that_is_small_only_when_compressed(site, plans, count, is_broadcast):
+    spark = site.spark
+    names = stage(spark.range(count, numPartitions=1).selectExpr("id", "repeat('x', 200) AS name"))
+
+    @model
+    def named(wh):
+        return lookup(wh.spark.range(50_000), names, "id")
+
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        settings = spark.conf.getAll
+        build(site.warehouse(), [Table(named, "test", ["id"])])
+        assert spark.conf.getAll == settings
+    assert any("BroadcastHashJoin" in plan for plan in plans) == is_broadcast
+    assert site.store.read("named").where("name IS NOT NULL").count() == count
+
+
 def test_a_small_increment_does_not_shuffle_the_untouched_rows(spark, skewed):
     changes = stage(spark.range(3).selectExpr("id", "0L AS k", "1 AS n"))
     untouched = plan_of(merge_increment(stage(skewed), changes, ["id"], ["n"])).partition("FileScan")[0]
